@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    IntegerType,
     IntegralType,
     StringType,
     TimestampType,
@@ -35,9 +36,9 @@ def from_wire(text: str, target: DataType) -> Column:
         case StringType():
             return F.col(text)
         case IntegralType():
-            return F.expr(_cast_if_matching(text, _WHOLE_NUMBER, target))
+            return F.expr(_cast_if(_matches(text, _WHOLE_NUMBER), text, target))
         case TimestampType():
-            return F.expr(_cast_if_matching(text, _INSTANT, target))
+            return F.expr(_cast_if(_matches(text, _INSTANT), text, target))
         case DateType():
             return F.expr(_day_number(text))
         case DecimalType():
@@ -49,32 +50,27 @@ def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-def _cast_if_matching(text: str, pattern: str, target: DataType) -> str:
-    return f"IF({_matches(text, pattern)}, try_cast({text} AS {target.simpleString()}), NULL)"
+def _cast_if(condition: str, text: str, target: DataType) -> str:
+    return f"IF({condition}, try_cast({text} AS {target.simpleString()}), NULL)"
 
 
 def _day_number(text: str) -> str:
-    days = f"try_cast({text} AS INT)"
-    in_calendar = f"{days} BETWEEN {_FIRST_DAY} AND {_LAST_DAY}"
-    return f"date_from_unix_date(IF({_matches(text, _WHOLE_NUMBER)} AND {in_calendar}, {days}, NULL))"
+    in_calendar = f"try_cast({text} AS INT) BETWEEN {_FIRST_DAY} AND {_LAST_DAY}"
+    days = _cast_if(f"{_matches(text, _WHOLE_NUMBER)} AND {in_calendar}", text, IntegerType())
+    return f"date_from_unix_date({days})"
 
 
 def _exact_decimal(text: str, target: DecimalType) -> str:
     """Accept a number only if the type holds it exactly: for two decimals, 2.150e1 but not 2.151.
 
-    The first branch settles plain numbers. The others count the decimals that remain once an
-    exponent has moved the point.
+    A pattern settles plain numbers. For the rare ones with an exponent, a lambda counts the
+    decimals left once the point has moved. Being a lambda, it stays out of the generated code,
+    which would otherwise grow too large for the JVM to compile.
     """
     plain = rf"-?(?:0|[1-9]\d*)(?:\.\d{{1,{target.scale}}}0*)?"
-    cast = f"try_cast({text} AS {target.simpleString()})"
-    digits = rf"rtrim('0', regexp_replace({text}, r'[eE].*|[-.]', ''))"
-    whole_digits = rf"regexp_extract({text}, r'\d+', 0)"
-    exponent = f"try_cast(regexp_extract({text}, '[eE](.+)', 1) AS DOUBLE)"
-    return f"""
-        CASE
-            WHEN {_matches(text, plain)} THEN {cast}
-            WHEN NOT {_matches(text, JSON_NUMBER)} THEN NULL
-            WHEN {digits} = '' THEN CAST(0 AS {target.simpleString()})
-            WHEN length({digits}) - length({whole_digits}) - {exponent} <= {target.scale}
-                THEN {cast}
-        END"""
+    digits = rf"trim(TRAILING '0' FROM regexp_replace({text}, r'[eE].*|[-.]', ''))"
+    point = rf"""length(regexp_extract({text}, r'\d+', 0))
+        + try_cast(regexp_extract({text}, '[eE](.+)', 1) AS DOUBLE)"""
+    fits = f"exists(array({digits}), d -> d = '' OR length(d) <= {point} + {target.scale})"
+    is_exact = f"{_matches(text, plain)} OR ({_matches(text, JSON_NUMBER)} AND {fits})"
+    return _cast_if(is_exact, text, target)

@@ -58,7 +58,7 @@ class KeyedTable:
         incoming = changes.select(
             *self._store.schema.names, self.layout.label().alias(self.layout.column)
         )
-        keys = incoming.select(self.key).distinct()
+        keys = incoming.select(self.key).where(F.col(self.key).isNotNull()).distinct()
         touched = self._touched_partitions(incoming, keys)
         if touched:
             stored = self._store.read(touched)

@@ -30,6 +30,10 @@ _STRICT_JSON = {
 # A quote straight after a word character can only close a string, and with a colon behind it
 # that string is a member name. So this never matches inside free text.
 _NUMERIC_MEMBER = rf'("(?<=\w")\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
+# Quoting costs as much as parsing, so it is skipped for messages whose numbers all print as they
+# are written: whole ones, and short fractions without an exponent or a trailing zero.
+_STABLE_NUMBER = r"-?\d{1,7}\.(?:0|(?!000)\d{0,6}[1-9])|-?[1-9]\d*|0"
+_ONLY_STABLE_NUMBERS = rf'\A(?:[^:]*:\s*(?:"[^"\\]*|(?:{_STABLE_NUMBER})[,}}]|[^-\s\d]))*+[^:]*\z'
 
 
 def image_member(entity: Entity) -> str:
@@ -47,19 +51,20 @@ def parse_messages(log: DataFrame, members: str) -> DataFrame:
     The reader flags bad syntax and a member of an unexpected type alike. Only flagged messages
     are read a second time, without looking at their members, to tell the two apart.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    text = F.col("msg_value").cast("string")
     quoted = F.regexp_replace(text, _NUMERIC_MEMBER, '$1"$2"')
-    frame = _read_framed(quoted, f"content array<struct<{members}>>")
+    exact = F.when(text.rlike(_ONLY_STABLE_NUMBERS), text).otherwise(quoted)
+    frame = _read_framed(exact, f"content array<struct<{members}>>")
     syntax = _read_framed(text)
     is_whole = F.when(F.col("_frame.error").isNull(), F.col("_frame.closed")).otherwise(
         syntax["closed"]
     )
     body = F.when(is_whole & (F.size("_frame.content") == 1), F.get("_frame.content", 0))
-    return with_costly_column(with_costly_column(log, "_frame", frame), "body", body).drop("_frame")
+    return with_costly_column(log.withColumn("_frame", frame), "body", body).drop("_frame")
 
 
 def _read_framed(text: Column, *members: str) -> Column:
-    framed = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
+    framed = F.concat(F.lit('{"content":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
     return F.from_json(framed, ", ".join([*members, "closed boolean, error string"]), _STRICT_JSON)
 
 

@@ -57,4 +57,4 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies an ordinary column's expression into every filter that mentions it, which
     would parse a message once per field. It does not look through a generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

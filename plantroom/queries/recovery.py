@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,6 @@ from plantroom.plans.gold import HOURLY_ENERGY
 from plantroom.runtime.scratch import scratch_folder
 from plantroom.sources import offsets
 from plantroom.sources.logs import ReplayedLog, StoredLog
-from plantroom.sources.tables import REPLAY_BATCHES, split_by_arrival
 from plantroom.streaming.ingest import catch_up
 
 MIDWEEK = datetime(2024, 4, 4, tzinfo=timezone.utc)
@@ -40,15 +39,15 @@ def restarted_asset_stream(spark: SparkSession, folder: str, stop: datetime = MI
 def events_from_latest(spark: SparkSession, folder: str, start: datetime = MIDWEEK) -> DataFrame:
     """The silver events of a stream that was attached at ``start`` and skipped the history.
 
-    It is restarted for each later delivery, and keeps the position of its first start.
+    It is restarted after two days and at the end of the log, and keeps the position of its first start.
     """
     log = StoredLog(folder).read(spark, EVENTS)
     is_new = offsets.is_after(offsets.last_offsets(log.where(F.col("msg_time") < F.lit(start))))
     growing = StoredLog(scratch_folder(spark), starting="latest")
     tables = SilverTables(Lake.fresh(spark), EVENTS, ARRIVAL_ORDER)
-    later = split_by_arrival(log.where(is_new), "msg_time", REPLAY_BATCHES)
-    for delivery in [log.where(~is_new), *later]:
-        growing.append(EVENTS, delivery)
+    is_prompt = F.col("msg_time") < F.lit(start + timedelta(days=2))
+    for has_arrived in (~is_new, is_new & is_prompt, is_new & ~is_prompt):
+        growing.append(EVENTS, log.where(has_arrived))
         catch_up(growing, tables)
     return tables.rows()
 

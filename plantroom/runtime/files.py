@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -29,6 +30,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def date_in_name_order(spark: SparkSession, folder: str) -> int:
+    """Make a file stream, which goes by age, take a folder's Parquet files by name; count them."""
+    system, pattern = _locate(spark, f"{folder}/*.parquet")
+    found = system.globStatus(pattern)
+    first_second = int(time.time()) - len(found)
+    for second, status in enumerate(found, start=first_second):
+        system.setTimes(status.getPath(), second * 1000, -1)
+    return len(found)
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one Parquet file directly inside a folder, if there is any."""
     system, pattern = _locate(spark, f"{folder}/*.parquet")

@@ -30,6 +30,11 @@ LOG_SCHEMA = (
 
 StartingPosition = Literal["earliest", "latest"]
 
+# A scan gives each task at least 4 MiB, but decoding is slow enough to be worth a task for far
+# less. So a log too small for its scan to occupy all cores is spread over more of them.
+_SCAN_TASK_BYTES = 4 << 20
+_DECODE_TASK_BYTES = 256 << 10
+
 
 class ChangeLog(Protocol):
     """The change messages of all entities."""
@@ -57,7 +62,10 @@ class StoredLog:
 
     def read(self, spark: SparkSession, entity: Entity, after: Offsets | None = None) -> DataFrame:
         log = spark.read.schema(LOG_SCHEMA).parquet(self.path(entity))
-        return log.where(offsets.is_after(after)) if after else log
+        size, cores = files.size(spark, self.path(entity)), spark.sparkContext.defaultParallelism
+        if 2 * _DECODE_TASK_BYTES <= size < cores * _SCAN_TASK_BYTES:
+            log = log.repartition(min(cores, size // _DECODE_TASK_BYTES), "msg_offset")
+        return log.where(offsets.is_after(after or {}))
 
     def stream(self, spark: SparkSession, entity: Entity, checkpoint: str) -> DataFrame:
         def first_position() -> Offsets:
@@ -85,7 +93,8 @@ class ReplayedLog:
 
     def stream(self, spark: SparkSession, entity: Entity, checkpoint: str) -> DataFrame:
         path, spool = export_path(self.folder, entity.log_name), f"{checkpoint}/replay"
-        return replay_files(spark, path, LOG_SCHEMA, "msg_time", spool, self.batches)
+        order = ["msg_time", "msg_offset"]
+        return replay_files(spark, path, LOG_SCHEMA, order, spool, self.batches)
 
 
 @dataclass(frozen=True)

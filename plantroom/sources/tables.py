@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantroom.entities import Entity
 from plantroom.runtime import files
 
 REPLAY_BATCHES = 3
+MIN_SEGMENT_ROWS = 3_000
 
 
 def export_path(folder: str, name: str) -> str:
@@ -33,7 +33,7 @@ def replay_stored(
 ) -> DataFrame:
     """A stored fact table as a stream; see `replay_files`."""
     path = export_path(folder, entity.stored_name)
-    return replay_files(spark, path, entity.schema, "ingested_at", spool, batches)
+    return replay_files(spark, path, entity.schema, ["ingested_at", "id"], spool, batches)
 
 
 def stream_files(
@@ -49,44 +49,32 @@ def stream_files(
 
 
 def replay_files(
-    spark: SparkSession, path: str, schema: StructType, arrival: str, spool: str, batches: int
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    arrival_order: Sequence[str],
+    spool: str,
+    batches: int,
 ) -> DataFrame:
     """Stream a finished export in about ``batches`` micro-batches.
 
     A micro-batch holds whole files. An export of enough files is streamed where it lies. A smaller
-    one is first cut, by its ``arrival`` time, into segments in the folder ``spool``. A restarted
-    stream that is given the same folder finds the same segments.
+    one is first cut into files in the folder ``spool``, where a restarted stream finds them again.
     """
     rows = spark.read.schema(schema).parquet(path)
     file_count = len(rows.inputFiles())
     if file_count < batches:
-        files.decide_once(
-            spark,
-            f"{spool}/segments.json",
-            lambda: _write_segments(split_by_arrival(rows, arrival, batches), spool),
+        path = f"{spool}/segments"
+        file_count = files.decide_once(
+            spark, f"{path}.json", lambda: _write_segments(rows, arrival_order, path, batches)
         )
-        path = f"{spool}/segment-*"
-        file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return stream_files(spark, path, schema, _files_per_batch(file_count, batches))
+    return stream_files(spark, path, schema, max(1, file_count // batches))
 
 
-def _files_per_batch(file_count: int, batches: int) -> int:
-    even_share = math.ceil(file_count / batches)
-    leaves_enough = math.ceil(file_count / even_share) >= batches
-    return even_share if leaves_enough else even_share - 1
-
-
-def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """Cut rows into consecutive periods of their ``arrival`` time that hold similar numbers."""
-    time = F.unix_micros(arrival)
-    shares = [number / parts for number in range(1, parts)]
-    cuts = rows.select(time.alias("time")).approxQuantile("time", shares, 0.01)
-    part = sum((F.when(time > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    return [rows.where(part == number) for number in range(parts)]
-
-
-def _write_segments(segments: list[DataFrame], spool: str) -> int:
-    """Write segments one after another, since a stream takes older files first."""
-    for number, segment in enumerate(segments):
-        segment.write.mode("overwrite").parquet(f"{spool}/segment-{number}")
-    return len(segments)
+def _write_segments(rows: DataFrame, order: Sequence[str], folder: str, batches: int) -> int:
+    """Cut rows into consecutive files, enough to keep the cores busy in each micro-batch."""
+    spark = rows.sparkSession
+    worthwhile = max(1, rows.count() // (batches * MIN_SEGMENT_ROWS))
+    per_batch = min(worthwhile, spark.sparkContext.defaultParallelism)
+    rows.repartitionByRange(batches * per_batch, *order).write.mode("overwrite").parquet(folder)
+    return files.date_in_name_order(spark, folder)
