@@ -1,7 +1,6 @@
 """The results of `plantroom.queries.faults`, stated in DuckDB's SQL."""
 
 from plantroom.queries import shared_sql as sql
-from plantroom.queries.hierarchy_sql import WITH_WAYS_UP
 
 _FAULTS = "(FROM asset_events WHERE event_type = 'Fault')"
 
@@ -36,7 +35,7 @@ FAULT_LAST_READING = f"""
 """
 
 FAULT_UPSTREAM_CAUSES = f"""
-    {WITH_WAYS_UP}
+    {sql.WITH_WAYS_UP}
     SELECT f.event_id, f.asset_id, c.event_id AS cause_event_id, c.asset_id AS cause_asset_id, hops,
            (epoch_us(f.timestamp) - epoch_us(c.timestamp)) // 1000000 AS lag_seconds
     FROM {_FAULTS} f

@@ -1,19 +1,6 @@
 """The results of `plantroom.queries.hierarchy`, stated in DuckDB's SQL."""
 
-# Each asset with itself and every asset above it, found one link at a time.
-WITH_WAYS_UP = """
-    WITH RECURSIVE ways_up(asset_id, above, above_parent, hops, path) AS (
-        SELECT asset_id, asset_id, parent_asset_id, 0, [asset_id] FROM assets
-        UNION ALL
-        SELECT w.asset_id, p.asset_id, p.parent_asset_id, hops + 1, [p.asset_id] || path
-        FROM ways_up w JOIN assets p ON p.asset_id = w.above_parent
-        WHERE NOT list_contains(path, p.asset_id)
-    ),
-    ends AS (
-        SELECT *, coalesce(list_contains(path, above_parent), false) AS loops FROM ways_up
-        QUALIFY hops = max(hops) OVER (PARTITION BY asset_id)
-    )
-"""
+from plantroom.queries import shared_sql as sql
 
 ASSET_PARENT_CHILD = """
     WITH described AS (
@@ -28,21 +15,21 @@ ASSET_PARENT_CHILD = """
 """
 
 SITE_ASSET_TREE = f"""
-    {WITH_WAYS_UP}
+    {sql.WITH_WAYS_UP}
     SELECT site_id, site_name, asset_id, above AS root_asset_id, hops AS depth,
            array_to_string(path, '/') AS asset_path
     FROM assets JOIN sites USING (site_id) LEFT JOIN (FROM ends WHERE NOT loops) USING (asset_id)
 """
 
 DOWNSTREAM_IMPACTED_ASSETS = f"""
-    {WITH_WAYS_UP}
+    {sql.WITH_WAYS_UP}
     SELECT above AS source_asset_id, asset_id AS impacted_asset_id, hops,
            asset_type AS impacted_asset_type, site_id AS impacted_site_id
     FROM ways_up JOIN assets USING (asset_id) WHERE hops > 0
 """
 
 DETACHED_ASSETS = f"""
-    {WITH_WAYS_UP},
+    {sql.WITH_WAYS_UP},
     judged AS (
         SELECT asset_id, site_id, parent_asset_id,
                CASE WHEN loops AND above_parent = asset_id THEN 'in_loop'
@@ -57,7 +44,7 @@ DETACHED_ASSETS = f"""
 """
 
 ASSET_CONNECTED_GROUPS = f"""
-    {WITH_WAYS_UP},
+    {sql.WITH_WAYS_UP},
     anchors AS (
         SELECT asset_id, min(above) AS anchor FROM ways_up
         WHERE above IN (SELECT above FROM ends) GROUP BY asset_id
@@ -68,7 +55,7 @@ ASSET_CONNECTED_GROUPS = f"""
 """
 
 SUBTREE_ENERGY = f"""
-    {WITH_WAYS_UP},
+    {sql.WITH_WAYS_UP},
     used AS (SELECT asset_id, sum(power_consumption) AS energy FROM iot_telemetry GROUP BY ALL)
     SELECT above AS asset_id, count(*) - 1 AS descendant_count,
            coalesce(sum(energy) FILTER (hops = 0), 0)::DOUBLE AS own_energy,

@@ -15,6 +15,21 @@ PLAUSIBLE = """(timestamp >= TIMESTAMPTZ '2000-01-01 00:00:00+00'
     AND timestamp <= ingested_at + INTERVAL 5 MINUTE)"""
 NEWEST_FIRST = "lsn DESC, msg_offset DESC, msg_partition DESC"
 
+# Each asset with itself and every asset above it, found one link at a time.
+WITH_WAYS_UP = """
+    WITH RECURSIVE ways_up(asset_id, above, above_parent, hops, path) AS (
+        SELECT asset_id, asset_id, parent_asset_id, 0, [asset_id] FROM assets
+        UNION ALL
+        SELECT w.asset_id, p.asset_id, p.parent_asset_id, hops + 1, [p.asset_id] || path
+        FROM ways_up w JOIN assets p ON p.asset_id = w.above_parent
+        WHERE NOT list_contains(path, p.asset_id)
+    ),
+    ends AS (
+        SELECT *, coalesce(list_contains(path, above_parent), false) AS loops FROM ways_up
+        QUALIFY hops = max(hops) OVER (PARTITION BY asset_id)
+    )
+"""
+
 
 def day(instant: str = "timestamp") -> str:
     return f"CAST(timezone('UTC', {instant}) AS DATE)"
