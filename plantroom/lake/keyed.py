@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantroom.lake.layouts import ByKeyHash, Layout
+from plantroom.lake.layouts import Layout
 from plantroom.lake.partitioned import PartitionedTable
-from plantroom.operators.changes import DELETED, VERSION, VERSION_TYPE
+from plantroom.operators.changes import DELETED, VERSION, VERSION_TYPE, overlay
+from plantroom.operators.rows import latest_per_key, union_all
+from plantroom.runtime.scratch import cached
 
 UNDATED = "undated"
 
@@ -24,8 +26,11 @@ class KeyedTable:
     A row that is deleted, or moves to another partition, leaves a marker behind: its key, the
     winning version and a true ``_deleted``, with all other fields null. `read` hides markers.
     They stop an older change from reviving the row, and they lead the replay of an interrupted
-    upsert to the same partitions as its first attempt. The delete of a row whose date was never
-    seen leaves its marker in the partition `UNDATED`.
+    upsert to the same partitions as its first attempt. The delete of a row that was never stored
+    leaves its marker in the partition `UNDATED`.
+
+    As with SQL's ``MERGE``, the changes of one call must be unique by key. They are read several
+    times, so cache them if they are costly.
     """
 
     def __init__(
@@ -34,7 +39,7 @@ class KeyedTable:
         bookkeeping = StructType.fromDDL(f"{VERSION} {VERSION_TYPE}, {DELETED} boolean")
         self.key = key
         self.layout = layout
-        self._fields = schema.names
+        self.columns = schema.names
         self._store = PartitionedTable(
             spark, path, StructType([*schema, *bookkeeping]), layout.column
         )
@@ -43,70 +48,82 @@ class KeyedTable:
         """The current rows with their partition column, optionally of some partitions only."""
         return self._store.read(partitions).where(~F.col(DELETED)).drop(VERSION, DELETED)
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table from rows that are unique by key. Any later change outranks them."""
+    def create(self, rows: DataFrame, changes: DataFrame | None = None) -> None:
+        """Start the table from rows that are unique by key. Any change outranks them.
+
+        ``changes`` are applied on the way, which saves writing their partitions twice.
+        """
         if self._store.partitions():
             raise FileExistsError(f"{self._store.path} already holds a table")
-        added = {VERSION: F.lit(None).cast(VERSION_TYPE), DELETED: F.lit(False)}
-        self._store.overwrite(self.layout.assign(rows.withColumns(added)), order=[self.key])
+        bookkeeping = {VERSION: F.lit(None).cast(VERSION_TYPE), DELETED: F.lit(False)}
+        content = rows.select(*self.columns).withColumns(bookkeeping)
+        if changes is not None:
+            content = overlay(content, changes, self.key)
+        self._write(self._placed(content))
 
     def upsert(self, changes: DataFrame) -> list[str]:
-        """Apply changes, creating the table if need be, and return the touched partitions.
-
-        ``changes`` is read several times, so cache it if it is costly.
-        """
-        incoming = changes.select(
-            *self._store.schema.names, self.layout.label().alias(self.layout.column)
-        )
-        keys = incoming.select(self.key).where(F.col(self.key).isNotNull()).distinct()
-        touched = self._touched_partitions(incoming, keys)
-        if touched:
-            stored = self._store.read(touched)
-            settled = self._settle(stored.join(keys, self.key, "left_semi"), incoming)
-            bystanders = stored.join(keys, self.key, "left_anti")
-            self._store.overwrite(bystanders.unionByName(settled), order=[self.key])
-        return [value for value in touched if value != UNDATED]
-
-    def _touched_partitions(self, incoming: DataFrame, keys: DataFrame) -> list[str]:
-        """The partitions that changes fall in, and those where their keys are stored now.
-
-        The search for stored keys reads the key column alone. As files are sorted by key, their
-        statistics rule out the history that lies outside the range of the incoming keys.
-        """
+        """Apply changes, creating the table if need be, and return the touched partitions."""
+        arriving = self._placed(changes)
         spans = (
-            incoming.groupBy(F.coalesce(self.layout.column, F.lit(UNDATED)).alias("label"))
+            arriving.groupBy(F.col(self.layout.column).alias("partition"))
             .agg(F.min(self.key).alias("low"), F.max(self.key).alias("high"))
             .collect()
         )
-        touched = {span.label for span in spans}
-        others = set(self._store.partitions()) - touched
-        rows_can_move = not isinstance(self.layout, ByKeyHash)
-        if spans and others and rows_can_move:
+        if not spans:
+            return []
+        touched, existing = {span.partition for span in spans}, self._store.partitions()
+        self.layout.verify(existing)
+        if not existing:
+            self._write(arriving)
+        elif self.layout.rows_can_move:
             low, high = min(span.low for span in spans), max(span.high for span in spans)
-            in_range = self._store.read(others).where(F.col(self.key).between(low, high))
-            touched.update(self._store.partitions_of(in_range.join(keys, self.key, "left_semi")))
-        return sorted(touched)
-
-    def _settle(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """Per key, the winning row in its partition and a marker in each one that it left."""
+            in_range = self._store.read().where(F.col(self.key).between(low, high))
+            with cached(self._clashes(in_range, arriving)) as clashes:
+                touched.update(self._store.partitions_of(clashes.where(~F.col("is_stale"))))
+                self._write(self._merged(self._store.read(touched), arriving, clashes))
+        else:
+            contenders = self._store.read(touched).unionByName(arriving)
+            self._write(latest_per_key(contenders, [self.key], [VERSION]))
+        return sorted(touched - {UNDATED})
+
+    def _clashes(self, stored: DataFrame, arriving: DataFrame) -> DataFrame:
+        """Where each arriving key is stored now, and whether its change is older than that.
+
+        This reads only keys and versions. As files are sorted by key, their statistics rule out
+        the history that lies outside the range of the arriving keys.
+        """
         partition = self.layout.column
-        contenders = stored.withColumn("_held_in", F.col(partition)).unionByName(
-            incoming, allowMissingColumns=True
-        )
-        # A row outranks the markers that its own move left behind.
-        rank = F.struct(VERSION, ~F.col(DELETED))
-        decided = contenders.groupBy(self.key).agg(
-            F.max_by(F.struct(*incoming.columns), rank).alias("winner"),
-            F.collect_set("_held_in").alias("held_in"),
-        )
-        home = F.coalesce(f"winner.{partition}", F.array_min("held_in"), F.lit(UNDATED))
-        placed = decided.withColumn(partition, F.explode(F.array_union("held_in", F.array(home))))
-        is_marker = f"(winner.{DELETED} OR {partition} != winner.{partition})"
-        payload = [name for name in self._fields if name != self.key]
-        return placed.selectExpr(
+        held = stored.select(self.key, partition, F.col(VERSION).alias("held_version"))
+        news = arriving.select(self.key, VERSION, DELETED, F.col(partition).alias("target"))
+        return held.join(news, self.key).select(
             self.key,
-            *(f"IF({is_marker}, NULL, winner.`{name}`) AS `{name}`" for name in payload),
-            f"winner.{VERSION}",
-            f"{is_marker} AS {DELETED}",
             partition,
+            VERSION,
+            DELETED,
+            (F.col(VERSION) < F.col("held_version")).eqNullSafe(True).alias("is_stale"),
+            (F.col(DELETED) | (F.col("target") != F.col(partition))).alias("leaves"),
+        )
+
+    def _merged(self, stored: DataFrame, arriving: DataFrame, clashes: DataFrame) -> DataFrame:
+        """The new content of the touched partitions.
+
+        Most changes are inserts, so there are far fewer clashes than changes. The planner sees
+        their true size, and broadcasts them if they are small enough.
+        """
+        replaced = clashes.where(~F.col("is_stale"))
+        settled = clashes.where(F.col("is_stale") | F.col(DELETED))
+        markers = replaced.where("leaves").select(self.key, self.layout.column, VERSION)
+        return union_all(
+            [
+                stored.join(replaced, self.key, "left_anti"),
+                arriving.join(settled, self.key, "left_anti"),
+                markers.withColumn(DELETED, F.lit(True)),
+            ]
         )
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        partition = F.coalesce(self.layout.label(), F.lit(UNDATED)).alias(self.layout.column)
+        return rows.select(*self._store.schema.names, partition)
+
+    def _write(self, rows: DataFrame) -> None:
+        self._store.overwrite(rows, order=[self.key])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -13,12 +14,14 @@ from plantroom.functions.clock import date_label, utc_day
 
 LOAD_DATE = "load_date"
 BATCH_ID = "batch_id"
+DEFAULT_BUCKETS = 4
 
 
 class Layout(ABC):
     """A rule that gives each row the label of its partition, in the column named `column`."""
 
     column: ClassVar[str] = LOAD_DATE
+    rows_can_move: ClassVar[bool] = True
 
     @abstractmethod
     def label(self) -> Column:
@@ -27,6 +30,9 @@ class Layout(ABC):
     def assign(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.column, self.label())
 
+    def verify(self, partitions: Iterable[str]) -> None:
+        """Fail if a table's partitions show that it was written by another rule."""
+
 
 @dataclass(frozen=True)
 class ByDay(Layout):
@@ -53,11 +59,19 @@ class ByKeyHash(Layout):
     """A fixed number of partitions, so that a few changed keys rewrite only a part of a table.
 
     The number of buckets is no limit on parallelism: a large bucket is written by many tasks.
+    Labels carry it, as in ``2of4``, because it must stay the same for the life of a table.
     """
 
     key: str
-    buckets: int = 4
+    buckets: int = DEFAULT_BUCKETS
     column: ClassVar[str] = "key_bucket"
+    rows_can_move: ClassVar[bool] = False
 
     def label(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("string")
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)) + 1
+        return F.concat(bucket.cast("string"), F.lit(f"of{self.buckets}"))
+
+    def verify(self, partitions: Iterable[str]) -> None:
+        for label in partitions:
+            if not label.endswith(f"of{self.buckets}"):
+                raise ValueError(f"a table with bucket {label} cannot have {self.buckets} buckets")

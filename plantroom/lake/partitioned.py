@@ -6,12 +6,17 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from plantroom.lake.layouts import LOAD_DATE
+from plantroom.lake.layouts import BATCH_ID, LOAD_DATE
 from plantroom.operators.rows import no_rows
 from plantroom.runtime import files
 
+# A write shuffles its rows by partition label into this many slots, so that labels rarely share
+# one. Adaptive execution then merges small slots and splits large ones into tasks of even size.
+_LABEL_SLOTS = 512
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -39,7 +44,8 @@ class PartitionedTable:
         folders = [self._folder(value) for value in self.partitions(partitions)]
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop(*{BATCH_ID} - {self.column})
 
     def read_partition(self, value: str) -> DataFrame:
         """The rows of one partition, without the partition column. Fails if it is missing."""
@@ -56,15 +62,17 @@ class PartitionedTable:
         may be computed from this very table. Rebalancing gives a small partition one file and
         spreads a large one over many tasks. Files are sorted by ``order``.
         """
-        (
-            rows.select(*self.schema.names, self.column)
-            .hint("rebalance", self.column)
-            .sortWithinPartitions(self.column, *order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.column)
-            .parquet(self.path)
-        )
+        self._write(rows.select(*self.schema.names, self.column), [self.column], order)
+
+    def append(self, rows: DataFrame, batch_id: int | str, order: Sequence[str] = ()) -> None:
+        """Add a batch of rows to their partitions, without rewriting what these hold.
+
+        Each batch has a subfolder of its own there, so adding it again changes nothing. A table
+        is written either this way or by `overwrite`.
+        """
+        batch = F.lit(str(batch_id)).alias(BATCH_ID)
+        labelled = rows.select(*self.schema.names, self.column, batch)
+        self._write(labelled, [self.column, BATCH_ID], order)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Make ``rows`` the whole content of the given partitions, by default of the table.
@@ -96,5 +104,15 @@ class PartitionedTable:
         """The partitions that ``rows`` fall in: one label per folder, however many rows."""
         return sorted(row[0] for row in rows.select(self.column).distinct().collect())
 
+    def _write(self, rows: DataFrame, levels: Sequence[str], order: Sequence[str]) -> None:
+        (
+            rows.hint("rebalance", _LABEL_SLOTS, self.column)
+            .sortWithinPartitions(*levels, *order)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*levels)
+            .parquet(self.path)
+        )
+
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.column}={value}"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantroom.entities import MEASURES
-from plantroom.operators.joins import join_group_summary
+from plantroom.operators.skew import join_group_summary
 from plantroom.operators.validation import with_asset_baselines
 from plantroom.runtime.scratch import materialize
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantroom.functions.measures import has_real_temperature, is_running
 from plantroom.models.logistic import clipped, fit_probability, log_level
-from plantroom.operators.joins import join_group_summary
+from plantroom.operators.skew import join_group_summary
 
 FEATURE_STEP = 0.125
 

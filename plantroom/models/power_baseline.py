@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantroom.functions.measures import has_power, has_real_temperature, is_running
-from plantroom.operators.joins import join_group_summary
+from plantroom.operators.skew import join_group_summary
 
 
 def fit_power_to_temperature(readings: DataFrame, min_readings: int = 10) -> DataFrame:

@@ -15,13 +15,12 @@ from pyspark.sql.types import StructType
 
 from plantroom.entities import Entity
 from plantroom.operators import decode
-from plantroom.operators.quality import null_fields, with_types
-from plantroom.operators.rows import latest_per_key
+from plantroom.operators.quality import REJECT, accepted, null_fields, with_types
+from plantroom.operators.rows import latest_per_key, union_all
 
 VERSION = "_version"
 VERSION_TYPE = "struct<lsn: bigint, msg_offset: bigint, msg_partition: int>"
 DELETED = "_deleted"
-REJECT = "_reject"
 
 BROKEN_JSON = "broken_json"
 BAD_ENVELOPE = "bad_envelope"
@@ -138,12 +137,23 @@ ARRIVAL_ORDER = ArrivalOrder()
 SOURCE_ORDER = SourceOrder()
 
 
-def accepted(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col(REJECT).isNull()).drop(REJECT)
+def without_repeats(screened: DataFrame, key: str) -> DataFrame:
+    """The newest change of each key and one copy of each reject, found in the same shuffle."""
+    return latest_per_key(screened, [key, REJECT], [VERSION])
 
 
-def rejected(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col(REJECT).isNotNull()).select(f"{REJECT}.*")
+def overlay(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The stored rows that no change replaces, and the changes, which are unique by key.
+
+    A log covers a short time, and so mostly the newest keys. Stored rows outside its range of keys
+    go around the join and its shuffle. The range is looked up at once, so cache costly changes.
+    """
+    low, high = changes.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return stored
+    in_range = F.col(key).between(low, high)
+    kept = stored.where(in_range).join(changes, key, "left_anti")
+    return union_all([stored.where(~in_range), kept, changes.select(*stored.columns)])
 
 
 def surviving_rows(changes: DataFrame, key: str) -> DataFrame:

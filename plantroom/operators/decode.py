@@ -51,21 +51,23 @@ def parse_messages(log: DataFrame, members: str) -> DataFrame:
     The reader flags bad syntax and a member of an unexpected type alike. Only flagged messages
     are read a second time, without looking at their members, to tell the two apart.
     """
-    text = F.col("msg_value").cast("string")
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     quoted = F.regexp_replace(text, _NUMERIC_MEMBER, '$1"$2"')
     exact = F.when(text.rlike(_ONLY_STABLE_NUMBERS), text).otherwise(quoted)
-    frame = _read_framed(exact, f"content array<struct<{members}>>")
-    syntax = _read_framed(text)
+    framed = F.concat(F.lit('{"content":['), exact, F.lit('],"closed":true}'))
     is_whole = F.when(F.col("_frame.error").isNull(), F.col("_frame.closed")).otherwise(
-        syntax["closed"]
+        _read_frame()["closed"]
     )
     body = F.when(is_whole & (F.size("_frame.content") == 1), F.get("_frame.content", 0))
-    return with_costly_column(log.withColumn("_frame", frame), "body", body).drop("_frame")
+    parsed = with_costly_column(log, "_framed", framed).withColumn(
+        "_frame", _read_frame(f"content array<struct<{members}>>")
+    )
+    return with_costly_column(parsed, "body", body).drop("_framed", "_frame")
 
 
-def _read_framed(text: Column, *members: str) -> Column:
-    framed = F.concat(F.lit('{"content":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
-    return F.from_json(framed, ", ".join([*members, "closed boolean, error string"]), _STRICT_JSON)
+def _read_frame(*members: str) -> Column:
+    schema = ", ".join([*members, "closed boolean, error string"])
+    return F.from_json("_framed", schema, _STRICT_JSON)
 
 
 def images(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:

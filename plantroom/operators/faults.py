@@ -77,12 +77,9 @@ def last_reading_before_fault(
         *measures,
         "operating_mode",
     )
+    faults = events.where(is_fault()).select("event_id", "asset_id", "timestamp")
     matched = join_greatest_so_far(
-        events.where(is_fault()).select("event_id", "asset_id", "timestamp"),
-        readings.withColumn("last", reading),
-        key="asset_id",
-        position="timestamp",
-        value="last",
+        faults, readings.withColumn("last", reading), "asset_id", "timestamp", "last"
     )
     is_recent = F.col("last.reading_time") >= shifted("timestamp", -lookback)
     return matched.withColumn("last", F.when(is_recent, F.col("last"))).select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantroom.operators.joins import join_group_summary
+from plantroom.operators.skew import join_group_summary
 from plantroom.runtime.scratch import materialize
 
 

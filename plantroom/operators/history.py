@@ -16,7 +16,7 @@ from plantroom.operators.joins import join_greatest_so_far
 from plantroom.operators.rows import latest_per_key
 from plantroom.runtime.scratch import materialize
 
-POSITION_BLOCK_BITS = 22
+POSITION_BLOCKS = 4096
 
 
 def _newest_first() -> Column:
@@ -25,6 +25,12 @@ def _newest_first() -> Column:
     return F.struct(*(F.bitwise_not(f"{VERSION}.{part}").alias(part) for part in parts))
 
 
+def _block_width(changes: DataFrame, position: str) -> int:
+    """How many source positions make one of about `POSITION_BLOCKS` blocks of these changes."""
+    low, high = changes.agg(F.min(position), F.max(position)).first()
+    return 1 if low is None else (high - low) // POSITION_BLOCKS + 1
+
+
 def version_history(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Every version of each ``id``, numbered, and valid until its next change or delete.
 
@@ -38,9 +44,8 @@ def version_history(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
         (~F.col(DELETED)).cast("int").alias("versions"),
         *attributes,
     )
-    distinct = materialize(
-        latest_per_key(deliveries, ["id", "lsn"], ["earliness"]).drop("earliness")
-    ).withColumn("block", F.shiftright("lsn", POSITION_BLOCK_BITS))
+    firsts = materialize(latest_per_key(deliveries, ["id", "lsn"], ["earliness"]).drop("earliness"))
+    distinct = firsts.withColumn("block", F.expr(f"lsn div {_block_width(firsts, 'lsn')}"))
 
     by_block = Window.partitionBy("id").orderBy("block")
     blocks = (
@@ -81,7 +86,7 @@ def with_version_at_event_time(
         key="id",
         position="age",
         value="minus_deleted_ms",
-        block=F.shiftright("age.lsn", POSITION_BLOCK_BITS),
+        block=F.expr(f"age.lsn div {_block_width(known, 'age.lsn')}"),
     )
     deleted_at = F.timestamp_millis(-F.col("minus_deleted_ms")).alias("deleted_at")
     candidates = versions.select(

@@ -1,12 +1,12 @@
-"""Joins that Spark lacks or that a hot key would stall: lookups, as-of and trailing windows.
+"""Joins on time that Spark lacks: as-of, and totals over a trailing period.
 
-One asset may send a large share of all rows, so nothing here gathers a key's rows in one task.
-Ordered work is cut into short blocks, and only one summary per block is ordered per key.
+Neither pairs the rows of one side with those of the other. Both sides are merged in order, and
+the answer is read off a running aggregate. No heavy key is gathered in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,41 +14,14 @@ from pyspark.sql import functions as F
 
 from plantroom.functions.clock import micros, slot
 from plantroom.operators.rows import union_all
-from plantroom.runtime.scratch import materialize
+from plantroom.operators.skew import BLOCK, TIME_BLOCK, with_blocks
 
-TIME_BLOCK = timedelta(minutes=10)
-ROWS_PER_SALT = 500_000
-MAX_SALTED_KEYS = 10_000
+# A trailing period is put together from blocks, of which this many make up its length.
+BLOCKS_PER_PERIOD = 6
 
 Combine = Callable[[Column | str], Column]
 
 
-def join_group_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    row_id: str = "id",
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Attach to each row the summary of its group, whose column ``size`` counts the group's rows.
-
-    The summary is computed at once, so that the planner can broadcast it if it proves small. For
-    the case that it isn't, the rows of large groups are salted by ``row_id`` and their summaries
-    repeated. Only the list of the `MAX_SALTED_KEYS` largest groups is always broadcast; any other
-    group holds a tiny share of the rows and joins unsalted.
-    """
-    salts = F.greatest(F.ceil(F.col(size) / rows_per_salt), F.lit(1))
-    stored = materialize(summary).withColumn("_salts", salts)
-    largest = stored.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_SALTED_KEYS)
-    salted = rows.join(F.broadcast(largest.select(*keys, "_salts")), list(keys), "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(row_id), F.coalesce("_salts", F.lit(1)))
-    )
-    repeated = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
-
-
 def join_greatest_so_far(
     probes: DataFrame,
     candidates: DataFrame,
@@ -62,33 +35,29 @@ def join_greatest_so_far(
     Both sides have ``key`` and ``position``; a candidate counts if it has the probe's key and a
     position at or before the probe's. ``value`` is null if none does. To get the latest candidate,
     make ``value`` a struct that starts with the position. ``block`` numbers short ranges of
-    positions in ascending order; by default positions are instants, cut into `TIME_BLOCK`.
+    positions, as for `with_blocks`; by default positions are instants.
+
+    Both sides are read more than once, so materialize them if they are costly.
     """
+    sides = [probes.withColumn("_is_probe", F.lit(True)), candidates.select(key, position, value)]
     block = slot(position, TIME_BLOCK) if block is None else block
-    cell = [key, "_block"]
-    asked = probes.withColumns({"_block": block, "_is_probe": F.lit(True)})
-    asked_cells = asked.select(*cell, "_is_probe")
-    offered = candidates.select(key, position, value, block.alias("_block"))
+    merged = with_blocks(union_all(sides), [key], block)
 
-    earlier_blocks = (
-        Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        union_all([offered, asked_cells])
-        .groupBy(*cell)
-        .agg(F.max(value).alias(value), F.max("_is_probe").alias("_is_probe"))
-        .withColumn(value, F.max(value).over(earlier_blocks))
-        .where("_is_probe")
-        .select(*cell, value)
+        merged.where(F.col(BLOCK).isNotNull())
+        .groupBy(key, BLOCK)
+        .agg(F.max(value).alias(value))
+        .withColumn(value, F.max(value).over(earlier))
     )
     # Nulls sort first: the carried value precedes all positions, and candidates precede probes.
     so_far = (
-        Window.partitionBy(*cell)
+        Window.partitionBy(key, BLOCK)
         .orderBy(position, "_is_probe")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        union_all([asked, offered.join(asked_cells, cell, "left_semi"), carried_in])
+        union_all([merged, carried_in])
         .withColumn(value, F.max(value).over(so_far))
         .where("_is_probe")
         .select(*probes.columns, value)
@@ -108,21 +77,17 @@ def join_trailing_totals(
     Both ends of the period count. ``totals`` maps a name to a value of the samples and a function
     that can also combine its own results, such as ``sum`` or ``max``. Without samples it is null.
 
-    Probes are never paired with samples. A period is the end of one block, some whole blocks and
-    the start of another, and each part is read off a running aggregate: one that runs backward
-    for the first part, and forward for the others.
+    A period is the end of one block, some whole blocks and the start of another. Each part is
+    read off a running aggregate: one that runs backward for the first, and forward for the others.
     """
-    if lookback < TIME_BLOCK or lookback % TIME_BLOCK:
-        raise ValueError(f"the lookback must be a multiple of {TIME_BLOCK}, not {lookback}")
-    blocks_back = lookback // TIME_BLOCK
-    cell = [key, "_block", "_backward"]
-    at, block = F.unix_micros(time), slot(time, TIME_BLOCK)
-
-    is_first_part = F.col("_step") == blocks_back
-    parts = probes.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(blocks_back))))
+    cell = [key, BLOCK, "_backward"]
+    at, block = F.unix_micros(time), slot(time, lookback / BLOCKS_PER_PERIOD)
+
+    is_first_part = F.col("_step") == BLOCKS_PER_PERIOD
+    parts = probes.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS_PER_PERIOD))))
     parts = parts.withColumns(
         {
-            "_block": block - F.col("_step"),
+            BLOCK: block - F.col("_step"),
             "_backward": is_first_part,
             "_position": F.when(is_first_part, micros(lookback) - at).otherwise(at),
         }
@@ -130,7 +95,7 @@ def join_trailing_totals(
     values = [value.alias(name) for name, (_, value) in totals.items()]
     in_reach = (
         samples.withColumn("_backward", F.explode(F.lit([False, True])))
-        .withColumns({"_block": block, "_position": F.when(F.col("_backward"), -at).otherwise(at)})
+        .withColumns({BLOCK: block, "_position": F.when(F.col("_backward"), -at).otherwise(at)})
         .select(*cell, "_position", *values)
         .join(parts.select(*cell), cell, "left_semi")
     )

@@ -12,6 +12,9 @@ from plantroom.entities import Entity
 from plantroom.functions.wire import from_wire
 from plantroom.operators.rows import with_costly_column
 
+# The column of *screened* rows that is null if a row passed, and otherwise its quarantine record.
+REJECT = "_reject"
+
 
 def null_fields(columns: Iterable[str]) -> Column:
     """The sorted, comma-separated names of those ``columns`` that are null; null if none is."""
@@ -58,11 +61,23 @@ def with_types(images: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def split_well_formed(images: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
-    """Split images into typed rows and, still as text with ``bad_fields``, malformed ones."""
-    checked = with_types(images, entity)
-    is_malformed = F.col("malformed").isNotNull()
-    return (
-        checked.where(~is_malformed).select("typed.*"),
-        checked.where(is_malformed).drop("typed").withColumnRenamed("malformed", "bad_fields"),
+def screen_types(images: DataFrame, entity: Entity, columns: Iterable[str]) -> DataFrame:
+    """Some ``columns`` of each image, typed, and `REJECT` for an image with any malformed field.
+
+    The reject is the whole image, still as text, and names those fields in ``bad_fields``.
+    """
+    record = F.struct(*entity.columns, F.col("malformed").alias("bad_fields"))
+    return with_types(images, entity).select(
+        *(f"typed.{name}" for name in columns),
+        F.when(F.col("malformed").isNotNull(), record).alias(REJECT),
     )
+
+
+def accepted(screened: DataFrame) -> DataFrame:
+    """The screened rows that passed."""
+    return screened.where(F.col(REJECT).isNull()).drop(REJECT)
+
+
+def rejected(screened: DataFrame) -> DataFrame:
+    """The quarantine records of the screened rows that did not pass."""
+    return screened.where(F.col(REJECT).isNotNull()).select(f"{REJECT}.*")

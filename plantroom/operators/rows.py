@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,12 +43,12 @@ def leading(rows: DataFrame, *columns: str) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the row that is greatest by the ``order`` columns.
 
-    This is an aggregate, so each task reduces its own rows first and a hot key sends one row
-    per task through the shuffle.
+    Spark applies a limit on the rank in each task first, so a hot key sends one row per task
+    through the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*rows.columns)
+    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_rank", F.row_number().over(greatest_first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the sequence of a device's readings shows: gaps, frozen values and usage over time.
 
-Readings are ordered only within short blocks of time. Per device, just the edges of those blocks
-are put in order, so the work of a task is bounded by the calendar, not by how much a device sends.
+The readings of a device that sends very many are ordered only within short blocks of time, and
+just the edges of those blocks are then put in order; see `plantroom.operators.skew`.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from plantroom.functions.clock import (
     utc_day,
 )
 from plantroom.functions.measures import has_power, is_running, total
-from plantroom.operators.joins import TIME_BLOCK
+from plantroom.operators.skew import BLOCK, with_next, with_time_blocks
 
 
 def reporting_gaps(readings: DataFrame, silence: timedelta = DAY) -> DataFrame:
@@ -47,52 +47,59 @@ def stuck_runs(readings: DataFrame, measure: str = "temperature", min_length: in
 
     Readings without the measure are skipped and break no run.
     """
-    singles = readings.where(F.col(measure).isNotNull()).select(
+    measured = readings.where(F.col(measure).isNotNull())
+    singles = with_time_blocks(measured, ["sensor_id"]).select(
         "sensor_id",
-        slot("timestamp", TIME_BLOCK).alias("block"),
+        BLOCK,
         F.col("id").alias("first_id"),
         F.col("timestamp").alias("run_start"),
         F.col("timestamp").alias("run_end"),
         F.lit(1).alias("reading_count"),
         measure,
     )
-    is_long = F.col("reading_count") >= min_length
     # Runs at a block's edge may go on in another block, and meet in one sequence per sensor.
     # The others are final; they stay in their block, where each is a run of its own.
-    pieces = (
-        _join_runs(singles, measure, may_continue=F.lit(True))
-        .where(F.col("opens") | F.col("closes") | is_long)
-        .withColumn("block", F.when(~F.col("opens") & ~F.col("closes"), F.col("block")))
+    is_inner = ~F.col("opens") & ~F.col("closes")
+    pieces = _join_runs(singles, measure, min_length, may_continue=F.lit(True)).withColumn(
+        BLOCK, F.when(is_inner, F.col(BLOCK))
     )
     return (
-        _join_runs(pieces, measure, may_continue=F.col("opens"))
-        .where(is_long)
+        _join_runs(pieces, measure, min_length, may_continue=F.col("opens"))
+        .where(F.col("reading_count") >= min_length)
         .select("sensor_id", "first_id", "run_start", "run_end", "reading_count", measure)
     )
 
 
-def _join_runs(runs: DataFrame, measure: str, may_continue: Column) -> DataFrame:
-    """Join neighbouring runs of equal value, and mark the first and last run of each block."""
-    in_order = Window.partitionBy("sensor_id", "block").orderBy("run_start", "first_id")
-    continues = may_continue & F.col(measure).eqNullSafe(F.lag(measure).over(in_order))
+def _join_runs(runs: DataFrame, measure: str, min_length: int, may_continue: Column) -> DataFrame:
+    """Join neighbouring runs of equal value; keep the long ones and those at a block's edge.
+
+    The first run of a block ``opens`` it and the last ``closes`` it.
+    """
+    in_order = Window.partitionBy("sensor_id", BLOCK).orderBy("run_start", "first_id")
+    value, before, after = F.col(measure), F.lag(measure), F.lead(measure)
     marked = runs.withColumns(
         {
-            "head": F.when(~continues, F.col("first_id")),
-            "is_first": F.lag(measure).over(in_order).isNull(),
-            "is_last": F.lead(measure).over(in_order).isNull(),
+            "continues": may_continue & value.eqNullSafe(before.over(in_order)),
+            "goes_on": value.eqNullSafe(after.over(in_order)),
+            "opens": before.over(in_order).isNull(),
+            "closes": after.over(in_order).isNull(),
         }
     )
+    matters = F.col("opens") | F.col("closes") | (F.col("reading_count") >= min_length)
+    head = F.last(F.when(~F.col("continues"), F.col("first_id")), ignorenulls=True)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        marked.withColumn("first_id", F.last("head", ignorenulls=True).over(so_far))
-        .groupBy("sensor_id", "block", "first_id", measure)
+        marked.where(matters | F.col("continues") | F.col("goes_on"))
+        .withColumn("first_id", head.over(so_far))
+        .groupBy("sensor_id", BLOCK, "first_id", measure)
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("reading_count").alias("reading_count"),
-            F.max("is_first").alias("opens"),
-            F.max("is_last").alias("closes"),
+            F.max("opens").alias("opens"),
+            F.max("closes").alias("closes"),
         )
+        .where(matters)
     )
 
 
@@ -106,60 +113,28 @@ def time_weighted_usage(readings: DataFrame, hold: timedelta = HOUR) -> DataFram
         raise ValueError(f"a reading can hold for up to one day, not for {hold}")
     device = ["asset_id", "sensor_id"]
     samples = readings.where(has_power()).select(
-        *device,
-        "id",
-        slot("timestamp", TIME_BLOCK).alias("block"),
-        F.unix_micros("timestamp").alias("at"),
-        F.col("power_consumption").alias("power"),
-        is_running().alias("running"),
-    )
-    at, following = F.col("at"), F.col("following")
-    until = F.least(following, at + micros(hold))
-
-    # Within a block every reading but the last sees its successor. The last one is left open.
-    in_block = Window.partitionBy(*device, "block").orderBy("at", "id")
-    closed = _usage(F.when(following.isNotNull(), until - at))
-    blocks = (
-        samples.withColumn("following", F.lead("at").over(in_block))
-        .groupBy(*device, "block")
-        .agg(
-            F.min("at").alias("first_at"),
-            *(F.sum(amount).alias(name) for name, amount in closed.items()),
-            *(
-                F.max(F.when(following.isNull(), F.col(name))).alias(name)
-                for name in ("at", "power", "running")
-            ),
-        )
-        .withColumn("following", F.lead("first_at").over(Window.partitionBy(*device).orderBy("block")))
-    )
-
-    midnight = at - F.pmod(at, F.lit(micros(DAY))) + micros(DAY)
-    spans = F.array(
-        _span(at, {name: F.col(name) for name in closed}),
-        _span(at, _usage(F.least(until, midnight) - at)),
-        _span(midnight, _usage(until - midnight)),
+        *device, "id", "timestamp", "power_consumption", is_running().alias("running")
     )
+    start = F.unix_micros("timestamp")
+    end = F.least(F.unix_micros("next_timestamp"), start + micros(hold))
+    midnight = start - F.pmod(start, F.lit(micros(DAY))) + micros(DAY)
+    spans = F.array(_span(start, F.least(end, midnight)), _span(midnight, end))
+    held = F.col("held")
     return (
-        blocks.select(*device, F.inline(spans))
-        .where(F.col("covered") > 0)
+        with_next(samples, device)
+        .select(*device, "power_consumption", "running", F.inline(spans))
+        .where(held > 0)
         .groupBy(*device, "day")
         .agg(
-            (F.sum("covered") / micros(SECOND)).alias("covered_seconds"),
-            (F.sum("active") / micros(SECOND)).alias("running_seconds"),
-            (total("energy") / micros(HOUR)).alias("energy_kwh"),
+            (F.sum(held) / micros(SECOND)).alias("covered_seconds"),
+            (F.sum(F.when(F.col("running"), held).otherwise(0)) / micros(SECOND)).alias(
+                "running_seconds"
+            ),
+            (total(F.col("power_consumption") * held) / micros(HOUR)).alias("energy_kwh"),
         )
     )
 
 
-def _usage(duration: Column) -> dict[str, Column]:
-    """What a reading adds up to when it holds for ``duration`` microseconds."""
-    return {
-        "covered": duration,
-        "active": F.when(F.col("running"), duration).otherwise(0),
-        "energy": (F.col("power") * duration).cast("decimal(38,3)"),
-    }
-
-
-def _span(start: Column, usage: dict[str, Column]) -> Column:
-    day = utc_day(F.timestamp_micros(start)).alias("day")
-    return F.struct(day, *(amount.alias(name) for name, amount in usage.items()))
+def _span(start: Column, end: Column) -> Column:
+    """The day of a stretch of time within one day, and its length in microseconds."""
+    return F.struct(utc_day(F.timestamp_micros(start)).alias("day"), (end - start).alias("held"))

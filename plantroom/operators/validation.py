@@ -31,8 +31,8 @@ from plantroom.functions.clock import (
 from plantroom.functions.measures import mean
 from plantroom.functions.wire import from_wire
 from plantroom.operators import decode
-from plantroom.operators.joins import join_group_summary
 from plantroom.operators.rows import union_all
+from plantroom.operators.skew import join_group_summary
 
 # For each entity, its columns that hold the business key of a dimension.
 FOREIGN_KEYS = {

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from plantroom.lake.folders import BRONZE, GOLD, QUARANTINE, SILVER, Lake
 from plantroom.lake.partitioned import PartitionedTable
 from plantroom.operators import decode, quality
 from plantroom.plans.gold import Aggregate, standard_aggregates
-from plantroom.runtime.concurrency import for_each, together
+from plantroom.runtime.concurrency import together
 from plantroom.runtime.scratch import cached
 
 LOAD_DATE_FORMAT = "%Y%m%d"
@@ -66,39 +66,31 @@ class BatchLoad:
 
     def to_bronze(self, log: DataFrame) -> None:
         """Land the image of every message, as unchecked text."""
-        self._write(BRONZE, decode.images(log, self.entity))
+        self._write((self.table(BRONZE), decode.images(log, self.entity)))
 
     def to_silver(self, required: Sequence[str] | None = None) -> None:
         """Drop exact duplicates and quarantine rows that lack a required field, by default any."""
         complete, incomplete = quality.split_complete(self.read(BRONZE), required)
-        together(
-            self.lake.spark,
-            lambda: self._write(SILVER, complete),
-            lambda: self._write(QUARANTINE, incomplete),
-        )
+        self._write((self.table(SILVER), complete), (self.table(QUARANTINE), incomplete))
 
     def to_gold(self, aggregates: Sequence[Aggregate] | None = None) -> None:
         """Copy a dimension, or type a fact and write its aggregates, by default all of them."""
         if not self.entity.is_fact:
-            self._write(GOLD, self.read(SILVER))
+            self._write((self.table(GOLD), self.read(SILVER)))
             return
         wanted = standard_aggregates(self.entity) if aggregates is None else aggregates
-        facts, malformed = quality.split_well_formed(self.read(SILVER), self.entity)
-        together(
-            self.lake.spark,
-            lambda: self._write_aggregates(facts, wanted),
-            lambda: self.malformed.write_partition(malformed, self.load_date),
-        )
-
-    def _write_aggregates(self, facts: DataFrame, aggregates: Sequence[Aggregate]) -> None:
-        def write(aggregate: Aggregate) -> None:
-            aggregate.table(self.lake).write_partition(aggregate.compute(facts), self.load_date)
-
-        with cached(facts) if len(aggregates) > 1 else nullcontext():
-            for_each(self.lake.spark, aggregates, write)
-
-    def _write(self, layer: str, rows: DataFrame) -> None:
-        self.table(layer).write_partition(rows, self.load_date)
+        inputs = sorted({name for aggregate in wanted for name in aggregate.inputs})
+        # Typing costs far more than caching the few columns that the aggregates read.
+        with cached(quality.screen_types(self.read(SILVER), self.entity, inputs)) as screened:
+            facts = quality.accepted(screened)
+            outputs = [(each.table(self.lake), each.compute(facts)) for each in wanted]
+            outputs.append((self.malformed, quality.rejected(screened)))
+            self._write(*outputs)
+
+    def _write(self, *outputs: tuple[PartitionedTable, DataFrame]) -> None:
+        """Make some rows this load's partition of their table, for all tables side by side."""
+        writes = [partial(table.write_partition, rows, self.load_date) for table, rows in outputs]
+        together(self.lake.spark, *writes)
 
     def _quarantine(self, name: str) -> PartitionedTable:
         schema = self.entity.text_schema.add("bad_fields", "string")

@@ -5,53 +5,78 @@ The same tables take a backfill of history, a whole log at once, and the micro-b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plantroom.entities import Entity
 from plantroom.lake.folders import GOLD, QUARANTINE, SILVER, Lake
 from plantroom.lake.keyed import KeyedTable
-from plantroom.lake.layouts import BATCH_ID, ByDateOf, ByKeyHash
-from plantroom.operators.changes import ChangeRule, accepted, rejected
+from plantroom.lake.layouts import BATCH_ID, DEFAULT_BUCKETS, ByDateOf, ByKeyHash
+from plantroom.operators.changes import DELETED, VERSION, ChangeRule, without_repeats
+from plantroom.operators.quality import REJECT, accepted, rejected
 from plantroom.operators.rows import latest_per_key
 from plantroom.plans.gold import Aggregate, standard_aggregates
 from plantroom.runtime.concurrency import for_each, together
 from plantroom.runtime.scratch import cached
 
+# The batch id of messages that are applied outside a stream.
+BULK = "bulk"
+
+Result = TypeVar("Result")
+
 
 class SilverTables:
     """An entity's current rows and its quarantine. Subclasses keep gold tables in step.
 
     Every step can be repeated: applying a batch again, in whole or after a failure halfway,
     gives the same tables as applying it once.
+
+    Facts are partitioned by event date, and dimensions into ``buckets`` by key. A job that needs
+    only some ``columns`` can keep just those, under a ``name`` of its own.
     """
 
-    def __init__(self, lake: Lake, entity: Entity, rule: ChangeRule) -> None:
-        key = rule.key(entity)
-        layout = ByDateOf("timestamp") if entity.is_fact else ByKeyHash(key)
+    def __init__(
+        self,
+        lake: Lake,
+        entity: Entity,
+        rule: ChangeRule,
+        buckets: int = DEFAULT_BUCKETS,
+        name: str | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> None:
+        key, fields = rule.key(entity), rule.row_schema(entity)
+        schema = StructType([fields[column] for column in columns or entity.columns])
+        layout = ByDateOf("timestamp") if entity.is_fact else ByKeyHash(key, buckets)
         self.lake = lake
         self.entity = entity
         self.rule = rule
-        self.silver = KeyedTable(
-            lake.spark, lake.path(SILVER, entity.table), rule.row_schema(entity), key, layout
-        )
-        self.quarantine = lake.table(QUARANTINE, entity.table, rule.reject_schema(entity), BATCH_ID)
+        self.name = name or entity.table
+        self.silver = KeyedTable(lake.spark, lake.path(SILVER, self.name), schema, key, layout)
+        self.quarantine = lake.table(QUARANTINE, self.name, rule.reject_schema(entity), BATCH_ID)
 
     def rows(self) -> DataFrame:
         """The entity's current rows."""
-        return self.silver.read().select(*self.entity.columns)
-
-    def backfill(self, history: DataFrame) -> None:
-        """Start the tables from stored rows, before any change is applied."""
-        self.silver.create(history)
-        self.refresh_gold()
+        return self.silver.read().select(*self.silver.columns)
 
     def screen(self, log: DataFrame) -> DataFrame:
-        return self.rule.screen(log, self.entity)
+        """Judge raw messages by the rule; works on streams too."""
+        screened = self.rule.screen(log, self.entity)
+        return screened.select(*self.silver.columns, VERSION, DELETED, REJECT)
+
+    def backfill(self, history: DataFrame, log: DataFrame | None = None) -> None:
+        """Start the tables from stored rows, and from the messages that have come since."""
+        if log is None:
+            self.silver.create(history)
+        else:
+            self._take_in(self.screen(log), BULK, partial(self.silver.create, history))
+        self.refresh_gold()
 
-    def apply_log(self, log: DataFrame, batch_id: str = "bulk") -> None:
+    def apply_log(self, log: DataFrame, batch_id: str = BULK) -> None:
         """Apply raw messages as one batch. Each batch of other messages needs its own id."""
         self.apply(self.screen(log), batch_id)
 
@@ -63,18 +88,24 @@ class SilverTables:
 
     def update_silver(self, screened: DataFrame, batch_id: int | str) -> list[str]:
         """Quarantine the rejects, upsert the rest, and return the touched silver partitions."""
-        with cached(screened):
-            rejects = rejected(screened).distinct().withColumn(BATCH_ID, F.lit(str(batch_id)))
-            touched, _ = together(
-                self.lake.spark,
-                lambda: self.silver.upsert(accepted(screened)),
-                lambda: self.quarantine.overwrite(rejects),
-            )
-        return touched
+        return self._take_in(screened, batch_id, self.silver.upsert)
 
     def refresh_gold(self, touched: Sequence[str] | None = None) -> None:
         """Recompute what depends on some silver partitions, by default on all."""
 
+    def _take_in(
+        self, screened: DataFrame, batch_id: int | str, store: Callable[[DataFrame], Result]
+    ) -> Result:
+        """Decode a batch once, and hand its changes to ``store`` while its rejects are written."""
+        with cached(without_repeats(screened, self.silver.key)) as messages:
+            rejects = rejected(messages).withColumn(BATCH_ID, F.lit(str(batch_id)))
+            result, _ = together(
+                self.lake.spark,
+                lambda: store(accepted(messages)),
+                lambda: self.quarantine.overwrite(rejects),
+            )
+        return result
+
 
 class FactTables(SilverTables):
     """Facts by event date, however late they come, and their aggregates.
@@ -84,26 +115,35 @@ class FactTables(SilverTables):
     """
 
     def __init__(
-        self, lake: Lake, entity: Entity, rule: ChangeRule, aggregates: Sequence[Aggregate]
+        self,
+        lake: Lake,
+        entity: Entity,
+        rule: ChangeRule,
+        aggregates: Sequence[Aggregate],
+        name: str | None = None,
+        columns: Sequence[str] | None = None,
     ) -> None:
-        super().__init__(lake, entity, rule)
+        super().__init__(lake, entity, rule, name=name, columns=columns)
         self.aggregates = aggregates
 
     def refresh_gold(self, touched: Sequence[str] | None = None) -> None:
-        facts = self.silver.read(touched)
-        for_each(
-            self.lake.spark,
-            self.aggregates,
-            lambda aggregate: aggregate.rebuild(self.lake, facts, touched),
-        )
+        if self.aggregates:
+            facts = self.silver.read(touched)
+            for_each(
+                self.lake.spark,
+                self.aggregates,
+                lambda aggregate: aggregate.rebuild(self.lake, facts, touched),
+            )
 
 
 class DimensionTables(SilverTables):
     """A dimension whose gold table has exactly one row per business key."""
 
-    def __init__(self, lake: Lake, entity: Entity, rule: ChangeRule) -> None:
-        super().__init__(lake, entity, rule)
-        self._layout = ByKeyHash(entity.key)
+    def __init__(
+        self, lake: Lake, entity: Entity, rule: ChangeRule, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
+        super().__init__(lake, entity, rule, buckets)
+        self._layout = ByKeyHash(entity.key, buckets)
         self._gold = lake.table(GOLD, entity.table, rule.row_schema(entity), self._layout.column)
 
     def gold(self) -> DataFrame:
@@ -118,8 +158,10 @@ class DimensionTables(SilverTables):
         self._gold.replace(self._layout.assign(rows))
 
 
-def standard_tables(lake: Lake, entity: Entity, rule: ChangeRule) -> FactTables | DimensionTables:
+def standard_tables(
+    lake: Lake, entity: Entity, rule: ChangeRule, buckets: int = DEFAULT_BUCKETS
+) -> FactTables | DimensionTables:
     """An entity's silver table with all the gold tables that it normally feeds."""
     if entity.is_fact:
         return FactTables(lake, entity, rule, standard_aggregates(entity))
-    return DimensionTables(lake, entity, rule)
+    return DimensionTables(lake, entity, rule, buckets)

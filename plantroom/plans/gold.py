@@ -7,19 +7,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from plantroom.entities import EVENTS, TELEMETRY, Entity
+from plantroom.entities import ENVIRONMENT_MEASURES, EVENTS, TELEMETRY, Entity
 from plantroom.lake.folders import GOLD, Lake
 from plantroom.lake.layouts import LOAD_DATE, ByDateOf, ByDay, Layout
 from plantroom.lake.partitioned import PartitionedTable
 from plantroom.operators import metrics
+from plantroom.operators.metrics import PLACEMENT
 
 
 @dataclass(frozen=True)
 class Aggregate:
-    """A gold table computed from typed facts. No group spans two dates."""
+    """A gold table computed from the columns ``inputs`` of typed facts.
+
+    No group spans two dates, so a date can be recomputed from its own facts.
+    """
 
     name: str
     compute: Callable[[DataFrame], DataFrame]
+    inputs: tuple[str, ...]
     layout: Layout
     schema: str
 
@@ -34,31 +39,35 @@ class Aggregate:
         self.table(lake).replace(self.layout.assign(self.compute(facts)), dates)
 
 
-_PLACEMENT = "site_id string, building_id string, asset_id string"
+_PLACEMENT_COLUMNS = "site_id string, building_id string, asset_id string"
 
 HOURLY_ENERGY = Aggregate(
     "fact_hourly_energy",
     metrics.hourly_energy,
+    (*PLACEMENT, "timestamp", "power_consumption"),
     ByDateOf("hour"),
-    f"{_PLACEMENT}, hour timestamp, total_power_consumption double",
+    f"{_PLACEMENT_COLUMNS}, hour timestamp, total_power_consumption double",
 )
 HOURLY_ENVIRONMENT = Aggregate(
     "fact_hourly_environment",
     metrics.hourly_environment,
+    (*PLACEMENT, "timestamp", *ENVIRONMENT_MEASURES),
     ByDateOf("hour"),
-    f"{_PLACEMENT}, hour timestamp, avg_temperature double, avg_humidity double,"
+    f"{_PLACEMENT_COLUMNS}, hour timestamp, avg_temperature double, avg_humidity double,"
     " avg_pressure double, avg_vibration double",
 )
 DAILY_UTILIZATION = Aggregate(
     "fact_daily_utilization",
     metrics.daily_utilization,
+    (*PLACEMENT, "timestamp", "operating_mode"),
     ByDay(),
-    f"{_PLACEMENT}, day date, running_readings bigint, total_readings bigint,"
+    f"{_PLACEMENT_COLUMNS}, day date, running_readings bigint, total_readings bigint,"
     " utilization_pct double",
 )
 DAILY_FAULTS = Aggregate(
     "fact_daily_faults",
     metrics.daily_faults,
+    ("asset_id", "timestamp", "event_type", "severity"),
     ByDay(),
     "asset_id string, day date, fault_count bigint, high_severity_count bigint,"
     " medium_severity_count bigint, low_severity_count bigint",
@@ -66,6 +75,7 @@ DAILY_FAULTS = Aggregate(
 SITE_DAILY_ENERGY = Aggregate(
     "fact_site_daily_energy",
     metrics.site_daily_energy,
+    ("site_id", "timestamp", "power_consumption"),
     ByDay(),
     "site_id string, day date, daily_energy double",
 )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plantroom.entities import ENTITIES, FACTS, TELEMETRY, Entity
 from plantroom.lake.folders import GOLD, QUARANTINE, Lake
 from plantroom.operators import monitoring, reconciliation, timeseries, validation
-from plantroom.operators.changes import SOURCE_ORDER, rejected
+from plantroom.operators.changes import SOURCE_ORDER
+from plantroom.operators.quality import rejected
 from plantroom.operators.rows import by_entity, leading
 from plantroom.sources.logs import StoredLog
 from plantroom.sources.tables import read_stored

@@ -14,6 +14,7 @@ from plantroom.lake.layouts import LOAD_DATE, ByDateOf, ByKeyHash, Layout
 from plantroom.operators import history, reconciliation, reports
 from plantroom.operators.changes import SOURCE_ORDER, newest_writes, surviving_rows
 from plantroom.operators.rows import by_dimension, leading
+from plantroom.plans.correction import Correction
 from plantroom.plans.current import DimensionTables, FactTables, SilverTables
 from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY
 from plantroom.runtime.concurrency import for_each, together
@@ -69,13 +70,15 @@ def current_frequent_fault_assets(
 
 def refreshed_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the hourly energy table that applying the telemetry log changed."""
-    lake = Lake.fresh(spark)
-    tables = FactTables(lake, TELEMETRY, SOURCE_ORDER, [HOURLY_ENERGY])
-    tables.backfill(read_stored(spark, folder, TELEMETRY))
-    touched = tables.update_silver(tables.screen(StoredLog(folder).read(spark, TELEMETRY)), "bulk")
-    old = materialize(HOURLY_ENERGY.read(lake, touched))
-    tables.refresh_gold(touched)
-    return reconciliation.hourly_energy_changes(old, HOURLY_ENERGY.read(lake, touched))
+    lake, history = Lake.fresh(spark), read_stored(spark, folder, TELEMETRY)
+    _, correction = together(
+        spark,
+        lambda: HOURLY_ENERGY.rebuild(lake, history),
+        lambda: Correction.prepare(HOURLY_ENERGY, history, _changes(spark, folder, TELEMETRY)),
+    )
+    old = materialize(HOURLY_ENERGY.read(lake, correction.dates))
+    correction.apply(lake)
+    return reconciliation.hourly_energy_changes(old, HOURLY_ENERGY.read(lake, correction.dates))
 
 
 def asset_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,9 +104,8 @@ def _changes(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
 
 
 def _bring_up_to_date(tables: SilverTables, folder: str) -> None:
-    spark = tables.lake.spark
-    tables.backfill(read_stored(spark, folder, tables.entity))
-    tables.apply_log(StoredLog(folder).read(spark, tables.entity))
+    spark, entity = tables.lake.spark, tables.entity
+    tables.backfill(read_stored(spark, folder, entity), StoredLog(folder).read(spark, entity))
 
 
 def _table_and_winners(

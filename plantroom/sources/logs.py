@@ -93,8 +93,7 @@ class ReplayedLog:
 
     def stream(self, spark: SparkSession, entity: Entity, checkpoint: str) -> DataFrame:
         path, spool = export_path(self.folder, entity.log_name), f"{checkpoint}/replay"
-        order = ["msg_time", "msg_offset"]
-        return replay_files(spark, path, LOG_SCHEMA, order, spool, self.batches)
+        return replay_files(spark, path, LOG_SCHEMA, spool, self.batches)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,7 +33,7 @@ def replay_stored(
 ) -> DataFrame:
     """A stored fact table as a stream; see `replay_files`."""
     path = export_path(folder, entity.stored_name)
-    return replay_files(spark, path, entity.schema, ["ingested_at", "id"], spool, batches)
+    return replay_files(spark, path, entity.schema, spool, batches)
 
 
 def stream_files(
@@ -49,12 +49,7 @@ def stream_files(
 
 
 def replay_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    arrival_order: Sequence[str],
-    spool: str,
-    batches: int,
+    spark: SparkSession, path: str, schema: StructType, spool: str, batches: int
 ) -> DataFrame:
     """Stream a finished export in about ``batches`` micro-batches.
 
@@ -66,15 +61,22 @@ def replay_files(
     if file_count < batches:
         path = f"{spool}/segments"
         file_count = files.decide_once(
-            spark, f"{path}.json", lambda: _write_segments(rows, arrival_order, path, batches)
+            spark, f"{path}.json", lambda: _write_segments(rows, path, batches)
         )
-    return stream_files(spark, path, schema, max(1, file_count // batches))
+    return stream_files(spark, path, schema, _files_per_batch(file_count, batches))
 
 
-def _write_segments(rows: DataFrame, order: Sequence[str], folder: str, batches: int) -> int:
-    """Cut rows into consecutive files, enough to keep the cores busy in each micro-batch."""
-    spark = rows.sparkSession
-    worthwhile = max(1, rows.count() // (batches * MIN_SEGMENT_ROWS))
-    per_batch = min(worthwhile, spark.sparkContext.defaultParallelism)
-    rows.repartitionByRange(batches * per_batch, *order).write.mode("overwrite").parquet(folder)
+def _files_per_batch(file_count: int, batches: int) -> int:
+    """As many files as still make ``batches`` micro-batches, of which the last may be smaller."""
+    rounded_up = math.ceil(file_count / batches)
+    return max(1, rounded_up if rounded_up * (batches - 1) < file_count else rounded_up - 1)
+
+
+def _write_segments(rows: DataFrame, folder: str, batches: int) -> int:
+    """Cut rows, in their stored order, into enough files to keep the cores busy in each batch."""
+    spark, count = rows.sparkSession, rows.count()
+    worthwhile = max(1, count // (batches * MIN_SEGMENT_ROWS))
+    segments = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(count / segments))
+    writer.mode("overwrite").parquet(folder)
     return files.date_in_name_order(spark, folder)

@@ -23,14 +23,17 @@ _SCHEMA = (
 
 
 class EnergyAlertTables(FactTables):
-    """Telemetry tables that also keep the list of abnormal site days; feed them by `start_ingest`.
+    """The power readings and the list of abnormal site days; feed them by `start_ingest`.
 
     A changed day moves its site's baseline, which can raise or withdraw an alert on any other day.
     So all alerts are decided anew each time, from the small table of site days alone.
     """
 
     def __init__(self, lake: Lake, sites: DataFrame) -> None:
-        super().__init__(lake, TELEMETRY, SOURCE_ORDER, [SITE_DAILY_ENERGY])
+        kept = ["id", *SITE_DAILY_ENERGY.inputs]
+        super().__init__(
+            lake, TELEMETRY, SOURCE_ORDER, [SITE_DAILY_ENERGY], f"{TABLE}_readings", kept
+        )
         self._sites = sites
         self._alerts = lake.table(GOLD, TABLE, _SCHEMA, _LAYOUT.column)
 

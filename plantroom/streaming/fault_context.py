@@ -4,24 +4,33 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantroom.entities import TELEMETRY
-from plantroom.functions.clock import HOUR, has_plausible_clock, shifted, slot, utc_day
+from plantroom.functions.clock import (
+    HOUR,
+    date_label,
+    has_plausible_clock,
+    shifted,
+    slot,
+    start_of_slot,
+    utc_day,
+)
 from plantroom.functions.measures import is_fault
 from plantroom.lake.folders import GOLD, SILVER, Lake
-from plantroom.lake.layouts import LOAD_DATE, ByDateOf, ByDay
+from plantroom.lake.layouts import LOAD_DATE, ByDateOf
 from plantroom.operators.faults import conditions_before
 from plantroom.operators.rows import union_all
+from plantroom.runtime.concurrency import together
 from plantroom.runtime.scratch import cached
 from plantroom.streaming.ingest import start_stream
 
 TABLE = "fact_fault_context"
 _LAYOUT = ByDateOf("timestamp")
 _FAULT = ("id", "event_id", "asset_id", "timestamp")
-_READING = ("id", "asset_id", "timestamp", "temperature", "vibration", "power_consumption")
+_READING = ("asset_id", "timestamp", "temperature", "vibration", "power_consumption")
 _SCHEMA = (
     "id bigint, event_id string, asset_id string, timestamp timestamp, reading_count bigint,"
     " avg_temperature double, max_vibration double, avg_power_consumption double"
@@ -34,7 +43,7 @@ class FaultContext:
     A join of two streams would need watermarks, which drop late rows, and would pair every fault
     with every reading. Instead both sides are kept in tables by date, and each micro-batch
     recomputes its own faults and the stored ones that its readings reach. So it doesn't matter
-    which side arrives first, and a replay changes nothing.
+    which side arrives first, and a replay changes nothing. Readings are only ever appended.
     """
 
     def __init__(self, lake: Lake, lookback: timedelta = HOUR) -> None:
@@ -58,36 +67,41 @@ class FaultContext:
         """Faults and readings with a plausible clock, as one input for `apply`."""
         faults = events.where(is_fault() & has_plausible_clock()).select(*_FAULT)
         samples = readings.where(has_plausible_clock()).select(*_READING)
-        return union_all(
-            [faults.withColumn("is_fault", F.lit(True)), samples.withColumn("is_fault", F.lit(False))]
-        )
+        return union_all([faults, samples]).withColumn("is_fault", F.col("id").isNotNull())
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of `arrivals`."""
         with cached(arrivals):
-            readings = _LAYOUT.assign(arrivals.where(~F.col("is_fault")).select(*_READING))
-            self.readings.replace_rows(readings.select("id", LOAD_DATE), readings)
-
-            reached = self._faults_reached_by(readings)
-            with cached(reached.union(arrivals.where("is_fault").select(*_FAULT)).distinct()) as due:
-                history = self.readings.read(self._dates_around(due, -self.lookback))
-                context = conditions_before(due, history, self.lookback)
-                self.table.replace_rows(
-                    _LAYOUT.assign(due).select("id", LOAD_DATE), _LAYOUT.assign(context)
-                )
-
-    def _faults_reached_by(self, readings: DataFrame) -> DataFrame:
-        """The stored faults in the period of a reading of their asset, or in the next period."""
+            readings = arrivals.where(~F.col("is_fault"))
+            (fault_dates, reading_dates), _ = together(
+                self.lake.spark,
+                lambda: self._dates_reached_by(arrivals),
+                lambda: self.readings.append(_LAYOUT.assign(readings), batch_id),
+            )
+            stored = self.table.read(fault_dates)
+            news = arrivals.where("is_fault").select(*_FAULT)
+            due = self._reached_by(readings, stored).select(*_FAULT).union(news).distinct()
+            with cached(due):
+                context = conditions_before(due, self.readings.read(reading_dates), self.lookback)
+                settled = stored.join(due, "id", "left_anti")
+                self.table.overwrite(settled.unionByName(_LAYOUT.assign(context)))
+
+    def _reached_by(self, readings: DataFrame, faults: DataFrame) -> DataFrame:
+        """The faults in the period of a reading of their asset, or in the next period."""
         period = slot("timestamp", self.lookback)
         reach = readings.select("asset_id", F.explode(F.array(period, period + 1)).alias("period"))
-        return (
-            self.table.read(self._dates_around(readings, self.lookback))
-            .withColumn("period", period)
-            .join(reach.distinct(), ["asset_id", "period"], "left_semi")
-            .select(*_FAULT)
+        return faults.withColumn("period", period).join(
+            reach.distinct(), ["asset_id", "period"], "left_semi"
         )
 
-    def _dates_around(self, rows: DataFrame, distance: timedelta) -> list[str]:
-        """The dates from each row's time to ``distance`` after it, or before it if negative."""
-        days = F.sequence(utc_day("timestamp"), utc_day(shifted("timestamp", distance)))
-        return self.table.partitions_of(ByDay().assign(rows.select(F.explode(days).alias("day"))))
+    def _dates_reached_by(self, arrivals: DataFrame) -> tuple[set[str], set[str]]:
+        """The dates of the faults that a batch can affect, and those of their readings."""
+
+        def days(start: int, end: int) -> Column:
+            first, last = (utc_day(shifted("timestamp", n * self.lookback)) for n in (start, end))
+            return F.transform(F.sequence(first, last), date_label)
+
+        periods = arrivals.select(start_of_slot("timestamp", self.lookback).alias("timestamp"))
+        reach = periods.distinct().select(days(0, 2), days(-1, 2)).distinct().collect()
+        faults, readings = ({date for row in reach for date in row[side]} for side in (0, 1))
+        return faults, readings

@@ -35,7 +35,7 @@ def start_ingest(
     source: ChangeLog, tables: SilverTables, continuous: bool = False
 ) -> StreamingQuery:
     """Keep an entity's tables current from its change log, with one checkpoint per entity."""
-    checkpoint = tables.lake.checkpoint(tables.entity.table)
+    checkpoint = tables.lake.checkpoint(tables.name)
     log = source.stream(tables.lake.spark, tables.entity, checkpoint)
     return start_stream(tables.screen(log), tables.apply, checkpoint, continuous)
 
