@@ -26,10 +26,15 @@ def usage_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster_usage(readings: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
-    """`usage_profiles` with the ``cluster_id`` that k-means gives each; the numbering is arbitrary."""
+    """`usage_profiles` with the ``cluster_id`` that k-means gives each; the numbering is arbitrary.
+
+    With fewer distinct profiles than ``clusters``, each is a cluster of its own.
+    """
     profiles = materialize(usage_profiles(readings))
-    if profiles.isEmpty():
+    # MLlib fails if it finds fewer starting points than the clusters that it was asked for.
+    possible = profiles.select(*SHARES).distinct().limit(clusters).count()
+    if possible < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=possible, seed=seed, initSteps=4, maxIter=50, predictionCol="cluster_id")
+    return k_means.fit(points).transform(points).drop("features")

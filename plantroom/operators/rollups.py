@@ -124,8 +124,8 @@ def site_local_day_energy(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 def _is_region_name(zone: str) -> Column:
     """Whether Spark knows a zone of this name with a slash; its SystemV names aren't IANA's."""
-    is_known = F.expr(f"try_make_timestamp(2000, 1, 1, 0, 0, 0, {zone}) IS NOT NULL")
-    return F.col(zone).contains("/") & ~F.col(zone).startswith("SystemV/") & is_known
+    is_known = F.concat(F.lit("2000-01-01 00:00:00 "), zone).try_cast("timestamp").isNotNull()
+    return F.col(zone).rlike(r"\A(?!SystemV/)[A-Za-z]+(/[\w+-]+)+\z") & is_known
 
 
 def asset_daily_summary(readings: DataFrame, events: DataFrame, assets: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from plantroom.lake.folders import Lake
+from plantroom.operators import skew
 from plantroom.runtime.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,26 @@ def sample_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_sample_folder() -> str:
+    """Ten times as much, which is enough to judge a model by."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def few_heavy_keys(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat the three largest keys as heavy, so that small tables take both paths."""
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 5)
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 3)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -41,3 +41,10 @@ def queries_with_sql() -> list:
 def test_on_sample_tables(spark, sample_folder, query, statement):
     rows = query(spark, sample_folder)
     assert_matches_sql(rows, statement, sample_folder, ordered=query.__name__ in ORDERED)
+
+
+@pytest.mark.usefixtures("few_heavy_keys")
+@pytest.mark.parametrize(("query", "statement"), queries_with_sql())
+def test_on_odd_tables(spark, odd_folder, query, statement):
+    rows = query(spark, odd_folder)
+    assert_matches_sql(rows, statement, odd_folder, ordered=query.__name__ in ORDERED)
