@@ -1,70 +1,146 @@
-"""The command line: one batch stage or one stream of one entity per call."""
+"""Build a lake of building telemetry from change logs, and ask questions of it."""
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
 
-from plantroom.entities import ENTITIES
+from pyspark.sql import DataFrame, SparkSession
+
+from plantroom.entities import ENTITIES, find_entity
 from plantroom.lake.folders import Lake
+from plantroom.lake.layouts import DEFAULT_BUCKETS
 from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER
-from plantroom.plans.entry import Settings, run_step
+from plantroom.plans import entry, serving
+from plantroom.queries.catalog import all_queries
 from plantroom.runtime.session import build_session
 from plantroom.sources.logs import BrokerLog, ChangeLog, StoredLog
+from plantroom.sources.tables import read_stored
 
 RULES = {"arrival": ARRIVAL_ORDER, "source": SOURCE_ORDER}
+PREVIEW_ROWS = 50
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
+    if options.command == "run" and options.brokers and not options.topic_prefix:
+        parser.error("--brokers needs --topic-prefix")
+    options.handler(build_session(f"plantroom {options.command}"), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    lake, entity, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    lake.add_argument("--lake", required=True, help="root folder of the lake")
+    lake.add_argument("--load-date", help="batch: the load to run or read, as yyyyMMdd")
+    lake.add_argument("--incremental", action="store_true", help="batch: only new messages")
+    lake.add_argument("--order", choices=RULES, default="arrival", help="stream: which change wins")
+    lake.add_argument(
+        "--buckets", type=int, default=DEFAULT_BUCKETS, help="stream: folders per dimension"
+    )
+    entity.add_argument("--model", choices=["dim", "fact"], required=True)
+    entity.add_argument("--entity", choices=[each.name for each in ENTITIES], required=True)
+    output.add_argument("--output", help="a new folder for the result; else its start is printed")
+
     parser = argparse.ArgumentParser(prog="plantroom", description=__doc__)
-    step = parser.add_argument_group("what to run")
-    step_choices = {
-        "action": ["batch", "stream"],
-        "operation": ["extract", "transform"],
-        "layer": ["source", "silver", "gold"],
-        "model": ["dim", "fact"],
-        "entity": [entity.name for entity in ENTITIES],
-    }
-    for name, choices in step_choices.items():
-        step.add_argument(f"--{name}", choices=choices, required=True)
-
-    places = parser.add_argument_group("where to read and write")
-    places.add_argument("--lake", required=True, help="root folder of the lake")
-    source = places.add_mutually_exclusive_group()
-    source.add_argument("--log-folder", help="folder of stored change logs")
-    source.add_argument("--brokers", help="Kafka servers, as host:port separated by commas")
-    places.add_argument("--topic-prefix", help="topics are named <prefix>.<entity>")
+    commands = parser.add_subparsers(dest="command", required=True)
 
-    batch = parser.add_argument_group("batch")
-    batch.add_argument("--load-date", help="yyyyMMdd; today in UTC by default")
-    batch.add_argument("--incremental", action="store_true", help="extract only new messages")
+    def add_command(name, handler, *shared) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=shared, help=handler.__doc__)
+        command.set_defaults(handler=handler)
+        return command
 
-    stream = parser.add_argument_group("stream")
-    stream.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
-    stream.add_argument("--order", choices=list(RULES), default="arrival", help="which change wins")
-    stream.add_argument("--until-caught-up", action="store_true", help="stop at the end of the log")
+    _add_step_options(add_command("run", _run, entity, lake))
+    backfill = add_command("backfill", _backfill, entity, lake)
+    backfill.add_argument("--tables", required=True, help="folder of stored tables")
+    add_command("report", _report, lake, output).add_argument("name", choices=serving.REPORTS)
+    add_command("sql", _sql, lake, output).add_argument("statement")
+    query = add_command("query", _query, output)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("--tables", required=True, help="folder of stored tables and change logs")
+    commands.add_parser("list", help="Describe the ready-made queries.")
     return parser
 
 
-def _source(options: argparse.Namespace) -> ChangeLog | None:
-    if options.brokers:
-        return BrokerLog(options.brokers, options.topic_prefix, options.starting)
-    return StoredLog(options.log_folder, options.starting) if options.log_folder else None
+def _add_step_options(run: argparse.ArgumentParser) -> None:
+    run.add_argument("--action", choices=["batch", "stream"], required=True)
+    run.add_argument("--operation", choices=["extract", "transform"], required=True)
+    run.add_argument("--layer", choices=["source", "silver", "gold"], required=True)
+    source = run.add_mutually_exclusive_group()
+    source.add_argument("--log-folder", help="folder of stored change logs")
+    source.add_argument("--brokers", help="Kafka servers, as host:port separated by commas")
+    run.add_argument("--topic-prefix", help="topics are named <prefix>.<entity>")
+    run.add_argument("--topic-partitions", type=int, help="lets an incremental extract seek")
+    run.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
+    run.add_argument("--until-caught-up", action="store_true", help="stop at the end of the log")
+    run.add_argument(
+        "--allow-optional-nulls", action="store_true", help="batch: keep root assets and the like"
+    )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    options = parser.parse_args(arguments)
-    if options.brokers and not options.topic_prefix:
-        parser.error("--brokers needs --topic-prefix")
-    settings = Settings(
-        lake=Lake(build_session(f"plantroom {options.action} {options.entity}"), options.lake),
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one batch stage, or the stream, of one entity."""
+    settings = _settings(
+        spark,
+        options,
         source=_source(options),
-        incremental=options.incremental,
-        rule=RULES[options.order],
         continuous=not options.until_caught_up,
+        optional_nulls=options.allow_optional_nulls,
     )
     step = (options.action, options.operation, options.layer, options.model, options.entity)
-    stream = run_step(settings, *step, load_date=options.load_date)
+    stream = entry.run_step(settings, *step, load_date=options.load_date)
     if stream is not None:
         stream.awaitTermination()
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load an entity's history into the tables that its stream will continue."""
+    entity = find_entity(options.model, options.entity)
+    entry.backfill(_settings(spark, options), entity, read_stored(spark, options.tables, entity))
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer a standing question from a lake."""
+    tables = serving.open_tables(_settings(spark, options), options.load_date)
+    _deliver(serving.report(options.name, tables), options.output)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a statement of Spark SQL over the tables of a lake."""
+    for name, rows in serving.open_tables(_settings(spark, options), options.load_date).items():
+        rows.createOrReplaceTempView(name)
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of stored tables and change logs."""
+    _deliver(all_queries()[options.name](spark, options.tables), options.output)
+
+
+def _settings(spark: SparkSession, options: argparse.Namespace, **more) -> entry.Settings:
+    return entry.Settings(
+        Lake(spark, options.lake),
+        incremental=options.incremental,
+        rule=RULES[options.order],
+        buckets=options.buckets,
+        **more,
+    )
+
+
+def _source(options: argparse.Namespace) -> ChangeLog | None:
+    if options.brokers:
+        return BrokerLog(
+            options.brokers, options.topic_prefix, options.starting, options.topic_partitions
+        )
+    return StoredLog(options.log_folder, options.starting) if options.log_folder else None
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output, mode="errorifexists")
+    else:
+        rows.show(PREVIEW_ROWS, truncate=False)

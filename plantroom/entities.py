@@ -56,6 +56,11 @@ class Entity:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def required(self) -> list[str]:
+        """The columns that the source never leaves null."""
+        return [field.name for field in self.fields if field.required]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.type) for field in self.fields])

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The source's own spellings of the active mode, the fault type and the severities.
+# The source's own spellings of the active mode, the event types and the severities.
 RUNNING = "running"
 FAULT = "Fault"
+NOTICES = ("Warning", "Alarm")
 SEVERITIES = ("High", "Medium", "Low")
 
 SEVERITY_COUNTS = tuple(f"{severity.lower()}_severity_count" for severity in SEVERITIES)

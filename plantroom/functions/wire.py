@@ -32,17 +32,22 @@ _LAST_DAY = (date.max - date(1970, 1, 1)).days
 
 def from_wire(text: str, target: DataType) -> Column:
     """The string column named ``text`` as ``target``; null where it is null or malformed."""
+    return F.expr(wire_sql(text, target))
+
+
+def wire_sql(text: str, target: DataType) -> str:
+    """`from_wire` as a SQL expression."""
     match target:
         case StringType():
-            return F.col(text)
+            return text
         case IntegralType():
-            return F.expr(_cast_if(_matches(text, _WHOLE_NUMBER), text, target))
+            return _cast_if(_matches(text, _WHOLE_NUMBER), text, target)
         case TimestampType():
-            return F.expr(_cast_if(_matches(text, _INSTANT), text, target))
+            return _cast_if(_matches(text, _INSTANT), text, target)
         case DateType():
-            return F.expr(_day_number(text))
+            return _day_number(text)
         case DecimalType():
-            return F.expr(_exact_decimal(text, target))
+            return _exact_decimal(text, target)
     raise TypeError(f"{target.simpleString()} has no wire form")
 
 

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plantroom.lake.layouts import LOAD_DATE, Layout
+from plantroom.lake.layouts import Layout
 from plantroom.lake.partitioned import PartitionedTable
 from plantroom.operators.rows import no_rows
 from plantroom.runtime import files
 from plantroom.runtime.scratch import shared_folder
+from plantroom.runtime.session import tuned
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -29,8 +30,8 @@ class Lake:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Lake:
-        """An empty lake with a unique name in the cluster's shared folder."""
-        return cls(spark, f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}")
+        """An empty lake with a unique name in the cluster's shared folder, on a `tuned` session."""
+        return cls(tuned(spark), f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -40,10 +41,10 @@ class Lake:
         return self.path("checkpoints", name)
 
     def table(
-        self, layer: str, name: str, schema: StructType | str, column: str = LOAD_DATE
+        self, layer: str, name: str, schema: StructType | str, *levels: str
     ) -> PartitionedTable:
-        """A table with the given columns, partitioned by ``column``."""
-        return PartitionedTable(self.spark, self.path(layer, name), _as_struct(schema), column)
+        """A table with the given columns, partitioned by ``levels``, by default the load date."""
+        return PartitionedTable(self.spark, self.path(layer, name), _as_struct(schema), *levels)
 
     def publish(
         self, layer: str, name: str, rows: DataFrame, layout: Layout | None = None

@@ -1,52 +1,55 @@
-"""Keyed upserts on plain Parquet."""
+"""Keyed upserts on plain Parquet, as joins followed by an overwrite of the touched folders."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantroom.lake.layouts import Layout
+from plantroom.lake.layouts import DEFAULT_BUCKETS, LOAD_DATE, ByDateOf, ByKeyHash
 from plantroom.lake.partitioned import PartitionedTable
 from plantroom.operators.changes import DELETED, VERSION, VERSION_TYPE, overlay
 from plantroom.operators.rows import latest_per_key, union_all
 from plantroom.runtime.scratch import cached
 
 UNDATED = "undated"
+SEGMENT = "segment"
 
+# A date gets a new segment each time it has grown by this many bytes, and one batch puts at most
+# about this many rows into a segment.
+SEGMENT_BYTES = 128 << 20
+SEGMENT_ROWS = 2_000_000
 
-class KeyedTable:
-    """A table with one current row per key, where an upsert rewrites only touched partitions.
+
+class KeyedTable(ABC):
+    """A table with one current row per key.
 
     Each row keeps the version of the change that wrote it, and the greatest version wins. So
     changes may come in any order, in any batches, and more than once.
 
-    A row that is deleted, or moves to another partition, leaves a marker behind: its key, the
-    winning version and a true ``_deleted``, with all other fields null. `read` hides markers.
-    They stop an older change from reviving the row, and they lead the replay of an interrupted
-    upsert to the same partitions as its first attempt. The delete of a row that was never stored
-    leaves its marker in the partition `UNDATED`.
+    A deleted row leaves a marker behind: its key, the winning version and a true ``_deleted``.
+    `read` hides markers. They stop an older change from reviving the row.
 
     As with SQL's ``MERGE``, the changes of one call must be unique by key. They are read several
     times, so cache them if they are costly.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, layout: Layout
+        self, spark: SparkSession, path: str, schema: StructType, key: str, *levels: str
     ) -> None:
         bookkeeping = StructType.fromDDL(f"{VERSION} {VERSION_TYPE}, {DELETED} boolean")
         self.key = key
-        self.layout = layout
         self.columns = schema.names
-        self._store = PartitionedTable(
-            spark, path, StructType([*schema, *bookkeeping]), layout.column
-        )
+        self._store = PartitionedTable(spark, path, StructType([*schema, *bookkeeping]), *levels)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows with their partition column, optionally of some partitions only."""
-        return self._store.read(partitions).where(~F.col(DELETED)).drop(VERSION, DELETED)
+        rows = self._store.read(partitions).where(f"NOT {DELETED}")
+        return rows.drop(VERSION, DELETED, SEGMENT)
 
     def create(self, rows: DataFrame, changes: DataFrame | None = None) -> None:
         """Start the table from rows that are unique by key. Any change outranks them.
@@ -55,36 +58,113 @@ class KeyedTable:
         """
         if self._store.partitions():
             raise FileExistsError(f"{self._store.path} already holds a table")
-        bookkeeping = {VERSION: F.lit(None).cast(VERSION_TYPE), DELETED: F.lit(False)}
-        content = rows.select(*self.columns).withColumns(bookkeeping)
-        if changes is not None:
-            content = overlay(content, changes, self.key)
-        self._write(self._placed(content))
+        history = rows.selectExpr(
+            *self.columns, f"CAST(NULL AS {VERSION_TYPE}) AS {VERSION}", f"false AS {DELETED}"
+        )
+        if changes is None:
+            self._fill(history, sources=history)
+        else:
+            self._fill(overlay(history, changes, self.key), sources=union_all([history, changes]))
 
+    @abstractmethod
     def upsert(self, changes: DataFrame) -> list[str]:
         """Apply changes, creating the table if need be, and return the touched partitions."""
-        arriving = self._placed(changes)
-        spans = (
-            arriving.groupBy(F.col(self.layout.column).alias("partition"))
-            .agg(F.min(self.key).alias("low"), F.max(self.key).alias("high"))
-            .collect()
-        )
-        if not spans:
-            return []
-        touched, existing = {span.partition for span in spans}, self._store.partitions()
-        self.layout.verify(existing)
-        if not existing:
-            self._write(arriving)
-        elif self.layout.rows_can_move:
-            low, high = min(span.low for span in spans), max(span.high for span in spans)
-            in_range = self._store.read().where(F.col(self.key).between(low, high))
-            with cached(self._clashes(in_range, arriving)) as clashes:
-                touched.update(self._store.partitions_of(clashes.where(~F.col("is_stale"))))
-                self._write(self._merged(self._store.read(touched), arriving, clashes))
-        else:
+
+    @abstractmethod
+    def _fill(self, content: DataFrame, sources: DataFrame) -> None:
+        """Write a new table. ``content`` is a part of ``sources``, which are cheaper to count."""
+
+
+class BucketedTable(KeyedTable):
+    """A dimension in buckets by key. A row never moves, so an upsert needs no lookup."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
+        super().__init__(spark, path, schema, key, ByKeyHash.column)
+        self._layout = ByKeyHash(key, buckets)
+
+    def upsert(self, changes: DataFrame) -> list[str]:
+        self._layout.verify(self._store.partitions())
+        arriving = self._layout.assign(changes.selectExpr(*self._store.schema.names))
+        touched = self._store.partitions_of(arriving)
+        if touched:
             contenders = self._store.read(touched).unionByName(arriving)
-            self._write(latest_per_key(contenders, [self.key], [VERSION]))
-        return sorted(touched - {UNDATED})
+            self._store.overwrite(latest_per_key(contenders, [self.key], [VERSION]), [self.key])
+        return touched
+
+    def _fill(self, content: DataFrame, sources: DataFrame) -> None:
+        self._store.overwrite(self._layout.assign(content), [self.key])
+
+
+class DatedTable(KeyedTable):
+    """Facts by the UTC date of their ``timestamp``, each date in segments of a bounded size.
+
+    An upsert rewrites only the segments that hold a replaced row, and the newest segment of each
+    date that gains rows. So a late or corrected fact costs one segment, however large its day.
+
+    A row that moves to another date also leaves a marker, which leads the replay of an interrupted
+    upsert to the same dates as its first attempt. The delete of a row that was never stored leaves
+    its marker in the partition `UNDATED`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
+        super().__init__(spark, path, schema, key, LOAD_DATE, SEGMENT)
+        self._date = F.coalesce(ByDateOf("timestamp").label(), F.lit(UNDATED))
+
+    def upsert(self, changes: DataFrame) -> list[str]:
+        arriving = changes.withColumn(LOAD_DATE, self._date)
+        spans = arriving.groupBy(LOAD_DATE).agg(F.count("*"), F.min(self.key), F.max(self.key))
+        if not (found := spans.collect()):
+            return []
+        dates, counts, lows, highs = zip(*found)
+        arriving, segments = self._placed(arriving, dict(zip(dates, counts)))
+        if not self._store.partitions():
+            self._store.overwrite(arriving, [self.key], len(segments))
+            return sorted(set(dates) - {UNDATED})
+
+        stored = self._store.read()
+        in_range = stored.where(F.col(self.key).between(min(lows), max(highs)))
+        with cached(self._clashes(in_range, arriving)) as clashes:
+            losing = clashes.where("NOT is_stale").selectExpr(LOAD_DATE, SEGMENT)
+            segments.update(map(tuple, losing.distinct().collect()))
+            listed = ", ".join(f"'{date}/{segment}'" for date, segment in sorted(segments))
+            rewritten = stored.where(f"concat({LOAD_DATE}, '/', {SEGMENT}) IN ({listed})")
+            merged = self._merged(rewritten, arriving, clashes)
+            self._store.overwrite(merged, [self.key], len(segments))
+        return sorted({date for date, _ in segments} - {UNDATED})
+
+    def _fill(self, content: DataFrame, sources: DataFrame) -> None:
+        counts = dict(sources.groupBy(self._date).count().collect())
+        placed, segments = self._placed(content.withColumn(LOAD_DATE, self._date), counts)
+        self._store.overwrite(placed, [self.key], len(segments))
+
+    def _placed(
+        self, rows: DataFrame, counts: Mapping[str, int]
+    ) -> tuple[DataFrame, set[tuple[str, str]]]:
+        """Spread each date's rows over its newest segment and as many more as ``counts`` call for.
+
+        Returns the rows with their `SEGMENT`, and the date and label of each segment in use.
+        """
+        sizes = self._store.sizes(counts)
+        ranges = {
+            date: (sizes.get(date, 0) // SEGMENT_BYTES, math.ceil(count / SEGMENT_ROWS))
+            for date, count in counts.items()
+        }
+        large = [f"'{date}', array{span}" for date, span in ranges.items() if span != (0, 1)]
+        own = f"map({', '.join(large)})[{LOAD_DATE}]"
+        number = f"coalesce({own}[0] + pmod(xxhash64({self.key}), {own}[1]), 0)" if large else "0"
+        placed = rows.selectExpr(
+            *self._store.schema.names, LOAD_DATE, f"string({number}) AS {SEGMENT}"
+        )
+        return placed, {
+            (date, str(first + n)) for date, (first, width) in ranges.items() for n in range(width)
+        }
 
     def _clashes(self, stored: DataFrame, arriving: DataFrame) -> DataFrame:
         """Where each arriving key is stored now, and whether its change is older than that.
@@ -92,38 +172,31 @@ class KeyedTable:
         This reads only keys and versions. As files are sorted by key, their statistics rule out
         the history that lies outside the range of the arriving keys.
         """
-        partition = self.layout.column
-        held = stored.select(self.key, partition, F.col(VERSION).alias("held_version"))
-        news = arriving.select(self.key, VERSION, DELETED, F.col(partition).alias("target"))
-        return held.join(news, self.key).select(
-            self.key,
-            partition,
-            VERSION,
-            DELETED,
-            (F.col(VERSION) < F.col("held_version")).eqNullSafe(True).alias("is_stale"),
-            (F.col(DELETED) | (F.col("target") != F.col(partition))).alias("leaves"),
+        held = stored.selectExpr(self.key, LOAD_DATE, SEGMENT, f"{VERSION} AS held_version")
+        news = arriving.selectExpr(self.key, VERSION, DELETED, f"{LOAD_DATE} AS target")
+        return held.join(news, self.key).selectExpr(
+            "* EXCEPT (held_version, target)",
+            f"({VERSION} < held_version) IS TRUE AS is_stale",
+            f"{DELETED} OR target != {LOAD_DATE} AS leaves",
         )
 
     def _merged(self, stored: DataFrame, arriving: DataFrame, clashes: DataFrame) -> DataFrame:
-        """The new content of the touched partitions.
+        """The new content of the touched segments.
+
+        A replaced row's place is taken by its new version or by a marker. So no segment loses all
+        its rows, in which case the overwrite would pass it by.
 
         Most changes are inserts, so there are far fewer clashes than changes. The planner sees
-        their true size, and broadcasts them if they are small enough.
+        their true size, and broadcasts them only if they are small enough.
         """
-        replaced = clashes.where(~F.col("is_stale"))
-        settled = clashes.where(F.col("is_stale") | F.col(DELETED))
-        markers = replaced.where("leaves").select(self.key, self.layout.column, VERSION)
-        return union_all(
-            [
-                stored.join(replaced, self.key, "left_anti"),
-                arriving.join(settled, self.key, "left_anti"),
-                markers.withColumn(DELETED, F.lit(True)),
-            ]
+        replaced = clashes.where("NOT is_stale")
+        markers = replaced.where("leaves").selectExpr(
+            self.key, LOAD_DATE, SEGMENT, VERSION, f"true AS {DELETED}"
         )
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        partition = F.coalesce(self.layout.label(), F.lit(UNDATED)).alias(self.layout.column)
-        return rows.select(*self._store.schema.names, partition)
-
-    def _write(self, rows: DataFrame) -> None:
-        self._store.overwrite(rows, order=[self.key])
+        staying = replaced.where("NOT leaves").selectExpr(self.key, f"{SEGMENT} AS own_segment")
+        written = (
+            arriving.join(clashes.where(f"is_stale OR {DELETED}"), self.key, "left_anti")
+            .join(staying, self.key, "left")
+            .withColumn(SEGMENT, F.expr(f"coalesce(own_segment, {SEGMENT})"))
+        )
+        return union_all([stored.join(replaced, self.key, "left_anti"), written, markers])

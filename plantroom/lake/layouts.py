@@ -17,11 +17,15 @@ BATCH_ID = "batch_id"
 DEFAULT_BUCKETS = 4
 
 
+def in_batch(rows: DataFrame, batch_id: int | str) -> DataFrame:
+    """Label rows with their batch, so that writing it again replaces rather than repeats them."""
+    return rows.withColumn(BATCH_ID, F.lit(str(batch_id)))
+
+
 class Layout(ABC):
     """A rule that gives each row the label of its partition, in the column named `column`."""
 
     column: ClassVar[str] = LOAD_DATE
-    rows_can_move: ClassVar[bool] = True
 
     @abstractmethod
     def label(self) -> Column:
@@ -30,9 +34,6 @@ class Layout(ABC):
     def assign(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.column, self.label())
 
-    def verify(self, partitions: Iterable[str]) -> None:
-        """Fail if a table's partitions show that it was written by another rule."""
-
 
 @dataclass(frozen=True)
 class ByDay(Layout):
@@ -65,13 +66,13 @@ class ByKeyHash(Layout):
     key: str
     buckets: int = DEFAULT_BUCKETS
     column: ClassVar[str] = "key_bucket"
-    rows_can_move: ClassVar[bool] = False
 
     def label(self) -> Column:
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)) + 1
         return F.concat(bucket.cast("string"), F.lit(f"of{self.buckets}"))
 
     def verify(self, partitions: Iterable[str]) -> None:
+        """Fail if a table's partitions show that it has another number of buckets."""
         for label in partitions:
             if not label.endswith(f"of{self.buckets}"):
                 raise ValueError(f"a table with bucket {label} cannot have {self.buckets} buckets")

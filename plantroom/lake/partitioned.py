@@ -4,75 +4,85 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from plantroom.lake.layouts import BATCH_ID, LOAD_DATE
+from plantroom.lake.layouts import LOAD_DATE
 from plantroom.operators.rows import no_rows
 from plantroom.runtime import files
+from plantroom.runtime.concurrency import for_each
 
-# A write shuffles its rows by partition label into this many slots, so that labels rarely share
+# A write shuffles its rows by folder into at least this many slots, so that folders rarely share
 # one. Adaptive execution then merges small slots and splits large ones into tasks of even size.
-_LABEL_SLOTS = 512
+_MIN_SLOTS = 512
+
+# The values of these columns hardly ever repeat, so collecting a dictionary of them is in vain.
+_WRITE_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in ("uuid", "id", "event_id", "timestamp", "ingested_at")
+}
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A folder with one subfolder ``<column>=<value>`` per partition, and one writer at a time.
+    """A folder with one subfolder ``<column>=<label>`` per partition, and one writer at a time.
 
-    ``schema`` lists the columns other than the partition column, whose values are plain labels
-    of letters and digits. A table that was never written reads as empty.
+    With a ``subcolumn``, each partition is divided once more in the same way. ``schema`` lists the
+    other columns. Labels are letters and digits. A table that was never written reads as empty.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     column: str = LOAD_DATE
+    subcolumn: str | None = None
 
     def partitions(self, among: Iterable[str] | None = None) -> list[str]:
         """The partitions that exist, optionally only those ``among`` the given ones."""
-        prefix = f"{self.column}="
-        names = files.children(self.spark, self.path)
-        found = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-        return sorted(found if among is None else found.intersection(among))
+        return self._labels(files.matching(self.spark, self.path, self._pattern(among)))
+
+    def sizes(self, partitions: Iterable[str]) -> dict[str, int]:
+        """The bytes stored in those of the given partitions that exist."""
+        labels = self.partitions(partitions)
+        names = [f"{self.column}={label}" for label in labels]
+        return dict(zip(labels, files.sizes(self.spark, self.path, names)))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """Rows with their partition column. Files of other partitions are not even listed."""
-        schema = StructType([*self.schema, StructField(self.column, StringType())])
-        folders = [self._folder(value) for value in self.partitions(partitions)]
-        if not folders:
+        """Rows with their labels. Files of other partitions are not even listed."""
+        labels = [StructField(level, StringType()) for level in self._levels]
+        schema = StructType([*self.schema, *labels])
+        folders = self._pattern(partitions) + (f"/{self.subcolumn}=*" if self.subcolumn else "")
+        if not files.matching(self.spark, self.path, folders):
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop(*{BATCH_ID} - {self.column})
+        return reader.parquet(f"{self.path}/{folders}")
 
-    def read_partition(self, value: str) -> DataFrame:
+    def read_partition(self, label: str) -> DataFrame:
         """The rows of one partition, without the partition column. Fails if it is missing."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(value))
+        return self.spark.read.schema(self.schema).parquet(self._folder(label))
 
-    def write_partition(self, rows: DataFrame, value: str) -> None:
+    def write_partition(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the content of one partition, even if there are none."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(value))
+        writer = rows.selectExpr(*self.schema.names).write.options(**_WRITE_OPTIONS)
+        writer.parquet(self._folder(label), mode="overwrite")
 
-    def overwrite(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and no others.
+    def overwrite(self, rows: DataFrame, order: Sequence[str] = (), folders: int = 0) -> None:
+        """Replace the innermost folders that ``rows`` fall in, and no others.
 
         Spark stages the new files and swaps them in once every task has succeeded, so ``rows``
-        may be computed from this very table. Rebalancing gives a small partition one file and
-        spreads a large one over many tasks. Files are sorted by ``order``.
-        """
-        self._write(rows.select(*self.schema.names, self.column), [self.column], order)
-
-    def append(self, rows: DataFrame, batch_id: int | str, order: Sequence[str] = ()) -> None:
-        """Add a batch of rows to their partitions, without rewriting what these hold.
-
-        Each batch has a subfolder of its own there, so adding it again changes nothing. A table
-        is written either this way or by `overwrite`.
+        may be computed from this very table. Rebalancing gives a small folder one file and spreads
+        a large one over many tasks; give the number of ``folders`` if it can be in the hundreds.
+        Files are sorted by ``order``.
         """
-        batch = F.lit(str(batch_id)).alias(BATCH_ID)
-        labelled = rows.select(*self.schema.names, self.column, batch)
-        self._write(labelled, [self.column, BATCH_ID], order)
+        (
+            rows.selectExpr(*self.schema.names, *self._levels)
+            .hint("rebalance", max(_MIN_SLOTS, 2 * folders), *self._levels)
+            .sortWithinPartitions(*self._levels, *order)
+            .write.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS)
+            .parquet(self.path, mode="overwrite", partitionBy=self._levels)
+        )
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Make ``rows`` the whole content of the given partitions, by default of the table.
@@ -80,14 +90,13 @@ class PartitionedTable:
         A partition that gets no row keeps its old files through `overwrite`. That is how it is
         recognised here, without a second pass over ``rows``, and then emptied.
         """
-        old_files = {
-            value: files.any_data_file(self.spark, self._folder(value))
-            for value in self.partitions(partitions)
-        }
+        data_files = f"{self._pattern(partitions)}/*.parquet"
+        before = set(files.matching(self.spark, self.path, data_files))
         self.overwrite(rows)
-        for value, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                self.write_partition(no_rows(self.spark, self.schema), value)
+        left_over = before.intersection(files.matching(self.spark, self.path, data_files))
+        if left_over:
+            empty = partial(self.write_partition, no_rows(self.spark, self.schema))
+            for_each(self.spark, self._labels(left_over), empty)
 
     def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match ``keys`` for ``rows``, in their partitions only.
@@ -104,15 +113,15 @@ class PartitionedTable:
         """The partitions that ``rows`` fall in: one label per folder, however many rows."""
         return sorted(row[0] for row in rows.select(self.column).distinct().collect())
 
-    def _write(self, rows: DataFrame, levels: Sequence[str], order: Sequence[str]) -> None:
-        (
-            rows.hint("rebalance", _LABEL_SLOTS, self.column)
-            .sortWithinPartitions(*levels, *order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*levels)
-            .parquet(self.path)
-        )
+    @property
+    def _levels(self) -> list[str]:
+        return [self.column, self.subcolumn] if self.subcolumn else [self.column]
+
+    def _folder(self, label: str) -> str:
+        return f"{self.path}/{self.column}={label}"
+
+    def _pattern(self, partitions: Iterable[str] | None) -> str:
+        return f"{self.column}=" + ("*" if partitions is None else f"{{{','.join(partitions)}}}")
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.column}={value}"
+    def _labels(self, paths: Iterable[str]) -> list[str]:
+        return sorted({path.partition("/")[0].removeprefix(f"{self.column}=") for path in paths})

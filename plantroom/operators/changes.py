@@ -8,14 +8,15 @@ counts, and otherwise the record that goes to quarantine.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantroom.entities import Entity
 from plantroom.operators import decode
-from plantroom.operators.quality import REJECT, accepted, null_fields, with_types
+from plantroom.operators.quality import REJECT, accepted, null_fields, reject_if, with_types
 from plantroom.operators.rows import latest_per_key, union_all
 
 VERSION = "_version"
@@ -27,6 +28,8 @@ BAD_ENVELOPE = "bad_envelope"
 MISSING_REQUIRED = "missing_required"
 MALFORMED_VALUE = "malformed_value"
 
+_POSITION = ("msg_partition", "msg_offset")
+
 
 class ChangeRule(ABC):
     """Which messages count, which row each one changes, and which change of a row is newest."""
@@ -60,17 +63,16 @@ class ArrivalOrder(ChangeRule):
     """
 
     def screen(self, log: DataFrame, entity: Entity) -> DataFrame:
-        images = decode.images(log, entity, keep=["msg_offset", "msg_partition"])
+        images = decode.images(log, entity, keep=_POSITION)
         if entity.is_fact:
             checked, fields = with_types(images, entity), ["typed.*"]
         else:
-            checked, fields = images.withColumn("malformed", F.lit(None)), entity.columns
-        judged = _with_field_verdict(checked, missing=null_fields(entity.columns))
-        return judged.select(
+            checked, fields = images.selectExpr("*", "NULL AS malformed"), entity.columns
+        return _with_verdict(checked, missing=null_fields(entity.columns)).selectExpr(
             *fields,
-            _version(lsn=F.lit(None)),
-            F.lit(False).alias(DELETED),
-            _reject(*entity.columns, "reason", "bad_fields"),
+            _version(lsn="NULL"),
+            f"false AS {DELETED}",
+            reject_if("reason IS NOT NULL", [*entity.columns, "reason", "bad_fields"]),
         )
 
     def key(self, entity: Entity) -> str:
@@ -92,32 +94,26 @@ class SourceOrder(ChangeRule):
     """
 
     def screen(self, log: DataFrame, entity: Entity) -> DataFrame:
-        members = [decode.image_member(entity), "before struct<id string>", decode.ENVELOPE_MEMBERS]
-        parsed = decode.parse_messages(log.dropna(subset=["msg_value"]), ", ".join(members))
-        is_delete = F.col("op") == decode.DELETE
+        is_delete = f"op = '{decode.DELETE}'"
         subject = [
-            f"IF(op = '{decode.DELETE}', {'body.before.id' if name == 'id' else 'NULL'},"
-            f" body.after.`{name}`) AS `{name}`"
+            f"IF({is_delete}, {'deleted_id' if name == 'id' else 'NULL'}, {name}) AS {name}"
             for name in entity.columns
         ]
-        checked = with_types(decode.with_envelope(parsed).selectExpr("*", *subject), entity)
-        required = [field.name for field in entity.fields if field.required]
-        missing = F.when(is_delete, null_fields(["id"])).otherwise(null_fields(required))
-        judged = _with_field_verdict(checked, missing).withColumns(
-            {
-                "reason": F.when(F.col("body").isNull(), BROKEN_JSON)
-                .when(~F.col("is_sound"), BAD_ENVELOPE)
-                .otherwise(F.col("reason")),
-                "bad_fields": F.when(F.col("is_sound"), F.col("bad_fields")),
-            }
+        messages = decode.messages(
+            log.where("msg_value IS NOT NULL"), entity, keep=[*_POSITION, "msg_value"]
+        ).selectExpr(f"* EXCEPT ({', '.join(entity.columns)})", *subject)
+        judged = _with_verdict(
+            with_types(messages, entity),
+            missing=f"IF({is_delete}, {null_fields(['id'])}, {null_fields(entity.required)})",
+            first={BROKEN_JSON: "NOT is_object", BAD_ENVELOPE: "NOT is_sound"},
         )
-        raw_value = F.make_valid_utf8(F.col("msg_value").cast("string")).alias("raw_value")
-        return judged.select(
+        raw_value = "make_valid_utf8(string(msg_value)) AS raw_value"
+        return judged.selectExpr(
             "typed.*",
             "ts_ms",
-            _version(lsn=F.col("lsn")),
-            is_delete.alias(DELETED),
-            _reject("msg_partition", "msg_offset", "reason", "bad_fields", raw_value),
+            _version(lsn="lsn"),
+            f"{is_delete} AS {DELETED}",
+            reject_if("reason IS NOT NULL", [*_POSITION, "reason", "bad_fields", raw_value]),
         )
 
     def key(self, entity: Entity) -> str:
@@ -166,18 +162,26 @@ def newest_writes(changes: DataFrame, key: str) -> DataFrame:
     return latest_per_key(changes.where(~F.col(DELETED)), [key], [VERSION])
 
 
-def _with_field_verdict(checked: DataFrame, missing: Column) -> DataFrame:
-    reason = F.when(F.col("missing").isNotNull(), MISSING_REQUIRED).when(
-        F.col("malformed").isNotNull(), MALFORMED_VALUE
-    )
-    return checked.withColumn("missing", missing).withColumns(
-        {"reason": reason, "bad_fields": F.coalesce("missing", "malformed")}
-    )
-
+def _with_verdict(
+    checked: DataFrame, missing: str, first: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add the ``reason`` to reject a message, if any, and the ``bad_fields`` behind it.
 
-def _version(lsn: Column) -> Column:
-    return F.struct(lsn, "msg_offset", "msg_partition").cast(VERSION_TYPE).alias(VERSION)
+    The reasons in ``first`` go before those about single fields, each where its condition holds.
+    """
+    conditions = {
+        **(first or {}),
+        MISSING_REQUIRED: "missing IS NOT NULL",
+        MALFORMED_VALUE: "malformed IS NOT NULL",
+    }
+    cases = " ".join(f"WHEN {holds} THEN '{reason}'" for reason, holds in conditions.items())
+    fields = f"WHEN '{MISSING_REQUIRED}' THEN missing WHEN '{MALFORMED_VALUE}' THEN malformed"
+    return (
+        checked.selectExpr("*", f"{missing} AS missing")
+        .selectExpr("*", f"CASE {cases} END AS reason")
+        .selectExpr("*", f"CASE reason {fields} END AS bad_fields")
+    )
 
 
-def _reject(*record: Column | str) -> Column:
-    return F.when(F.col("reason").isNotNull(), F.struct(*record)).alias(REJECT)
+def _version(lsn: str) -> str:
+    return f"CAST(struct({lsn}, msg_offset, msg_partition) AS {VERSION_TYPE}) AS {VERSION}"

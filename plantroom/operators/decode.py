@@ -3,6 +3,10 @@
 A message is a JSON object with the row ``before`` and ``after`` a change, the operation ``op``,
 the position ``source.lsn`` in the source's own log, and the time ``ts_ms``. Its *image* is the
 entity's fields from ``after``, as text. A message with a null value is a *tombstone*.
+
+Nearly all messages are *plain*: no delete, no white space between members, every declared field
+in its declared order, and no empty or escaped string. One pattern both checks and cuts those,
+which is cheaper than the JSON reader that gets all the others. Both give the same result.
 """
 
 from __future__ import annotations
@@ -11,88 +15,140 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
-from plantroom.entities import Entity
-from plantroom.functions.wire import JSON_NUMBER, from_wire
+from plantroom.entities import Entity, Field
+from plantroom.functions.wire import JSON_NUMBER, wire_sql
 from plantroom.operators.rows import with_costly_column
 
 # The values of ``op``.
-SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
-
-ENVELOPE_MEMBERS = "op string, ts_ms string, source struct<lsn string>"
-
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+OPERATIONS = SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
+
+_TEXT = "try_validate_utf8(string(msg_value))"
+
+# JSON allows no control character in a string. Java tests a list of them faster than a range.
+_UNESCAPED = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(0x20)) + "]"
+_UNREAD_MEMBER = (
+    r'"(?!(?:after|source|lsn|op|ts_ms)")\w+":'
+    rf'(?:"{_UNESCAPED}*"|{JSON_NUMBER}|null|true|false)'
+)
+
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error'
+)"""
 # A quote straight after a word character can only close a string, and with a colon behind it
 # that string is a member name. So this never matches inside free text.
 _NUMERIC_MEMBER = rf'("(?<=\w")\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
-# Quoting costs as much as parsing, so it is skipped for messages whose numbers all print as they
-# are written: whole ones, and short fractions without an exponent or a trailing zero.
-_STABLE_NUMBER = r"-?\d{1,7}\.(?:0|(?!000)\d{0,6}[1-9])|-?[1-9]\d*|0"
-_ONLY_STABLE_NUMBERS = rf'\A(?:[^:]*:\s*(?:"[^"\\]*|(?:{_STABLE_NUMBER})[,}}]|[^-\s\d]))*+[^:]*\z'
 
 
-def image_member(entity: Entity) -> str:
-    """The declaration of the ``after`` member, for `parse_messages`."""
-    return f"after {entity.text_schema.simpleString()}"
+def images(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per message: its image, followed by the log columns in ``keep``.
 
+    Deletes, tombstones and unreadable messages have an image of nulls.
+    """
+    return _with_parts(log, entity).selectExpr(*_image_columns(entity), *keep)
 
-def parse_messages(log: DataFrame, members: str) -> DataFrame:
-    """Add ``body``: the declared members of the value, or null unless it is one JSON object.
 
-    Two habits of Spark's JSON reader are worked around. It reformats numbers (21.50 becomes
-    21.5), so they are quoted first. It ignores whatever follows the first value, so the text is
-    put in a frame whose closing member is only reached if nothing follows.
+def has_image(entity: Entity) -> Column:
+    """Whether a row of `images` has any field."""
+    return F.expr(f"coalesce({', '.join(entity.columns)}) IS NOT NULL")
 
-    The reader flags bad syntax and a member of an unexpected type alike. Only flagged messages
-    are read a second time, without looking at their members, to tell the two apart.
+
+def messages(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
+    """`images` with each message's envelope: ``op``, ``lsn``, ``ts_ms`` and ``deleted_id``.
+
+    ``is_object`` tells whether the value is one whole JSON object, and ``is_sound`` whether it
+    has a known operation and a whole position and time.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    quoted = F.regexp_replace(text, _NUMERIC_MEMBER, '$1"$2"')
-    exact = F.when(text.rlike(_ONLY_STABLE_NUMBERS), text).otherwise(quoted)
-    framed = F.concat(F.lit('{"content":['), exact, F.lit('],"closed":true}'))
-    is_whole = F.when(F.col("_frame.error").isNull(), F.col("_frame.closed")).otherwise(
-        _read_frame()["closed"]
-    )
-    body = F.when(is_whole & (F.size("_frame.content") == 1), F.get("_frame.content", 0))
-    parsed = with_costly_column(log, "_framed", framed).withColumn(
-        "_frame", _read_frame(f"content array<struct<{members}>>")
+    lsn, op, ts_ms, before_id = (f"get(_parts, {len(entity.fields) + n})" for n in range(4))
+    is_sound = f"(op IN {OPERATIONS} AND lsn IS NOT NULL AND ts_ms IS NOT NULL) IS TRUE"
+    envelopes = _with_parts(log, entity).selectExpr(
+        *_image_columns(entity),
+        *keep,
+        f"{op} AS op",
+        f"{wire_sql(lsn, LongType())} AS lsn",
+        f"{wire_sql(ts_ms, LongType())} AS ts_ms",
+        f"IF({op} = '{DELETE}', {before_id}, NULL) AS deleted_id",
+        "_parts IS NOT NULL AS is_object",
     )
-    return with_costly_column(parsed, "body", body).drop("_framed", "_frame")
+    return envelopes.selectExpr("*", f"{is_sound} AS is_sound")
 
 
-def _read_frame(*members: str) -> Column:
-    schema = ", ".join([*members, "closed boolean, error string"])
-    return F.from_json("_framed", schema, _STRICT_JSON)
+def unusual_members(log: DataFrame, entity: Entity) -> DataFrame:
+    """The messages that aren't plain, with the names of the ``members`` of their ``after``."""
+    unusual = log.where(rf"{_TEXT} NOT RLIKE r'\A{_plain_message(entity)}'")
+    names = _read_json("after map<string, string>", "map_keys(body.after)")
+    return with_costly_column(unusual, "members", names)
 
 
-def images(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per message: its image, followed by the log columns in ``keep``.
+def _with_parts(log: DataFrame, entity: Entity) -> DataFrame:
+    """Add the array ``_parts``: the fields, ``lsn``, ``op`` and ``ts_ms``; null if unreadable.
 
-    Deletes, tombstones and unreadable messages have an image of nulls.
+    In a plain message's parts the empty string stands for null. Any other message has real nulls
+    and one more part, ``before.id``.
     """
-    return parse_messages(log, image_member(entity)).select("body.after.*", *keep)
+    paths = [*(f"after.{name}" for name in entity.columns), "source.lsn", "op", "ts_ms"]
+    groups = r"\t".join(f"${number + 1}" for number in range(len(paths)))
+    all_empty = r"\t" * (len(paths) - 1)
+    joined = rf"regexp_replace({_TEXT}, r'(?s)\A(?:{_plain_message(entity)}|.*)', '{groups}')"
+    cut = rf"split(nullif({joined}, '{all_empty}'), '\t')"
+
+    members = (
+        f"before struct<id string>, after {entity.text_schema.simpleString()},"
+        " source struct<lsn string>, op string, ts_ms string"
+    )
+    values = ", ".join(f"body.{path}" for path in [*paths, "before.id"])
+    parsed = _read_json(members, f"array({values})")
+    return with_costly_column(log, "_parts", f"coalesce({cut}, {parsed})")
+
+
+def _image_columns(entity: Entity) -> list[str]:
+    is_plain = f"size(_parts) = {len(entity.fields) + 3}"
+    return [
+        f"IF(_parts[{index}] = '' AND {is_plain}, NULL, _parts[{index}]) AS {name}"
+        for index, name in enumerate(entity.columns)
+    ]
+
+
+def _plain_message(entity: Entity) -> str:
+    """The pattern of a plain message, with one group for each of its parts."""
+    unread = rf"(?:,{_UNREAD_MEMBER})*+"
+    return (
+        rf'\{{"before":(?:null|\{{{_UNREAD_MEMBER}{unread}\}})'
+        rf',"after":\{{{",".join(map(_plain_field, entity.fields))}\}}'
+        rf',"source":\{{(?:{_UNREAD_MEMBER},)*+"lsn":({JSON_NUMBER}){unread}\}}{unread}'
+        rf',"op":"([{SNAPSHOT}{INSERT}{UPDATE}])","ts_ms":({JSON_NUMBER}){unread}\}}\z'
+    )
 
 
-def has_image(entity: Entity) -> Column:
-    """Whether a row of `images` has any field."""
-    return F.coalesce(*entity.columns).isNotNull()
+def _plain_field(field: Field) -> str:
+    is_quoted = isinstance(field.type, (StringType, TimestampType))
+    value = f'"({_UNESCAPED}+)"' if is_quoted else f"({JSON_NUMBER})"
+    return f'"{field.name}":(?:{value}|null)'
 
 
-def with_envelope(parsed: DataFrame) -> DataFrame:
-    """Add ``op``, ``lsn``, ``ts_ms`` and ``is_sound`` to messages parsed with their envelope.
+def _read_json(members: str, result: str) -> str:
+    """SQL for ``result``, where ``body`` holds the given members; null unless it is one object.
 
-    An envelope is sound if it has a known operation and a whole position and time.
+    Two habits of Spark's JSON reader are worked around. It reformats numbers (21.50 becomes
+    21.5), so they are quoted first. It ignores whatever follows the first value, so the text is
+    put in a frame whose closing member is only reached if nothing follows.
+
+    The reader flags bad syntax and a member of an unexpected type alike. Only flagged messages
+    are read a second time, without looking at their members, to tell the two apart.
     """
-    envelope = {
-        "op": F.col("body.op"),
-        "lsn": from_wire("body.source.lsn", LongType()),
-        "ts_ms": from_wire("body.ts_ms", LongType()),
-    }
-    is_known = F.coalesce(F.col("op").isin(SNAPSHOT, INSERT, UPDATE, DELETE), F.lit(False))
-    is_sound = is_known & F.col("lsn").isNotNull() & F.col("ts_ms").isNotNull()
-    return parsed.withColumns(envelope).withColumn("is_sound", is_sound)
+    quoted = f"""regexp_replace({_TEXT}, r'{_NUMERIC_MEMBER}', '$1"$2"')"""
+    framed = f"""concat('{{"content":[', {quoted}, '],"closed":true}}')"""
+
+    def read(*declared: str) -> str:
+        schema = ", ".join([*declared, "closed boolean, error string"])
+        return f"from_json({framed}, '{schema}', {_STRICT_JSON})"
+
+    is_whole = f"IF(frame.error IS NULL, frame.closed, {read()}.closed)"
+    return f"""transform(
+        array({read(f"content array<struct<{members}>>")}),
+        frame -> CASE WHEN {is_whole} AND size(frame.content) = 1
+                      THEN transform(frame.content, body -> {result})[0] END
+    )[0]"""

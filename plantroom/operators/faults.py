@@ -17,7 +17,7 @@ from plantroom.functions.clock import (
     shifted,
     slot,
 )
-from plantroom.functions.measures import is_fault, is_severe
+from plantroom.functions.measures import NOTICES, is_fault, is_severe
 from plantroom.operators.hierarchy import ancestor_pairs
 from plantroom.operators.joins import join_greatest_so_far, join_trailing_totals
 from plantroom.operators.rows import latest_per_key
@@ -93,6 +93,29 @@ def last_reading_before_fault(
     )
 
 
+def warning_lead_times(events: DataFrame, lookback: timedelta = DAY) -> DataFrame:
+    """Per asset with faults, how many had a warning or alarm in the ``lookback`` before them.
+
+    A fault's lead time runs from the last such notice. Events with a wrong clock are ignored.
+    """
+    trusted = events.where(has_plausible_clock())
+    notices = trusted.where(F.col("event_type").isin(*NOTICES))
+    matched = join_greatest_so_far(
+        trusted.where(is_fault()).select("asset_id", "timestamp"),
+        notices.withColumn("noticed_at", F.col("timestamp")),
+        key="asset_id",
+        position="timestamp",
+        value="noticed_at",
+    )
+    is_recent = F.col("noticed_at") >= shifted("timestamp", -lookback)
+    lead = F.when(is_recent, seconds_between("noticed_at", "timestamp"))
+    return matched.groupBy("asset_id").agg(
+        F.count("*").alias("fault_count"),
+        F.count(lead).alias("announced_count"),
+        F.avg(lead).alias("mean_lead_seconds"),
+    )
+
+
 def conditions_before(
     faults: DataFrame, readings: DataFrame, lookback: timedelta = HOUR
 ) -> DataFrame:

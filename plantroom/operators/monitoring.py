@@ -1,4 +1,4 @@
-"""The health of a change log: volumes and delays, bad fields, and drift of the schema."""
+"""The health of a change log: volumes, delays and losses, bad fields, and drift of the schema."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ OPERATION_COUNTS = {
 }
 
 
-def ingest_metrics(log: DataFrame) -> DataFrame:
+def ingest_metrics(log: DataFrame, entity: Entity) -> DataFrame:
     """Per hour of arrival: messages by kind, redeliveries and the longest capture delay.
 
     A message is redelivered if its source position came earlier in the same partition. Copies are
@@ -29,7 +29,7 @@ def ingest_metrics(log: DataFrame) -> DataFrame:
     kind = F.when(is_sound, F.col("op")).when(is_tombstone, "tombstones").otherwise("unreadable")
     delay = F.try_subtract(F.unix_millis("msg_time"), "ts_ms")
     deliveries = (
-        decode.with_envelope(decode.parse_messages(log, decode.ENVELOPE_MEMBERS))
+        decode.messages(log, entity, keep=log.columns)
         .groupBy(
             "msg_partition",
             F.when(is_sound, F.col("lsn")).alias("lsn"),
@@ -61,6 +61,21 @@ def ingest_metrics(log: DataFrame) -> DataFrame:
     )
 
 
+def missing_offsets(log: DataFrame) -> DataFrame:
+    """Per partition, how many offsets between its first and last message are not in the log.
+
+    Jobs read on past lost messages, so nothing else shows them. A compacted topic has gaps anyway.
+    """
+    first, last, present = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
+    return log.groupBy("msg_partition").agg(
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        present.alias("message_count"),
+        (last - first - present + 1).alias("missing_offsets"),
+        F.max("msg_time").alias("last_message_at"),
+    )
+
+
 def field_quality(log: DataFrame, entity: Entity) -> DataFrame:
     """Per field, in how many images it is null, empty, malformed, or the only null field.
 
@@ -70,8 +85,8 @@ def field_quality(log: DataFrame, entity: Entity) -> DataFrame:
     patterns = (
         with_types(images, entity)
         .groupBy(
-            null_fields(entity.columns).alias("null"),
-            empty_fields(entity.columns).alias("empty"),
+            F.expr(null_fields(entity.columns)).alias("null"),
+            F.expr(empty_fields(entity.columns)).alias("empty"),
             "malformed",
         )
         .agg(F.count("*").alias("images"))
@@ -99,13 +114,13 @@ def schema_drift(log: DataFrame, entity: Entity) -> DataFrame:
 
     A member that is there with a null value is not missing.
     """
-    members, declared = F.map_keys("body.after"), F.lit(entity.columns)
+    declared = F.lit(entity.columns)
     return (
-        decode.parse_messages(log, "after map<string, string>")
+        decode.unusual_members(log, entity)
         .select(
             "msg_time",
-            F.array_except(members, declared).alias("unknown"),
-            F.array_except(declared, members).alias("missing"),
+            F.array_except("members", declared).alias("unknown"),
+            F.array_except(declared, "members").alias("missing"),
         )
         .unpivot("msg_time", ["unknown", "missing"], "drift", "names")
         .withColumn("field_name", F.explode("names"))

@@ -4,31 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from plantroom.entities import Entity
-from plantroom.functions.wire import from_wire
+from plantroom.functions.wire import wire_sql
 from plantroom.operators.rows import with_costly_column
 
 # The column of *screened* rows that is null if a row passed, and otherwise its quarantine record.
 REJECT = "_reject"
 
 
-def null_fields(columns: Iterable[str]) -> Column:
-    """The sorted, comma-separated names of those ``columns`` that are null; null if none is."""
+def null_fields(columns: Iterable[str]) -> str:
+    """SQL for the sorted, comma-separated names of the null ``columns``; null if there is none."""
     return _names_where({name: f"`{name}` IS NULL" for name in columns})
 
 
-def empty_fields(columns: Iterable[str]) -> Column:
+def empty_fields(columns: Iterable[str]) -> str:
     """Like `null_fields`, for columns that hold the empty string."""
     return _names_where({name: f"`{name}` = ''" for name in columns})
 
 
-def _names_where(conditions: Mapping[str, str]) -> Column:
+def _names_where(conditions: Mapping[str, str]) -> str:
     names = ", ".join(f"IF({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
-    return F.expr(f"IF({' OR '.join(conditions.values())}, concat_ws(',', {names}), NULL)")
+    return f"IF({' OR '.join(conditions.values())}, concat_ws(',', {names}), NULL)"
 
 
 def split_complete(
@@ -40,9 +39,10 @@ def split_complete(
     ``bad_fields``. Splitting comes before deduplicating, so each row is shuffled only once.
     """
     required = list(required or rows.columns)
-    complete = rows.dropna(subset=required).distinct()
-    flagged = rows.withColumn("bad_fields", null_fields(required))
-    return complete, flagged.where(F.col("bad_fields").isNotNull()).distinct()
+    is_incomplete = " OR ".join(f"`{name}` IS NULL" for name in required)
+    complete, incomplete = rows.where(f"NOT ({is_incomplete})"), rows.where(is_incomplete)
+    flagged = incomplete.distinct().selectExpr("*", f"{null_fields(required)} AS bad_fields")
+    return complete.distinct(), flagged
 
 
 def with_types(images: DataFrame, entity: Entity) -> DataFrame:
@@ -50,15 +50,14 @@ def with_types(images: DataFrame, entity: Entity) -> DataFrame:
 
     ``malformed`` has the form of `null_fields`. A field that was null to begin with is not in it.
     """
-    typed = F.struct(*(from_wire(f.name, f.type).alias(f.name) for f in entity.fields))
+    values = (f"{wire_sql(field.name, field.type)} AS {field.name}" for field in entity.fields)
     failures = {
-        field.name: f"(`{field.name}` IS NOT NULL AND typed.`{field.name}` IS NULL)"
+        field.name: f"({field.name} IS NOT NULL AND typed.{field.name} IS NULL)"
         for field in entity.fields
         if field.type != StringType()
     }
-    return with_costly_column(images, "typed", typed).withColumn(
-        "malformed", _names_where(failures)
-    )
+    typed = with_costly_column(images, "typed", f"struct({', '.join(values)})")
+    return typed.selectExpr("*", f"{_names_where(failures)} AS malformed")
 
 
 def screen_types(images: DataFrame, entity: Entity, columns: Iterable[str]) -> DataFrame:
@@ -66,18 +65,22 @@ def screen_types(images: DataFrame, entity: Entity, columns: Iterable[str]) -> D
 
     The reject is the whole image, still as text, and names those fields in ``bad_fields``.
     """
-    record = F.struct(*entity.columns, F.col("malformed").alias("bad_fields"))
-    return with_types(images, entity).select(
+    return with_types(images, entity).selectExpr(
         *(f"typed.{name}" for name in columns),
-        F.when(F.col("malformed").isNotNull(), record).alias(REJECT),
+        reject_if("malformed IS NOT NULL", [*entity.columns, "malformed AS bad_fields"]),
     )
 
 
+def reject_if(condition: str, record: Iterable[str]) -> str:
+    """SQL for the column `REJECT`, given the expressions that make up the quarantine record."""
+    return f"IF({condition}, struct({', '.join(record)}), NULL) AS {REJECT}"
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened rows that passed."""
-    return screened.where(F.col(REJECT).isNull()).drop(REJECT)
+    return screened.where(f"{REJECT} IS NULL").drop(REJECT)
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The quarantine records of the screened rows that did not pass."""
-    return screened.where(F.col(REJECT).isNotNull()).select(f"{REJECT}.*")
+    return screened.where(f"{REJECT} IS NOT NULL").selectExpr(f"{REJECT}.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,15 +46,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Spark applies a limit on the rank in each task first, so a hot key sends one row per task
     through the shuffle.
     """
-    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    ranked = rows.withColumn("_rank", F.row_number().over(greatest_first))
-    return ranked.where("_rank = 1").drop("_rank")
+    greatest_first = ", ".join(f"`{name}` DESC" for name in order)
+    per_key = ", ".join(f"`{name}`" for name in keys)
+    rank = f"row_number() OVER (PARTITION BY {per_key} ORDER BY {greatest_first})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def with_costly_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
     """Add a column that is computed once per row, however often later steps use it.
 
     The optimizer copies an ordinary column's expression into every filter that mentions it, which
     would parse a message once per field. It does not look through a generator.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    computed = rows.selectExpr("*", f"{sql} AS _costly")
+    return computed.selectExpr("* EXCEPT (_costly)", f"explode(array(_costly)) AS {name}")

@@ -10,17 +10,16 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantroom.entities import Entity
 from plantroom.lake.folders import GOLD, QUARANTINE, SILVER, Lake
-from plantroom.lake.keyed import KeyedTable
-from plantroom.lake.layouts import BATCH_ID, DEFAULT_BUCKETS, ByDateOf, ByKeyHash
+from plantroom.lake.keyed import BucketedTable, DatedTable
+from plantroom.lake.layouts import BATCH_ID, DEFAULT_BUCKETS, ByKeyHash, in_batch
 from plantroom.operators.changes import DELETED, VERSION, ChangeRule, without_repeats
 from plantroom.operators.quality import REJECT, accepted, rejected
 from plantroom.operators.rows import latest_per_key
-from plantroom.plans.gold import Aggregate, standard_aggregates
+from plantroom.plans.gold import Aggregate
 from plantroom.runtime.concurrency import for_each, together
 from plantroom.runtime.scratch import cached
 
@@ -51,25 +50,27 @@ class SilverTables:
     ) -> None:
         key, fields = rule.key(entity), rule.row_schema(entity)
         schema = StructType([fields[column] for column in columns or entity.columns])
-        layout = ByDateOf("timestamp") if entity.is_fact else ByKeyHash(key, buckets)
         self.lake = lake
         self.entity = entity
         self.rule = rule
         self.name = name or entity.table
-        self.silver = KeyedTable(lake.spark, lake.path(SILVER, self.name), schema, key, layout)
+        table = (lake.spark, lake.path(SILVER, self.name), schema, key)
+        self.silver = DatedTable(*table) if entity.is_fact else BucketedTable(*table, buckets)
         self.quarantine = lake.table(QUARANTINE, self.name, rule.reject_schema(entity), BATCH_ID)
 
     def rows(self) -> DataFrame:
         """The entity's current rows."""
-        return self.silver.read().select(*self.silver.columns)
+        return self.silver.read().selectExpr(*self.silver.columns)
 
     def screen(self, log: DataFrame) -> DataFrame:
         """Judge raw messages by the rule; works on streams too."""
         screened = self.rule.screen(log, self.entity)
-        return screened.select(*self.silver.columns, VERSION, DELETED, REJECT)
+        return screened.selectExpr(*self.silver.columns, VERSION, DELETED, REJECT)
 
     def backfill(self, history: DataFrame, log: DataFrame | None = None) -> None:
         """Start the tables from stored rows, and from the messages that have come since."""
+        if self.rule.row_schema(self.entity) != self.entity.schema:
+            raise ValueError(f"this rule keeps {self.name} as text; backfill it in source order")
         if log is None:
             self.silver.create(history)
         else:
@@ -98,7 +99,7 @@ class SilverTables:
     ) -> Result:
         """Decode a batch once, and hand its changes to ``store`` while its rejects are written."""
         with cached(without_repeats(screened, self.silver.key)) as messages:
-            rejects = rejected(messages).withColumn(BATCH_ID, F.lit(str(batch_id)))
+            rejects = in_batch(rejected(messages), batch_id)
             result, _ = together(
                 self.lake.spark,
                 lambda: store(accepted(messages)),
@@ -156,12 +157,3 @@ class DimensionTables(SilverTables):
         # Silver goes by id here, so a key that came back under a new id may be in it twice.
         rows = latest_per_key(self.rows(), [self.entity.key], ["id"])
         self._gold.replace(self._layout.assign(rows))
-
-
-def standard_tables(
-    lake: Lake, entity: Entity, rule: ChangeRule, buckets: int = DEFAULT_BUCKETS
-) -> FactTables | DimensionTables:
-    """An entity's silver table with all the gold tables that it normally feeds."""
-    if entity.is_fact:
-        return FactTables(lake, entity, rule, standard_aggregates(entity))
-    return DimensionTables(lake, entity, rule, buckets)

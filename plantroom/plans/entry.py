@@ -5,13 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plantroom.entities import Entity, find_entity
 from plantroom.lake.folders import BRONZE, GOLD, SILVER, Lake
+from plantroom.lake.layouts import DEFAULT_BUCKETS
 from plantroom.operators.changes import ARRIVAL_ORDER, ChangeRule
 from plantroom.plans.batch import LOAD_DATE_FORMAT, BatchLoad
-from plantroom.plans.current import standard_tables
+from plantroom.plans.current import DimensionTables, FactTables
+from plantroom.plans.gold import standard_aggregates
 from plantroom.plans.incremental import IncrementalExtract
 from plantroom.runtime import files
 from plantroom.sources.logs import ChangeLog
@@ -29,16 +32,25 @@ BATCH_STAGES = (BATCH_EXTRACT, BATCH_SILVER, BATCH_GOLD)
 class Settings:
     """Where jobs read and write, and how.
 
-    ``source`` is needed only to extract. With ``incremental``, a batch extract lands only new
-    messages. ``rule`` and ``continuous`` apply to streams; see `ChangeRule` and `start_stream`.
+    ``source`` is needed only to extract. For batch loads, ``incremental`` lands only new messages
+    and ``optional_nulls`` passes rows that lack only optional fields. The rest applies to streams;
+    see `ChangeRule`, `ByKeyHash` and `start_stream`.
     """
 
     lake: Lake
     source: ChangeLog | None = None
     incremental: bool = False
+    optional_nulls: bool = False
     rule: ChangeRule = ARRIVAL_ORDER
+    buckets: int = DEFAULT_BUCKETS
     continuous: bool = True
 
+    def current_tables(self, entity: Entity) -> FactTables | DimensionTables:
+        """An entity's silver table with all the gold tables that its stream feeds."""
+        if entity.is_fact:
+            return FactTables(self.lake, entity, self.rule, standard_aggregates(entity))
+        return DimensionTables(self.lake, entity, self.rule, self.buckets)
+
 
 def run_step(
     settings: Settings,
@@ -61,13 +73,12 @@ def run_step(
         raise ValueError("extracting needs a source")
     _refuse_mixed_use(settings.lake, target, streaming=step == STREAM)
     if step == STREAM:
-        tables = standard_tables(settings.lake, target, settings.rule)
-        return start_ingest(settings.source, tables, settings.continuous)
+        return start_ingest(settings.source, settings.current_tables(target), settings.continuous)
 
     today = datetime.now(timezone.utc).strftime(LOAD_DATE_FORMAT)
     load = BatchLoad(settings.lake, target, load_date or today)
     if step == BATCH_SILVER:
-        load.to_silver()
+        load.to_silver(target.required if settings.optional_nulls else None)
     elif step == BATCH_GOLD:
         load.to_gold()
     elif settings.incremental:
@@ -77,9 +88,21 @@ def run_step(
     return None
 
 
+def backfill(settings: Settings, entity: Entity, history: DataFrame) -> None:
+    """Start the tables of an entity's stream from stored rows that its log no longer holds."""
+    _refuse_mixed_use(settings.lake, entity, streaming=True)
+    settings.current_tables(entity).backfill(history)
+
+
+def is_batch_loaded(lake: Lake, entity: Entity) -> bool:
+    """Whether batch loads write the entity's tables; only they use the bronze layer."""
+    return files.exists(lake.spark, lake.path(BRONZE, entity.table))
+
+
 def _refuse_mixed_use(lake: Lake, entity: Entity, streaming: bool) -> None:
-    """Batch loads date their folders by run and streams by event, so they would overwrite each other."""
-    other = lake.path(BRONZE, entity.table) if streaming else lake.checkpoint(entity.table)
-    if files.exists(lake.spark, other):
+    """Loads date their folders by run and streams by event, so they would overwrite each other."""
+    is_loaded = is_batch_loaded(lake, entity)
+    is_streamed = not is_loaded and files.exists(lake.spark, lake.path(SILVER, entity.table))
+    if is_loaded if streaming else is_streamed:
         owner = "batch loads" if streaming else "a stream"
         raise ValueError(f"{entity.table} in {lake.root} is written by {owner}; use another lake")

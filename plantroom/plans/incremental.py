@@ -75,7 +75,7 @@ class IncrementalExtract:
 
     def _consumed_before(self, load_date: str) -> Offsets:
         spark = self.lake.spark
-        claims = [name for name in files.children(spark, self._claims) if name.endswith(".json")]
+        claims = files.matching(spark, self._claims, "*.json")
         if not claims:
             return {}
         last_date = claims[-1].removesuffix(".json")

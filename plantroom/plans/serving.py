@@ -1,32 +1,129 @@
-"""SQL over the gold folders of a lake."""
+"""Reading a lake: its tables by name, the standing reports on them, and SQL over gold folders."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
-from plantroom.entities import ASSETS, SITES
-from plantroom.lake.folders import GOLD, Lake
+from plantroom.entities import ASSETS, ENTITIES, SITES, TELEMETRY, Entity
+from plantroom.lake.folders import GOLD, SILVER, Lake
+from plantroom.lake.layouts import LOAD_DATE
+from plantroom.lake.partitioned import PartitionedTable
+from plantroom.operators import reports
+from plantroom.operators.quality import with_types
+from plantroom.operators.rows import latest_per_key
+from plantroom.plans.entry import Settings, is_batch_loaded
+from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY, standard_aggregates
 
 PARENTS_AND_CHILDREN = """
     WITH feeders AS (
         SELECT asset_id AS feeder_id, asset_name AS feeder_name, asset_type AS feeder_type
-        FROM dim_assets
+        FROM {assets}
     )
-    SELECT site_id, site_name,
+    SELECT sites.*,
            asset_id AS child_asset_id, asset_name AS child_asset_name,
            asset_type AS child_asset_type,
            feeder_id AS parent_asset_id, feeder_name AS parent_asset_name,
            feeder_type AS parent_asset_type
-    FROM dim_sites
-    JOIN dim_assets USING (site_id)
-    LEFT JOIN feeders ON feeder_id = dim_assets.parent_asset_id
-    ORDER BY site_id, feeder_id NULLS FIRST, asset_id
+    FROM {sites} AS sites
+    JOIN {assets} AS fed ON fed.site_id = sites.site_id
+    LEFT JOIN feeders ON feeder_id = fed.parent_asset_id
+    ORDER BY sites.site_id, feeder_id NULLS FIRST, asset_id
 """
 
 
-def parents_and_children(lake: Lake) -> DataFrame:
-    """Each asset of a listed site with its parent, whose columns are null unless it is listed."""
+def parents_and_children(
+    lake: Lake, site_table: str = SITES.table, site_columns: Sequence[str] = ("site_name",)
+) -> DataFrame:
+    """Each asset of a listed site with its parent, whose columns are null unless it is listed.
+
+    Any gold folder with one row per ``site_id`` will do for the sites, such as one that also
+    names their customers. Its text columns ``site_columns`` are passed through.
+    """
     asset_columns = ["asset_id", "asset_name", "asset_type", "site_id", "parent_asset_id"]
+    site_schema = ", ".join(f"{name} string" for name in ("site_id", *site_columns))
     lake.expose(GOLD, ASSETS.table, ASSETS.schema_of(asset_columns))
-    lake.expose(GOLD, SITES.table, SITES.schema_of(["site_id", "site_name"]))
-    return lake.spark.sql(PARENTS_AND_CHILDREN)
+    lake.expose(GOLD, site_table, site_schema)
+    return lake.spark.sql(PARENTS_AND_CHILDREN.format(assets=ASSETS.table, sites=site_table))
+
+
+def open_tables(settings: Settings, load_date: str | None = None) -> dict[str, DataFrame]:
+    """The typed dimensions, facts and aggregates of a lake, by the names of their folders.
+
+    It makes no difference whether batch loads or streams wrote them, and a table that was never
+    written is empty. Batch loads are read as of ``load_date``, by default the latest.
+    """
+    tables = {}
+    for entity in ENTITIES:
+        if is_batch_loaded(settings.lake, entity):
+            tables |= _loaded_tables(settings, entity, load_date)
+        else:
+            tables |= _streamed_tables(settings, entity)
+    return tables
+
+
+def _streamed_tables(settings: Settings, entity: Entity) -> dict[str, DataFrame]:
+    current = settings.current_tables(entity)
+    rows = current.rows() if entity.is_fact else current.gold()
+    if settings.rule.row_schema(entity) != entity.schema:
+        rows = with_types(rows, entity).select("typed.*")
+    aggregates = {each.name: each.read(settings.lake) for each in standard_aggregates(entity)}
+    return {entity.table: rows, **aggregates}
+
+
+def _loaded_tables(settings: Settings, entity: Entity, as_of: str | None) -> dict[str, DataFrame]:
+    """A full load repeats all earlier ones, so only the last is read; incremental ones add up.
+
+    A load keeps all versions of a dimension's row, but not their order. One of them stands for
+    the key here, always the same, so that a join with the dimension counts no fact twice.
+    """
+
+    def loads(table: PartitionedTable) -> DataFrame:
+        dates = [date for date in table.partitions() if as_of is None or date <= as_of]
+        return table.read(dates if settings.incremental else dates[-1:])
+
+    lake, layer = settings.lake, SILVER if entity.is_fact else GOLD
+    checked = with_types(loads(lake.table(layer, entity.table, entity.text_schema)), entity)
+    if entity.is_fact:
+        rows = checked.where("malformed IS NULL").select("typed.*")
+    else:
+        versions = checked.select("typed.*", LOAD_DATE)
+        rows = latest_per_key(versions, [entity.key], [LOAD_DATE, "id", *entity.columns])
+    aggregates = {each.name: loads(each.table(lake)) for each in standard_aggregates(entity)}
+    return {name: each.drop(LOAD_DATE) for name, each in {entity.table: rows, **aggregates}.items()}
+
+
+def _by_site_day(answer: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return lambda hourly_energy, sites: answer(reports.site_days(hourly_energy), sites)
+
+
+def _parent_child(assets: DataFrame, sites: DataFrame) -> DataFrame:
+    names = sites.select("site_id", "site_name")
+    return assets.sparkSession.sql(PARENTS_AND_CHILDREN, assets=assets, sites=names)
+
+
+# Each standing report, followed by the tables that it reads.
+REPORTS = {
+    "top_energy_assets": (reports.top_energy_assets, HOURLY_ENERGY.name, ASSETS.table),
+    "site_average_daily_energy": (
+        _by_site_day(reports.site_average_daily_energy),
+        HOURLY_ENERGY.name,
+        SITES.table,
+    ),
+    "site_energy_spikes": (
+        _by_site_day(reports.site_energy_spikes),
+        HOURLY_ENERGY.name,
+        SITES.table,
+    ),
+    "frequent_fault_assets": (reports.frequent_fault_assets, DAILY_FAULTS.name, ASSETS.table),
+    "silent_assets": (reports.silent_assets, TELEMETRY.table, ASSETS.table),
+    "building_hourly_utilization": (reports.building_hourly_utilization, TELEMETRY.table),
+    "asset_parent_child": (_parent_child, ASSETS.table, SITES.table),
+}
+
+
+def report(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One of the `REPORTS`, from the result of `open_tables` and as of the current time."""
+    answer, *inputs = REPORTS[name]
+    return answer(*(tables[each] for each in inputs))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.entities import ASSETS, EVENTS, TELEMETRY
 from plantroom.operators import faults
-from plantroom.sources.tables import read_several
+from plantroom.sources.tables import read_several, read_stored
 
 
 def asset_fault_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,3 +22,8 @@ def fault_last_reading(spark: SparkSession, folder: str) -> DataFrame:
 def fault_upstream_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Faults that followed one on an upstream asset within 30 minutes, with that likely cause."""
     return faults.upstream_causes(*read_several(spark, folder, EVENTS, ASSETS))
+
+
+def fault_warning_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each asset's faults a warning or alarm announced, and how long before."""
+    return faults.warning_lead_times(read_stored(spark, folder, EVENTS))

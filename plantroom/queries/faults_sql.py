@@ -44,3 +44,18 @@ FAULT_UPSTREAM_CAUSES = f"""
       ON c.asset_id = above AND c.timestamp BETWEEN f.timestamp - INTERVAL 30 MINUTE AND f.timestamp
     QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY hops, c.timestamp DESC, c.id DESC) = 1
 """
+
+FAULT_WARNING_LEAD_TIMES = f"""
+    WITH trusted AS (SELECT * FROM asset_events WHERE {sql.PLAUSIBLE}),
+    leads AS (
+        SELECT f.asset_id, (
+            SELECT (epoch_us(f.timestamp) - epoch_us(max(n.timestamp))) // 1000000 FROM trusted n
+            WHERE n.asset_id = f.asset_id AND n.event_type IN ('Warning', 'Alarm')
+              AND n.timestamp BETWEEN f.timestamp - INTERVAL 24 HOUR AND f.timestamp
+        ) AS lead_seconds
+        FROM trusted f WHERE f.event_type = 'Fault'
+    )
+    SELECT asset_id, count(*) AS fault_count, count(lead_seconds) AS announced_count,
+           avg(lead_seconds) AS mean_lead_seconds
+    FROM leads GROUP BY asset_id
+"""

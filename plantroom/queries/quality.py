@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.entities import ENTITIES, FACTS, TELEMETRY, Entity
 from plantroom.lake.folders import GOLD, QUARANTINE, Lake
-from plantroom.operators import monitoring, reconciliation, timeseries, validation
+from plantroom.operators import consistency, monitoring, reconciliation, timeseries, validation
 from plantroom.operators.changes import SOURCE_ORDER
 from plantroom.operators.quality import rejected
 from plantroom.operators.rows import by_entity, leading
@@ -42,10 +42,15 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly volumes, redeliveries and capture delay of each log, as a stored table."""
-    metrics = _per_log(spark, folder, ENTITIES, lambda log, _: monitoring.ingest_metrics(log))
+    metrics = _per_log(spark, folder, ENTITIES, monitoring.ingest_metrics)
     return Lake.fresh(spark).publish(GOLD, "ingest_metrics", metrics)
 
 
+def missing_log_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages each partition of each log has lost."""
+    return _per_log(spark, folder, ENTITIES, lambda log, _: monitoring.missing_offsets(log))
+
+
 def batch_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where counting every version of a reading and keeping only the last disagree."""
     return reconciliation.batch_against_stream(StoredLog(folder).read(spark, TELEMETRY))
@@ -57,6 +62,24 @@ def unknown_references(spark: SparkSession, folder: str) -> DataFrame:
     return validation.unknown_references(tables)
 
 
+def placement_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Buildings, assets and sensors whose readings name another site or asset than their row."""
+    dimensions = {entity: read_stored(spark, folder, entity) for entity in consistency.BELONGS_TO}
+    return consistency.placement_conflicts(read_stored(spark, folder, TELEMETRY), dimensions)
+
+
+def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Instants at which a sensor reported more than once, and the power that this adds."""
+    return consistency.repeated_readings(read_stored(spark, folder, TELEMETRY))
+
+
+def miscounted_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of modes, event types and severities that utilization and fault counts miss."""
+    return by_entity(
+        FACTS, lambda fact: consistency.miscounted_spellings(read_stored(spark, folder, fact), fact)
+    )
+
+
 def outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements over three standard deviations from their asset's mean."""
     return validation.outlier_readings(read_stored(spark, folder, TELEMETRY))

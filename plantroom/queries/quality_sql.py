@@ -166,3 +166,54 @@ STUCK_SENSOR_RUNS = """
     )
     GROUP BY sensor_id, temperature, run HAVING count(*) >= 6
 """
+
+MISSING_LOG_OFFSETS = sql.per_entity(
+    ENTITIES,
+    lambda entity: f"""
+        SELECT msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+               count(*) AS message_count, coalesce(sum(step - 1), 0)::BIGINT AS missing_offsets,
+               max(msg_time) AS last_message_at
+        FROM (
+            SELECT *, msg_offset - lag(msg_offset) OVER arrival AS step FROM {entity.log_name}
+            WINDOW arrival AS (PARTITION BY msg_partition ORDER BY msg_offset)
+        )
+        GROUP BY msg_partition""",
+)
+
+PLACEMENT_CONFLICTS = """
+    WITH claims(entity, business_key, listed_under, reported_under, timestamp) AS (
+        SELECT 'buildings', building_id, d.site_id, r.site_id, timestamp
+        FROM iot_telemetry r JOIN buildings d USING (building_id)
+        UNION ALL
+        SELECT 'assets', asset_id, d.site_id, r.site_id, timestamp
+        FROM iot_telemetry r JOIN assets d USING (asset_id)
+        UNION ALL
+        SELECT 'sensors', sensor_id, d.asset_id, r.asset_id, timestamp
+        FROM iot_telemetry r JOIN sensors d USING (sensor_id)
+    )
+    SELECT * EXCLUDE (timestamp), count(*) AS reading_count, max(timestamp) AS last_seen
+    FROM claims WHERE listed_under <> reported_under GROUP BY ALL
+"""
+
+REPEATED_READINGS = """
+    SELECT sensor_id, timestamp, count(*) + 1 AS reading_count, kept_id,
+           coalesce(sum(power_consumption), 0)::DOUBLE AS surplus_power
+    FROM (SELECT *, max(id) OVER (PARTITION BY sensor_id, timestamp) AS kept_id FROM iot_telemetry)
+    WHERE id < kept_id GROUP BY ALL
+"""
+
+MISCOUNTED_SPELLINGS = r"""
+    WITH uses(entity, column_name, spelling, meant, id, asset_id) AS (
+        SELECT 'iot_telemetry', 'operating_mode', operating_mode, 'running', id, asset_id
+        FROM iot_telemetry
+        UNION ALL
+        SELECT 'events', 'event_type', event_type, 'Fault', id, asset_id FROM asset_events
+        UNION ALL
+        SELECT 'events', 'severity', severity, unnest(['High', 'Medium', 'Low']), id, asset_id
+        FROM asset_events
+    )
+    SELECT entity, column_name, spelling, meant, count(*) AS row_count,
+           count(DISTINCT asset_id) AS asset_count, min(id) AS first_id
+    FROM uses WHERE spelling <> meant AND lower(trim(spelling, e' \t\n\r')) = lower(meant)
+    GROUP BY ALL
+"""

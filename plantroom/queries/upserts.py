@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from plantroom.entities import ASSETS, DIMENSIONS, EVENTS, TELEMETRY, Entity
 from plantroom.lake.folders import GOLD, SILVER, Lake
-from plantroom.lake.keyed import KeyedTable
-from plantroom.lake.layouts import LOAD_DATE, ByDateOf, ByKeyHash, Layout
+from plantroom.lake.keyed import BucketedTable, DatedTable, KeyedTable
+from plantroom.lake.layouts import LOAD_DATE, ByDateOf
 from plantroom.operators import history, reconciliation, reports
 from plantroom.operators.changes import SOURCE_ORDER, newest_writes, surviving_rows
 from plantroom.operators.rows import by_dimension, leading
@@ -25,7 +25,7 @@ from plantroom.sources.tables import read_stored
 
 def upserted_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The assets after an upsert by business key that deletes nothing, each with its outcome."""
-    table, winners = _table_and_winners(spark, folder, ASSETS, ByKeyHash(ASSETS.key))
+    table, winners = _table_and_winners(spark, folder, ASSETS, BucketedTable)
     table.upsert(winners)
     merged = leading(table.read().select(*ASSETS.columns), "asset_id", "id")
     return reconciliation.with_upsert_outcome(read_stored(spark, folder, ASSETS), merged, ASSETS.key)
@@ -34,7 +34,7 @@ def upserted_assets(spark: SparkSession, folder: str) -> DataFrame:
 def upserted_telemetry_dates(spark: SparkSession, folder: str) -> DataFrame:
     """How an upsert of late and corrected readings changed each date that it touched."""
     layout = ByDateOf("timestamp")
-    table, winners = _table_and_winners(spark, folder, TELEMETRY, layout)
+    table, winners = _table_and_winners(spark, folder, TELEMETRY, DatedTable)
     touched = table.upsert(winners)
     before = layout.assign(read_stored(spark, folder, TELEMETRY))
     traffic = reconciliation.partition_traffic(before, layout.assign(winners), "id", LOAD_DATE)
@@ -109,11 +109,11 @@ def _bring_up_to_date(tables: SilverTables, folder: str) -> None:
 
 
 def _table_and_winners(
-    spark: SparkSession, folder: str, entity: Entity, layout: Layout
+    spark: SparkSession, folder: str, entity: Entity, kind: type[KeyedTable]
 ) -> tuple[KeyedTable, DataFrame]:
     """A new table of the stored rows, and the newest insert or update of each key in the log."""
     path = Lake.fresh(spark).path(SILVER, entity.table)
-    table = KeyedTable(spark, path, entity.schema, entity.key, layout)
+    table = kind(spark, path, entity.schema, entity.key)
     _, winners = together(
         spark,
         lambda: table.create(read_stored(spark, folder, entity)),

@@ -10,18 +10,20 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_AT_ONCE = 16
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run all actions at once, wait for all, and return their results or raise the first error.
+    """Run actions side by side, wait for all, and return their results or raise the first error.
 
     Each inherits the caller's job group and tags, so cancelling the caller cancels them too.
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), MAX_AT_ONCE)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 

@@ -5,15 +5,19 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,12 +26,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths that match a glob ``pattern``, relative to ``folder`` as the pattern is."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    found = system.globStatus(location)
+    if not found:
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The paths leave the JVM as one string, since each call into it takes its time.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    lines = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    depth = pattern.count("/") + 1
+    return sorted("/".join(line.split("/")[-depth:]) for line in lines.split("\n"))
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -36,21 +45,19 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def sizes(spark: SparkSession, folder: str, names: Iterable[str]) -> list[int]:
+    """The `size` of each of the named entries of a folder."""
+    system, location = _locate(spark, folder)
+    return [system.getContentSummary(location.suffix(f"/{name}")).getLength() for name in names]
+
+
 def date_in_name_order(spark: SparkSession, folder: str) -> int:
     """Make a file stream, which goes by age, take a folder's Parquet files by name; count them."""
-    system, pattern = _locate(spark, f"{folder}/*.parquet")
-    found = system.globStatus(pattern)
-    first_second = int(time.time()) - len(found)
-    for second, status in enumerate(found, start=first_second):
-        system.setTimes(status.getPath(), second * 1000, -1)
-    return len(found)
-
-
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one Parquet file directly inside a folder, if there is any."""
-    system, pattern = _locate(spark, f"{folder}/*.parquet")
-    found = system.globStatus(pattern)
-    return found[0].getPath().toString() if found else None
+    names = matching(spark, folder, "*.parquet")
+    system, location = _locate(spark, folder)
+    for second, name in enumerate(names, start=int(time.time()) - len(names)):
+        system.setTimes(location.suffix(f"/{name}"), second * 1000, -1)
+    return len(names)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

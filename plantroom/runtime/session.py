@@ -1,22 +1,46 @@
-"""The Spark session of the command line. Library functions take the caller's own session."""
+"""The Spark settings that suit these jobs. No result depends on them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These take effect only in a session that has yet to start.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A stream builds and compiles the same plans for every micro-batch. Keep that cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+RUNTIME_SETTINGS = {
     # Unlike the default encoding, this one has min/max statistics that filters on time can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot partitions of a join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.ui.enabled": "false",
+    # Let adaptive execution also size the tasks of a cached micro-batch.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A few late rows can touch dozens of dates, whose files one task would write in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master and sizes come from ``spark-submit`` or ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    """Start or reuse a session. ``settings`` outrank ``spark-submit``, and both the defaults."""
+    submitted = dict(SparkConf().getAll())
+    merged = {**STARTUP_SETTINGS, **submitted, **(settings or {})}
+    return tuned(SparkSession.builder.config(map=merged).appName(name).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a running session those `RUNTIME_SETTINGS` that its owner has left unset."""
+    cores = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    for key, value in {**RUNTIME_SETTINGS, **listing}.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

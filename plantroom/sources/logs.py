@@ -35,6 +35,9 @@ StartingPosition = Literal["earliest", "latest"]
 _SCAN_TASK_BYTES = 4 << 20
 _DECODE_TASK_BYTES = 256 << 10
 
+# Kafka's code for the oldest message that a partition still has.
+_EARLIEST_OFFSET = -2
+
 
 class ChangeLog(Protocol):
     """The change messages of all entities."""
@@ -100,26 +103,29 @@ class ReplayedLog:
 class BrokerLog:
     """Kafka topics named ``<topic_prefix>.<entity>``. Needs Spark's Kafka connector.
 
-    Offsets that retention has removed don't stop a job. ``options`` go to the connector as they
-    are and override the others; use them for credentials or a limit per micro-batch.
+    Offsets that retention has removed don't stop a job. The connector can seek only if it is
+    told a position in every partition, so give the number of ``partitions`` for incremental
+    extracts; without it they scan the whole topic. ``options`` go to the connector as they are
+    and override the others; use them for credentials or a limit per micro-batch.
     """
 
     servers: str
     topic_prefix: str
     starting: StartingPosition = "earliest"
+    partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def topic(self, entity: Entity) -> str:
         return f"{self.topic_prefix}.{entity.name}"
 
     def read(self, spark: SparkSession, entity: Entity, after: Offsets | None = None) -> DataFrame:
-        """See `ChangeLog.read`. The connector wants ``after`` to name every partition."""
         start = "earliest"
-        if after:
-            following = {partition: offset + 1 for partition, offset in after.items()}
-            start = json.dumps({self.topic(entity): following})
+        if after and self.partitions:
+            first = dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET)
+            first |= {partition: offset + 1 for partition, offset in after.items()}
+            start = json.dumps({self.topic(entity): first})
         reader = spark.read.format("kafka").options(**self._options(entity, start))
-        return _as_log(reader.load())
+        return _as_log(reader.load()).where(offsets.is_after(after or {}))
 
     def stream(self, spark: SparkSession, entity: Entity, checkpoint: str) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self._options(entity, self.starting))

@@ -26,8 +26,7 @@ def is_after(position: Offsets) -> Column:
         return F.lit(True)
     offset, partition = F.col("msg_offset"), F.col("msg_partition")
     last_read = F.map_from_arrays(F.lit(list(position)), F.lit(list(position.values())))
-    is_new_partition = ~partition.isin(list(position))
-    # The first condition follows from the second, but a scan can skip files by it.
-    return (is_new_partition | (offset > min(position.values()))) & (
-        is_new_partition | (offset > F.try_element_at(last_read, partition))
-    )
+    was_read = (offset <= F.try_element_at(last_read, partition)).eqNullSafe(True)
+    # This follows from not having been read, but a scan can skip files by it.
+    may_be_new = ~partition.isin(list(position)) | (offset > min(position.values()))
+    return may_be_new & ~was_read

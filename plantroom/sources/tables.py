@@ -78,5 +78,5 @@ def _write_segments(rows: DataFrame, folder: str, batches: int) -> int:
     worthwhile = max(1, count // (batches * MIN_SEGMENT_ROWS))
     segments = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
     writer = rows.write.option("maxRecordsPerFile", math.ceil(count / segments))
-    writer.mode("overwrite").parquet(folder)
+    writer.option("parquet.enable.dictionary", False).parquet(folder, mode="overwrite")
     return files.date_in_name_order(spark, folder)

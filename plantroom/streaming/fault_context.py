@@ -20,7 +20,7 @@ from plantroom.functions.clock import (
 )
 from plantroom.functions.measures import is_fault
 from plantroom.lake.folders import GOLD, SILVER, Lake
-from plantroom.lake.layouts import LOAD_DATE, ByDateOf
+from plantroom.lake.layouts import BATCH_ID, LOAD_DATE, ByDateOf, in_batch
 from plantroom.operators.faults import conditions_before
 from plantroom.operators.rows import union_all
 from plantroom.runtime.concurrency import together
@@ -50,7 +50,9 @@ class FaultContext:
         self.lake = lake
         self.lookback = lookback
         self.table = lake.table(GOLD, TABLE, _SCHEMA)
-        self.readings = lake.table(SILVER, f"{TABLE}_readings", TELEMETRY.schema_of(_READING))
+        self.readings = lake.table(
+            SILVER, f"{TABLE}_readings", TELEMETRY.schema_of(_READING), LOAD_DATE, BATCH_ID
+        )
 
     def start(
         self, events: DataFrame, readings: DataFrame, continuous: bool = False
@@ -76,7 +78,7 @@ class FaultContext:
             (fault_dates, reading_dates), _ = together(
                 self.lake.spark,
                 lambda: self._dates_reached_by(arrivals),
-                lambda: self.readings.append(_LAYOUT.assign(readings), batch_id),
+                lambda: self.readings.overwrite(in_batch(_LAYOUT.assign(readings), batch_id)),
             )
             stored = self.table.read(fault_dates)
             news = arrivals.where("is_fault").select(*_FAULT)

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantroom.operators.changes import DELETED
+from plantroom.operators.quality import REJECT
 from plantroom.plans.current import SilverTables
 from plantroom.sources.logs import ChangeLog
 
 TRIGGER_INTERVAL = "10 seconds"
+GATE_METRICS = "quality_gate"
 
 
 def start_stream(
@@ -34,10 +38,20 @@ def start_stream(
 def start_ingest(
     source: ChangeLog, tables: SilverTables, continuous: bool = False
 ) -> StreamingQuery:
-    """Keep an entity's tables current from its change log, with one checkpoint per entity."""
+    """Keep an entity's tables current from its change log, with one checkpoint per entity.
+
+    Each progress report counts the ``messages``, ``rejects`` and ``deletes`` of its micro-batch,
+    as the observed metrics `GATE_METRICS`, which a query listener can pass on to monitoring.
+    """
     checkpoint = tables.lake.checkpoint(tables.name)
     log = source.stream(tables.lake.spark, tables.entity, checkpoint)
-    return start_stream(tables.screen(log), tables.apply, checkpoint, continuous)
+    screened = tables.screen(log).observe(
+        GATE_METRICS,
+        F.expr("count(*) AS messages"),
+        F.expr(f"count({REJECT}) AS rejects"),
+        F.expr(f"count_if({DELETED} AND {REJECT} IS NULL) AS deletes"),
+    )
+    return start_stream(screened, tables.apply, checkpoint, continuous)
 
 
 def catch_up(source: ChangeLog, tables: SilverTables) -> None:

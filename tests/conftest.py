@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from plantroom.lake.folders import Lake
-from plantroom.operators import skew
 from plantroom.runtime.session import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.small_limits import shrink_heavy_keys, shrink_segments
 
 
 @pytest.fixture(scope="session")
@@ -50,11 +50,21 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def few_heavy_keys(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Treat the three largest keys as heavy, so that small tables take both paths."""
-    monkeypatch.setattr(skew, "HEAVY_ROWS", 5)
-    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 3)
+    shrink_heavy_keys(monkeypatch)
+
+
+@pytest.fixture
+def small_segments(monkeypatch: pytest.MonkeyPatch) -> None:
+    shrink_segments(monkeypatch)
 
 
 @pytest.fixture

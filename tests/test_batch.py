@@ -43,7 +43,7 @@ def test_root_assets_pass_only_if_the_parent_is_not_required(spark, lake):
     load.run(log(spark, [change(1, asset(1, "root")), change(2, asset(2, "child", "root"))]))
     assert tuples(load.read(GOLD), "asset_id") == [("child",)]
 
-    load.to_silver(required=[field.name for field in ASSETS.fields if field.required])
+    load.to_silver(required=ASSETS.required)
     load.to_gold()
     assert tuples(load.read(GOLD), "asset_id") == [("child",), ("root",)]
     assert load.read(QUARANTINE).isEmpty()

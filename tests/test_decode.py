@@ -55,6 +55,30 @@ def test_free_text_that_looks_like_json_is_left_alone(spark):
     assert decoded(spark, values, "message") == texts
 
 
+def test_the_pattern_and_the_json_reader_agree_on_every_small_change_to_a_message(spark):
+    row = event(7, uuid=None)
+    source = {"table": "events", "lsn": 12, "snapshot": False}
+    plain = to_json({"before": row, "after": row, "source": source, "op": "u", "ts_ms": 5, "x": 1})
+    values = [plain] + [
+        plain[:position] + replacement + plain[position + 1 :]
+        for position in range(len(plain))
+        for replacement in ["", *'"\\,:{}0-.ed \t\né']
+    ]
+
+    def read(texts):
+        return tuples(decode.messages(log(spark, texts), EVENTS, keep=["msg_offset"]))
+
+    # A leading blank changes no meaning, but sends a message to the JSON reader.
+    assert decode.unusual_members(log(spark, [plain, f" {plain}"]), EVENTS).count() == 1
+    assert read(values) == read([f" {value}" for value in values])
+
+
+def test_an_image_does_not_depend_on_the_types_of_other_members(spark):
+    others = ["[1]", '"text"', "3", "true", '{"id":[],"lsn":{"a":[2]}}']
+    values = [f'{{"before":{o},"source":{o},"op":{o},"after":{{"id":7}}}}' for o in others]
+    assert decoded(spark, values, "id") == ["7"] * len(others)
+
+
 def test_anything_but_one_object_with_an_after_object_has_no_image(spark):
     good = '{"after":{"id":7}}'
     values = [

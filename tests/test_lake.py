@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
-from plantroom.lake.keyed import KeyedTable
-from plantroom.lake.layouts import ByDateOf, ByKeyHash
+from plantroom.lake.keyed import BucketedTable, DatedTable
+from plantroom.lake.layouts import BATCH_ID, LOAD_DATE, in_batch
 from plantroom.operators.changes import DELETED, VERSION, VERSION_TYPE
 from tests.builders import at, data_files, frame, tuples
 
@@ -35,8 +36,12 @@ def changes(spark, *rows):
     return frame(spark, f"{FIELDS}, {VERSION} {VERSION_TYPE}, {DELETED} boolean", rows)
 
 
-def keyed(spark, folder, layout=ByDateOf("timestamp")):
-    return KeyedTable(spark, str(folder), StructType.fromDDL(FIELDS), "id", layout)
+def keyed(spark, folder, kind=DatedTable, **options):
+    return kind(spark, str(folder), StructType.fromDDL(FIELDS), "id", **options)
+
+
+def segments_of(paths):
+    return {str(Path(path).parent) for path in paths}
 
 
 def test_a_table_that_was_never_written_reads_as_empty(lake):
@@ -61,10 +66,10 @@ def test_replace_empties_named_partitions_that_get_no_row(spark, lake):
 
 
 def test_appending_a_batch_again_adds_nothing(spark, lake):
-    table = lake.table("silver", "t", "value string")
+    table = lake.table("silver", "t", "value string", LOAD_DATE, BATCH_ID)
     for batch_id, value in [(0, "a"), (1, "b"), (1, "b")]:
-        table.append(labelled(spark, ("1", value)), batch_id)
-    assert tuples(table.read()) == [("a", "1"), ("b", "1")]
+        table.overwrite(in_batch(labelled(spark, ("1", value)), batch_id))
+    assert tuples(table.read()) == [("a", "1", "0"), ("b", "1", "1")]
 
 
 def test_sql_sees_only_the_declared_columns(spark, lake):
@@ -103,17 +108,40 @@ def test_a_replay_completes_a_move_of_which_only_one_date_was_written(spark, tmp
     if swapped_in == "20240102":
         interrupted.upsert(changes(spark, write(1, 1, 1)))
     finished.upsert(move)
-    target = Path(tmp_path, "half", f"load_date={swapped_in}")
-    target.mkdir(parents=True)
-    for file in Path(tmp_path, "finished", target.name).glob("*.parquet"):
-        (target / file.name).write_bytes(file.read_bytes())
+    folder = f"load_date={swapped_in}"
+    shutil.copytree(tmp_path / "finished" / folder, tmp_path / "half" / folder)
 
     assert interrupted.upsert(move) == ["20240101", "20240102"]
     assert tuples(interrupted.read()) == tuples(finished.read())
 
 
-@pytest.mark.parametrize("layout", [ByDateOf("timestamp"), ByKeyHash("id")], ids=repr)
-def test_the_newest_change_wins_in_any_order_and_however_often_it_comes(spark, tmp_path, layout):
+@pytest.mark.usefixtures("small_segments")
+def test_a_late_or_corrected_row_rewrites_only_a_segment_of_its_date(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.create(changes(spark, *(write(number, 0, 1) for number in range(300))))
+    created = data_files(tmp_path)
+    assert len(segments_of(created)) == 10
+
+    table.upsert(changes(spark, write(300, 1, 1, "late")))
+    assert created <= data_files(tmp_path)
+    table.upsert(changes(spark, write(7, 1, 1, "corrected")))
+    assert len(segments_of(created - data_files(tmp_path))) == 1
+
+    values = {**dict.fromkeys(range(300), "x"), 7: "corrected", 300: "late"}
+    assert tuples(table.read(), "id", "value") == sorted(values.items())
+
+
+@pytest.mark.usefixtures("small_segments")
+def test_correcting_all_rows_of_an_old_segment_leaves_no_old_version(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.create(changes(spark, *(write(number, 0, 1) for number in range(90))))
+    table.upsert(changes(spark, *(write(number, 1, 1, "corrected") for number in range(90))))
+    assert tuples(table.read(), "id", "value") == [(number, "corrected") for number in range(90)]
+
+
+@pytest.mark.usefixtures("small_segments")
+@pytest.mark.parametrize("kind", [DatedTable, BucketedTable])
+def test_the_newest_change_wins_in_any_order_and_however_often_it_comes(spark, tmp_path, kind):
     dice = random.Random(5)
     history = {
         number: [
@@ -124,7 +152,7 @@ def test_the_newest_change_wins_in_any_order_and_however_often_it_comes(spark, t
         ]
         for number in range(200)
     }
-    table, newest = keyed(spark, tmp_path, layout), {}
+    table, newest = keyed(spark, tmp_path, kind), {}
     for _ in range(5):
         batch = [dice.choice(versions) for versions in history.values() if dice.random() < 0.7]
         table.upsert(changes(spark, *batch))
@@ -149,6 +177,6 @@ def test_changes_applied_at_creation_still_outrank_older_ones(spark, tmp_path):
 
 
 def test_the_number_of_buckets_cannot_change(spark, tmp_path):
-    keyed(spark, tmp_path, ByKeyHash("id", 4)).upsert(changes(spark, write(1, 1, 1)))
+    keyed(spark, tmp_path, BucketedTable, buckets=4).upsert(changes(spark, write(1, 1, 1)))
     with pytest.raises(ValueError, match="cannot have 8 buckets"):
-        keyed(spark, tmp_path, ByKeyHash("id", 8)).upsert(changes(spark, write(1, 2, 1)))
+        keyed(spark, tmp_path, BucketedTable, buckets=8).upsert(changes(spark, write(1, 2, 1)))

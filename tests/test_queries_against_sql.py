@@ -3,48 +3,70 @@
 from __future__ import annotations
 
 import importlib
-import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-import plantroom.queries
+from plantroom.queries.catalog import all_queries
 from tests.comparison import assert_matches_sql
+from tests.plans import assert_scalable
+from tests.small_limits import shrink_heavy_keys
+
+# On small tables a query mostly waits for its own next step, so several run side by side.
+QUERIES_AT_ONCE = 4
 
 ORDERED = {
-    "top_energy_assets",
-    "site_average_daily_energy",
-    "site_energy_spikes",
-    "frequent_fault_assets",
-    "current_frequent_fault_assets",
-    "silent_assets",
-    "building_hourly_utilization",
-    "asset_parent_child",
+    "reports.top_energy_assets",
+    "reports.site_average_daily_energy",
+    "reports.site_energy_spikes",
+    "reports.frequent_fault_assets",
+    "reports.silent_assets",
+    "reports.building_hourly_utilization",
+    "upserts.current_frequent_fault_assets",
+    "hierarchy.asset_parent_child",
+}
+# These are judged by their accuracy instead, in the tests of the models.
+ESTIMATES = {
+    "models.asset_usage_clusters",
+    "models.fault_risk_scores",
+    "models.joint_reading_anomalies",
+    "models.running_predictions",
+    "models.site_energy_forecast",
+    "rollups.measure_percentiles",
+    "rollups.reporting_sensors",
 }
 
 
-def queries_with_sql() -> list:
-    """Each statement ``NAME`` of a module ``x_sql`` with the function ``name`` of module ``x``."""
-    names = {module.name for module in pkgutil.iter_modules(plantroom.queries.__path__)}
-    cases = []
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        code = importlib.import_module(f"plantroom.queries.{name}")
-        statements = vars(importlib.import_module(f"plantroom.queries.{name}_sql"))
-        cases += [
-            pytest.param(getattr(code, constant.lower()), text, id=f"{name}.{constant.lower()}")
-            for constant, text in statements.items()
-            if isinstance(text, str) and not constant.startswith("_")
-        ]
-    return cases
-
-
-@pytest.mark.parametrize(("query", "statement"), queries_with_sql())
-def test_on_sample_tables(spark, sample_folder, query, statement):
-    rows = query(spark, sample_folder)
-    assert_matches_sql(rows, statement, sample_folder, ordered=query.__name__ in ORDERED)
-
-
-@pytest.mark.usefixtures("few_heavy_keys")
-@pytest.mark.parametrize(("query", "statement"), queries_with_sql())
-def test_on_odd_tables(spark, odd_folder, query, statement):
-    rows = query(spark, odd_folder)
-    assert_matches_sql(rows, statement, odd_folder, ordered=query.__name__ in ORDERED)
+def statement_of(name: str) -> str:
+    """The function ``f`` of module ``x`` is stated by the constant ``F`` of module ``x_sql``."""
+    module, function = name.split(".")
+    return getattr(importlib.import_module(f"plantroom.queries.{module}_sql"), function.upper())
+
+
+def compare(spark, name: str, folder: str) -> None:
+    rows = all_queries()[name](spark, folder)
+    assert_scalable(rows)
+    assert_matches_sql(rows, statement_of(name), folder, ordered=name in ORDERED)
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The running comparisons of all selected queries on one set of tables."""
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+    ]
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "odd":
+            shrink_heavy_keys(patch)
+        pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+        yield {name: pool.submit(compare, spark, name, folder) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name not in ESTIMATES])
+def test_rows_equal_those_of_the_statement(comparisons, name):
+    comparisons[name].result()

@@ -16,7 +16,7 @@ from plantroom.sources.tables import stream_files
 from plantroom.streaming.alerts import EnergyAlertTables
 from plantroom.streaming.fault_context import FaultContext
 from plantroom.streaming.incidents import Incidents
-from plantroom.streaming.ingest import catch_up, start_ingest
+from plantroom.streaming.ingest import GATE_METRICS, catch_up, start_ingest
 from plantroom.streaming.status import AssetStatus
 from tests.builders import asset, at, change, data_files, event, frame, log, reading, site, tuples
 
@@ -33,6 +33,15 @@ def test_a_finished_log_is_replayed_in_several_micro_batches(lake, sample_folder
     assert len(sizes) == 3 and sum(sizes) == StoredLog(sample_folder).read(lake.spark, SITES).count()
 
 
+def test_progress_reports_count_rejects_and_deletes(spark, lake, source):
+    values = [change(1, site(1, "S1")), change(2, site(1, "S1"), "d"), "{cut", "{cut"]
+    source.append(SITES, log(spark, values))
+    query = start_ingest(source, SilverTables(lake, SITES, SOURCE_ORDER))
+    query.awaitTermination()
+    counts = query.lastProgress.observedMetrics[GATE_METRICS]
+    assert counts.asDict() == {"messages": 4, "rejects": 2, "deletes": 1}
+
+
 def test_a_failure_between_silver_and_gold_is_repaired_by_the_replay(spark, lake, source, monkeypatch):
     tables = FactTables(lake, EVENTS, ARRIVAL_ORDER, [DAILY_FAULTS])
     source.append(EVENTS, log(spark, [change(1, event(1)), change(2, event(2, "2024-01-05 10:00"))]))
