@@ -14,7 +14,7 @@ from plantroom.entities import CREATED_AT, DIMENSIONS, Entity
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
