@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "run" and options.brokers and not options.topic_prefix:
         parser.error("--brokers needs --topic-prefix")
-    options.handler(build_session(f"plantroom {options.command}"), options)
+    options.handler(build_session(f"plantroom {options.command}", dict(options.conf)), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -47,6 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="a new folder for the result; else its start is printed")
 
     parser = argparse.ArgumentParser(prog="plantroom", description=__doc__)
+    parser.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add_command(name, handler, *shared) -> argparse.ArgumentParser:

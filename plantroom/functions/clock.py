@@ -40,8 +40,9 @@ def utc_day(instant: Column | str) -> Column:
 
 
 def date_label(day: Column | str) -> Column:
-    """A date as ``yyyyMMdd``, the form in which it names a partition."""
-    return F.date_format(day, "yyyyMMdd")
+    """A date as ``yyyyMMdd``, which names its partition; arithmetic beats ``date_format`` here."""
+    digits = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.lpad(digits.cast("string"), 8, "0")
 
 
 def shifted(instant: Column | str, by: timedelta) -> Column:

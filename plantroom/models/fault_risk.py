@@ -50,10 +50,13 @@ def risk_examples(readings: DataFrame, events: DataFrame) -> DataFrame:
     }
     label = F.max(is_faulty).over(calendar.rangeBetween(1, 1)).eqNullSafe(1)
     columns = [value.alias(name) for name, value in {**features, LABEL: label}.items()]
-    return days.select("asset_id", "day", "readings", *columns).where("readings > 0").drop("readings")
+    described = days.select("asset_id", "day", "readings", *columns)
+    return described.where("readings > 0").drop("readings")
 
 
-def fault_risk(readings: DataFrame, events: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def fault_risk(
+    readings: DataFrame, events: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Train on the days before ``first_day``, and score those from then up to ``last_day``."""
     examples = materialize(risk_examples(readings, events))
     features = [F.col(name) for name in examples.drop("asset_id", "day", LABEL).columns]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantroom.entities import MEASURES
 from plantroom.operators.skew import join_group_summary
-from plantroom.operators.validation import with_asset_baselines
+from plantroom.operators.validation import BASELINES, with_asset_baselines
 from plantroom.runtime.scratch import materialize
 
 SINGLE_LIMIT = 3.0
@@ -35,27 +35,10 @@ def score_readings(readings: DataFrame, assets: DataFrame) -> DataFrame:
     ``is_anomaly`` marks those that no single measure gives away and that the model expects less
     than once in a thousand. A reading is judged on the measures it has; with none it has no score.
     """
-    scaled = with_asset_baselines(readings).selectExpr(
-        "id",
-        "asset_id",
-        "timestamp",
-        "operating_mode",
-        "coalesce(lower(trim(operating_mode)), '') AS mode",
-        *(
-            f"try_divide({measure} - {measure}_mean, {measure}_stddev) AS z{axis}"
-            for axis, measure in enumerate(MEASURES)
-        ),
-    )
-    scaled = scaled.withColumns(
-        {
-            "max_single_z": F.greatest(*(F.abs(f"z{axis}") for axis in _AXES)),
-            "measure_count": F.expr(" + ".join(f"int(z{axis} IS NOT NULL)" for axis in _AXES)),
-        }
-    )
-    models = _blend_with_type(_moments(scaled), assets)
-    scored = _with_squared_distance(
-        join_group_summary(scaled, models, ["asset_id", "mode"], "group_size")
-    )
+    by_mode = readings.withColumn("mode", F.expr("coalesce(lower(trim(operating_mode)), '')"))
+    models = _blend_with_type(_moments(_scaled(with_asset_baselines(by_mode))), assets)
+    modelled = join_group_summary(by_mode, models, ["asset_id", "mode"], "group_size")
+    scored = _with_squared_distance(_scaled(modelled))
     count, distance = F.col("measure_count"), F.col("squared_distance")
     is_odd_together = (count > 0) & (distance > F.get(F.lit(list(JOINT_LIMITS)), count - 1))
     return scored.select(
@@ -71,6 +54,19 @@ def score_readings(readings: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def _scaled(readings: DataFrame) -> DataFrame:
+    """Add ``z<i>``, each measure in its asset's deviations, with their largest and their number."""
+    scores = (
+        f"try_divide({measure} - {measure}_mean, {measure}_stddev) AS z{axis}"
+        for axis, measure in enumerate(MEASURES)
+    )
+    sizes = ", ".join(f"abs(z{axis})" for axis in _AXES)
+    present = " + ".join(f"int(z{axis} IS NOT NULL)" for axis in _AXES)
+    return readings.selectExpr("*", *scores).selectExpr(
+        "*", f"greatest({sizes}) AS max_single_z", f"{present} AS measure_count"
+    )
+
+
 def _moments(scaled: DataFrame) -> DataFrame:
     """Per asset and mode, the means ``m<i>`` and covariances ``c<i><j>`` of singly normal readings.
 
@@ -91,7 +87,7 @@ def _moments(scaled: DataFrame) -> DataFrame:
         )
         for i, j in _PAIRS
     ]
-    return usual.groupBy("asset_id", "mode").agg(
+    return usual.groupBy("asset_id", "mode", *BASELINES).agg(
         F.count("*").alias("group_size"),
         F.count_if(is_normal).alias("support"),
         *(F.expr(f"coalesce(avg(z{i}), 0) AS m{i}") for i in _AXES),
@@ -100,7 +96,7 @@ def _moments(scaled: DataFrame) -> DataFrame:
 
 
 def _blend_with_type(moments: DataFrame, assets: DataFrame) -> DataFrame:
-    """Pull each covariance toward that of the asset's type; unlisted assets form a type of their own."""
+    """Pull each covariance toward that of the asset's type; unlisted assets are one more type."""
     covariances = [f"c{i}{j}" for i, j in _PAIRS]
     own = materialize(
         moments.join(assets.select("asset_id", "asset_type"), "asset_id", "left").withColumn(
@@ -119,26 +115,24 @@ def _blend_with_type(moments: DataFrame, assets: DataFrame) -> DataFrame:
         f" + {VARIANCE_FLOOR if i == j else 0} AS {name}"
         for name, (i, j) in zip(covariances, _PAIRS)
     ]
-    return join_group_summary(own, typical, ["peers", "mode"], "peer_count", "asset_id").selectExpr(
-        "asset_id", "mode", "asset_type", "group_size", *(f"m{i}" for i in _AXES), *blended
-    )
+    kept = ["asset_id", "mode", "asset_type", "group_size", *BASELINES, *(f"m{i}" for i in _AXES)]
+    beside_peers = join_group_summary(own, typical, ["peers", "mode"], "peer_count", "asset_id")
+    return beside_peers.selectExpr(*kept, *blended)
 
 
 def _with_squared_distance(rows: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance, by eliminating one measure after another.
 
-    Each step scores one residual and removes from the later ones what it explains. Skipping the
-    step of a missing measure gives exactly the distance on the others.
+    Each step scores one residual ``r<k>`` and removes from the later ones what it explains. A
+    missing measure's step has no weight, which gives exactly the distance on the others.
     """
-    residuals = {f"r{i}": F.expr(f"z{i} - m{i}") for i in _AXES}
-    rows = rows.withColumns({**residuals, "squared_distance": F.lit(0.0)})
+    residuals = (f"coalesce(z{i} - m{i}, 0) AS r{i}" for i in _AXES)
+    rows = rows.selectExpr("*", *residuals)
     for k in _AXES:
-        updates = {"squared_distance": f"squared_distance + r{k} * r{k} / c{k}{k}"}
-        updates |= {f"r{i}": f"r{i} - r{k} * c{k}{i} / c{k}{k}" for i in _AXES if i > k}
-        updates |= {
-            f"c{i}{j}": f"c{i}{j} - c{k}{i} * c{k}{j} / c{k}{k}" for i, j in _PAIRS if i > k
-        }
-        rows = rows.withColumns(
-            {name: F.expr(f"IF(r{k} IS NULL, {name}, {new})") for name, new in updates.items()}
+        explained = {f"r{i}": f"r{k} * c{k}{i}" for i in _AXES if i > k}
+        explained |= {f"c{i}{j}": f"c{k}{i} * c{k}{j}" for i, j in _PAIRS if i > k}
+        rows = rows.withColumn(f"w{k}", F.expr(f"IF(z{k} IS NULL, 0, 1 / c{k}{k})")).withColumns(
+            {name: F.expr(f"{name} - w{k} * {part}") for name, part in explained.items()}
         )
-    return rows
+    terms = (f"w{k} * r{k} * r{k}" for k in _AXES)
+    return rows.withColumn("squared_distance", F.expr(" + ".join(terms)))

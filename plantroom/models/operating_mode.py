@@ -55,8 +55,7 @@ def classify_running(readings: DataFrame, train_before: datetime) -> DataFrame:
         F.col("power_consumption").eqNullSafe(0),
     ]
     probability = fit_probability(profiled.where(is_training), features, is_running())
-    return (
-        profiled.where(~is_training)
-        .select("id", "asset_id", is_running().alias("is_running"), probability.alias("running_probability"))
-        .withColumn("predicted_running", F.col("running_probability") >= 0.5)
+    judged = profiled.where(~is_training).select(
+        "id", "asset_id", is_running().alias("is_running"), probability.alias("running_probability")
     )
+    return judged.withColumn("predicted_running", F.col("running_probability") >= 0.5)

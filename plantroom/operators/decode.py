@@ -22,9 +22,11 @@ from plantroom.functions.wire import JSON_NUMBER, wire_sql
 from plantroom.operators.rows import with_costly_column
 
 # The values of ``op``.
-OPERATIONS = SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
+SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
+OPERATIONS = (SNAPSHOT, INSERT, UPDATE, DELETE)
 
 _TEXT = "try_validate_utf8(string(msg_value))"
+_ENVELOPE = ("source.lsn", "op", "ts_ms", "before.id")
 
 # JSON allows no control character in a string. Java tests a list of them faster than a range.
 _UNESCAPED = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(0x20)) + "]"
@@ -62,7 +64,8 @@ def messages(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFr
     ``is_object`` tells whether the value is one whole JSON object, and ``is_sound`` whether it
     has a known operation and a whole position and time.
     """
-    lsn, op, ts_ms, before_id = (f"get(_parts, {len(entity.fields) + n})" for n in range(4))
+    first = len(entity.fields)
+    lsn, op, ts_ms, before_id = (f"get(_parts, {first + n})" for n in range(len(_ENVELOPE)))
     is_sound = f"(op IN {OPERATIONS} AND lsn IS NOT NULL AND ts_ms IS NOT NULL) IS TRUE"
     envelopes = _with_parts(log, entity).selectExpr(
         *_image_columns(entity),
@@ -84,32 +87,27 @@ def unusual_members(log: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _with_parts(log: DataFrame, entity: Entity) -> DataFrame:
-    """Add the array ``_parts``: the fields, ``lsn``, ``op`` and ``ts_ms``; null if unreadable.
-
-    In a plain message's parts the empty string stands for null. Any other message has real nulls
-    and one more part, ``before.id``.
-    """
-    paths = [*(f"after.{name}" for name in entity.columns), "source.lsn", "op", "ts_ms"]
-    groups = r"\t".join(f"${number + 1}" for number in range(len(paths)))
-    all_empty = r"\t" * (len(paths) - 1)
-    joined = rf"regexp_replace({_TEXT}, r'(?s)\A(?:{_plain_message(entity)}|.*)', '{groups}')"
-    cut = rf"split(nullif({joined}, '{all_empty}'), '\t')"
+    """Add the array ``_parts``: the fields and then the `_ENVELOPE`; null if unreadable."""
+    paths = [*(f"after.{name}" for name in entity.columns), *_ENVELOPE]
+    # A plain message holds no tab and no empty string, so these can stand for a cut and for null.
+    # It is no delete and so does without the last part.
+    groups = [f"${number}" for number in range(1, len(paths))]
+    template, no_match = "\t".join(groups), "\t" * (len(groups) - 1)
+    joined = rf"regexp_replace({_TEXT}, r'(?s)\A(?:{_plain_message(entity)}|.*)', '{template}')"
+    pieces = f"split(nullif({joined}, '{no_match}'), '\t')"
+    cut = f"transform({pieces}, piece -> IF(piece = '', NULL, piece))"
 
     members = (
         f"before struct<id string>, after {entity.text_schema.simpleString()},"
         " source struct<lsn string>, op string, ts_ms string"
     )
-    values = ", ".join(f"body.{path}" for path in [*paths, "before.id"])
+    values = ", ".join(f"body.{path}" for path in paths)
     parsed = _read_json(members, f"array({values})")
     return with_costly_column(log, "_parts", f"coalesce({cut}, {parsed})")
 
 
 def _image_columns(entity: Entity) -> list[str]:
-    is_plain = f"size(_parts) = {len(entity.fields) + 3}"
-    return [
-        f"IF(_parts[{index}] = '' AND {is_plain}, NULL, _parts[{index}]) AS {name}"
-        for index, name in enumerate(entity.columns)
-    ]
+    return [f"get(_parts, {index}) AS {name}" for index, name in enumerate(entity.columns)]
 
 
 def _plain_message(entity: Entity) -> str:

@@ -165,8 +165,8 @@ def upstream_causes(
         value="cause",
     )
     candidates = matched.where(F.col("cause.timestamp") >= shifted("timestamp", -lookback))
-    nearest = latest_per_key(candidates.withColumn("nearness", -F.col("hops")), ["id"], ["nearness"])
-    return nearest.select(
+    rated = candidates.withColumn("nearness", -F.col("hops"))
+    return latest_per_key(rated, ["id"], ["nearness"]).select(
         "event_id",
         "asset_id",
         F.col("cause.event_id").alias("cause_event_id"),

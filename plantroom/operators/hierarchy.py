@@ -8,7 +8,7 @@ written to the shared folder, so these functions compute their work when they ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantroom.operators.skew import join_group_summary
@@ -34,7 +34,8 @@ def ancestry(assets: DataFrame, with_paths: bool = False) -> DataFrame:
 
     If it ends at an asset without a link, that is ``top``, ``depth`` counts the links, and ``path``
     lists the ids from the top down. If it runs into a loop these are null; then ``up`` is a member
-    of the loop, every member is some asset's ``up``, and a member's ``least`` is the loop's least id.
+    of the loop, every member is some asset's ``up``, and a member's ``least`` is the least id in
+    its loop.
     """
     own = F.col("asset_id")
     start = {"top": own, "least": own, "depth": F.col("up").isNotNull().cast("long")}
@@ -167,7 +168,8 @@ def ancestor_pairs(assets: DataFrame) -> DataFrame:
 
 def downstream_impact(assets: DataFrame) -> DataFrame:
     """For each asset, every asset that its failure would affect, at any depth."""
-    return ancestor_pairs(assets).join(assets, "asset_id").select(
+    impacted = ancestor_pairs(assets).join(assets, "asset_id")
+    return impacted.select(
         F.col("ancestor_id").alias("source_asset_id"),
         F.col("asset_id").alias("impacted_asset_id"),
         "hops",
@@ -196,11 +198,7 @@ def subtree_energy(assets: DataFrame, readings: DataFrame) -> DataFrame:
     )
     trees = _sum_subtrees(forest.selectExpr("asset_id", "up", "1L AS size", "own AS energy"))
     units = forest.select("asset_id", "own", F.coalesce("loop_id", "asset_id").alias("unit"))
-    totals = (
-        units.join(trees, "asset_id")
-        .groupBy("unit")
-        .agg(F.sum("size").alias("size"), F.sum("energy").alias("energy"))
-    )
+    totals = units.join(trees, "asset_id").groupBy("unit").agg(*_subtree_totals())
     return units.join(totals, "unit").select(
         "asset_id",
         (F.col("size") - 1).alias("descendant_count"),
@@ -209,6 +207,10 @@ def subtree_energy(assets: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def _subtree_totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("size", "energy")]
+
+
 def _sum_subtrees(nodes: DataFrame) -> DataFrame:
     """Total ``size`` and ``energy`` over each subtree of a forest, without listing descendants.
 
@@ -223,6 +225,6 @@ def _sum_subtrees(nodes: DataFrame) -> DataFrame:
             .unionByName(passed_up)
             .unionByName(doubled, allowMissingColumns=True)
             .groupBy("asset_id")
-            .agg(F.max("up").alias("up"), F.sum("size").alias("size"), F.sum("energy").alias("energy"))
+            .agg(F.max("up").alias("up"), *_subtree_totals())
         )
     return nodes

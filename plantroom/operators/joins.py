@@ -94,10 +94,9 @@ def join_trailing_totals(
     )
     values = [value.alias(name) for name, (_, value) in totals.items()]
     in_reach = (
-        samples.withColumn("_backward", F.explode(F.lit([False, True])))
-        .withColumns({BLOCK: block, "_position": F.when(F.col("_backward"), -at).otherwise(at)})
-        .select(*cell, "_position", *values)
-        .join(parts.select(*cell), cell, "left_semi")
+        samples.select(key, block.alias(BLOCK), at.alias("_at"), *values)
+        .join(parts.select(*cell).distinct(), [key, BLOCK])
+        .withColumn("_position", F.expr("IF(_backward, -_at, _at)"))
     )
     so_far = (
         Window.partitionBy(*cell)

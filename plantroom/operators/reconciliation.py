@@ -11,7 +11,7 @@ from plantroom.functions.measures import count_where, exact_energy, total
 from plantroom.operators import decode
 from plantroom.operators.metrics import PLACEMENT
 from plantroom.operators.quality import with_types
-from plantroom.operators.rows import latest_per_key
+from plantroom.operators.rows import latest_per_key, leading
 from plantroom.runtime.scratch import materialize
 
 
@@ -29,27 +29,20 @@ def batch_against_stream(telemetry_log: DataFrame) -> DataFrame:
     versions = materialize(
         with_types(distinct_images, TELEMETRY)
         .where(F.col("malformed").isNull())
-        .select(
-            "typed.id",
-            "typed.site_id",
-            utc_day("typed.timestamp").alias("day"),
-            "typed.power_consumption",
-            "arrival",
-        )
+        .select("typed.*", "arrival")
+        .select("id", "site_id", "timestamp", "power_consumption", "arrival")
     )
+    last_versions = latest_per_key(versions, ["id"], ["arrival"])
     batch = _readings_and_energy(versions, "site_id", "batch")
-    stream = _readings_and_energy(latest_per_key(versions, ["id"], ["arrival"]), "site_id", "stream")
-    return (
-        batch.join(stream, ["site_id", "day"], "left")
-        .fillna(0)
-        .select("site_id", "day", "batch_readings", "stream_readings", "batch_energy", "stream_energy")
-        .withColumn("agrees", F.col("batch_readings") == F.col("stream_readings"))
-    )
+    stream = _readings_and_energy(last_versions, "site_id", "stream")
+    compared = batch.join(stream, ["site_id", "day"], "left").fillna(0)
+    judged = compared.withColumn("agrees", F.col("batch_readings") == F.col("stream_readings"))
+    return leading(judged, "site_id", "day", "batch_readings", "stream_readings")
 
 
 def silver_against_gold(readings: DataFrame, hourly_energy: DataFrame) -> DataFrame:
     """Per asset and day, the energy in the readings beside that in the hourly table."""
-    silver = _readings_and_energy(readings.withColumn("day", utc_day("timestamp")), "asset_id", "silver")
+    silver = _readings_and_energy(readings, "asset_id", "silver")
     gold = hourly_energy.groupBy("asset_id", utc_day("hour").alias("day")).agg(
         F.count("*").alias("gold_rows"),
         total(exact_energy("total_power_consumption")).alias("gold_energy"),
@@ -58,7 +51,7 @@ def silver_against_gold(readings: DataFrame, hourly_energy: DataFrame) -> DataFr
 
 
 def _readings_and_energy(readings: DataFrame, key: str, side: str) -> DataFrame:
-    return readings.groupBy(key, "day").agg(
+    return readings.groupBy(key, utc_day("timestamp").alias("day")).agg(
         F.count("*").alias(f"{side}_readings"), total("power_consumption").alias(f"{side}_energy")
     )
 
@@ -67,9 +60,10 @@ def hourly_energy_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one hourly energy table into another."""
     before, after = F.col("old_total"), F.col("new_total")
     kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    old_totals = old.withColumnRenamed("total_power_consumption", "old_total")
+    new_totals = new.withColumnRenamed("total_power_consumption", "new_total")
     return (
-        old.withColumnRenamed("total_power_consumption", "old_total")
-        .join(new.withColumnRenamed("total_power_consumption", "new_total"), [*PLACEMENT, "hour"], "full")
+        old_totals.join(new_totals, [*PLACEMENT, "hour"], "full")
         .where(~before.eqNullSafe(after))
         .select(*PLACEMENT, "hour", kind.alias("change_type"), before, after)
     )
@@ -88,7 +82,9 @@ def with_upsert_outcome(before: DataFrame, after: DataFrame, key: str) -> DataFr
     )
 
 
-def partition_traffic(stored: DataFrame, incoming: DataFrame, key: str, partition: str) -> DataFrame:
+def partition_traffic(
+    stored: DataFrame, incoming: DataFrame, key: str, partition: str
+) -> DataFrame:
     """Per partition, how many ``incoming`` rows are new, stay in it, move in and move out."""
     moves = (
         incoming.select(key, F.col(partition).alias("target"))

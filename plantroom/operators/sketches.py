@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantroom.entities import MEASURES
 from plantroom.functions.clock import utc_day
+from plantroom.operators.skew import join_group_summary
 
 PERCENTILES = (1, 25, 50, 75, 99)
 # A percentile is off by at most one over this, as a share of the values.
@@ -21,7 +22,7 @@ def measure_percentiles(readings: DataFrame, assets: DataFrame) -> DataFrame:
     summaries = [
         F.struct(
             F.count(measure).alias("value_count"),
-            F.percentile_approx(F.col(measure).cast("double"), quantiles, RANK_ACCURACY).alias("at"),
+            F.percentile_approx(measure, quantiles, RANK_ACCURACY).alias("at"),
         ).alias(measure)
         for measure in MEASURES
     ]
@@ -29,8 +30,11 @@ def measure_percentiles(readings: DataFrame, assets: DataFrame) -> DataFrame:
         F.col("summary.at")[index].alias(f"p{percentile:02d}")
         for index, percentile in enumerate(PERCENTILES)
     ]
+    types = assets.select("asset_id", "asset_type")
+    senders = readings.groupBy("asset_id").count().join(types, "asset_id")
     return (
-        readings.join(assets.select("asset_id", "asset_type"), "asset_id")
+        join_group_summary(readings, senders, ["asset_id"], "count")
+        .withColumns({measure: F.col(measure).cast("double") for measure in MEASURES})
         .groupBy("asset_type")
         .agg(*summaries)
         .unpivot("asset_type", list(MEASURES), "measure", "summary")

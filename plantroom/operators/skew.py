@@ -45,7 +45,8 @@ def join_group_summary(
     """
     stored = materialize(summary)
     salt = F.pmod(F.xxhash64(row_id), F.coalesce("_parts", F.lit(1)))
-    salted = rows.join(_heavy_keys(stored, keys, size), list(keys), "left").withColumn("_salt", salt)
+    heavy = _heavy_keys(stored, keys, size)
+    salted = rows.join(heavy, list(keys), "left").withColumn("_salt", salt)
     repeated = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), _parts(size) - 1)))
     return salted.drop("_parts").join(repeated, [*keys, "_salt"]).drop("_salt")
 

@@ -29,7 +29,7 @@ from plantroom.operators.skew import BLOCK, with_next, with_time_blocks
 def reporting_gaps(readings: DataFrame, silence: timedelta = DAY) -> DataFrame:
     """Periods of more than ``silence`` between two readings of an asset; wrong clocks ignored.
 
-    No such gap fits inside a period of that length, so each period's first and last reading suffice.
+    No such gap fits in a period of that length, so each period's first and last reading suffice.
     """
     previous_end = F.lag("last").over(Window.partitionBy("asset_id").orderBy("first"))
     return (

@@ -48,6 +48,8 @@ FOREIGN_KEYS = {
     EVENTS: {"asset_id": ASSETS},
 }
 
+BASELINES = tuple(f"{measure}_{figure}" for figure in ("mean", "stddev") for measure in MEASURES)
+
 
 def invalid_timestamps(log: DataFrame, entity: Entity) -> DataFrame:
     """Fact messages whose device time is ``missing``, ``malformed``, ``too_old`` or ``future``."""
@@ -119,7 +121,7 @@ def unknown_references(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 
 
 def with_asset_baselines(readings: DataFrame) -> DataFrame:
-    """Add ``<measure>_mean`` and ``<measure>_stddev``, taken over all of the asset's readings."""
+    """Add the `BASELINES`: each measure's mean and deviation over all of the asset's readings."""
     baselines = readings.groupBy("asset_id").agg(
         F.count("*").alias("asset_readings"),
         *(mean(measure).alias(f"{measure}_mean") for measure in MEASURES),

@@ -22,7 +22,10 @@ RUN_DATE = "20240408"
 
 
 def bronze_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """The image of every telemetry message, as landed in bronze."""
+    """The image of every telemetry message, as landed in bronze.
+
+    Nothing is checked or dropped yet, so later stages can be rerun without the log.
+    """
     return _landed(Lake.fresh(spark), folder, TELEMETRY).table(BRONZE).read()
 
 
@@ -37,7 +40,10 @@ def bronze_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct, complete readings that pass the quality gate."""
+    """The distinct, complete readings that pass the quality gate.
+
+    Values are still text, and each version of a corrected reading is a row of its own.
+    """
     return _gated(Lake.fresh(spark), folder, TELEMETRY).read(SILVER)
 
 
@@ -47,17 +53,27 @@ def silver_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct readings that the quality gate holds back because a field is null."""
+    """The distinct readings that the quality gate holds back because a field is null.
+
+    They are kept for repair. Deletes and unreadable messages share one row of nulls.
+    """
     return _gated(Lake.fresh(spark), folder, TELEMETRY).read(QUARANTINE).drop("bad_fields")
 
 
 def gold_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """The four dimensions after all three stages."""
+    """The four dimensions after all three stages.
+
+    Gold is a copy of silver: every complete version, as text. A root asset lacks a parent and is
+    left out; `upserts.current_dimensions` keeps it.
+    """
     return _dimension_layer(spark, folder, GOLD, _refined)
 
 
 def gold_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly energy per asset, from the telemetry log through all three stages."""
+    """Hourly energy per asset, from the telemetry log through all three stages.
+
+    As in the other aggregates of a load, every distinct, complete and well-formed version counts.
+    """
     return _aggregated(spark, folder, TELEMETRY, gold.HOURLY_ENERGY)
 
 
@@ -77,7 +93,10 @@ def gold_daily_faults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whole_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every stage of every entity through the entry point, and count each table's rows."""
+    """Run every stage of every entity through the entry point, and count each table's rows.
+
+    The counts show how much of each log reached gold, and how much was held back.
+    """
     settings = Settings(Lake.fresh(spark), StoredLog(folder))
 
     def run_stages(entity: Entity) -> None:
@@ -89,7 +108,10 @@ def whole_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retried_load(spark: SparkSession, folder: str, earlier: str = "20240404") -> DataFrame:
-    """Load events on two dates, retry the earlier from its bronze, and return all daily faults."""
+    """Load events on two dates, retry the earlier from its bronze, and return all daily faults.
+
+    The retry needs no log, sees no later message and leaves the later load alone.
+    """
     lake, log = Lake.fresh(spark), StoredLog(folder).read(spark, EVENTS)
     logs = {earlier: log.where(F.col("msg_time") < F.lit(start_of(earlier))), RUN_DATE: log}
     for load_date, messages in logs.items():
@@ -101,7 +123,10 @@ def retried_load(spark: SparkSession, folder: str, earlier: str = "20240404") ->
 
 
 def incremental_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """What each of four successive telemetry extracts landed; the first two run mid-week."""
+    """What each of four successive telemetry extracts landed; the first two run mid-week.
+
+    Each resumes from the offsets of the one before, so the last finds nothing new.
+    """
     extract = IncrementalExtract(Lake.fresh(spark), StoredLog(folder), TELEMETRY)
     for load_date in ("20240403", "20240406"):
         extract.run(load_date, until=start_of(load_date))

@@ -15,15 +15,24 @@ def asset_fault_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fault_last_reading(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fault with the last reading that its asset sent in the 24 hours before."""
+    """Each fault with the last reading that its asset sent in the 24 hours before.
+
+    It shows a technician the state in which the asset failed.
+    """
     return faults.last_reading_before_fault(*read_several(spark, folder, EVENTS, TELEMETRY))
 
 
 def fault_upstream_causes(spark: SparkSession, folder: str) -> DataFrame:
-    """Faults that followed one on an upstream asset within 30 minutes, with that likely cause."""
+    """Faults that followed one on an upstream asset within 30 minutes, with that likely cause.
+
+    Repairing the cause may clear all the faults below it.
+    """
     return faults.upstream_causes(*read_several(spark, folder, EVENTS, ASSETS))
 
 
 def fault_warning_lead_times(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each asset's faults a warning or alarm announced, and how long before."""
+    """How many of each asset's faults a warning or alarm announced, and how long before.
+
+    Where few are announced, the asset's warning limits are probably too wide.
+    """
     return faults.warning_lead_times(read_stored(spark, folder, EVENTS))

@@ -29,17 +29,26 @@ def site_asset_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def downstream_impacted_assets(spark: SparkSession, folder: str) -> DataFrame:
-    """For each asset, all assets that its failure would affect."""
+    """For each asset, all assets that its failure would affect.
+
+    It tells whom to warn before the asset is switched off; ``hops`` is 1 for a direct child.
+    """
     return hierarchy.downstream_impact(read_stored(spark, folder, ASSETS))
 
 
 def detached_assets(spark: SparkSession, folder: str) -> DataFrame:
-    """Orphans, loops, what hangs below them, and isolated assets."""
+    """Orphans, loops, what hangs below them, and isolated assets.
+
+    These are mistakes in the master data, which hide equipment from the other hierarchy queries.
+    """
     return hierarchy.detached_assets(read_stored(spark, folder, ASSETS))
 
 
 def asset_connected_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The connected system of each asset, with its size and number of sites."""
+    """The connected system of each asset, with its size and number of sites.
+
+    A system that spans several sites can carry a failure from one to another.
+    """
     return hierarchy.connected_groups(read_stored(spark, folder, ASSETS))
 
 

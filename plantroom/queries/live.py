@@ -18,21 +18,30 @@ from plantroom.streaming.status import AssetStatus
 
 
 def asset_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Each asset's last reading, and whether it has been silent for 24 hours."""
+    """Each asset's last reading, and whether it has been silent for 24 hours.
+
+    Silence is measured against the latest arrival in the stream, not against the wall clock.
+    """
     status = AssetStatus(Lake.fresh(spark), read_stored(spark, folder, ASSETS))
     status.start(_replayed(spark, folder, TELEMETRY)).awaitTermination()
     return status.read()
 
 
 def event_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each asset's bursts of events, ended by 30 quiet minutes."""
+    """Each asset's bursts of events, ended by 30 quiet minutes.
+
+    One problem sets off many warnings, alarms and faults, but should call staff out only once.
+    """
     incidents = Incidents(Lake.fresh(spark))
     incidents.start(_replayed(spark, folder, EVENTS)).awaitTermination()
     return incidents.read()
 
 
 def fault_context(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fault with its asset's conditions in the hour before it."""
+    """Each fault with its asset's conditions in the hour before it.
+
+    A reading that arrives after its fault is still added to the summary.
+    """
     context = FaultContext(Lake.fresh(spark))
     streams = for_each(spark, [EVENTS, TELEMETRY], lambda entity: _replayed(spark, folder, entity))
     context.start(*streams).awaitTermination()
@@ -40,7 +49,10 @@ def fault_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_energy_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The abnormal site days that remain after the change log has streamed onto the history."""
+    """The abnormal site days that remain after the change log has streamed onto the history.
+
+    An alert is withdrawn when a correction takes its cause away.
+    """
     tables = EnergyAlertTables(Lake.fresh(spark), read_stored(spark, folder, SITES))
     tables.backfill(read_stored(spark, folder, TELEMETRY))
     catch_up(ReplayedLog(folder), tables)

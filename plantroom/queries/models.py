@@ -18,7 +18,10 @@ from plantroom.sources.tables import read_several, read_stored
 
 
 def power_temperature_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each asset's line of power against temperature while running."""
+    """Each asset's line of power against temperature while running.
+
+    Consumption near the line is explained by the weather; consumption far above it is not.
+    """
     return fit_power_to_temperature(read_stored(spark, folder, TELEMETRY))
 
 
@@ -39,7 +42,10 @@ def fault_risk_scores(
     first_day: date = date(2024, 3, 24),
     last_day: date = date(2024, 3, 30),
 ) -> DataFrame:
-    """Each reporting asset's risk of a fault on the next day, beside whether one came."""
+    """Each reporting asset's risk of a fault on the next day, beside whether one came.
+
+    It ranks assets for inspection. A score uses nothing from after its own day.
+    """
     return fault_risk(*read_several(spark, folder, TELEMETRY, EVENTS), first_day, last_day)
 
 
@@ -48,15 +54,24 @@ def running_predictions(
     folder: str,
     train_before: datetime = datetime(2024, 3, 25, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """Whether the asset was running, for later readings and for all that lack a mode."""
+    """Whether the asset was running, for later readings and for all that lack a mode.
+
+    Utilization counts a reading without a mode as not running, which this can correct.
+    """
     return classify_running(read_stored(spark, folder, TELEMETRY), train_before)
 
 
 def asset_usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Assets in four groups by the time of day at which they run."""
+    """Assets in four groups by the time of day at which they run.
+
+    The groups tell equipment that never stops from that on a day, night or standby schedule.
+    """
     return cluster_usage(read_stored(spark, folder, TELEMETRY))
 
 
 def joint_reading_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reading scored by how badly its measures fit each other and the asset's mode."""
+    """Each reading scored by how badly its measures fit each other and the asset's mode.
+
+    ``is_anomaly`` marks those that a check of one measure at a time would let through.
+    """
     return score_readings(*read_several(spark, folder, TELEMETRY, ASSETS))

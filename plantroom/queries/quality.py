@@ -17,7 +17,10 @@ from plantroom.sources.tables import read_stored
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each invalid message of the six logs, quarantined with its reason and original text."""
+    """Each invalid message of the six logs, quarantined with its reason and original text.
+
+    With its position in the log, that is enough to repair a message and send it again.
+    """
     rejects = _per_log(
         spark, folder, ENTITIES, lambda log, entity: rejected(SOURCE_ORDER.screen(log, entity))
     )
@@ -25,23 +28,35 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact messages quarantined for a missing, unreadable, reset or future device time."""
+    """Fact messages quarantined for a missing, unreadable, reset or future device time.
+
+    Such facts would land on the wrong day or on none, so their devices need attention.
+    """
     flagged = _per_log(spark, folder, FACTS, validation.invalid_timestamps)
     return _quarantine(flagged, "invalid_timestamps")
 
 
 def field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each field of each log is null, empty or malformed."""
+    """How often each field of each log is null, empty or malformed.
+
+    ``sole_null_count`` is how many more images would be complete if the field were filled.
+    """
     return _per_log(spark, folder, ENTITIES, monitoring.field_quality)
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Members that decoding drops, and declared fields that messages don't carry."""
+    """Members that decoding drops, and declared fields that messages don't carry.
+
+    Either means that the source has changed and `plantroom.entities` should follow.
+    """
     return _per_log(spark, folder, ENTITIES, monitoring.schema_drift)
 
 
 def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly volumes, redeliveries and capture delay of each log, as a stored table."""
+    """Hourly volumes, redeliveries and capture delay of each log, as a stored table.
+
+    It shows a stalled or repeating source before any report does.
+    """
     metrics = _per_log(spark, folder, ENTITIES, monitoring.ingest_metrics)
     return Lake.fresh(spark).publish(GOLD, "ingest_metrics", metrics)
 
@@ -52,12 +67,18 @@ def missing_log_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Where counting every version of a reading and keeping only the last disagree."""
+    """Where counting every version of a reading and keeping only the last disagree.
+
+    This explains why a batch load and a stream of the same log give different totals.
+    """
     return reconciliation.batch_against_stream(StoredLog(folder).read(spark, TELEMETRY))
 
 
 def unknown_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Foreign key values of the stored tables that match no row."""
+    """Foreign key values of the stored tables that match no row.
+
+    Their rows silently drop out of every report that joins a dimension.
+    """
     tables = {entity: read_stored(spark, folder, entity) for entity in ENTITIES}
     return validation.unknown_references(tables)
 
@@ -86,17 +107,26 @@ def outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings and events that arrived over an hour late, and how many days back they reach."""
+    """Readings and events that arrived over an hour late, and how many days back they reach.
+
+    It shows how long a day's figures go on changing.
+    """
     return by_entity(FACTS, lambda fact: validation.late_arrivals(read_stored(spark, folder, fact)))
 
 
 def asset_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Past periods in which an asset was silent for more than 24 hours."""
+    """Past periods in which an asset was silent for more than 24 hours.
+
+    Its energy and utilization for those days are incomplete rather than low.
+    """
     return timeseries.reporting_gaps(read_stored(spark, folder, TELEMETRY))
 
 
 def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of six or more readings in which a sensor's temperature froze."""
+    """Runs of six or more readings in which a sensor's temperature froze.
+
+    A frozen value passes the quality gate, yet it spoils the hourly means.
+    """
     return timeseries.stuck_runs(read_stored(spark, folder, TELEMETRY))
 
 

@@ -23,7 +23,10 @@ MIDWEEK = datetime(2024, 4, 4, tzinfo=timezone.utc)
 
 
 def restarted_asset_stream(spark: SparkSession, folder: str, stop: datetime = MIDWEEK) -> DataFrame:
-    """The gold assets when their stream stopped at ``stop``, and after it had resumed."""
+    """The gold assets when their stream stopped at ``stop``, and after it had resumed.
+
+    ``run_no`` tells the two apart. The second state must equal that of a stream that never stopped.
+    """
     lake, growing = Lake.fresh(spark), StoredLog(scratch_folder(spark))
     log = StoredLog(folder).read(spark, ASSETS)
     snapshots = lake.table(GOLD, f"{ASSETS.table}_snapshots", ASSETS.text_schema, "run_no")
@@ -39,7 +42,7 @@ def restarted_asset_stream(spark: SparkSession, folder: str, stop: datetime = MI
 def events_from_latest(spark: SparkSession, folder: str, start: datetime = MIDWEEK) -> DataFrame:
     """The silver events of a stream that was attached at ``start`` and skipped the history.
 
-    It is restarted after two days and at the end of the log, and keeps the position of its first start.
+    It is restarted after two days and at the end of the log, and keeps its first position.
     """
     log = StoredLog(folder).read(spark, EVENTS)
     is_new = offsets.is_after(offsets.last_offsets(log.where(F.col("msg_time") < F.lit(start))))
@@ -66,7 +69,10 @@ class _FailingOnce(FactTables):
 
 
 def crashed_energy_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver beside gold per asset and day, after a failure between the two and a restart."""
+    """Silver beside gold per asset and day, after a failure between the two and a restart.
+
+    The two energies agree if the replay has repaired every date of the failed micro-batch.
+    """
     source = ReplayedLog(folder)
     tables = _FailingOnce(Lake.fresh(spark), TELEMETRY, ARRIVAL_ORDER, [HOURLY_ENERGY])
     try:

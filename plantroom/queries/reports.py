@@ -17,7 +17,10 @@ EXPORTED_AT = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
 def top_energy_assets(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten assets that used the most energy."""
+    """The ten assets that used the most energy.
+
+    This is where savings pay most. Readings of unlisted assets take no place.
+    """
     return reports.top_energy_assets(*_gold(spark, folder, TELEMETRY, HOURLY_ENERGY, ASSETS))
 
 
@@ -27,7 +30,10 @@ def site_top_energy_assets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_average_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
-    """Each site's average daily energy."""
+    """Each site's average daily energy.
+
+    A day without readings is left out, since an outage would otherwise pass for a saving.
+    """
     hourly, sites = _gold(spark, folder, TELEMETRY, HOURLY_ENERGY, SITES)
     return reports.site_average_daily_energy(reports.site_days(hourly), sites)
 
@@ -41,12 +47,18 @@ def site_energy_spikes(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_fault_assets(
     spark: SparkSession, folder: str, today: date = EXPORTED_AT.date()
 ) -> DataFrame:
-    """Assets with more than ten faults in the 30 days up to ``today``."""
+    """Assets with more than ten faults in the 30 days up to ``today``.
+
+    These are the first candidates for maintenance.
+    """
     return reports.frequent_fault_assets(*_gold(spark, folder, EVENTS, DAILY_FAULTS, ASSETS), today)
 
 
 def silent_assets(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
-    """Assets that sent nothing in the 24 hours up to ``now``, or never did."""
+    """Assets that sent nothing in the 24 hours up to ``now``, or never did.
+
+    They have failed or lost their connection, and are missing from every other figure.
+    """
     return reports.silent_assets(*read_several(spark, folder, TELEMETRY, ASSETS), now)
 
 

@@ -12,7 +12,10 @@ from plantroom.sources.tables import read_several, read_stored
 
 
 def energy_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold table of daily energy at asset, building and site level."""
+    """The gold table of daily energy at asset, building and site level.
+
+    Each row has its own peak hour, which cannot be added up from the level below.
+    """
     rows = rollups.energy_rollup(read_stored(spark, folder, TELEMETRY))
     return Lake.fresh(spark).publish(GOLD, "fact_energy_rollup", rows, ByDay())
 
@@ -44,20 +47,32 @@ def asset_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_local_day_energy(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily energy per site by its own calendar."""
+    """Daily energy per site by its own calendar.
+
+    Bills and working days follow local time, whereas the gold tables go by UTC.
+    """
     return rollups.site_local_day_energy(*read_several(spark, folder, TELEMETRY, SITES))
 
 
 def time_weighted_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """Kilowatt-hours and running time per sensor and day, whatever its sampling rate."""
+    """Kilowatt-hours and running time per sensor and day, whatever its sampling rate.
+
+    A plain sum of samples grows with how often a sensor reports; this doesn't.
+    """
     return timeseries.time_weighted_usage(read_stored(spark, folder, TELEMETRY))
 
 
 def measure_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The approximate normal range of each measure per asset type."""
+    """The approximate normal range of each measure per asset type.
+
+    Unlike mean and deviation, percentiles are not dragged along by spikes and error codes.
+    """
     return sketches.measure_percentiles(*read_several(spark, folder, TELEMETRY, ASSETS))
 
 
 def reporting_sensors(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many sensors each site heard from per day and per trailing week."""
+    """About how many sensors each site heard from per day and per trailing week.
+
+    A fall shows that a site's figures rest on only a part of its equipment.
+    """
     return sketches.reporting_sensors(read_stored(spark, folder, TELEMETRY))

@@ -45,7 +45,9 @@ UTILIZATION_ROLLUP = " UNION ALL ".join(
 )
 
 SITE_DAILY_FAULTS = f"""
-    WITH fleet AS (SELECT asset_id, site_id, count(*) OVER (PARTITION BY site_id) AS size FROM assets)
+    WITH fleet AS (
+        SELECT asset_id, site_id, count(*) OVER (PARTITION BY site_id) AS size FROM assets
+    )
     SELECT site_id, site_name, {sql.day()} AS day, count(*) AS fault_count,
            count(*) FILTER (severity = 'High') AS high_severity_count,
            count(*) FILTER (severity = 'Medium') AS medium_severity_count,

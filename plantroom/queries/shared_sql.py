@@ -64,7 +64,8 @@ def _typed(field: Field) -> str:
             return _whole(text, target)
         case DateType():
             days = _whole(text, "INT")
-            return f"DATE '1970-01-01' + CASE WHEN {days} BETWEEN -719162 AND 2932896 THEN {days} END"
+            return f"""DATE '1970-01-01'
+                + CASE WHEN {days} BETWEEN -719162 AND 2932896 THEN {days} END"""
         case TimestampType():
             form = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
             return f"""CASE WHEN regexp_full_match({text}, '{form}')

@@ -20,7 +20,10 @@ from plantroom.streaming.ingest import catch_up
 
 
 def gold_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """The current row of each site, building, asset and sensor."""
+    """The current row of each site, building, asset and sensor.
+
+    Per business key, the last complete image to arrive wins. Deletes are not applied.
+    """
     lake = Lake.fresh(spark)
     tables = {entity: DimensionTables(lake, entity, ARRIVAL_ORDER) for entity in DIMENSIONS}
     for_each(spark, tables.values(), lambda dimension: catch_up(ReplayedLog(folder), dimension))
@@ -30,7 +33,10 @@ def gold_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of each reading, under its own event date."""
+    """The current version of each reading, under its own event date.
+
+    A reading whose time was corrected moves to its new date, so it never counts twice.
+    """
     readings = _streamed(spark, folder, TELEMETRY).silver.read()
     return readings.withColumns({measure: F.col(measure).cast("double") for measure in MEASURES})
 
@@ -41,7 +47,10 @@ def silver_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct event images that were incomplete or malformed."""
+    """The distinct event images that were incomplete or malformed.
+
+    They are set aside so that the stream can go on, and stay listed once a good version has come.
+    """
     return _streamed(spark, folder, EVENTS).quarantine.read().select(*EVENTS.columns).distinct()
 
 
@@ -77,7 +86,10 @@ def whole_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfilled_daily_faults(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily faults after a batch load of history and a stream of changes on the same tables."""
+    """Daily faults after a batch load of history and a stream of changes on the same tables.
+
+    This is how to start when the log no longer holds the history. Deletes are applied.
+    """
     tables = FactTables(Lake.fresh(spark), EVENTS, SOURCE_ORDER, [gold.DAILY_FAULTS])
     tables.backfill(read_stored(spark, folder, EVENTS))
     catch_up(ReplayedLog(folder), tables)

@@ -24,15 +24,22 @@ from plantroom.sources.tables import read_stored
 
 
 def upserted_assets(spark: SparkSession, folder: str) -> DataFrame:
-    """The assets after an upsert by business key that deletes nothing, each with its outcome."""
+    """The assets after an upsert by business key that deletes nothing, each with its outcome.
+
+    The outcome tells real updates from changes that left every column as it was.
+    """
     table, winners = _table_and_winners(spark, folder, ASSETS, BucketedTable)
     table.upsert(winners)
     merged = leading(table.read().select(*ASSETS.columns), "asset_id", "id")
-    return reconciliation.with_upsert_outcome(read_stored(spark, folder, ASSETS), merged, ASSETS.key)
+    before = read_stored(spark, folder, ASSETS)
+    return reconciliation.with_upsert_outcome(before, merged, ASSETS.key)
 
 
 def upserted_telemetry_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """How an upsert of late and corrected readings changed each date that it touched."""
+    """How an upsert of late and corrected readings changed each date that it touched.
+
+    It tells consumers which past days to read again, and whether rows came, changed or left.
+    """
     layout = ByDateOf("timestamp")
     table, winners = _table_and_winners(spark, folder, TELEMETRY, DatedTable)
     touched = table.upsert(winners)
@@ -43,14 +50,17 @@ def upserted_telemetry_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored readings with all inserts, corrections and deletes of the log applied."""
+    """The stored readings with all inserts, corrections and deletes of the log applied.
+
+    The source's own order decides, so a message that is delivered again undoes nothing.
+    """
     tables = SilverTables(Lake.fresh(spark), TELEMETRY, SOURCE_ORDER)
     _bring_up_to_date(tables, folder)
     return leading(tables.rows(), "id")
 
 
 def current_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """The four dimensions rebuilt from their logs: typed, with root assets, without deleted rows."""
+    """The four dimensions rebuilt from their logs: typed, with root assets, deletes applied."""
     lake, source = Lake.fresh(spark), StoredLog(folder)
     tables = {entity: SilverTables(lake, entity, SOURCE_ORDER) for entity in DIMENSIONS}
     for_each(spark, DIMENSIONS, lambda entity: tables[entity].apply_log(source.read(spark, entity)))
@@ -69,7 +79,10 @@ def current_frequent_fault_assets(
 
 
 def refreshed_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the hourly energy table that applying the telemetry log changed."""
+    """The rows of the hourly energy table that applying the telemetry log changed.
+
+    Only affected dates are recomputed. A consumer can bring its copy up to date from these rows.
+    """
     lake, history = Lake.fresh(spark), read_stored(spark, folder, TELEMETRY)
     _, correction = together(
         spark,
@@ -82,14 +95,20 @@ def refreshed_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def asset_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every captured version of each asset, with the period in which it was valid."""
+    """Every captured version of each asset, with the period in which it was valid.
+
+    It answers when an asset was renamed, moved to another site or put under another parent.
+    """
     tracked = ["asset_id", "asset_name", "asset_type", "manufacturer", "site_id", "parent_asset_id"]
     versions = history.version_history(_changes(spark, folder, ASSETS), tracked)
     return Lake.fresh(spark).publish(GOLD, f"{ASSETS.table}_history", versions)
 
 
 def events_with_asset_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Each event of the log with the name, type, site and parent that its asset had then."""
+    """Each event of the log with the name, type, site and parent that its asset had then.
+
+    Joining with today's master data would move old events along with their asset.
+    """
     events = surviving_rows(_changes(spark, folder, EVENTS), "id")
     return history.with_version_at_event_time(
         events.select("id", "asset_id", "timestamp", "event_type"),

@@ -1,10 +1,9 @@
-"""The Spark settings that suit these jobs. No result depends on them."""
+"""The Spark settings that suit these jobs, which give the same results without them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # These take effect only in a session that has yet to start.
@@ -25,22 +24,32 @@ RUNTIME_SETTINGS = {
     # Let adaptive execution also size the tasks of a cached micro-batch.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A few late rows can touch dozens of dates, whose files one task would write in turn.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` outrank ``spark-submit``, and both the defaults."""
-    submitted = dict(SparkConf().getAll())
-    merged = {**STARTUP_SETTINGS, **submitted, **(settings or {})}
-    return tuned(SparkSession.builder.config(map=merged).appName(name).getOrCreate())
+    """Start or reuse a `tuned` session. ``settings`` outrank the `STARTUP_SETTINGS`.
+
+    Master and sizes come from ``spark-submit``, unless they are among the ``settings``.
+    """
+    merged = {**STARTUP_SETTINGS, **(settings or {})}
+    return tuned(SparkSession.builder.appName(name).config(map=merged).getOrCreate())
 
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a running session those `RUNTIME_SETTINGS` that its owner has left unset."""
-    cores = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-    for key, value in {**RUNTIME_SETTINGS, **listing}.items():
+    settings = dict(RUNTIME_SETTINGS)
+    if is_local(spark):
+        # A local disk lists a folder faster than Spark starts a task for it.
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

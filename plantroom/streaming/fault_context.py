@@ -98,12 +98,13 @@ class FaultContext:
 
     def _dates_reached_by(self, arrivals: DataFrame) -> tuple[set[str], set[str]]:
         """The dates of the faults that a batch can affect, and those of their readings."""
+        period = start_of_slot("timestamp", self.lookback)
 
-        def days(start: int, end: int) -> Column:
-            first, last = (utc_day(shifted("timestamp", n * self.lookback)) for n in (start, end))
+        def days(before: int) -> Column:
+            first = utc_day(shifted(F.min(period), -before * self.lookback))
+            last = utc_day(shifted(F.max(period), 2 * self.lookback))
             return F.transform(F.sequence(first, last), date_label)
 
-        periods = arrivals.select(start_of_slot("timestamp", self.lookback).alias("timestamp"))
-        reach = periods.distinct().select(days(0, 2), days(-1, 2)).distinct().collect()
-        faults, readings = ({date for row in reach for date in row[side]} for side in (0, 1))
+        reach = arrivals.groupBy(utc_day("timestamp")).agg(days(0), days(1)).collect()
+        faults, readings = ({date for row in reach for date in row[side]} for side in (1, 2))
         return faults, readings

@@ -60,7 +60,8 @@ class Incidents:
 
     def _store_revisions(self, events: DataFrame, batch: str) -> None:
         with cached(bursts(events, self.gap)) as new:
-            first_date = new.agg(date_label(utc_day(shifted(F.min("started_at"), -self.gap)))).first()[0]
+            reach = shifted(F.min("started_at"), -self.gap)
+            first_date = new.agg(date_label(utc_day(reach))).first()[0]
             if first_date is None:
                 return
             known = self.table.read(date for date in self.table.partitions() if date >= first_date)

@@ -33,7 +33,16 @@ WEEK = timedelta(days=7)
 
 ZONES = ["Europe/Berlin", "Asia/Kathmandu", "CET", "Mars/Olympus", None]
 MODES = ["running"] * 6 + ["idle", "idle", "stopped", "maintenance", "Running", "", None]
-TEXTS = ["plain", "", " padded ", 'a "quote" and \\', "two\nlines", "振動 🔧", "null", '"x":1.50,']
+TEXTS = [
+    "plain",
+    "",
+    " padded ",
+    'a "quote" and \\',
+    "two\nlines",
+    "振動 🔧",
+    "null",
+    '"x":1.50,',
+]
 BAD_VALUES = ["", "n/a", "21,5", "NaN", "2024-04-31T10:00:00Z", 1711976542123, None]
 
 
@@ -185,7 +194,8 @@ class _Export:
         true_time = since + timedelta(days=day, minutes=minute, microseconds=self._sometimes(0, 1))
         wrong_time = dice.choice([at("1970-01-01 00:00"), true_time + timedelta(hours=3)])
         delay = timedelta(minutes=dice.choice([0] * 8 + [-5, 60, 61, 3000]))
-        return {"timestamp": self._sometimes(true_time, wrong_time), "ingested_at": true_time + delay}
+        device_time = self._sometimes(true_time, wrong_time)
+        return {"timestamp": device_time, "ingested_at": true_time + delay}
 
     def _reading(self, number: int, since: datetime) -> Row:
         dice, sender = self.dice, self._sender()

@@ -12,7 +12,18 @@ from plantroom.plans.correction import Correction
 from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY
 from plantroom.plans.incremental import IncrementalExtract
 from plantroom.sources.logs import LOG_SCHEMA, StoredLog
-from tests.builders import asset, at, change, data_files, event, frame, log, message, reading, tuples
+from tests.builders import (
+    asset,
+    at,
+    change,
+    data_files,
+    event,
+    frame,
+    log,
+    message,
+    reading,
+    tuples,
+)
 
 
 def test_every_distinct_message_ends_in_gold_or_in_a_quarantine(spark, lake):
@@ -32,8 +43,9 @@ def test_every_distinct_message_ends_in_gold_or_in_a_quarantine(spark, lake):
 
     assert load.read(BRONZE).count() == len(values)
     assert tuples(load.read(SILVER), "id") == [("1",), ("1",), ("3",)]
-    assert tuples(load.read(QUARANTINE).dropna(subset="id"), "id", "bad_fields") == [("2", "humidity")]
-    assert load.read(QUARANTINE).count() == 2
+    incomplete = load.read(QUARANTINE)
+    assert tuples(incomplete.dropna(subset="id"), "id", "bad_fields") == [("2", "humidity")]
+    assert incomplete.count() == 2
     assert tuples(load.malformed.read(), "id", "bad_fields") == [("3", "pressure")]
     assert tuples(HOURLY_ENERGY.read(lake), "total_power_consumption") == [(15,)]
 
@@ -71,7 +83,8 @@ def test_incremental_extracts_land_each_message_once(spark, lake, tmp_path):
     extract = IncrementalExtract(lake, source, EVENTS)
 
     def arrive(*positions):
-        rows = [message(offset, change(1, event(1)), msg_partition=part) for part, offset in positions]
+        value = change(1, event(1))
+        rows = [message(offset, value, msg_partition=part) for part, offset in positions]
         source.append(EVENTS, frame(spark, LOG_SCHEMA, rows))
 
     arrive((0, 5), (0, 6), (1, 90))

@@ -16,7 +16,18 @@ from plantroom.functions.wire import JSON_NUMBER, from_wire
 from plantroom.operators import decode
 from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER
 from plantroom.operators.quality import accepted, rejected
-from tests.builders import Verbatim, at, change, event, frame, log, reading, records, to_json, tuples
+from tests.builders import (
+    Verbatim,
+    at,
+    change,
+    event,
+    frame,
+    log,
+    reading,
+    records,
+    to_json,
+    tuples,
+)
 
 few_examples = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 numbers = st.from_regex(JSON_NUMBER.replace(r"\d", "[0-9]"), fullmatch=True)
@@ -108,7 +119,11 @@ def test_anything_but_one_object_with_an_after_object_has_no_image(spark):
     [
         (LongType(), {"-7": -7, str(2**63 - 1): 2**63 - 1}, [str(2**63), "7.0", " 7", "+7", ""]),
         (IntegerType(), {"0": 0}, [str(2**31), "1e2", "7\n"]),
-        (DateType(), {"19723": date(2024, 1, 1), "-1": date(1969, 12, 31)}, ["2024-01-01", "9" * 9]),
+        (
+            DateType(),
+            {"19723": date(2024, 1, 1), "-1": date(1969, 12, 31)},
+            ["2024-01-01", "9" * 9],
+        ),
         (
             DecimalType(6, 2),
             {"21.500": Decimal("21.5"), "2.155e1": Decimal("21.55"), "0e-9": 0},
@@ -150,13 +165,13 @@ def test_a_decimal_passes_exactly_if_its_type_holds_it(spark, parts):
 
 
 def test_source_order_gives_the_first_reason_that_applies(spark):
-    good = change(1, reading(1))
+    good, wet = change(1, reading(1)), reading(1, humidity="wet")
     verdicts = {
         good[:40]: ("broken_json", None),
         good.replace('"op":"u"', '"op":"t"'): ("bad_envelope", None),
         good.replace('{"lsn":1}', '"wal"'): ("bad_envelope", None),
-        change(1, reading(1, site_id=None, id=None, humidity="wet")): ("missing_required", "id,site_id"),
-        change(1, reading(1, pressure="", humidity="wet")): ("malformed_value", "humidity,pressure"),
+        change(1, {**wet, "site_id": None, "id": None}): ("missing_required", "id,site_id"),
+        change(1, {**wet, "pressure": ""}): ("malformed_value", "humidity,pressure"),
         change(1, {"id": None}, "d"): ("missing_required", "id"),
         change(1, {"id": "seven"}, "d"): ("malformed_value", "id"),
     }

@@ -57,9 +57,9 @@ def test_tree_paths(spark, assets):
 
 
 def test_downstream_impact(assets):
-    expected = [(up, name, hops) for name in PARENTS for hops, up in enumerate(way_up(name)) if hops]
-    found = tuples(hierarchy.downstream_impact(assets), "source_asset_id", "impacted_asset_id", "hops")
-    assert found == sorted(expected)
+    pairs = [(up, name, hops) for name in PARENTS for hops, up in enumerate(way_up(name)) if hops]
+    found = hierarchy.downstream_impact(assets)
+    assert tuples(found, "source_asset_id", "impacted_asset_id", "hops") == sorted(pairs)
 
 
 def test_detached_assets(assets):
@@ -93,4 +93,5 @@ def test_subtree_energy(spark, assets):
         energies.update(dict.fromkeys(way_up(name), powers.get(name, 0)))
 
     found = hierarchy.subtree_energy(assets, frame(spark, TELEMETRY, rows))
-    assert tuples(found) == sorted((n, sizes[n] - 1, powers.get(n, 0), energies[n]) for n in PARENTS)
+    expected = [(name, sizes[name] - 1, powers.get(name, 0), energies[name]) for name in PARENTS]
+    assert tuples(found) == sorted(expected)

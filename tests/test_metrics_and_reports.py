@@ -123,7 +123,8 @@ def test_a_spike_is_part_of_its_own_baseline(spark, sites, energies, spikes):
     [(date(2024, 1, 31), 2, ["A1"]), (date(2024, 1, 31), 3, []), (date(2024, 2, 1), 0, ["A2"])],
 )
 def test_recent_faults_include_the_thirtieth_day_back(events, assets, today, threshold, expected):
-    found = reports.frequent_fault_assets(metrics.daily_faults(events), assets, today, 30, threshold)
+    faults = metrics.daily_faults(events)
+    found = reports.frequent_fault_assets(faults, assets, today, 30, threshold)
     assert [row["asset_id"] for row in records(found)] == expected
 
 

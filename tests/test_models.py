@@ -36,7 +36,8 @@ def assert_same_scores(left, right, key, score):
 def test_the_forecast_beats_the_mean_on_the_held_out_week(spark, large_sample_folder):
     week = models.site_energy_forecast(spark, large_sample_folder).toPandas()
     assert (week.groupby("site_id").size() == 7).all() and (week.forecast_energy >= 0).all()
-    errors = week[["forecast_energy", "baseline_energy"]].sub(week.actual_energy, axis=0).abs().sum()
+    guesses = week[["forecast_energy", "baseline_energy"]]
+    errors = guesses.sub(week.actual_energy, axis=0).abs().sum()
     assert errors.forecast_energy < 0.9 * errors.baseline_energy
 
 
@@ -135,7 +136,7 @@ def test_the_joint_distance_is_the_mahalanobis_distance(pump_scores, number):
 @pytest.mark.usefixtures("few_heavy_keys")
 def test_every_odd_reading_is_scored_once(spark, odd_folder):
     scores = models.joint_reading_anomalies(spark, odd_folder).toPandas()
-    assert sorted(scores.id) == [n for (n,) in tuples(read_stored(spark, odd_folder, TELEMETRY), "id")]
+    assert sorted(scores.id) == sorted(read_stored(spark, odd_folder, TELEMETRY).toPandas().id)
     assert np.isfinite(scores.joint_distance).all() and scores.is_anomaly.notna().all()
 
 
@@ -159,7 +160,9 @@ def test_percentiles_are_close_in_rank(spark, request, tables):
 def test_sensor_counts_are_close_to_the_exact_ones(spark, request, tables):
     folder = request.getfixturevalue(tables)
     statement = """
-        WITH heard AS (SELECT DISTINCT site_id, sensor_id, timestamp::DATE AS day FROM iot_telemetry)
+        WITH heard AS (
+            SELECT DISTINCT site_id, sensor_id, timestamp::DATE AS day FROM iot_telemetry
+        )
         SELECT site_id, days.day, count(*) FILTER (heard.day = days.day), count(DISTINCT sensor_id)
         FROM (SELECT DISTINCT site_id, day FROM heard) days JOIN heard USING (site_id)
         WHERE heard.day BETWEEN days.day - 6 AND days.day GROUP BY ALL"""

@@ -86,7 +86,8 @@ def test_as_of_join(readings, probes):
 
     candidates = readings.withColumn("last", F.struct("timestamp", "id"))
     found = joins.join_greatest_so_far(probes, candidates, "asset_id", "timestamp", "last")
-    assert tuples(found, "event_id", "last.id") == sorted((p["event_id"], latest(p)) for p in PROBES)
+    expected = sorted((probe["event_id"], latest(probe)) for probe in PROBES)
+    assert tuples(found, "event_id", "last.id") == expected
 
 
 @pytest.mark.parametrize("lookback", [timedelta(minutes=1), timedelta(minutes=12)], ids=str)

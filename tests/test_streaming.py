@@ -30,7 +30,8 @@ def test_a_finished_log_is_replayed_in_several_micro_batches(lake, sample_folder
     query = start_ingest(ReplayedLog(sample_folder), SilverTables(lake, SITES, ARRIVAL_ORDER))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert len(sizes) == 3 and sum(sizes) == StoredLog(sample_folder).read(lake.spark, SITES).count()
+    assert len(sizes) == 3
+    assert sum(sizes) == StoredLog(sample_folder).read(lake.spark, SITES).count()
 
 
 def test_progress_reports_count_rejects_and_deletes(spark, lake, source):
@@ -42,9 +43,12 @@ def test_progress_reports_count_rejects_and_deletes(spark, lake, source):
     assert counts.asDict() == {"messages": 4, "rejects": 2, "deletes": 1}
 
 
-def test_a_failure_between_silver_and_gold_is_repaired_by_the_replay(spark, lake, source, monkeypatch):
+def test_a_failure_between_silver_and_gold_is_repaired_by_the_replay(
+    spark, lake, source, monkeypatch
+):
     tables = FactTables(lake, EVENTS, ARRIVAL_ORDER, [DAILY_FAULTS])
-    source.append(EVENTS, log(spark, [change(1, event(1)), change(2, event(2, "2024-01-05 10:00"))]))
+    inserts = [change(1, event(1)), change(2, event(2, "2024-01-05 10:00"))]
+    source.append(EVENTS, log(spark, inserts))
     catch_up(source, tables)
     untouched = {path for path in data_files(lake.root) if "20240105" in path}
 
@@ -64,14 +68,18 @@ def test_a_batch_without_clean_rows_changes_nothing_but_the_quarantine(spark, la
     tables = FactTables(lake, EVENTS, ARRIVAL_ORDER, [DAILY_FAULTS])
     tables.apply_log(log(spark, [change(1, event(1))]), "first")
     before = data_files(lake.root)
-    tables.apply_log(log(spark, [change(2, event(1, message=None))] * 2 + [None], first=1), "second")
+    incomplete = change(2, event(1, message=None))
+    tables.apply_log(log(spark, [incomplete, incomplete, None], first=1), "second")
     assert all(path.startswith("quarantine/") for path in data_files(lake.root) ^ before)
     assert tuples(tables.quarantine.read(), "id") == [(None,), ("1",)]
 
 
-@pytest.mark.parametrize(("rule", "names"), [(ARRIVAL_ORDER, ["old", "x"]), (SOURCE_ORDER, ["new"])])
+@pytest.mark.parametrize(
+    ("rule", "names"), [(ARRIVAL_ORDER, ["old", "x"]), (SOURCE_ORDER, ["new"])]
+)
 def test_the_rules_differ_on_stale_redeliveries_and_deletes(spark, lake, rule, names):
-    old, new = (change(n, asset(1, "A", "P", asset_name=name)) for n, name in enumerate(["old", "new"]))
+    old = change(0, asset(1, "A", "P", asset_name="old"))
+    new = change(1, asset(1, "A", "P", asset_name="new"))
     other = asset(2, "B", "P", asset_name="x")
     tables = DimensionTables(lake, ASSETS, rule)
     tables.apply_log(log(spark, [old, new, change(2, other)]), "first")
@@ -109,17 +117,20 @@ def test_an_alert_is_withdrawn_when_its_reading_is_corrected(spark, lake):
     assert tables.alerts().isEmpty()
 
 
-def test_the_status_survives_a_restart_and_ignores_late_and_implausible_readings(spark, lake, tmp_path):
+def test_the_status_survives_a_restart_and_ignores_late_and_implausible_readings(
+    spark, lake, tmp_path
+):
     assets = frame(spark, ASSETS, [asset(n, f"A{n}") for n in (1, 2, 3)])
     tomorrow = at("2024-01-02 10:00")
     runs = [
         [reading(1, "10:00", operating_mode="idle"), reading(2, "09:59", "A2")],
         [reading(3, "09:00", ingested_at=tomorrow), reading(4, "2036-01-01", ingested_at=tomorrow)],
     ]
+    folder = str(tmp_path / "readings")
     for rows in runs:
-        frame(spark, TELEMETRY, rows).write.mode("append").parquet(str(tmp_path / "readings"))
+        frame(spark, TELEMETRY, rows).write.mode("append").parquet(folder)
         status = AssetStatus(lake, assets)
-        status.start(stream_files(spark, str(tmp_path / "readings"), TELEMETRY.schema)).awaitTermination()
+        status.start(stream_files(spark, folder, TELEMETRY.schema)).awaitTermination()
     assert tuples(status.read(), "asset_id", "last_operating_mode", "is_silent") == [
         ("A1", "idle", False),
         ("A2", "running", True),
@@ -143,10 +154,12 @@ def test_a_late_event_joins_two_incidents_across_midnight_and_counts_once(spark,
 def test_readings_count_whether_they_arrive_before_or_after_their_fault(spark, lake):
     context = FaultContext(lake)
     fault_time = "2024-01-02 00:30"
+    late = [reading(3, "23:45", temperature=30), reading(4, "23:45", temperature=None)]
     batches = [
         (0, [], [reading(1, "23:30", temperature=10), reading(2, "23:29:59.999999")]),
         (1, [event(1, fault_time), event(2, fault_time, "A2")], []),
-        *[(2, [], [reading(3, "23:45", temperature=30), reading(4, "23:45", temperature=None)])] * 2,
+        (2, [], late),
+        (2, [], late),
     ]
     for batch_id, events, readings in batches:
         arrivals = context.arrivals(frame(spark, EVENTS, events), frame(spark, TELEMETRY, readings))
