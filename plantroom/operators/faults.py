@@ -101,14 +101,14 @@ def warning_lead_times(events: DataFrame, lookback: timedelta = DAY) -> DataFram
     trusted = events.where(has_plausible_clock())
     notices = trusted.where(F.col("event_type").isin(*NOTICES))
     matched = join_greatest_so_far(
-        trusted.where(is_fault()).select("asset_id", "timestamp"),
-        notices.withColumn("noticed_at", F.col("timestamp")),
+        trusted.where(is_fault()).select("id", "asset_id", "timestamp"),
+        notices.withColumn("notice", F.struct("timestamp", "id")),
         key="asset_id",
         position="timestamp",
-        value="noticed_at",
+        value="notice",
     )
-    is_recent = F.col("noticed_at") >= shifted("timestamp", -lookback)
-    lead = F.when(is_recent, seconds_between("noticed_at", "timestamp"))
+    is_recent = F.col("notice.timestamp") >= shifted("timestamp", -lookback)
+    lead = F.when(is_recent, seconds_between("notice.timestamp", "timestamp"))
     return matched.groupBy("asset_id").agg(
         F.count("*").alias("fault_count"),
         F.count(lead).alias("announced_count"),

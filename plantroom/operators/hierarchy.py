@@ -199,7 +199,7 @@ def subtree_energy(assets: DataFrame, readings: DataFrame) -> DataFrame:
     trees = _sum_subtrees(forest.selectExpr("asset_id", "up", "1L AS size", "own AS energy"))
     units = forest.select("asset_id", "own", F.coalesce("loop_id", "asset_id").alias("unit"))
     totals = units.join(trees, "asset_id").groupBy("unit").agg(*_subtree_totals())
-    return units.join(totals, "unit").select(
+    return units.join(materialize(totals), "unit").select(
         "asset_id",
         (F.col("size") - 1).alias("descendant_count"),
         F.col("own").cast("double").alias("own_energy"),

@@ -1,35 +1,18 @@
-"""The past states of a dimension, from changes in `SourceOrder`.
-
-One row may change very often, so its changes are ordered within blocks of source positions, and
-only one summary per block is ordered per row.
-"""
+"""The past states of a dimension, from changes in `SourceOrder`."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantroom.operators.changes import DELETED, VERSION
 from plantroom.operators.joins import join_greatest_so_far
 from plantroom.operators.rows import latest_per_key
+from plantroom.operators.skew import with_next, with_running_totals
 from plantroom.runtime.scratch import materialize
 
-POSITION_BLOCKS = 4096
-
-
-def _newest_first() -> Column:
-    """A value that orders changes the other way than their version does."""
-    parts = ("lsn", "msg_offset", "msg_partition")
-    return F.struct(*(F.bitwise_not(f"{VERSION}.{part}").alias(part) for part in parts))
-
-
-def _block_width(changes: DataFrame, position: str) -> int:
-    """How many source positions make one of about `POSITION_BLOCKS` blocks of these changes."""
-    low, high = changes.agg(F.min(position), F.max(position)).first()
-    return 1 if low is None else (high - low) // POSITION_BLOCKS + 1
-
 
 def version_history(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Every version of each ``id``, numbered, and valid until its next change or delete.
@@ -41,31 +24,17 @@ def version_history(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
         F.col(f"{VERSION}.lsn"),
         _newest_first().alias("earliness"),
         F.timestamp_millis("ts_ms").alias("valid_from"),
-        (~F.col(DELETED)).cast("int").alias("versions"),
+        (~F.col(DELETED)).cast("int").alias("version_no"),
+        DELETED,
         *attributes,
     )
     firsts = materialize(latest_per_key(deliveries, ["id", "lsn"], ["earliness"]).drop("earliness"))
-    distinct = firsts.withColumn("block", F.expr(f"lsn div {_block_width(firsts, 'lsn')}"))
-
-    by_block = Window.partitionBy("id").orderBy("block")
-    blocks = (
-        distinct.groupBy("id", "block")
-        .agg(F.sum("versions").alias("versions"), F.min_by("valid_from", "lsn").alias("begins"))
-        .select(
-            "id",
-            "block",
-            (F.sum("versions").over(by_block) - F.col("versions")).alias("earlier_versions"),
-            F.lead("begins").over(by_block).alias("next_block_begins"),
-        )
-    )
-    in_block = Window.partitionBy("id", "block").orderBy("lsn")
-    version_no = F.col("earlier_versions") + F.sum("versions").over(in_block)
-    valid_to = F.coalesce(F.lead("valid_from").over(in_block), "next_block_begins")
+    numbered = with_running_totals(firsts, ["id"], ["lsn"], {"version_no": F.sum})
     return (
-        distinct.join(blocks, ["id", "block"])
-        .withColumns({"version_no": version_no.cast("int"), "valid_to": valid_to})
-        .where(F.col("versions") == 1)
-        .select("id", "version_no", *attributes, "valid_from", "valid_to")
+        with_next(numbered, ["id"], ["lsn"], ["valid_from"])
+        .where(~F.col(DELETED))
+        .withColumnRenamed("next_valid_from", "valid_to")
+        .select("id", F.col("version_no").cast("int"), *attributes, "valid_from", "valid_to")
         .withColumn("is_current", F.col("valid_to").isNull())
     )
 
@@ -77,22 +46,11 @@ def with_version_at_event_time(
 
     They are null if there was no such row yet, or if it had been deleted by then.
     """
-    known = materialize(
-        changes.select("id", key, "ts_ms", VERSION, DELETED, *attributes)
-    ).withColumn("age", _newest_first())
-    versions = join_greatest_so_far(
-        known.where(~F.col(DELETED)),
-        known.where(DELETED).withColumn("minus_deleted_ms", -F.col("ts_ms")),
-        key="id",
-        position="age",
-        value="minus_deleted_ms",
-        block=F.expr(f"age.lsn div {_block_width(known, 'age.lsn')}"),
-    )
-    deleted_at = F.timestamp_millis(-F.col("minus_deleted_ms")).alias("deleted_at")
-    candidates = versions.select(
+    known = materialize(changes.select("id", key, "ts_ms", VERSION, DELETED, *attributes))
+    candidates = _writes_with_deletion_time(known).select(
         key,
         F.timestamp_millis("ts_ms").alias("timestamp"),
-        F.struct(VERSION, deleted_at, *attributes).alias("state"),
+        F.struct(VERSION, "deleted_at", *attributes).alias("state"),
     )
     matched = join_greatest_so_far(
         materialize(facts), materialize(candidates), key, position="timestamp", value="state"
@@ -101,3 +59,17 @@ def with_version_at_event_time(
     return matched.withColumn("state", F.when(is_gone, None).otherwise(F.col("state"))).select(
         *facts.columns, *(f"state.{name}" for name in attributes)
     )
+
+
+def _writes_with_deletion_time(changes: DataFrame) -> DataFrame:
+    """Inserts and updates with ``deleted_at``, the earliest time of a newer delete of their id."""
+    aged = changes.withColumn("age", _newest_first())
+    deletes = aged.where(DELETED).withColumn("minus_ts_ms", -F.col("ts_ms"))
+    matched = join_greatest_so_far(aged.where(~F.col(DELETED)), deletes, "id", "age", "minus_ts_ms")
+    return matched.withColumn("deleted_at", F.timestamp_millis(-F.col("minus_ts_ms")))
+
+
+def _newest_first() -> Column:
+    """A value that orders changes the other way than their version does."""
+    parts = ("lsn", "msg_offset", "msg_partition")
+    return F.struct(*(F.bitwise_not(f"{VERSION}.{part}").alias(part) for part in parts))

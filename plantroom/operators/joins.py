@@ -2,66 +2,36 @@
 
 Neither pairs the rows of one side with those of the other. Both sides are merged in order, and
 the answer is read off a running aggregate. No heavy key is gathered in one task.
+
+Both sides are read more than once, so cache or materialize them if they are costly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantroom.functions.clock import micros, slot
 from plantroom.operators.rows import union_all
-from plantroom.operators.skew import BLOCK, TIME_BLOCK, with_blocks
-
-# A trailing period is put together from blocks, of which this many make up its length.
-BLOCKS_PER_PERIOD = 6
-
-Combine = Callable[[Column | str], Column]
+from plantroom.operators.skew import Combine, with_running_totals
 
 
 def join_greatest_so_far(
-    probes: DataFrame,
-    candidates: DataFrame,
-    key: str,
-    position: str,
-    value: str,
-    block: Column | None = None,
+    probes: DataFrame, candidates: DataFrame, key: str, position: str, value: str
 ) -> DataFrame:
     """An as-of join: give each probe the greatest ``value`` among candidates not behind it.
 
     Both sides have ``key`` and ``position``; a candidate counts if it has the probe's key and a
     position at or before the probe's. ``value`` is null if none does. To get the latest candidate,
-    make ``value`` a struct that starts with the position. ``block`` numbers short ranges of
-    positions, as for `with_blocks`; by default positions are instants.
-
-    Both sides are read more than once, so materialize them if they are costly.
+    make ``value`` a struct that starts with the position.
     """
     sides = [probes.withColumn("_is_probe", F.lit(True)), candidates.select(key, position, value)]
-    block = slot(position, TIME_BLOCK) if block is None else block
-    merged = with_blocks(union_all(sides), [key], block)
-
-    earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        merged.where(F.col(BLOCK).isNotNull())
-        .groupBy(key, BLOCK)
-        .agg(F.max(value).alias(value))
-        .withColumn(value, F.max(value).over(earlier))
-    )
-    # Nulls sort first: the carried value precedes all positions, and candidates precede probes.
-    so_far = (
-        Window.partitionBy(key, BLOCK)
-        .orderBy(position, "_is_probe")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        union_all([merged, carried_in])
-        .withColumn(value, F.max(value).over(so_far))
-        .where("_is_probe")
-        .select(*probes.columns, value)
-    )
+    # Nulls sort first, so a candidate precedes a probe at the same position.
+    merged = with_running_totals(union_all(sides), [key], [position, "_is_probe"], {value: F.max})
+    return merged.where("_is_probe").select(*probes.columns, value)
 
 
 def join_trailing_totals(
@@ -74,39 +44,33 @@ def join_trailing_totals(
 ) -> DataFrame:
     """Give each distinct probe aggregates of its key's samples in the ``lookback`` up to its time.
 
-    Both ends of the period count. ``totals`` maps a name to a value of the samples and a function
-    that can also combine its own results, such as ``sum`` or ``max``. Without samples it is null.
+    Both ends of the period count. ``totals`` maps a name to an aggregate and to the value of the
+    samples that it takes. Without samples it is null. Samples need an ``id``.
 
-    A period is the end of one block, some whole blocks and the start of another. Each part is
-    read off a running aggregate: one that runs backward for the first, and forward for the others.
+    With time cut into slots of the period's length, a period is the end of one slot and the start
+    of the next. The first part is read off an aggregate that runs backward, the second forward.
     """
-    cell = [key, BLOCK, "_backward"]
-    at, block = F.unix_micros(time), slot(time, lookback / BLOCKS_PER_PERIOD)
-
-    is_first_part = F.col("_step") == BLOCKS_PER_PERIOD
-    parts = probes.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS_PER_PERIOD))))
-    parts = parts.withColumns(
+    cell = [key, "_slot", "_backward"]
+    at, own_slot, backward = F.unix_micros(time), slot(time, lookback), F.col("_backward")
+    parts = probes.withColumn("_backward", F.explode(F.lit([True, False]))).withColumns(
         {
-            BLOCK: block - F.col("_step"),
-            "_backward": is_first_part,
-            "_position": F.when(is_first_part, micros(lookback) - at).otherwise(at),
+            "_slot": own_slot - backward.cast("int"),
+            "_position": F.when(backward, micros(lookback) - at).otherwise(at),
+            "_is_probe": F.lit(True),
         }
     )
     values = [value.alias(name) for name, (_, value) in totals.items()]
+    position = F.when(backward, -at).otherwise(at).alias("_position")
     in_reach = (
-        samples.select(key, block.alias(BLOCK), at.alias("_at"), *values)
-        .join(parts.select(*cell).distinct(), [key, BLOCK])
-        .withColumn("_position", F.expr("IF(_backward, -_at, _at)"))
-    )
-    so_far = (
-        Window.partitionBy(*cell)
-        .orderBy("_position", F.asc_nulls_first("_step"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        samples.withColumn("_slot", own_slot)
+        .join(parts.select(*cell).distinct(), [key, "_slot"])
+        .select(*cell, position, F.col("id").alias("_sample"), *values)
     )
+    combines = {name: combine for name, (combine, _) in totals.items()}
+    merged = union_all([parts, in_reach])
     return (
-        union_all([parts, in_reach])
-        .withColumns({name: combine(name).over(so_far) for name, (combine, _) in totals.items()})
-        .where(F.col("_step").isNotNull())
+        with_running_totals(merged, cell, ["_position", "_is_probe"], combines)
+        .where("_is_probe")
         .groupBy(*probes.columns)
-        .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
+        .agg(*(combine(name).alias(name) for name, combine in combines.items()))
     )

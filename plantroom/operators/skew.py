@@ -1,37 +1,31 @@
 """Keeping a heavy key, such as one asset that sends a third of all rows, out of a single task.
 
 A key is *heavy* if it has more than `HEAVY_ROWS` rows. Only the `MAX_HEAVY_KEYS` largest are
-treated specially, which bounds the list that is broadcast. Any other key holds less than one
-ten-thousandth of the rows and takes the ordinary path, with the same result.
+treated specially, which bounds the list of them. Any other key holds less than one ten-thousandth
+of the rows and takes the ordinary path, with the same result.
+
+These functions count the keys as soon as they are called, so materialize costly rows first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantroom.functions.clock import slot
 from plantroom.operators.rows import union_all
 from plantroom.runtime.scratch import materialize
 
-HEAVY_ROWS = 200_000
+HEAVY_ROWS = 500_000
 MAX_HEAVY_KEYS = 10_000
-TIME_BLOCK = timedelta(minutes=1)
+# With several blocks for each task of a shuffle, hashing them to the tasks spreads them evenly.
+BLOCKS_PER_TASK = 4
 
 BLOCK = "_block"
 
-
-def _heavy_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """The heavy keys, each with the number of ``_parts`` of ordinary size that it would make."""
-    largest = sizes.where(F.col(size) > HEAVY_ROWS).orderBy(F.desc(size), *keys)
-    return F.broadcast(largest.limit(MAX_HEAVY_KEYS).select(*keys, _parts(size)))
-
-
-def _parts(size: str) -> Column:
-    return F.greatest(F.ceil(F.col(size) / HEAVY_ROWS), F.lit(1)).alias("_parts")
+# An aggregate that can also combine its own results, such as ``sum`` or ``max``.
+Combine = Callable[[Column | str], Column]
 
 
 def join_group_summary(
@@ -45,48 +39,88 @@ def join_group_summary(
     """
     stored = materialize(summary)
     salt = F.pmod(F.xxhash64(row_id), F.coalesce("_parts", F.lit(1)))
-    heavy = _heavy_keys(stored, keys, size)
+    heavy = F.broadcast(_heavy_keys(stored, keys, size))
     salted = rows.join(heavy, list(keys), "left").withColumn("_salt", salt)
     repeated = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), _parts(size) - 1)))
     return salted.drop("_parts").join(repeated, [*keys, "_salt"]).drop("_salt")
 
 
-def with_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    """Add `BLOCK`, so that a window over key and block is small: ``block`` for a heavy key.
+def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `BLOCK`, so that a window over key and block is small.
 
-    It is null for any other key, whose rows can be put in order all together. ``block`` must
-    number short, consecutive stretches of that order.
+    For a heavy key it numbers consecutive stretches of the ``order``. They are cut by range
+    partitioning, so they are of similar size even if most rows tie, and stored, so that a lost
+    executor cannot change them. For any other key it is null.
     """
     heavy = _heavy_keys(rows.groupBy(*keys).count(), keys, "count")
-    marked = rows.join(heavy, list(keys), "left")
-    return marked.withColumn(BLOCK, F.when(F.col("_parts").isNotNull(), block)).drop("_parts")
-
-
-def with_time_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`with_blocks` for rows that are ordered by ``timestamp``."""
-    return with_blocks(rows, keys, slot("timestamp", TIME_BLOCK))
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """Add ``next_timestamp``, and ``next_<column>`` for each of ``columns``, as ``lead`` would.
+    parts = dict(heavy.select(F.xxhash64(*keys), "_parts").collect())
+    unblocked = rows.withColumn(BLOCK, F.lit(None).cast("int"))
+    if not parts:
+        return unblocked
+    is_heavy = F.xxhash64(*keys).isin(list(parts))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(sum(parts.values()), BLOCKS_PER_TASK * tasks)
+    tie_breaker = F.xxhash64(*rows.columns)
+    ranged = rows.where(is_heavy).repartitionByRange(blocks, *keys, *order, tie_breaker)
+    blocked = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+    return unblocked.where(~is_heavy).unionByName(blocked)
+
+
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``next_<column>`` for each of ``columns``, as ``lead`` would; ``order`` must be unique.
 
-    A key's rows are ordered by ``timestamp`` and then by ``id``. Each block of a heavy key is lent
-    the first row of the block after it, so only one row per block is ever ordered per key.
+    Each block is lent the first row of the block after it, so only one row per block is ever
+    ordered per heavy key.
     """
-    blocked = with_time_blocks(rows, keys)
+    blocked = with_blocks(rows, keys, order)
     lent = (
         blocked.where(F.col(BLOCK).isNotNull())
         .groupBy(*keys, BLOCK)
-        .agg(F.min(F.struct("timestamp", "id", *columns)).alias("first"))
+        .agg(F.min(F.struct(*dict.fromkeys([*order, *columns]))).alias("first"))
         .withColumn(BLOCK, F.lag(BLOCK).over(Window.partitionBy(*keys).orderBy(BLOCK)))
         .where(F.col(BLOCK).isNotNull())
-        .select(*keys, BLOCK, "first.*", F.lit(True).alias("_is_lent"))
+        .select(*keys, BLOCK, "first.*")
     )
-    in_order = Window.partitionBy(*keys, BLOCK).orderBy("timestamp", "id")
-    following = {f"next_{name}": F.lead(name).over(in_order) for name in ("timestamp", *columns)}
-    return (
-        union_all([blocked, lent])
-        .withColumns(following)
-        .where(F.col("_is_lent").isNull())
-        .select(*rows.columns, *following)
+    in_order = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    following = {f"next_{name}": F.lead(name).over(in_order) for name in columns}
+    return _with_windows(blocked, lent, following)
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Combine]
+) -> DataFrame:
+    """Replace each column of ``totals`` by its aggregate over the key's rows up to this one.
+
+    Each block is lent one row with the totals of all earlier blocks. Its ``order`` is null, so it
+    comes first.
+    """
+    blocked = with_blocks(rows, keys, order)
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    lent = (
+        blocked.where(F.col(BLOCK).isNotNull())
+        .groupBy(*keys, BLOCK)
+        .agg(*(combine(name).alias(name) for name, combine in totals.items()))
+        .withColumns({name: combine(name).over(earlier) for name, combine in totals.items()})
     )
+    in_order = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: combine(name).over(so_far) for name, combine in totals.items()}
+    return _with_windows(blocked, lent, running)
+
+
+def _with_windows(blocked: DataFrame, lent: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Compute window ``columns`` for the blocked rows, with the ``lent`` rows in view."""
+    both = union_all([blocked, lent.withColumn("_is_lent", F.lit(True))])
+    return both.withColumns(dict(columns)).where("_is_lent IS NULL").drop(BLOCK, "_is_lent")
+
+
+def _heavy_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The heavy keys, each with the number of ``_parts`` of ordinary size that it would make."""
+    largest = sizes.where(F.col(size) > HEAVY_ROWS).orderBy(F.desc(size), *keys)
+    return largest.limit(MAX_HEAVY_KEYS).select(*keys, _parts(size))
+
+
+def _parts(size: str) -> Column:
+    return F.greatest(F.ceil(F.col(size) / HEAVY_ROWS), F.lit(1)).alias("_parts")

@@ -1,7 +1,7 @@
 """What the sequence of a device's readings shows: gaps, frozen values and usage over time.
 
-The readings of a device that sends very many are ordered only within short blocks of time, and
-just the edges of those blocks are then put in order; see `plantroom.operators.skew`.
+The readings of a device that sends very many are ordered only within blocks, and just the edges
+of those blocks are then put in order; see `plantroom.operators.skew`.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from plantroom.functions.clock import (
     utc_day,
 )
 from plantroom.functions.measures import has_power, is_running, total
-from plantroom.operators.skew import BLOCK, with_next, with_time_blocks
+from plantroom.operators.skew import BLOCK, with_blocks, with_next
+
+READING_ORDER = ("timestamp", "id")
 
 
 def reporting_gaps(readings: DataFrame, silence: timedelta = DAY) -> DataFrame:
@@ -47,8 +49,8 @@ def stuck_runs(readings: DataFrame, measure: str = "temperature", min_length: in
 
     Readings without the measure are skipped and break no run.
     """
-    measured = readings.where(F.col(measure).isNotNull())
-    singles = with_time_blocks(measured, ["sensor_id"]).select(
+    measured = readings.select("sensor_id", *READING_ORDER, measure).dropna(subset=measure)
+    singles = with_blocks(measured, ["sensor_id"], READING_ORDER).select(
         "sensor_id",
         BLOCK,
         F.col("id").alias("first_id"),
@@ -121,7 +123,7 @@ def time_weighted_usage(readings: DataFrame, hold: timedelta = HOUR) -> DataFram
     spans = F.array(_span(start, F.least(end, midnight)), _span(midnight, end))
     held = F.col("held")
     return (
-        with_next(samples, device)
+        with_next(samples, device, READING_ORDER, ["timestamp"])
         .select(*device, "power_consumption", "running", F.inline(spans))
         .where(held > 0)
         .groupBy(*device, "day")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantroom.functions.clock import has_plausible_clock, utc_day
 from plantroom.functions.measures import has_power, is_running, percent, total
 from plantroom.operators.skew import with_next
+from plantroom.operators.timeseries import READING_ORDER
 
 
 def asset_buildings(readings: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def daily_starts(readings: DataFrame) -> DataFrame:
         *device, "id", "timestamp", is_running().alias("running")
     )
     return (
-        with_next(states, device, ["running"])
+        with_next(states, device, READING_ORDER, ["timestamp", "running"])
         .where(F.col("running") != F.col("next_running"))
         .groupBy(*device, utc_day("next_timestamp").alias("day"))
         .agg(F.count_if("next_running").alias("starts"), F.count_if("running").alias("stops"))

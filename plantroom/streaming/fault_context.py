@@ -30,7 +30,7 @@ from plantroom.streaming.ingest import start_stream
 TABLE = "fact_fault_context"
 _LAYOUT = ByDateOf("timestamp")
 _FAULT = ("id", "event_id", "asset_id", "timestamp")
-_READING = ("asset_id", "timestamp", "temperature", "vibration", "power_consumption")
+_READING = ("id", "asset_id", "timestamp", "temperature", "vibration", "power_consumption")
 _SCHEMA = (
     "id bigint, event_id string, asset_id string, timestamp timestamp, reading_count bigint,"
     " avg_temperature double, max_vibration double, avg_power_consumption double"
@@ -69,7 +69,7 @@ class FaultContext:
         """Faults and readings with a plausible clock, as one input for `apply`."""
         faults = events.where(is_fault() & has_plausible_clock()).select(*_FAULT)
         samples = readings.where(has_plausible_clock()).select(*_READING)
-        return union_all([faults, samples]).withColumn("is_fault", F.col("id").isNotNull())
+        return union_all([faults, samples]).withColumn("is_fault", F.col("event_id").isNotNull())
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of `arrivals`."""

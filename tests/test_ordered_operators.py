@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plantroom.entities import ASSETS, EVENTS, TELEMETRY
 from plantroom.operators import history, joins, skew, timeseries
 from plantroom.operators.changes import SOURCE_ORDER
+from plantroom.operators.timeseries import READING_ORDER
 from tests.builders import asset, at, change, event, frame, in_order, log, reading, tuples
 
 pytestmark = pytest.mark.usefixtures("few_heavy_keys")
@@ -57,18 +58,27 @@ def probes(spark):
 
 
 def test_only_the_largest_keys_are_cut_into_blocks(readings):
-    blocked = skew.with_time_blocks(readings, ["asset_id"]).dropna(subset=skew.BLOCK)
+    blocked = skew.with_blocks(readings, ["asset_id"], READING_ORDER).dropna(subset=skew.BLOCK)
     assert {"A", "B"} < {name for (name,) in tuples(blocked, "asset_id")}
     assert blocked.select("asset_id").distinct().count() == skew.MAX_HEAVY_KEYS
 
 
+def test_copies_at_one_instant_are_cut_into_small_blocks_and_still_form_one_run(spark):
+    copies = frame(spark, TELEMETRY, [reading(number, "1970-01-01 00:00") for number in range(400)])
+    for order in (READING_ORDER, ["timestamp"]):
+        sizes = skew.with_blocks(copies, ["sensor_id"], order).groupBy(skew.BLOCK).count()
+        assert max(tuples(sizes, "count")) < (40,)
+    assert tuples(timeseries.stuck_runs(copies), "first_id", "reading_count") == [(0, 400)]
+
+
 def test_each_row_sees_its_successor(readings):
     expected = [
         (row["id"], after and after["timestamp"], after and after["power_consumption"])
         for rows in by_asset(READINGS)
         for row, after in pairwise([*rows, None])
     ]
-    found = skew.with_next(readings, ["asset_id"], ["power_consumption"])
+    columns = ["timestamp", "power_consumption"]
+    found = skew.with_next(readings, ["asset_id"], READING_ORDER, columns)
     assert tuples(found, "id", "next_timestamp", "next_power_consumption") == in_order(expected)
 
 

@@ -12,7 +12,7 @@ from plantroom.entities import EVENTS, TELEMETRY
 from plantroom.operators import metrics
 from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER, without_repeats
 from plantroom.operators.quality import accepted
-from plantroom.queries import quality, reports, rollups
+from plantroom.queries import faults, quality, reports, rollups
 from plantroom.sources.logs import StoredLog
 from plantroom.sources.tables import read_stored
 from tests.plans import assert_scalable, plan_of
@@ -63,7 +63,11 @@ def test_readings_are_aggregated_before_they_meet_the_assets(spark, sample_folde
 
 
 @pytest.mark.usefixtures("large_tables")
-@pytest.mark.parametrize("query", [quality.outlier_readings, rollups.time_weighted_usage])
+@pytest.mark.parametrize("query", [quality.outlier_readings, rollups.measure_percentiles])
 def test_nothing_but_the_bounded_list_of_heavy_keys_must_be_broadcast(spark, sample_folder, query):
     sides = re.findall(r"BroadcastExchange .*\n(.*\n.*)", plan_of(query(spark, sample_folder)))
     assert sides and all("TakeOrderedAndProject(limit=10000" in side for side in sides)
+
+
+def test_without_heavy_keys_ordering_the_readings_takes_one_shuffle(spark, sample_folder):
+    assert plan_of(faults.fault_last_reading(spark, sample_folder)).count("Exchange") == 1
