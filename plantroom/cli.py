@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from plantroom.queries.catalog import all_queries
 from plantroom.runtime.session import build_session
 from plantroom.sources.logs import BrokerLog, ChangeLog, StoredLog
 from plantroom.sources.tables import read_stored
+from plantroom.streaming.live import LIVE_TABLES
 
 RULES = {"arrival": ARRIVAL_ORDER, "source": SOURCE_ORDER}
 PREVIEW_ROWS = 50
@@ -34,55 +35,78 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    lake, entity, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    lake.add_argument("--lake", required=True, help="root folder of the lake")
-    lake.add_argument("--load-date", help="batch: the load to run or read, as yyyyMMdd")
-    lake.add_argument("--incremental", action="store_true", help="batch: only new messages")
-    lake.add_argument("--order", choices=RULES, default="arrival", help="stream: which change wins")
-    lake.add_argument(
-        "--buckets", type=int, default=DEFAULT_BUCKETS, help="stream: folders per dimension"
-    )
-    entity.add_argument("--model", choices=["dim", "fact"], required=True)
-    entity.add_argument("--entity", choices=[each.name for each in ENTITIES], required=True)
-    output.add_argument("--output", help="a new folder for the result; else its start is printed")
-
     parser = argparse.ArgumentParser(prog="plantroom", description=__doc__)
     parser.add_argument(
         "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark"
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_command(name, handler, *shared) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=shared, help=handler.__doc__)
+    def add(name: str, handler: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
+        for add_options in option_groups:
+            add_options(command)
         return command
 
-    _add_step_options(add_command("run", _run, entity, lake))
-    backfill = add_command("backfill", _backfill, entity, lake)
-    backfill.add_argument("--tables", required=True, help="folder of stored tables")
-    add_command("report", _report, lake, output).add_argument("name", choices=serving.REPORTS)
-    add_command("sql", _sql, lake, output).add_argument("statement")
-    query = add_command("query", _query, output)
+    add("run", _run, _step_options, _entity_options, _lake_options, _source_options, _stop_option)
+    add("backfill", _backfill, _entity_options, _lake_options, _tables_option)
+    follow = add("follow", _follow, _root_option, _tables_option, _stop_option)
+    follow.add_argument("name", choices=LIVE_TABLES)
+    report = add("report", _report, _lake_options, _output_option)
+    report.add_argument("name", choices=serving.REPORTS)
+    add("sql", _sql, _lake_options, _output_option).add_argument("statement")
+    query = add("query", _query, _tables_option, _output_option)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("--tables", required=True, help="folder of stored tables and change logs")
     commands.add_parser("list", help="Describe the ready-made queries.")
     return parser
 
 
-def _add_step_options(run: argparse.ArgumentParser) -> None:
-    run.add_argument("--action", choices=["batch", "stream"], required=True)
-    run.add_argument("--operation", choices=["extract", "transform"], required=True)
-    run.add_argument("--layer", choices=["source", "silver", "gold"], required=True)
-    source = run.add_mutually_exclusive_group()
+def _step_options(command: argparse.ArgumentParser) -> None:
+    option = command.add_argument
+    option("--action", choices=["batch", "stream"], required=True)
+    option("--operation", choices=["extract", "transform"], required=True)
+    option("--layer", choices=["source", "silver", "gold"], required=True)
+    option("--allow-optional-nulls", action="store_true", help="batch: keep rows like root assets")
+
+
+def _entity_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--model", choices=["dim", "fact"], required=True)
+    command.add_argument("--entity", choices=[entity.name for entity in ENTITIES], required=True)
+
+
+def _lake_options(command: argparse.ArgumentParser) -> None:
+    _root_option(command)
+    option = command.add_argument
+    option("--rollups", action="store_true", help="add gold tables of whole buildings and sites")
+    option("--load-date", help="batch: the load to run or read, as yyyyMMdd")
+    option("--incremental", action="store_true", help="batch: a load holds only new messages")
+    option("--order", choices=RULES, default="arrival", help="stream: which change wins")
+    option("--buckets", type=int, default=DEFAULT_BUCKETS, help="stream: folders per dimension")
+
+
+def _source_options(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group()
     source.add_argument("--log-folder", help="folder of stored change logs")
     source.add_argument("--brokers", help="Kafka servers, as host:port separated by commas")
-    run.add_argument("--topic-prefix", help="topics are named <prefix>.<entity>")
-    run.add_argument("--topic-partitions", type=int, help="lets an incremental extract seek")
-    run.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
-    run.add_argument("--until-caught-up", action="store_true", help="stop at the end of the log")
-    run.add_argument(
-        "--allow-optional-nulls", action="store_true", help="batch: keep root assets and the like"
-    )
+    command.add_argument("--topic-prefix", help="topics are named <prefix>.<entity>")
+    command.add_argument("--topic-partitions", type=int, help="lets an incremental extract seek")
+    command.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
+
+
+def _root_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--lake", required=True, help="root folder of the lake")
+
+
+def _tables_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--tables", required=True, help="folder of stored tables and change logs")
+
+
+def _stop_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--until-caught-up", action="store_true", help="stop when the input ends")
+
+
+def _output_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="a new folder for the result; else its start is printed")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,6 +130,12 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     entry.backfill(_settings(spark, options), entity, read_stored(spark, options.tables, entity))
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a live table current as files are added to the stored tables."""
+    start = LIVE_TABLES[options.name]
+    start(Lake(spark, options.lake), options.tables, not options.until_caught_up).awaitTermination()
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a standing question from a lake."""
     tables = serving.open_tables(_settings(spark, options), options.load_date)
@@ -127,6 +157,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _settings(spark: SparkSession, options: argparse.Namespace, **more) -> entry.Settings:
     return entry.Settings(
         Lake(spark, options.lake),
+        rollups=options.rollups,
         incremental=options.incremental,
         rule=RULES[options.order],
         buckets=options.buckets,

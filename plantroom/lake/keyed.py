@@ -22,7 +22,7 @@ SEGMENT = "segment"
 # A date gets a new segment each time it has grown by this many bytes, and one batch puts at most
 # about this many rows into a segment.
 SEGMENT_BYTES = 128 << 20
-SEGMENT_ROWS = 2_000_000
+SEGMENT_ROWS = 5_000_000
 
 
 class KeyedTable(ABC):
@@ -46,6 +46,9 @@ class KeyedTable(ABC):
         self.columns = schema.names
         self._store = PartitionedTable(spark, path, StructType([*schema, *bookkeeping]), *levels)
 
+    def exists(self) -> bool:
+        return bool(self._store.partitions())
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows with their partition column, optionally of some partitions only."""
         rows = self._store.read(partitions).where(f"NOT {DELETED}")
@@ -56,7 +59,7 @@ class KeyedTable(ABC):
 
         ``changes`` are applied on the way, which saves writing their partitions twice.
         """
-        if self._store.partitions():
+        if self.exists():
             raise FileExistsError(f"{self._store.path} already holds a table")
         history = rows.selectExpr(
             *self.columns, f"CAST(NULL AS {VERSION_TYPE}) AS {VERSION}", f"false AS {DELETED}"
@@ -124,7 +127,7 @@ class DatedTable(KeyedTable):
             return []
         dates, counts, lows, highs = zip(*found)
         arriving, segments = self._placed(arriving, dict(zip(dates, counts)))
-        if not self._store.partitions():
+        if not self.exists():
             self._store.overwrite(arriving, [self.key], len(segments))
             return sorted(set(dates) - {UNDATED})
 

@@ -14,9 +14,9 @@ from plantroom.operators.rows import no_rows
 from plantroom.runtime import files
 from plantroom.runtime.concurrency import for_each
 
-# A write shuffles its rows by folder into at least this many slots, so that folders rarely share
-# one. Adaptive execution then merges small slots and splits large ones into tasks of even size.
-_MIN_SLOTS = 512
+# A write shuffles its rows by folder into this many slots, so that folders rarely share one.
+# Adaptive execution then merges small slots and splits large ones into tasks of even size.
+_SLOTS = 512
 
 # The values of these columns hardly ever repeat, so collecting a dictionary of them is in vain.
 _WRITE_OPTIONS = {
@@ -73,13 +73,17 @@ class PartitionedTable:
 
         Spark stages the new files and swaps them in once every task has succeeded, so ``rows``
         may be computed from this very table. Rebalancing gives a small folder one file and spreads
-        a large one over many tasks; give the number of ``folders`` if it can be in the hundreds.
-        Files are sorted by ``order``.
+        a large one over many tasks. If each of the folders has a bounded size, give the number of
+        ``folders``: many of them balance by themselves, and are better left whole. Files are
+        sorted by ``order``.
         """
+        labelled = rows.selectExpr(*self.schema.names, *self._levels)
+        if folders > _SLOTS:
+            shuffled = labelled.repartition(*self._levels)
+        else:
+            shuffled = labelled.hint("rebalance", _SLOTS, *self._levels)
         (
-            rows.selectExpr(*self.schema.names, *self._levels)
-            .hint("rebalance", max(_MIN_SLOTS, 2 * folders), *self._levels)
-            .sortWithinPartitions(*self._levels, *order)
+            shuffled.sortWithinPartitions(*self._levels, *order)
             .write.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS)
             .parquet(self.path, mode="overwrite", partitionBy=self._levels)
         )

@@ -14,7 +14,7 @@ from plantroom.lake.layouts import DEFAULT_BUCKETS
 from plantroom.operators.changes import ARRIVAL_ORDER, ChangeRule
 from plantroom.plans.batch import LOAD_DATE_FORMAT, BatchLoad
 from plantroom.plans.current import DimensionTables, FactTables
-from plantroom.plans.gold import standard_aggregates
+from plantroom.plans.gold import Aggregate, standard_aggregates
 from plantroom.plans.incremental import IncrementalExtract
 from plantroom.runtime import files
 from plantroom.sources.logs import ChangeLog
@@ -32,23 +32,28 @@ BATCH_STAGES = (BATCH_EXTRACT, BATCH_SILVER, BATCH_GOLD)
 class Settings:
     """Where jobs read and write, and how.
 
-    ``source`` is needed only to extract. For batch loads, ``incremental`` lands only new messages
-    and ``optional_nulls`` passes rows that lack only optional fields. The rest applies to streams;
-    see `ChangeRule`, `ByKeyHash` and `start_stream`.
+    ``source`` is needed only to extract. ``rollups`` adds the gold tables of whole buildings and
+    sites. For batch loads, ``incremental`` lands only new messages and ``optional_nulls`` passes
+    rows that lack only optional fields. The rest applies to streams; see `ChangeRule`, `ByKeyHash`
+    and `start_stream`.
     """
 
     lake: Lake
     source: ChangeLog | None = None
+    rollups: bool = False
     incremental: bool = False
     optional_nulls: bool = False
     rule: ChangeRule = ARRIVAL_ORDER
     buckets: int = DEFAULT_BUCKETS
     continuous: bool = True
 
+    def aggregates(self, entity: Entity) -> tuple[Aggregate, ...]:
+        return standard_aggregates(entity, self.rollups)
+
     def current_tables(self, entity: Entity) -> FactTables | DimensionTables:
         """An entity's silver table with all the gold tables that its stream feeds."""
         if entity.is_fact:
-            return FactTables(self.lake, entity, self.rule, standard_aggregates(entity))
+            return FactTables(self.lake, entity, self.rule, self.aggregates(entity))
         return DimensionTables(self.lake, entity, self.rule, self.buckets)
 
 
@@ -80,7 +85,7 @@ def run_step(
     if step == BATCH_SILVER:
         load.to_silver(target.required if settings.optional_nulls else None)
     elif step == BATCH_GOLD:
-        load.to_gold()
+        load.to_gold(settings.aggregates(target))
     elif settings.incremental:
         IncrementalExtract(settings.lake, settings.source, target).run(load.load_date)
     else:

@@ -11,7 +11,7 @@ from plantroom.entities import ENVIRONMENT_MEASURES, EVENTS, TELEMETRY, Entity
 from plantroom.lake.folders import GOLD, Lake
 from plantroom.lake.layouts import LOAD_DATE, ByDateOf, ByDay, Layout
 from plantroom.lake.partitioned import PartitionedTable
-from plantroom.operators import metrics
+from plantroom.operators import metrics, rollups
 from plantroom.operators.metrics import PLACEMENT
 
 
@@ -80,12 +80,40 @@ SITE_DAILY_ENERGY = Aggregate(
     "site_id string, day date, daily_energy double",
 )
 
+_LEVEL_COLUMNS = "rollup_level string, site_id string, building_id string"
+
+ENERGY_ROLLUP = Aggregate(
+    "fact_energy_rollup",
+    rollups.energy_rollup,
+    HOURLY_ENERGY.inputs,
+    ByDay(),
+    f"{_LEVEL_COLUMNS}, asset_id string, day date, total_power_consumption double,"
+    " reading_count bigint, peak_hourly_consumption double",
+)
+ENVIRONMENT_ROLLUP = Aggregate(
+    "fact_environment_rollup",
+    rollups.environment_rollup,
+    HOURLY_ENVIRONMENT.inputs,
+    ByDateOf("hour"),
+    f"{_LEVEL_COLUMNS}, hour timestamp, reading_count bigint, avg_temperature double,"
+    " avg_humidity double, avg_pressure double, avg_vibration double",
+)
+UTILIZATION_ROLLUP = Aggregate(
+    "fact_utilization_rollup",
+    lambda readings: rollups.utilization_rollup(metrics.daily_utilization(readings)),
+    DAILY_UTILIZATION.inputs,
+    ByDay(),
+    f"{_LEVEL_COLUMNS}, day date, running_readings bigint, total_readings bigint,"
+    " utilization_pct double, reporting_assets bigint",
+)
+
 _STANDARD = {
     TELEMETRY: (HOURLY_ENERGY, HOURLY_ENVIRONMENT, DAILY_UTILIZATION),
     EVENTS: (DAILY_FAULTS,),
 }
+_ROLLUPS = {TELEMETRY: (ENERGY_ROLLUP, ENVIRONMENT_ROLLUP, UTILIZATION_ROLLUP)}
 
 
-def standard_aggregates(entity: Entity) -> tuple[Aggregate, ...]:
+def standard_aggregates(entity: Entity, with_rollups: bool = False) -> tuple[Aggregate, ...]:
     """The tables that an entity feeds unless a job asks for others; none for a dimension."""
-    return _STANDARD.get(entity, ())
+    return _STANDARD.get(entity, ()) + (_ROLLUPS.get(entity, ()) if with_rollups else ())

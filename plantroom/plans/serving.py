@@ -14,7 +14,7 @@ from plantroom.operators import reports
 from plantroom.operators.quality import with_types
 from plantroom.operators.rows import latest_per_key
 from plantroom.plans.entry import Settings, is_batch_loaded
-from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY, standard_aggregates
+from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY
 
 PARENTS_AND_CHILDREN = """
     WITH feeders AS (
@@ -68,7 +68,7 @@ def _streamed_tables(settings: Settings, entity: Entity) -> dict[str, DataFrame]
     rows = current.rows() if entity.is_fact else current.gold()
     if settings.rule.row_schema(entity) != entity.schema:
         rows = with_types(rows, entity).select("typed.*")
-    aggregates = {each.name: each.read(settings.lake) for each in standard_aggregates(entity)}
+    aggregates = {each.name: each.read(settings.lake) for each in settings.aggregates(entity)}
     return {entity.table: rows, **aggregates}
 
 
@@ -90,7 +90,7 @@ def _loaded_tables(settings: Settings, entity: Entity, as_of: str | None) -> dic
     else:
         versions = checked.select("typed.*", LOAD_DATE)
         rows = latest_per_key(versions, [entity.key], [LOAD_DATE, "id", *entity.columns])
-    aggregates = {each.name: loads(each.table(lake)) for each in standard_aggregates(entity)}
+    aggregates = {each.name: loads(each.table(lake)) for each in settings.aggregates(entity)}
     return {name: each.drop(LOAD_DATE) for name, each in {entity.table: rows, **aggregates}.items()}
 
 

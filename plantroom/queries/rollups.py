@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.entities import ASSETS, EVENTS, SITES, TELEMETRY
 from plantroom.lake.folders import GOLD, Lake
-from plantroom.lake.layouts import ByDateOf, ByDay
+from plantroom.lake.layouts import ByDay
 from plantroom.operators import metrics, rollups, sketches, timeseries
+from plantroom.plans import gold
 from plantroom.sources.tables import read_several, read_stored
 
 
@@ -16,21 +17,17 @@ def energy_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
     Each row has its own peak hour, which cannot be added up from the level below.
     """
-    rows = rollups.energy_rollup(read_stored(spark, folder, TELEMETRY))
-    return Lake.fresh(spark).publish(GOLD, "fact_energy_rollup", rows, ByDay())
+    return _built(spark, folder, gold.ENERGY_ROLLUP)
 
 
 def environment_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The gold table of hourly environmental means at building and site level."""
-    rows = rollups.environment_rollup(read_stored(spark, folder, TELEMETRY))
-    return Lake.fresh(spark).publish(GOLD, "fact_environment_rollup", rows, ByDateOf("hour"))
+    return _built(spark, folder, gold.ENVIRONMENT_ROLLUP)
 
 
 def utilization_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The gold table of daily utilization at building and site level."""
-    by_asset = metrics.daily_utilization(read_stored(spark, folder, TELEMETRY))
-    rows = rollups.utilization_rollup(by_asset)
-    return Lake.fresh(spark).publish(GOLD, "fact_utilization_rollup", rows, ByDay())
+    return _built(spark, folder, gold.UTILIZATION_ROLLUP)
 
 
 def site_daily_faults(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +73,9 @@ def reporting_sensors(spark: SparkSession, folder: str) -> DataFrame:
     A fall shows that a site's figures rest on only a part of its equipment.
     """
     return sketches.reporting_sensors(read_stored(spark, folder, TELEMETRY))
+
+
+def _built(spark: SparkSession, folder: str, aggregate: gold.Aggregate) -> DataFrame:
+    lake = Lake.fresh(spark)
+    aggregate.rebuild(lake, read_stored(spark, folder, TELEMETRY))
+    return aggregate.read(lake)

@@ -28,10 +28,15 @@ def read_several(spark: SparkSession, folder: str, *entities: Entity) -> list[Da
     return [read_stored(spark, folder, entity) for entity in entities]
 
 
+def stream_stored(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """The rows of a stored fact table, and those of the files that are added to it later."""
+    return stream_files(spark, export_path(folder, entity.stored_name), entity.schema)
+
+
 def replay_stored(
     spark: SparkSession, folder: str, entity: Entity, spool: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored fact table as a stream; see `replay_files`."""
+    """A finished fact table as a stream; see `replay_files`."""
     path = export_path(folder, entity.stored_name)
     return replay_files(spark, path, entity.schema, spool, batches)
 

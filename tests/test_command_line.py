@@ -10,10 +10,13 @@ from plantroom.lake.folders import GOLD, Lake
 from plantroom.operators.changes import SOURCE_ORDER
 from plantroom.plans import serving
 from plantroom.plans.entry import BATCH_STAGES, STREAM, Settings
+from plantroom.queries import live_sql
 from plantroom.queries.catalog import all_queries
 from plantroom.sources.logs import StoredLog
 from plantroom.sources.tables import export_path
+from plantroom.streaming.live import LIVE_TABLES
 from tests.builders import asset, at, change, frame, log, reading, site, tuples
+from tests.comparison import run_sql
 
 
 def run(step, entity, folder, *more):
@@ -28,7 +31,7 @@ def streamed(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("streamed"))
     history = [reading(1, power_consumption=1), reading(2, power_consumption=2)]
     frame(spark, TELEMETRY, history).write.parquet(export_path(folder, TELEMETRY.stored_name))
-    places = [f"--lake={folder}/lake", f"--tables={folder}", "--order=source"]
+    places = [f"--lake={folder}/lake", f"--tables={folder}", "--order=source", "--rollups"]
     cli.main(["backfill", "--model=fact", "--entity=iot_telemetry", *places])
     logs = {
         SITES: [change(1, site(1, "S1"))],
@@ -37,7 +40,7 @@ def streamed(spark, tmp_path_factory):
     }
     for entity, values in logs.items():
         StoredLog(folder).append(entity, log(spark, values))
-        run(STREAM, entity, folder, "--order=source", "--until-caught-up")
+        run(STREAM, entity, folder, "--order=source", "--rollups", "--until-caught-up")
     return folder
 
 
@@ -61,6 +64,33 @@ def test_every_report_finds_its_tables(spark, streamed):
     }
 
 
+def test_a_stream_keeps_the_rollups_current(spark, streamed):
+    settings = Settings(Lake(spark, f"{streamed}/lake"), rollups=True, rule=SOURCE_ORDER)
+    rollup = serving.open_tables(settings)["fact_energy_rollup"]
+    expected = [("asset", 2), ("asset", 10), ("building", 12), ("site", 12)]
+    assert tuples(rollup, "rollup_level", "total_power_consumption") == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "statement"),
+    [
+        ("asset_status", "asset_status", live_sql.ASSET_STATUS),
+        ("incidents", "fact_incidents", live_sql.EVENT_INCIDENTS),
+        ("fault_context", "fact_fault_context", live_sql.FAULT_CONTEXT),
+        ("energy_alerts", "site_energy_alerts", live_sql.SITE_ENERGY_ALERTS),
+    ],
+    ids=list(LIVE_TABLES),
+)
+def test_a_live_table_is_built_and_a_restart_adds_nothing(
+    spark, sample_folder, lake, name, table, statement
+):
+    places = [f"--tables={sample_folder}", f"--lake={lake.root}"]
+    for _ in range(2):
+        cli.main(["follow", name, *places, "--until-caught-up"])
+    stored = spark.read.parquet(lake.path(GOLD, table))
+    assert stored.count() == run_sql(statement, sample_folder).num_rows > 0
+
+
 def test_a_batch_load_refuses_the_tables_of_a_stream(streamed):
     with pytest.raises(ValueError, match="written by a stream"):
         run(BATCH_STAGES[0], TELEMETRY, streamed)
