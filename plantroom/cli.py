@@ -50,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("run", _run, _step_options, _entity_options, _lake_options, _source_options, _stop_option)
     add("backfill", _backfill, _entity_options, _lake_options, _tables_option)
+    add("refresh", _refresh, _entity_options, _lake_options)
     follow = add("follow", _follow, _root_option, _tables_option, _stop_option)
     follow.add_argument("name", choices=LIVE_TABLES)
     report = add("report", _report, _lake_options, _output_option)
@@ -130,6 +131,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     entry.backfill(_settings(spark, options), entity, read_stored(spark, options.tables, entity))
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recompute the gold tables of a stopped stream from its silver table."""
+    entry.refresh(_settings(spark, options), find_entity(options.model, options.entity))
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a live table current as files are added to the stored tables."""
     start = LIVE_TABLES[options.name]

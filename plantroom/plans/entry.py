@@ -99,6 +99,12 @@ def backfill(settings: Settings, entity: Entity, history: DataFrame) -> None:
     settings.current_tables(entity).backfill(history)
 
 
+def refresh(settings: Settings, entity: Entity) -> None:
+    """Recompute a stopped stream's gold tables from all of silver, as after adding rollups."""
+    _refuse_mixed_use(settings.lake, entity, streaming=True)
+    settings.current_tables(entity).refresh_gold()
+
+
 def is_batch_loaded(lake: Lake, entity: Entity) -> bool:
     """Whether batch loads write the entity's tables; only they use the bronze layer."""
     return files.exists(lake.spark, lake.path(BRONZE, entity.table))

@@ -6,19 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These take effect only in a session that has yet to start.
+# For a session that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one has min/max statistics that filters on time can use.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream builds and compiles the same plans for every micro-batch. Keep that cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# These only shape plans, so they are safe to add to a session that others use too.
 RUNTIME_SETTINGS = {
-    # Unlike the default encoding, this one has min/max statistics that filters on time can use.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot partitions of a join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution also size the tasks of a cached micro-batch.

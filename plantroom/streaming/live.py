@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantroom.entities import ASSETS, EVENTS, SITES, TELEMETRY
 from plantroom.lake.folders import Lake
+from plantroom.runtime import files
 from plantroom.sources.logs import StoredLog
 from plantroom.sources.tables import read_stored, stream_stored
 from plantroom.streaming.alerts import EnergyAlertTables
@@ -33,6 +34,9 @@ def _energy_alerts(lake: Lake, folder: str, continuous: bool) -> StreamingQuery:
     tables = EnergyAlertTables(lake, read_stored(lake.spark, folder, SITES))
     if not tables.silver.exists():
         tables.backfill(read_stored(lake.spark, folder, TELEMETRY))
+    elif not files.exists(lake.spark, lake.checkpoint(tables.name)):
+        # The stream never started, so the backfill may have failed between silver and gold.
+        tables.refresh_gold()
     return start_ingest(StoredLog(folder), tables, continuous)
 
 

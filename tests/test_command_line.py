@@ -31,8 +31,10 @@ def streamed(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("streamed"))
     history = [reading(1, power_consumption=1), reading(2, power_consumption=2)]
     frame(spark, TELEMETRY, history).write.parquet(export_path(folder, TELEMETRY.stored_name))
-    places = [f"--lake={folder}/lake", f"--tables={folder}", "--order=source", "--rollups"]
-    cli.main(["backfill", "--model=fact", "--entity=iot_telemetry", *places])
+    target = ["--model=fact", "--entity=iot_telemetry", f"--lake={folder}/lake", "--order=source"]
+    cli.main(["backfill", *target, f"--tables={folder}"])
+    cli.main(["refresh", *target, "--rollups"])
+    assert spark.read.parquet(f"{folder}/lake/{GOLD}/fact_energy_rollup").count() == 3
     logs = {
         SITES: [change(1, site(1, "S1"))],
         ASSETS: [change(1, asset(1, "A1")), change(2, asset(2, "A2", "A1"))],

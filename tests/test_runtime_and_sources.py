@@ -22,8 +22,8 @@ KAFKA_RECORD = (
 def test_tuning_keeps_what_the_owner_of_a_session_has_set(spark):
     session = spark.newSession()
     chosen, *others = RUNTIME_SETTINGS
-    session.conf.set(chosen, "INT96")
-    assert tuned(session).conf.get(chosen) == "INT96"
+    session.conf.set(chosen, "false")
+    assert tuned(session).conf.get(chosen) == "false"
     assert all(session.conf.get(key) == RUNTIME_SETTINGS[key] for key in others)
 
 
