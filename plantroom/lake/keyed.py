@@ -154,20 +154,25 @@ class DatedTable(KeyedTable):
 
         Returns the rows with their `SEGMENT`, and the date and label of each segment in use.
         """
-        sizes = self._store.sizes(counts)
-        ranges = {
-            date: (sizes.get(date, 0) // SEGMENT_BYTES, math.ceil(count / SEGMENT_ROWS))
-            for date, count in counts.items()
-        }
-        large = [f"'{date}', array{span}" for date, span in ranges.items() if span != (0, 1)]
-        own = f"map({', '.join(large)})[{LOAD_DATE}]"
-        number = f"coalesce({own}[0] + pmod(xxhash64({self.key}), {own}[1]), 0)" if large else "0"
-        placed = rows.selectExpr(
-            *self._store.schema.names, LOAD_DATE, f"string({number}) AS {SEGMENT}"
+        sizes, numbers = self._store.sizes(counts), {}
+        for date, count in counts.items():
+            newest = sizes.get(date, 0) // SEGMENT_BYTES
+            numbers[date] = range(newest, newest + math.ceil(count / SEGMENT_ROWS))
+        placed = rows.selectExpr(*self._store.schema.names, LOAD_DATE, self._pick_segment(numbers))
+        return placed, {(date, str(number)) for date in numbers for number in numbers[date]}
+
+    def _pick_segment(self, numbers: Mapping[str, range]) -> str:
+        """SQL that gives each row one of its date's ``numbers``, by the hash of its key."""
+        large_dates = ", ".join(
+            f"'{date}', struct({span.start} AS start, {len(span)} AS width)"
+            for date, span in numbers.items()
+            if span != range(1)
         )
-        return placed, {
-            (date, str(first + n)) for date, (first, width) in ranges.items() for n in range(width)
-        }
+        if not large_dates:
+            return f"'0' AS {SEGMENT}"
+        span = f"map({large_dates})[{LOAD_DATE}]"
+        number = f"{span}.start + pmod(xxhash64({self.key}), {span}.width)"
+        return f"string(coalesce({number}, 0)) AS {SEGMENT}"
 
     def _clashes(self, stored: DataFrame, arriving: DataFrame) -> DataFrame:
         """Where each arriving key is stored now, and whether its change is older than that.
