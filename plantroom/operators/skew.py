@@ -45,6 +45,28 @@ def join_group_summary(
     return salted.drop("_parts").join(repeated, [*keys, "_salt"]).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table with few rows per key, where many of the rows may ask for one key.
+
+    The rows of heavy keys are salted by ``row_id``, and the table's rows for them repeated. A
+    null key is salted like any other, and matches nothing.
+    """
+    key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash.alias("_key")).count()
+    heavy = F.broadcast(_heavy_keys(sizes, ["_key"], "count"))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.withColumn("_key", key_hash).join(heavy, "_key", "left")
+        return sized.withColumn("_salt", salt).drop("_key", "_parts")
+
+    asking = salted(rows, F.pmod(F.xxhash64(row_id), parts))
+    answering = salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return asking.join(answering, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `BLOCK`, so that a window over key and block is small.
 

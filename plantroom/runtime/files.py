@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark assumes for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob ``pattern``, relative to ``folder`` as the pattern is."""
     system, location = _locate(spark, f"{folder}/{pattern}")
@@ -78,20 +84,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def decide_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
-    """Return the small JSON document at ``path``, first writing ``decide()`` there if missing.
-
-    The document appears by a rename, so a retry finds either the whole decision or none.
-    """
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that appears by a rename, so a reader finds all of it or nothing."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        document = json.dumps(decide()).encode()
-        draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
-        try:
-            stream.write(document)
-        finally:
-            stream.close()
-        if not system.rename(draft, location):
-            raise OSError(f"could not write {path}")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"could not write {path}")
+
+
+def decide_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """Return the small JSON document at ``path``, first writing ``decide()`` there if missing."""
+    if not exists(spark, path):
+        write_new(spark, path, json.dumps(decide()).encode())
     return read_json(spark, path)
