@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -55,13 +56,15 @@ _BUILT_IN = {
 _KINDS = {word: kind for kind, words in _BUILT_IN.items() for word in words.split()}
 
 WORD = r"[\p{L}\p{M}]+(?:'[\p{L}\p{M}]+)*+"
-# A pattern that ends in this sign stands for all words that begin with the rest of it.
+# A pattern that ends in this sign stands for all longer words that begin with the rest of it.
 ANY_ENDING = "*"
 STEM_LENGTHS = range(4, 9)
 
 # An example counts as explained by this many different words of the lexicon.
 _WORDS_TO_EXPLAIN = 3
 _MIN_GAIN = 3
+# A longer clean text objects less to each of its words, as it has more chance of any rare one.
+_SHORT_TEXT_BYTES = 1000
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,8 @@ class Lexicon:
         """The kind of a word in lower case."""
         if word in _KINDS:
             return _KINDS[word]
-        return Kind.INSULT if word in self.insults or word.startswith(self._stems) else Kind.OTHER
+        is_insult = word in self.insults or word[:-1].startswith(self._stems)
+        return Kind.INSULT if is_insult else Kind.OTHER
 
     @cached_property
     def _stems(self) -> tuple[str, ...]:
@@ -91,52 +95,57 @@ def learn_lexicon(
     the examples that those before it have not yet explained.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    patterns = F.array_distinct(F.flatten(F.transform(words, _patterns_of)))
+    objection = F.least(F.lit(1.0), _SHORT_TEXT_BYTES / (F.octet_length("text") + 1))
+    vote = F.when(F.col("toxic"), 1.0).otherwise(-objection).alias("vote")
+    uses = (
+        examples.select("example", vote, F.explode(words).alias("word"))
+        .withColumn("pattern", F.explode(_patterns_of(F.col("word"))))
+        .dropna()
+    )
+    supporter = F.when(F.col("vote") > 0, F.col("example"))
     candidates = (
-        examples.select("toxic", F.explode(patterns).alias("pattern"))
-        .groupBy("pattern")
-        .agg(F.count_if("toxic").alias("support"), F.count("*").alias("examples"))
-        .where(F.col("support") >= F.greatest(F.col("examples") * min_precision, F.lit(2)))
+        uses.groupBy("pattern")
+        .agg(
+            F.count(supporter).alias("support"),
+            F.sum(F.abs("vote")).alias("votes"),
+            (F.min(supporter) < F.max(supporter)).alias("is_spread"),
+        )
+        .where(F.col("is_spread") & (F.col("support") >= F.col("votes") * min_precision))
         .orderBy(F.desc("support"), "pattern")
         .limit(max_candidates)
     )
-    uses = (
-        examples.select("example", "toxic", F.explode(words).alias("word"))
-        .withColumn("pattern", F.explode(_patterns_of(F.col("word"))))
-        .join(F.broadcast(candidates), "pattern", "left_semi")
-    )
     by_pattern: dict[str, set[_Use]] = defaultdict(set)
-    for row in uses.collect():
-        by_pattern[row.pattern].add(_Use(row.example, row.toxic, row.word))
+    for row in uses.join(F.broadcast(candidates), "pattern", "left_semi").collect():
+        by_pattern[row.pattern].add(_Use(row.example, row.vote, row.word))
     return Lexicon(frozenset(_cover(by_pattern)))
 
 
 def _patterns_of(word: Column) -> Column:
     stems = [
-        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit(ANY_ENDING)))
+        F.when(F.length(word) > length, F.concat(word.substr(1, length), F.lit(ANY_ENDING)))
         for length in STEM_LENGTHS
     ]
-    return F.array_compact(F.array(word, *stems))
+    return F.array(word, *stems)
 
 
 class _Use(NamedTuple):
     example: int
-    toxic: bool
+    vote: float
     word: str
 
 
 def _cover(by_pattern: Mapping[str, set[_Use]]) -> Iterator[str]:
     """Take patterns by their gain; of equal ones that with more uses, and then the narrower."""
     taken: set[_Use] = set()
-    matched: Counter[tuple[int, bool]] = Counter()
+    matched: Counter[tuple[int, float]] = Counter()
 
-    def news(pattern: str) -> Counter[tuple[int, bool]]:
-        return Counter((use.example, use.toxic) for use in by_pattern[pattern] - taken)
+    def news(pattern: str) -> Counter[tuple[int, float]]:
+        return Counter((use.example, use.vote) for use in by_pattern[pattern] - taken)
 
-    def priority(pattern: str) -> tuple[int, int, bool, int, str]:
-        gain = sum(
-            min(words, max(_WORDS_TO_EXPLAIN - matched[example, toxic], 0)) * (1 if toxic else -1)
-            for (example, toxic), words in news(pattern).items()
+    def priority(pattern: str) -> tuple[float, int, bool, int, str]:
+        gain = math.fsum(
+            vote * min(words, max(_WORDS_TO_EXPLAIN - matched[example, vote], 0))
+            for (example, vote), words in news(pattern).items()
         )
         return -gain, -len(by_pattern[pattern]), ANY_ENDING in pattern, -len(pattern), pattern
 
