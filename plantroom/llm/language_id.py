@@ -112,10 +112,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(texts_by_id(docs), convert, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, with all their columns, that `identify_languages` scores at least ``min_score``.
 
-    A model that has learned nothing rejects only the texts without a letter.
+    The default keeps a text that is half in one known language and half in another. A model that
+    has learned nothing rejects only the texts without a letter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
