@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The source's own spellings of the active mode, the event types and the severities.
+# The source's own spellings of the modes, the event types and the severities.
 RUNNING = "running"
+RESTING = ("idle", "standby", "stopped", "maintenance")
 FAULT = "Fault"
 NOTICES = ("Warning", "Alarm")
 SEVERITIES = ("High", "Medium", "Low")
@@ -18,6 +19,12 @@ def is_running() -> Column:
     return F.col("operating_mode") == RUNNING
 
 
+def is_known_to_run() -> Column:
+    """Whether the mode means running or resting, whatever its case and outer blanks; else null."""
+    mode = F.lower(F.trim("operating_mode"))
+    return F.when(mode.isin(RUNNING, *RESTING), mode == RUNNING)
+
+
 def is_fault() -> Column:
     return F.col("event_type") == FAULT
 
@@ -58,6 +65,14 @@ def mean(measure: Column | str) -> Column:
     return F.try_divide(total(measure), F.count(measure))
 
 
+def deviation(measure: str) -> Column:
+    """The sample standard deviation of a decimal measure; null unless two of its values differ.
+
+    Merging partial results leaves a rounding error, so that of a constant need not be zero.
+    """
+    return F.when(F.min(measure) < F.max(measure), F.stddev_samp(measure))
+
+
 def exact_energy(energy: str) -> Column:
     """A stored energy total as the decimal it was made from, so that equal sums stay equal."""
     return F.col(energy).cast("decimal(28,3)")

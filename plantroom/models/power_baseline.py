@@ -12,6 +12,8 @@ from plantroom.operators.skew import join_group_summary
 def fit_power_to_temperature(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """The least-squares line of power on temperature for each running asset, and its error.
 
+    An asset needs two different temperatures, or its slope would be made of rounding errors.
+
     The residuals take a second pass. Deriving them from the sums of the first would subtract two
     nearly equal numbers, and lose the error of a good fit in rounding.
     """
@@ -25,7 +27,7 @@ def fit_power_to_temperature(readings: DataFrame, min_readings: int = 10) -> Dat
         points.groupBy("asset_id")
         .agg(
             F.count("*").alias("reading_count"),
-            F.regr_slope("y", "x").alias("slope"),
+            F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x")).alias("slope"),
             F.regr_intercept("y", "x").alias("intercept"),
         )
         .where((F.col("reading_count") >= min_readings) & F.col("slope").isNotNull())

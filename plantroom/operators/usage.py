@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantroom.functions.clock import has_plausible_clock, utc_day
-from plantroom.functions.measures import has_power, is_running, percent, total
+from plantroom.functions.measures import has_power, is_known_to_run, percent, total
 from plantroom.operators.skew import with_next
 from plantroom.operators.timeseries import READING_ORDER
 
@@ -30,15 +30,37 @@ def asset_buildings(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_buildings(readings: DataFrame, buildings: DataFrame) -> DataFrame:
+    """The listed building that most of an asset's readings name on each day, and its site.
+
+    A tie goes to the one that the asset names most often overall, and then to the least id.
+    Readings with a wrong clock are ignored.
+    """
+    days = (
+        readings.where(has_plausible_clock())
+        .groupBy("asset_id", "building_id", utc_day("timestamp").alias("day"))
+        .count()
+        .join(buildings.select("building_id", "site_id"), "building_id")
+    )
+    overall = F.sum("count").over(Window.partitionBy("asset_id", "building_id"))
+    preference = F.struct(-F.col("count"), -F.col("overall"), "building_id", "site_id")
+    return (
+        days.withColumn("overall", overall)
+        .groupBy("asset_id", "day")
+        .agg(F.min(preference).alias("best"))
+        .select("asset_id", "day", "best.building_id", "best.site_id")
+    )
+
+
 def idle_energy(readings: DataFrame, assets: DataFrame) -> DataFrame:
     """The part of each listed asset's energy that it drew while not running.
 
-    Only readings with both power and a mode count, since the others could belong to either part.
+    Only readings with power and a known mode count, since the others could belong to either part.
     """
-    idle = total(F.when(is_running(), 0).otherwise(F.col("power_consumption")))
+    idle = total(F.when(is_known_to_run(), 0).otherwise(F.col("power_consumption")))
     everything = total("power_consumption")
     energies = (
-        readings.where(has_power() & F.col("operating_mode").isNotNull())
+        readings.where(has_power() & is_known_to_run().isNotNull())
         .groupBy("asset_id")
         .agg(
             idle.alias("idle_energy"),
@@ -53,12 +75,12 @@ def daily_starts(readings: DataFrame) -> DataFrame:
     """How often each asset started and stopped on the days when it did; each start wears it.
 
     A switch counts on the day of the first reading that shows it. Each sensor is followed on its
-    own, and the one that saw the most speaks for the asset. Readings without a mode or with a
-    wrong clock are skipped.
+    own, and the one that saw the most starts, and then stops, speaks for the asset. Readings
+    without a known mode or with a wrong clock are skipped.
     """
     device = ["asset_id", "sensor_id"]
-    states = readings.where(has_plausible_clock() & F.col("operating_mode").isNotNull()).select(
-        *device, "id", "timestamp", is_running().alias("running")
+    states = readings.where(has_plausible_clock() & is_known_to_run().isNotNull()).select(
+        *device, "id", "timestamp", is_known_to_run().alias("running")
     )
     return (
         with_next(states, device, READING_ORDER, ["timestamp", "running"])
@@ -66,5 +88,6 @@ def daily_starts(readings: DataFrame) -> DataFrame:
         .groupBy(*device, utc_day("next_timestamp").alias("day"))
         .agg(F.count_if("next_running").alias("starts"), F.count_if("running").alias("stops"))
         .groupBy("asset_id", "day")
-        .agg(F.max("starts").alias("starts"), F.max("stops").alias("stops"))
+        .agg(F.max(F.struct("starts", "stops")).alias("busiest"))
+        .select("asset_id", "day", "busiest.*")
     )

@@ -28,7 +28,7 @@ from plantroom.functions.clock import (
     shifted,
     utc_day,
 )
-from plantroom.functions.measures import mean
+from plantroom.functions.measures import deviation, mean
 from plantroom.functions.wire import from_wire
 from plantroom.operators import decode
 from plantroom.operators.rows import union_all
@@ -125,7 +125,7 @@ def with_asset_baselines(readings: DataFrame) -> DataFrame:
     baselines = readings.groupBy("asset_id").agg(
         F.count("*").alias("asset_readings"),
         *(mean(measure).alias(f"{measure}_mean") for measure in MEASURES),
-        *(F.stddev_samp(measure).alias(f"{measure}_stddev") for measure in MEASURES),
+        *(deviation(measure).alias(f"{measure}_stddev") for measure in MEASURES),
     )
     return join_group_summary(readings, baselines, ["asset_id"], "asset_readings")
 

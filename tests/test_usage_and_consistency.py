@@ -68,3 +68,11 @@ def test_a_lead_time_runs_from_the_last_notice_of_the_day_before(spark):
     failures = [event(3, "07:00"), event(4, "09:10"), event(5, "2024-01-02 09:00:01")]
     found = faults.warning_lead_times(frame(spark, EVENTS, notices + failures))
     assert tuples(found) == [("A1", 3, 1, 600)]
+
+
+def test_spellings_and_unknown_modes_are_neither_starts_nor_idle_time(spark):
+    modes = ["running", "Running", "running ", "läuft", "", "RUNNING", "Idle"]
+    rows = [reading(n, f"10:0{n}", operating_mode=mode) for n, mode in enumerate(modes)]
+    readings, assets = frame(spark, TELEMETRY, rows), frame(spark, ASSETS, [asset(1, "A1")])
+    assert tuples(usage.daily_starts(readings), "starts", "stops") == [(0, 1)]
+    assert tuples(usage.idle_energy(readings, assets), "idle_energy", "total_energy") == [(10, 50)]
