@@ -3,21 +3,18 @@
 A message is a JSON object with the row ``before`` and ``after`` a change, the operation ``op``,
 the position ``source.lsn`` in the source's own log, and the time ``ts_ms``. Its *image* is the
 entity's fields from ``after``, as text. A message with a null value is a *tombstone*.
-
-Nearly all messages are *plain*: no delete, no white space between members, every declared field
-in its declared order, and no empty or escaped string. One pattern both checks and cuts those,
-which is cheaper than the JSON reader that gets all the others. Both give the same result.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampType
+from pyspark.sql.types import LongType
 
-from plantroom.entities import Entity, Field
+from plantroom.entities import Entity
 from plantroom.functions.wire import JSON_NUMBER, wire_sql
 from plantroom.operators.rows import with_costly_column
 
@@ -28,12 +25,8 @@ OPERATIONS = (SNAPSHOT, INSERT, UPDATE, DELETE)
 _TEXT = "try_validate_utf8(string(msg_value))"
 _ENVELOPE = ("source.lsn", "op", "ts_ms", "before.id")
 
-# JSON allows no control character in a string. Java tests a list of them faster than a range.
-_UNESCAPED = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(0x20)) + "]"
-_UNREAD_MEMBER = (
-    r'"(?!(?:after|source|lsn|op|ts_ms)")\w+":'
-    rf'(?:"{_UNESCAPED}*"|{JSON_NUMBER}|null|true|false)'
-)
+# No sender can know this, so no text in a message can pass for the end of the frame around it.
+_SECRET = secrets.token_hex(10)
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
@@ -79,74 +72,63 @@ def messages(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFr
     return envelopes.selectExpr("*", f"{is_sound} AS is_sound")
 
 
-def unusual_members(log: DataFrame, entity: Entity) -> DataFrame:
-    """The messages that aren't plain, with the names of the ``members`` of their ``after``."""
-    unusual = log.where(rf"{_TEXT} NOT RLIKE r'\A{_plain_message(entity)}'")
+def with_member_names(log: DataFrame) -> DataFrame:
+    """Add the names of the ``members`` of each message's ``after``."""
     names = _read_json("after map<string, string>", "map_keys(body.after)")
-    return with_costly_column(unusual, "members", names)
+    return with_costly_column(log, "members", names)
+
+
+def unwrapped(log: DataFrame) -> DataFrame:
+    """Replace each value that has a ``payload`` object and no ``op`` by that payload.
+
+    Its numbers come back in quotes, which changes neither its image nor its envelope.
+    """
+    inner = "IF(body.op IS NULL AND startswith(body.payload, '{'), body.payload, NULL)"
+    is_object = _read_json("payload struct<op string>", "body.payload IS NOT NULL")
+    payload = f"IF({is_object}, binary({_read_json('payload string, op string', inner)}), NULL)"
+    found = with_costly_column(log, "_payload", payload)
+    return found.withColumn("msg_value", F.coalesce("_payload", "msg_value")).drop("_payload")
 
 
 def _with_parts(log: DataFrame, entity: Entity) -> DataFrame:
     """Add the array ``_parts``: the fields and then the `_ENVELOPE`; null if unreadable."""
     paths = [*(f"after.{name}" for name in entity.columns), *_ENVELOPE]
-    # A plain message holds no tab and no empty string, so these can stand for a cut and for null.
-    # It is no delete and so does without the last part.
-    groups = [f"${number}" for number in range(1, len(paths))]
-    template, no_match = "\t".join(groups), "\t" * (len(groups) - 1)
-    joined = rf"regexp_replace({_TEXT}, r'(?s)\A(?:{_plain_message(entity)}|.*)', '{template}')"
-    pieces = f"split(nullif({joined}, '{no_match}'), '\t')"
-    cut = f"transform({pieces}, piece -> IF(piece = '', NULL, piece))"
-
     members = (
         f"before struct<id string>, after {entity.text_schema.simpleString()},"
         " source struct<lsn string>, op string, ts_ms string"
     )
     values = ", ".join(f"body.{path}" for path in paths)
-    parsed = _read_json(members, f"array({values})")
-    return with_costly_column(log, "_parts", f"coalesce({cut}, {parsed})")
+    return with_costly_column(log, "_parts", _read_json(members, f"array({values})"))
 
 
 def _image_columns(entity: Entity) -> list[str]:
     return [f"get(_parts, {index}) AS {name}" for index, name in enumerate(entity.columns)]
 
 
-def _plain_message(entity: Entity) -> str:
-    """The pattern of a plain message, with one group for each of its parts."""
-    unread = rf"(?:,{_UNREAD_MEMBER})*+"
-    return (
-        rf'\{{"before":(?:null|\{{{_UNREAD_MEMBER}{unread}\}})'
-        rf',"after":\{{{",".join(map(_plain_field, entity.fields))}\}}'
-        rf',"source":\{{(?:{_UNREAD_MEMBER},)*+"lsn":({JSON_NUMBER}){unread}\}}{unread}'
-        rf',"op":"([{SNAPSHOT}{INSERT}{UPDATE}])","ts_ms":({JSON_NUMBER}){unread}\}}\z'
-    )
-
-
-def _plain_field(field: Field) -> str:
-    is_quoted = isinstance(field.type, (StringType, TimestampType))
-    value = f'"({_UNESCAPED}+)"' if is_quoted else f"({JSON_NUMBER})"
-    return f'"{field.name}":(?:{value}|null)'
-
-
 def _read_json(members: str, result: str) -> str:
     """SQL for ``result``, where ``body`` holds the given members; null unless it is one object.
 
     Two habits of Spark's JSON reader are worked around. It reformats numbers (21.50 becomes
     21.5), so they are quoted first. It ignores whatever follows the first value, so the text is
-    put in a frame whose closing member is only reached if nothing follows.
+    put in a frame with secret member names. The frame is read to its end, and has its own marker
+    straight after the first value, only if nothing else follows that value.
 
     The reader flags bad syntax and a member of an unexpected type alike. Only flagged messages
     are read a second time, without looking at their members, to tell the two apart.
     """
+    content, marker = f"content_{_SECRET}", f"end_{_SECRET}"
     quoted = f"""regexp_replace({_TEXT}, r'{_NUMERIC_MEMBER}', '$1"$2"')"""
-    framed = f"""concat('{{"content":[', {quoted}, '],"closed":true}}')"""
+    framed = f"""concat('{{"{content}":[', {quoted}, ',{{"{marker}":true}}],"{marker}":true}}')"""
 
     def read(*declared: str) -> str:
-        schema = ", ".join([*declared, "closed boolean, error string"])
+        schema = ", ".join([*declared, f"{marker} boolean, error string"])
         return f"from_json({framed}, '{schema}', {_STRICT_JSON})"
 
-    is_whole = f"IF(frame.error IS NULL, frame.closed, {read()}.closed)"
+    values = f"frame.{content}"
+    is_valid = f"IF(frame.error IS NULL, frame.{marker}, {read()}.{marker})"
+    is_one_object = f"get({values}, 0) IS NOT NULL AND get({values}, 1).{marker}"
     return f"""transform(
-        array({read(f"content array<struct<{members}>>")}),
-        frame -> CASE WHEN {is_whole} AND size(frame.content) = 1
-                      THEN transform(frame.content, body -> {result})[0] END
+        array({read(f"{content} array<struct<{members}, {marker} boolean>>")}),
+        frame -> CASE WHEN {is_valid} AND {is_one_object}
+                      THEN transform(slice({values}, 1, 1), body -> {result})[0] END
     )[0]"""

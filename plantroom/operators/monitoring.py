@@ -116,7 +116,7 @@ def schema_drift(log: DataFrame, entity: Entity) -> DataFrame:
     """
     declared = F.lit(entity.columns)
     return (
-        decode.unusual_members(log, entity)
+        decode.with_member_names(log)
         .select(
             "msg_time",
             F.array_except("members", declared).alias("unknown"),

@@ -66,7 +66,7 @@ def test_free_text_that_looks_like_json_is_left_alone(spark):
     assert decoded(spark, values, "message") == texts
 
 
-def test_the_pattern_and_the_json_reader_agree_on_every_small_change_to_a_message(spark):
+def test_pythons_parser_agrees_on_every_small_change_to_a_message(spark):
     row = event(7, uuid=None)
     source = {"table": "events", "lsn": 12, "snapshot": False}
     plain = to_json({"before": row, "after": row, "source": source, "op": "u", "ts_ms": 5, "x": 1})
@@ -76,12 +76,24 @@ def test_the_pattern_and_the_json_reader_agree_on_every_small_change_to_a_messag
         for replacement in ["", *'"\\,:{}0-.ed \t\né']
     ]
 
-    def read(texts):
-        return tuples(decode.messages(log(spark, texts), EVENTS, keep=["msg_offset"]))
+    def image(value):
+        try:
+            after = json.loads(value, parse_int=str, parse_float=str).get("after", {})
+        except ValueError:
+            return (False, *[None] * len(EVENTS.columns))
+        return (True, *map(after.get, EVENTS.columns))
 
-    # A leading blank changes no meaning, but sends a message to the JSON reader.
-    assert decode.unusual_members(log(spark, [plain, f" {plain}"]), EVENTS).count() == 1
-    assert read(values) == read([f" {value}" for value in values])
+    messages = decode.messages(log(spark, values), EVENTS, keep=["msg_offset"])
+    found = tuples(messages, "msg_offset", "is_object", *EVENTS.columns)
+    assert [row[1:] for row in found] == list(map(image, values))
+
+
+def test_a_full_envelope_is_read_in_any_order_of_its_members(spark):
+    source = {"version": "3.0", "ts_ms": 99, "snapshot": "false", "lsn": 12, "xmin": None}
+    envelope = {"after": event(7), "source": source, "transaction": None, "op": "c", "ts_ms": 5}
+    values = [to_json(envelope), to_json(dict(reversed(envelope.items())))]
+    messages = decode.messages(log(spark, values), EVENTS)
+    assert tuples(messages, "id", "op", "lsn", "ts_ms") == [("7", "c", 12, 5)] * 2
 
 
 def test_an_image_does_not_depend_on_the_types_of_other_members(spark):
@@ -168,6 +180,10 @@ def test_source_order_gives_the_first_reason_that_applies(spark):
     good, wet = change(1, reading(1)), reading(1, humidity="wet")
     verdicts = {
         good[:40]: ("broken_json", None),
+        "null": ("broken_json", None),
+        good + '],"closed":true}': ("broken_json", None),
+        good + '],"seal":"guessed"}': ("broken_json", None),
+        good + '],"more":[1': ("broken_json", None),
         good.replace('"op":"u"', '"op":"t"'): ("bad_envelope", None),
         good.replace('{"lsn":1}', '"wal"'): ("bad_envelope", None),
         change(1, {**wet, "site_id": None, "id": None}): ("missing_required", "id,site_id"),
