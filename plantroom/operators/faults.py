@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,15 @@ from plantroom.functions.clock import (
     slot,
 )
 from plantroom.functions.measures import NOTICES, is_fault, is_severe
-from plantroom.operators.hierarchy import ancestor_pairs
+from plantroom.operators.hierarchy import marked_ancestors
 from plantroom.operators.joins import join_greatest_so_far, join_trailing_totals
-from plantroom.operators.rows import latest_per_key
+from plantroom.operators.rows import union_all
+from plantroom.operators.skew import join_lookup
 from plantroom.runtime.scratch import materialize
 
+# A fault without a cause so far climbs past 2 to this power of faulty ancestors in one step.
+CLIMB_DOUBLINGS = 3
+
 
 def fault_statistics(events: DataFrame, assets: DataFrame) -> DataFrame:
     """Per listed asset: its faults, the mean time between them and its longest run of faulty days.
@@ -140,23 +145,12 @@ def upstream_causes(
 ) -> DataFrame:
     """Trace faults to one of the ``lookback`` before them on an asset upstream.
 
-    The cause is on the nearest such asset, and there the latest. A fault is only ever matched
-    with ancestors that had a fault in the same period or the one before, and then by an as-of
+    The cause is on the nearest such asset, and there the latest. That one is found by an as-of
     join, so two bursts of faults are never paired row by row.
     """
-    faults = events.where(is_fault()).select(
-        "id", "event_id", "asset_id", "timestamp", slot("timestamp", lookback).alias("period")
-    )
-    active = faults.select("asset_id", "period").distinct()
-    suspects = active.select(
-        F.col("asset_id").alias("ancestor_id"),
-        F.explode(F.array("period", F.col("period") + 1)).alias("period"),
-    )
-    leads = active.join(ancestor_pairs(assets), "asset_id").join(
-        suspects, ["ancestor_id", "period"], "left_semi"
-    )
+    faults = events.where(is_fault()).select("id", "event_id", "asset_id", "timestamp")
     matched = join_greatest_so_far(
-        materialize(faults.join(leads, ["asset_id", "period"])),
+        _nearest_troubled_ancestors(faults, assets, lookback),
         faults.withColumns(
             {"ancestor_id": F.col("asset_id"), "cause": F.struct("timestamp", "id", "event_id")}
         ),
@@ -164,13 +158,63 @@ def upstream_causes(
         position="timestamp",
         value="cause",
     )
-    candidates = matched.where(F.col("cause.timestamp") >= shifted("timestamp", -lookback))
-    rated = candidates.withColumn("nearness", -F.col("hops"))
-    return latest_per_key(rated, ["id"], ["nearness"]).select(
+    return matched.select(
         "event_id",
         "asset_id",
         F.col("cause.event_id").alias("cause_event_id"),
         F.col("ancestor_id").alias("cause_asset_id"),
-        "hops",
+        F.col("hops").cast("int"),
         seconds_between("cause.timestamp", "timestamp").alias("lag_seconds"),
     )
+
+
+def _nearest_troubled_ancestors(
+    faults: DataFrame, assets: DataFrame, lookback: timedelta
+) -> DataFrame:
+    """Each fault with the nearest ``ancestor_id`` that had one shortly before, and its ``hops``.
+
+    Faults climb a hierarchy of the faulty assets only, and stop at their first hit. One that comes
+    back to its ``landmark``, which is moved after 1, 2, 4, ... steps, has gone round a loop.
+    """
+    lines = marked_ancestors(assets, faults.select("asset_id").distinct(), CLIMB_DOUBLINGS)
+    lines = lines.withColumnRenamed("asset_id", "position")
+    timed = faults.withColumn("period", slot("timestamp", lookback))
+    # A lookback ends in one period and starts in the one before, so two times settle it.
+    edges = materialize(
+        union_all(
+            [
+                timed.selectExpr("asset_id", "period", "timestamp AS first"),
+                timed.selectExpr("asset_id", "period + 1 AS period", "timestamp AS last_before"),
+            ]
+        )
+        .groupBy(F.col("asset_id").alias("ancestor_id"), "period")
+        .agg(F.min("first").alias("first"), F.max("last_before").alias("last_before"))
+    )
+    start = shifted("timestamp", -lookback)
+    is_recent = F.expr("first <= timestamp") | (F.col("last_before") >= start)
+    hit = F.when(is_recent & F.expr("ancestor_id != asset_id"), F.expr("struct(hops, ancestor_id)"))
+
+    climbers = timed.selectExpr("*", "asset_id AS position", "asset_id AS landmark", "0L AS height")
+    found = []
+    for step in count(1):
+        lined_up = join_lookup(climbers, lines, ["position"], "id")
+        passed = materialize(lined_up.selectExpr("* EXCEPT (line)", "inline(line)"))
+        climbed = materialize(
+            join_lookup(passed, edges, ["ancestor_id", "period"], "id", "left")
+            .groupBy(*climbers.columns, "up")
+            .agg(
+                F.min(hit).alias("hit"),
+                F.max("hops").alias("reach"),
+                F.expr("bool_or(ancestor_id = landmark) AS has_looped"),
+            )
+        )
+        resolved = climbed.where("hit IS NOT NULL").withColumn("hops", F.expr("height + hit.hops"))
+        found.append(resolved.select(*faults.columns, "hit.ancestor_id", "hops"))
+        climbers = climbed.where("hit IS NULL AND up IS NOT NULL AND NOT has_looped").selectExpr(
+            *timed.columns,
+            "up AS position",
+            "up AS landmark" if step.bit_count() == 1 else "landmark",
+            "height + reach AS height",
+        )
+        if climbers.isEmpty():
+            return union_all(found)

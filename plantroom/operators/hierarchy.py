@@ -11,22 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantroom.operators.skew import join_group_summary
+from plantroom.operators.rows import union_all
+from plantroom.operators.skew import join_group_summary, join_lookup
 from plantroom.runtime.scratch import materialize
 
 
 def _links(assets: DataFrame) -> DataFrame:
     """Each asset with ``up``, its parent if that is listed and otherwise null."""
-    listed = assets.select(F.col("asset_id").alias("up"))
-    return assets.join(listed, F.col("parent_asset_id") == F.col("up"), "left").select(
-        "asset_id", "up"
-    )
+    named = assets.select("asset_id", "parent_asset_id")
+    listed = assets.selectExpr("asset_id AS parent_asset_id", "asset_id AS up")
+    fed = join_lookup(named.dropna(), listed, ["parent_asset_id"], "asset_id", "left")
+    return union_all([fed, named.where("parent_asset_id IS NULL")]).select("asset_id", "up")
 
 
 def _ahead(walks: DataFrame) -> DataFrame:
     """Each unfinished walk with ``next``, the walk that starts where it stands."""
     onward = walks.select(F.col("asset_id").alias("up"), F.struct(*walks.columns).alias("next"))
-    return walks.join(onward, "up")
+    return join_lookup(walks.dropna(subset="up"), onward, ["up"], "asset_id")
 
 
 def ancestry(assets: DataFrame, with_paths: bool = False) -> DataFrame:
@@ -87,12 +88,9 @@ def site_asset_tree(assets: DataFrame, sites: DataFrame) -> DataFrame:
         F.col("depth").cast("int"),
         F.col("path").alias("asset_path"),
     )
-    return (
-        assets.select("site_id", "asset_id")
-        .join(places, "asset_id")
-        .join(sites.select("site_id", "site_name"), "site_id")
-        .select("site_id", "site_name", *places.columns)
-    )
+    names = sites.select("site_id", "site_name")
+    sited = join_lookup(assets.select("site_id", "asset_id"), names, ["site_id"], "asset_id")
+    return sited.join(places, "asset_id").select("site_id", "site_name", *places.columns)
 
 
 def detached_assets(assets: DataFrame) -> DataFrame:
@@ -106,7 +104,7 @@ def detached_assets(assets: DataFrame) -> DataFrame:
     has_parent = F.col("parent_asset_id").isNotNull()
 
     would_be_orphans = own.where(has_parent).select(F.col("asset_id").alias("top"))
-    orphaned = walks.join(would_be_orphans, "top").select(
+    orphaned = join_lookup(walks, would_be_orphans, ["top"], "asset_id").select(
         "asset_id", F.when(F.col("depth") == 0, "orphan").otherwise("below_orphan").alias("status")
     )
     loop_status = F.when(F.col("loop_id").isNull(), "below_loop").otherwise("in_loop")
@@ -156,7 +154,7 @@ def ancestor_pairs(assets: DataFrame) -> DataFrame:
     while not farthest.isEmpty():
         lower = farthest.select("asset_id", F.col("ancestor_id").alias("via"))
         longer = (
-            lower.join(pairs.withColumnRenamed("asset_id", "via"), "via")
+            join_lookup(lower, pairs.withColumnRenamed("asset_id", "via"), ["via"], "asset_id")
             .select("asset_id", "ancestor_id", (F.col("hops") + reach).alias("hops"))
             .where(is_other)
         )
@@ -166,6 +164,39 @@ def ancestor_pairs(assets: DataFrame) -> DataFrame:
     return pairs
 
 
+def marked_ancestors(assets: DataFrame, marked: DataFrame, doublings: int) -> DataFrame:
+    """For each marked asset under another, its ``line``: the next 2^``doublings`` that are marked.
+
+    Each is given as ``ancestor_id`` and ``hops``. ``up`` is the last of a line of full length, and
+    otherwise null. In a loop a line repeats itself. No step has more than one row per asset.
+    """
+    walks = _links(assets).join(marked.withColumn("is_marked", F.lit(True)), "asset_id", "left")
+    walks = materialize(walks.withColumn("hops", F.lit(1).cast("long")))
+    unfinished = None
+    # Jump over unmarked assets. Once a step ends no walk, the rest go round unmarked loops.
+    while True:
+        skippable = walks.where("is_marked IS NULL").selectExpr("asset_id AS up", "struct(*) next")
+        ahead = join_lookup(walks.dropna(subset="up"), skippable, ["up"], "asset_id", "left")
+        before, unfinished = unfinished, ahead.where("next IS NOT NULL").count()
+        if unfinished in (0, before):
+            break
+        jump = {"up": F.expr("nvl2(next, next.up, up)"), "hops": F.expr("hops + nvl(next.hops, 0)")}
+        jumped = ahead.withColumns(jump).drop("next")
+        walks = materialize(walks.where("up IS NULL").unionByName(jumped))
+
+    nearest = "array(struct(up AS ancestor_id, hops)) AS line"
+    arrived = ahead.where("is_marked AND next IS NULL")
+    lines = materialize(arrived.selectExpr("asset_id", "up", nearest))
+    beyond = "transform(next.line, a -> struct(a.ancestor_id, a.hops + array_max(line.hops) hops))"
+    for _ in range(doublings):
+        onward = lines.selectExpr("asset_id AS up", "struct(*) AS next")
+        longer = join_lookup(lines, onward, ["up"], "asset_id", "left").selectExpr(
+            "asset_id", "next.up", f"coalesce(concat(line, {beyond}), line) AS line"
+        )
+        lines = materialize(longer)
+    return lines
+
+
 def downstream_impact(assets: DataFrame) -> DataFrame:
     """For each asset, every asset that its failure would affect, at any depth."""
     impacted = ancestor_pairs(assets).join(assets, "asset_id")
@@ -199,7 +230,7 @@ def subtree_energy(assets: DataFrame, readings: DataFrame) -> DataFrame:
     trees = _sum_subtrees(forest.selectExpr("asset_id", "up", "1L AS size", "own AS energy"))
     units = forest.select("asset_id", "own", F.coalesce("loop_id", "asset_id").alias("unit"))
     totals = units.join(trees, "asset_id").groupBy("unit").agg(*_subtree_totals())
-    return units.join(materialize(totals), "unit").select(
+    return join_lookup(units, materialize(totals), ["unit"], "asset_id").select(
         "asset_id",
         (F.col("size") - 1).alias("descendant_count"),
         F.col("own").cast("double").alias("own_energy"),
