@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantroom.entities import ENTITIES, find_entity
 from plantroom.lake.folders import Lake
-from plantroom.lake.layouts import DEFAULT_BUCKETS
 from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER
 from plantroom.plans import entry, serving
+from plantroom.plans.repair import repair_quarantine
 from plantroom.queries.catalog import all_queries
 from plantroom.runtime.session import build_session
 from plantroom.sources.logs import BrokerLog, ChangeLog, StoredLog
-from plantroom.sources.tables import read_stored
+from plantroom.sources.tables import BATCH_ROWS, FILE_ROWS, read_stored
 from plantroom.streaming.live import LIVE_TABLES
 
 RULES = {"arrival": ARRIVAL_ORDER, "source": SOURCE_ORDER}
 PREVIEW_ROWS = 50
+_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,9 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plantroom", description=__doc__)
-    parser.add_argument(
-        "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark"
-    )
+    parser.add_argument("--conf", help="for Spark", **_PAIRS)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, handler: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
@@ -51,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("run", _run, _step_options, _entity_options, _lake_options, _source_options, _stop_option)
     add("backfill", _backfill, _entity_options, _lake_options, _tables_option)
     add("refresh", _refresh, _entity_options, _lake_options)
+    add("repair", _repair, _entity_options, _lake_options, _output_option)
     follow = add("follow", _follow, _root_option, _tables_option, _stop_option)
     follow.add_argument("name", choices=LIVE_TABLES)
     report = add("report", _report, _lake_options, _output_option)
@@ -68,6 +68,7 @@ def _step_options(command: argparse.ArgumentParser) -> None:
     option("--operation", choices=["extract", "transform"], required=True)
     option("--layer", choices=["source", "silver", "gold"], required=True)
     option("--allow-optional-nulls", action="store_true", help="batch: keep rows like root assets")
+    option("--receipts", action="store_true", help="stream: store the outcome of every message")
 
 
 def _entity_options(command: argparse.ArgumentParser) -> None:
@@ -82,16 +83,19 @@ def _lake_options(command: argparse.ArgumentParser) -> None:
     option("--load-date", help="batch: the load to run or read, as yyyyMMdd")
     option("--incremental", action="store_true", help="batch: a load holds only new messages")
     option("--order", choices=RULES, default="arrival", help="stream: which change wins")
-    option("--buckets", type=int, default=DEFAULT_BUCKETS, help="stream: folders per dimension")
 
 
 def _source_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group()
     source.add_argument("--log-folder", help="folder of stored change logs")
     source.add_argument("--brokers", help="Kafka servers, as host:port separated by commas")
-    command.add_argument("--topic-prefix", help="topics are named <prefix>.<entity>")
-    command.add_argument("--topic-partitions", type=int, help="lets an incremental extract seek")
-    command.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
+    option = command.add_argument
+    option("--topic-prefix", help="topics are named <prefix>.<entity>")
+    option("--topic-partitions", type=int, help="lets an incremental extract seek")
+    option("--broker-option", help="for the Kafka connector, such as credentials", **_PAIRS)
+    option("--starting", choices=["earliest", "latest"], default="earliest")
+    option("--batch-messages", type=int, default=BATCH_ROWS, help="the most in a micro-batch")
+    option("--file-messages", type=int, default=FILE_ROWS, help="the most in a file of a log")
 
 
 def _root_option(command: argparse.ArgumentParser) -> None:
@@ -118,6 +122,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         source=_source(options),
         continuous=not options.until_caught_up,
         optional_nulls=options.allow_optional_nulls,
+        receipts=options.receipts,
     )
     step = (options.action, options.operation, options.layer, options.model, options.entity)
     stream = entry.run_step(settings, *step, load_date=options.load_date)
@@ -136,6 +141,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     entry.refresh(_settings(spark, options), find_entity(options.model, options.entity))
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply the quarantined messages that a wrong connector setting has spoiled."""
+    tables = _settings(spark, options).current_tables(find_entity(options.model, options.entity))
+    _deliver(repair_quarantine(tables), options.output)
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a live table current as files are added to the stored tables."""
     start = LIVE_TABLES[options.name]
@@ -150,9 +161,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a statement of Spark SQL over the tables of a lake."""
-    for name, rows in serving.open_tables(_settings(spark, options), options.load_date).items():
-        rows.createOrReplaceTempView(name)
-    _deliver(spark.sql(options.statement), options.output)
+    answer = serving.run_sql(_settings(spark, options), options.statement, options.load_date)
+    _deliver(answer, options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -166,17 +176,18 @@ def _settings(spark: SparkSession, options: argparse.Namespace, **more) -> entry
         rollups=options.rollups,
         incremental=options.incremental,
         rule=RULES[options.order],
-        buckets=options.buckets,
         **more,
     )
 
 
 def _source(options: argparse.Namespace) -> ChangeLog | None:
+    shared = {"starting": options.starting, "batch_messages": options.batch_messages}
     if options.brokers:
-        return BrokerLog(
-            options.brokers, options.topic_prefix, options.starting, options.topic_partitions
-        )
-    return StoredLog(options.log_folder, options.starting) if options.log_folder else None
+        topics = {"partitions": options.topic_partitions, "options": dict(options.broker_option)}
+        return BrokerLog(options.brokers, options.topic_prefix, **topics, **shared)
+    if options.log_folder:
+        return StoredLog(options.log_folder, file_messages=options.file_messages, **shared)
+    return None
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plantroom.lake.layouts import Layout
+from plantroom.lake.layouts import LOAD_DATE, Layout
 from plantroom.lake.partitioned import PartitionedTable
+from plantroom.lake.segmented import SEGMENT, SegmentedTable
 from plantroom.operators.rows import no_rows
 from plantroom.runtime import files
 from plantroom.runtime.scratch import shared_folder
@@ -19,6 +21,7 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 QUARANTINE = "quarantine"
+RECEIPTS = "receipts"
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,17 @@ class Lake:
         """A table with the given columns, partitioned by ``levels``, by default the load date."""
         return PartitionedTable(self.spark, self.path(layer, name), _as_struct(schema), *levels)
 
+    def segmented(
+        self,
+        layer: str,
+        name: str,
+        schema: StructType | str,
+        order: Sequence[str] = (),
+        column: str = LOAD_DATE,
+    ) -> SegmentedTable:
+        """A table that is changed in place, with its files sorted by ``order``."""
+        return SegmentedTable(self.spark, self.path(layer, name), _as_struct(schema), order, column)
+
     def publish(
         self, layer: str, name: str, rows: DataFrame, layout: Layout | None = None
     ) -> DataFrame:
@@ -57,9 +71,9 @@ class Lake:
         if layout is None:
             rows.write.mode("overwrite").parquet(self.path(layer, name))
             return self.read(layer, name, rows.schema)
-        table = self.table(layer, name, rows.schema, layout.column)
+        table = self.segmented(layer, name, rows.schema, column=layout.column)
         table.replace(layout.assign(rows))
-        return table.read().drop(layout.column)
+        return table.read().drop(layout.column, SEGMENT)
 
     def read(self, layer: str, name: str, schema: StructType | str) -> DataFrame:
         """The declared columns of a table, which may be a subset; no rows if it is missing."""

@@ -1,210 +1,253 @@
-"""Keyed upserts on plain Parquet, as joins followed by an overwrite of the touched folders."""
+"""Keyed upserts on plain Parquet, whose cost follows the changes rather than the table."""
 
 from __future__ import annotations
 
-import math
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantroom.lake.layouts import DEFAULT_BUCKETS, LOAD_DATE, ByDateOf, ByKeyHash
-from plantroom.lake.partitioned import PartitionedTable
+from plantroom.functions.clock import HOUR, slot
+from plantroom.functions.ranges import Range, in_hours, in_ranges
+from plantroom.lake.layouts import LOAD_DATE, ByDateOf, Layout, Undivided
+from plantroom.lake.segmented import SEGMENT, SegmentedTable
 from plantroom.operators.changes import DELETED, VERSION, VERSION_TYPE, overlay
-from plantroom.operators.rows import latest_per_key, union_all
+from plantroom.operators.rows import union_all
+from plantroom.runtime import files
 from plantroom.runtime.scratch import cached
 
 UNDATED = "undated"
-SEGMENT = "segment"
 
-# A date gets a new segment each time it has grown by this many bytes, and one batch puts at most
-# about this many rows into a segment.
-SEGMENT_BYTES = 128 << 20
-SEGMENT_ROWS = 5_000_000
 
+@dataclass(frozen=True)
+class Touched:
+    """Where changes took effect: the ``partitions`` and, for facts, the ``hours`` since the epoch.
 
-class KeyedTable(ABC):
+    ``places`` has the partition and the tracked columns of each changed row, as it is and as it
+    was. It is computed from the changes when it is read.
+    """
+
+    partitions: list[str]
+    hours: list[int]
+    places: DataFrame
+
+
+class KeyedTable:
     """A table with one current row per key.
 
     Each row keeps the version of the change that wrote it, and the greatest version wins. So
-    changes may come in any order, in any batches, and more than once.
+    changes may come in any order, in any batches, and more than once. Inserts only add files, a
+    correction rewrites one segment, and a change that is stale or already applied writes nothing.
 
-    A deleted row leaves a marker behind: its key, the winning version and a true ``_deleted``.
-    `read` hides markers. They stop an older change from reviving the row.
+    A row that is deleted, or changes in one of the ``tracked`` columns, leaves a marker behind:
+    its key and tracked columns, the winning version and a true ``_deleted``. `read` hides markers.
+    They stop an older change from reviving a row, and show a replay what a row had belonged to.
 
     As with SQL's ``MERGE``, the changes of one call must be unique by key. They are read several
     times, so cache them if they are costly.
     """
 
+    layout: Layout = Undivided()
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, *levels: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        tracked: Sequence[str] = (),
     ) -> None:
         bookkeeping = StructType.fromDDL(f"{VERSION} {VERSION_TYPE}, {DELETED} boolean")
+        stored = StructType([*schema, *bookkeeping])
         self.key = key
         self.columns = schema.names
-        self._store = PartitionedTable(spark, path, StructType([*schema, *bookkeeping]), *levels)
+        self._place = [self.layout.column, *dict.fromkeys([key, *tracked])]
+        self.store = SegmentedTable(spark, path, stored, [key], self.layout.column)
 
     def exists(self) -> bool:
-        return bool(self._store.partitions())
+        return bool(self.store.partitions())
+
+    def recover(self) -> None:
+        """Finish an upsert that a crash has interrupted. The next upsert does so too."""
+        self.store.recover()
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows with their partition column, optionally of some partitions only."""
-        rows = self._store.read(partitions).where(f"NOT {DELETED}")
+        rows = self.store.read(partitions).where(f"NOT {DELETED}")
         return rows.drop(VERSION, DELETED, SEGMENT)
 
+    def versions_of(self, keys: DataFrame) -> DataFrame:
+        """The version of the change that stands for each of some keys, deletes included."""
+        held = self._candidates(keys).join(keys, self.key, "left_semi")
+        return held.select(self.key, VERSION).distinct()
+
     def create(self, rows: DataFrame, changes: DataFrame | None = None) -> None:
         """Start the table from rows that are unique by key. Any change outranks them.
 
         ``changes`` are applied on the way, which saves writing their partitions twice.
         """
+        self.recover()
         if self.exists():
-            raise FileExistsError(f"{self._store.path} already holds a table")
-        history = rows.selectExpr(
+            raise FileExistsError(f"{self.store.path} already holds a table")
+        content = rows.selectExpr(
             *self.columns, f"CAST(NULL AS {VERSION_TYPE}) AS {VERSION}", f"false AS {DELETED}"
         )
-        if changes is None:
-            self._fill(history, sources=history)
-        else:
-            self._fill(overlay(history, changes, self.key), sources=union_all([history, changes]))
-
-    @abstractmethod
-    def upsert(self, changes: DataFrame) -> list[str]:
-        """Apply changes, creating the table if need be, and return the touched partitions."""
-
-    @abstractmethod
-    def _fill(self, content: DataFrame, sources: DataFrame) -> None:
-        """Write a new table. ``content`` is a part of ``sources``, which are cheaper to count."""
-
-
-class BucketedTable(KeyedTable):
-    """A dimension in buckets by key. A row never moves, so an upsert needs no lookup."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: str,
-        buckets: int = DEFAULT_BUCKETS,
-    ) -> None:
-        super().__init__(spark, path, schema, key, ByKeyHash.column)
-        self._layout = ByKeyHash(key, buckets)
-
-    def upsert(self, changes: DataFrame) -> list[str]:
-        self._layout.verify(self._store.partitions())
-        arriving = self._layout.assign(changes.selectExpr(*self._store.schema.names))
-        touched = self._store.partitions_of(arriving)
-        if touched:
-            contenders = self._store.read(touched).unionByName(arriving)
-            self._store.overwrite(latest_per_key(contenders, [self.key], [VERSION]), [self.key])
-        return touched
-
-    def _fill(self, content: DataFrame, sources: DataFrame) -> None:
-        self._store.overwrite(self._layout.assign(content), [self.key])
-
-
-class DatedTable(KeyedTable):
-    """Facts by the UTC date of their ``timestamp``, each date in segments of a bounded size.
-
-    An upsert rewrites only the segments that hold a replaced row, and the newest segment of each
-    date that gains rows. So a late or corrected fact costs one segment, however large its day.
-
-    A row that moves to another date also leaves a marker, which leads the replay of an interrupted
-    upsert to the same dates as its first attempt. The delete of a row that was never stored leaves
-    its marker in the partition `UNDATED`.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
-        super().__init__(spark, path, schema, key, LOAD_DATE, SEGMENT)
-        self._date = F.coalesce(ByDateOf("timestamp").label(), F.lit(UNDATED))
-
-    def upsert(self, changes: DataFrame) -> list[str]:
-        arriving = changes.withColumn(LOAD_DATE, self._date)
-        spans = arriving.groupBy(LOAD_DATE).agg(F.count("*"), F.min(self.key), F.max(self.key))
-        if not (found := spans.collect()):
-            return []
-        dates, counts, lows, highs = zip(*found)
-        arriving, segments = self._placed(arriving, dict(zip(dates, counts)))
-        if not self.exists():
-            self._store.overwrite(arriving, [self.key], len(segments))
-            return sorted(set(dates) - {UNDATED})
-
-        stored = self._store.read()
-        in_range = stored.where(F.col(self.key).between(min(lows), max(highs)))
-        with cached(self._clashes(in_range, arriving)) as clashes:
-            losing = clashes.where("NOT is_stale").selectExpr(LOAD_DATE, SEGMENT)
-            segments.update(map(tuple, losing.distinct().collect()))
-            listed = ", ".join(f"'{date}/{segment}'" for date, segment in sorted(segments))
-            rewritten = stored.where(f"concat({LOAD_DATE}, '/', {SEGMENT}) IN ({listed})")
-            merged = self._merged(rewritten, arriving, clashes)
-            self._store.overwrite(merged, [self.key], len(segments))
-        return sorted({date for date, _ in segments} - {UNDATED})
-
-    def _fill(self, content: DataFrame, sources: DataFrame) -> None:
-        counts = dict(sources.groupBy(self._date).count().collect())
-        placed, segments = self._placed(content.withColumn(LOAD_DATE, self._date), counts)
-        self._store.overwrite(placed, [self.key], len(segments))
-
-    def _placed(
-        self, rows: DataFrame, counts: Mapping[str, int]
-    ) -> tuple[DataFrame, set[tuple[str, str]]]:
-        """Spread each date's rows over its newest segment and as many more as ``counts`` call for.
-
-        Returns the rows with their `SEGMENT`, and the date and label of each segment in use.
-        """
-        sizes, numbers = self._store.sizes(counts), {}
-        for date, count in counts.items():
-            newest = sizes.get(date, 0) // SEGMENT_BYTES
-            numbers[date] = range(newest, newest + math.ceil(count / SEGMENT_ROWS))
-        placed = rows.selectExpr(*self._store.schema.names, LOAD_DATE, self._pick_segment(numbers))
-        return placed, {(date, str(number)) for date in numbers for number in numbers[date]}
-
-    def _pick_segment(self, numbers: Mapping[str, range]) -> str:
-        """SQL that gives each row one of its date's ``numbers``, by the hash of its key."""
-        large_dates = ", ".join(
-            f"'{date}', struct({span.start} AS start, {len(span)} AS width)"
-            for date, span in numbers.items()
-            if span != range(1)
-        )
-        if not large_dates:
-            return f"'0' AS {SEGMENT}"
-        span = f"map({large_dates})[{LOAD_DATE}]"
-        number = f"{span}.start + pmod(xxhash64({self.key}), {span}.width)"
-        return f"string(coalesce({number}, 0)) AS {SEGMENT}"
+        if changes is not None:
+            content = overlay(content, changes, self.key)
+        self.store.replace(self._labelled(content))
+
+    def upsert(self, changes: DataFrame) -> Touched:
+        """Apply changes, creating the table if need be. A replay reports the same places."""
+        self.recover()
+        arriving, partition = self._labelled(changes), self.layout.column
+        with cached(self._clashes(self._candidates(changes), arriving)) as clashes:
+            outcome = self._outcome(arriving, clashes)
+            if written := [row for row in outcome if row.is_written]:
+                self._announce(written)
+                segments = {(row[partition], row[SEGMENT]) for row in written if row[SEGMENT]}
+                merged = self._merged(self.store.read_segments(segments), arriving, clashes)
+                self.store.write(merged, {row[partition] for row in written}, segments)
+        partitions = sorted({row[partition] for row in outcome} - {UNDATED})
+        hours = sorted({row.hour for row in outcome} - {None})
+        places = self._read_around(partitions, hours).join(changes, self.key, "left_semi")
+        return Touched(partitions, hours, places.select(*self._place))
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        label = F.coalesce(self.layout.label(), F.lit(UNDATED)).alias(self.layout.column)
+        return rows.select(*self.store.schema.names, label)
+
+    def _candidates(self, changes: DataFrame) -> DataFrame:
+        """The stored rows and markers that may have one of the changed keys."""
+        return self.store.read()
+
+    def _read_around(self, partitions: list[str], hours: list[int]) -> DataFrame:
+        return self.store.read(partitions)
+
+    def _hour(self) -> Column:
+        return F.lit(None).cast("long")
+
+    def _announce(self, written: list[Row]) -> None:
+        """Take note of the keys that partitions are about to get."""
 
     def _clashes(self, stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        """Where each arriving key is stored now, and whether its change is older than that.
-
-        This reads only keys and versions. As files are sorted by key, their statistics rule out
-        the history that lies outside the range of the arriving keys.
-        """
-        held = stored.selectExpr(self.key, LOAD_DATE, SEGMENT, f"{VERSION} AS held_version")
-        news = arriving.selectExpr(self.key, VERSION, DELETED, f"{LOAD_DATE} AS target")
+        """Where each arriving key is stored now, and how its change compares with that."""
+        place = f"struct({', '.join(self._place)})"
+        held = stored.selectExpr(*self._place, SEGMENT, f"{VERSION} AS held_version")
+        news = arriving.selectExpr(self.key, VERSION, DELETED, f"{place} AS target")
         return held.join(news, self.key).selectExpr(
             "* EXCEPT (held_version, target)",
             f"({VERSION} < held_version) IS TRUE AS is_stale",
-            f"{DELETED} OR target != {LOAD_DATE} AS leaves",
+            f"({VERSION} > held_version) IS NOT FALSE AS is_newer",
+            f"{DELETED} OR target != {place} AS leaves",
         )
 
-    def _merged(self, stored: DataFrame, arriving: DataFrame, clashes: DataFrame) -> DataFrame:
-        """The new content of the touched segments.
+    def _winners(self, arriving: DataFrame, clashes: DataFrame) -> DataFrame:
+        """The changes that become rows. A delete does, as a marker, only if it finds no row."""
+        settled = clashes.where(f"is_stale OR {DELETED} OR NOT (is_newer OR leaves)")
+        return arriving.join(settled, self.key, "left_anti")
+
+    def _outcome(self, arriving: DataFrame, clashes: DataFrame) -> list[Row]:
+        """One row for each touched hour of each segment, and of each partition's new rows."""
+        left = clashes.where("NOT is_stale").selectExpr(*self._place, SEGMENT, "is_newer")
+        entered = self._winners(arriving, clashes).selectExpr(*self._place, "true AS is_newer")
+        return (
+            union_all([left, entered])
+            .groupBy(self.layout.column, SEGMENT, self._hour().alias("hour"))
+            .agg(
+                F.max("is_newer").alias("is_written"),
+                F.min(self.key).alias("low"),
+                F.max(self.key).alias("high"),
+            )
+            .collect()
+        )
 
-        A replaced row's place is taken by its new version or by a marker. So no segment loses all
-        its rows, in which case the overwrite would pass it by.
+    def _merged(self, stored: DataFrame, arriving: DataFrame, clashes: DataFrame) -> DataFrame:
+        """The new content of the segments in ``stored``, and the rows that they have no place for.
 
         Most changes are inserts, so there are far fewer clashes than changes. The planner sees
         their true size, and broadcasts them only if they are small enough.
         """
-        replaced = clashes.where("NOT is_stale")
+        replaced = clashes.where("is_newer")
         markers = replaced.where("leaves").selectExpr(
-            self.key, LOAD_DATE, SEGMENT, VERSION, f"true AS {DELETED}"
-        )
-        staying = replaced.where("NOT leaves").selectExpr(self.key, f"{SEGMENT} AS own_segment")
-        written = (
-            arriving.join(clashes.where(f"is_stale OR {DELETED}"), self.key, "left_anti")
-            .join(staying, self.key, "left")
-            .withColumn(SEGMENT, F.expr(f"coalesce(own_segment, {SEGMENT})"))
+            *self._place, SEGMENT, VERSION, f"true AS {DELETED}"
         )
+        staying = replaced.where("NOT leaves").select(self.key, SEGMENT)
+        written = self._winners(arriving, clashes).join(staying, self.key, "left")
         return union_all([stored.join(replaced, self.key, "left_anti"), written, markers])
+
+
+class DatedTable(KeyedTable):
+    """Facts with an integer key, by the UTC date of their ``timestamp``.
+
+    The table notes the least and greatest key of each date. As keys rise with time, an upsert
+    looks for a corrected fact in a few dates only, and for a new one nowhere. The note is only an
+    aid: it is widened before each write, and worked out anew if it is missing or unreadable.
+
+    The delete of a row that was never stored leaves its marker in the partition `UNDATED`.
+    """
+
+    layout = ByDateOf("timestamp")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        tracked: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, schema, key, ["timestamp", *tracked])
+        self._note = f"{path}/_key_ranges.json"
+
+    def create(self, rows: DataFrame, changes: DataFrame | None = None) -> None:
+        # A first upsert that failed may have left a note, which would not cover these rows.
+        self._write_note({})
+        super().create(rows, changes)
+
+    def _candidates(self, changes: DataFrame) -> DataFrame:
+        held = self._key_ranges()
+        if not held:
+            return self.store.read([])
+        # Keys are gathered in stretches that are longer the older they are, so they stay few.
+        key, newest = F.col(self.key), max(high for _, high in held.values())
+        stretch = F.floor(F.log1p(float(newest) - key) * 32)
+        older = changes.where(key <= newest).groupBy(stretch).agg(F.min(key), F.max(key))
+        sought = [(low, high) for _, low, high in older.collect()]
+        dates = [
+            date
+            for date, (least, greatest) in held.items()
+            if any(low <= greatest and least <= high for low, high in sought)
+        ]
+        return self.store.read(dates).where(in_ranges(self.key, sought))
+
+    def _read_around(self, partitions: list[str], hours: list[int]) -> DataFrame:
+        return self.store.read(partitions).where(in_hours("timestamp", hours))
+
+    def _hour(self) -> Column:
+        return slot("timestamp", HOUR)
+
+    def _announce(self, written: list[Row]) -> None:
+        ranges = self._key_ranges()
+        for row in written:
+            low, high = ranges.get(row[LOAD_DATE], (row.low, row.high))
+            ranges[row[LOAD_DATE]] = min(low, row.low), max(high, row.high)
+        self._write_note(ranges)
+
+    def _key_ranges(self) -> dict[str, Range]:
+        try:
+            ranges = files.read_json(self.store.spark, self._note)
+        except (Py4JJavaError, json.JSONDecodeError):
+            ranges = {}
+        if unnoted := set(self.store.partitions()).difference(ranges):
+            by_date = self.store.read(unnoted).groupBy(LOAD_DATE)
+            found = by_date.agg(F.min(self.key), F.max(self.key)).collect()
+            ranges |= {date: (low, high) for date, low, high in found}
+            self._write_note(ranges)
+        return ranges
+
+    def _write_note(self, ranges: dict[str, Range]) -> None:
+        files.write(self.store.spark, self._note, json.dumps(ranges).encode())

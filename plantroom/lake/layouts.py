@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -14,7 +13,6 @@ from plantroom.functions.clock import date_label, utc_day
 
 LOAD_DATE = "load_date"
 BATCH_ID = "batch_id"
-DEFAULT_BUCKETS = 4
 
 
 def in_batch(rows: DataFrame, batch_id: int | str) -> DataFrame:
@@ -56,23 +54,11 @@ class ByDateOf(Layout):
 
 
 @dataclass(frozen=True)
-class ByKeyHash(Layout):
-    """A fixed number of partitions, so that a few changed keys rewrite only a part of a table.
+class Undivided(Layout):
+    """All rows in one partition, for a table that has no date to be divided by."""
 
-    The number of buckets is no limit on parallelism: a large bucket is written by many tasks.
-    Labels carry it, as in ``2of4``, because it must stay the same for the life of a table.
-    """
-
-    key: str
-    buckets: int = DEFAULT_BUCKETS
-    column: ClassVar[str] = "key_bucket"
+    column: ClassVar[str] = "part"
+    only_label: ClassVar[str] = "all"
 
     def label(self) -> Column:
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)) + 1
-        return F.concat(bucket.cast("string"), F.lit(f"of{self.buckets}"))
-
-    def verify(self, partitions: Iterable[str]) -> None:
-        """Fail if a table's partitions show that it has another number of buckets."""
-        for label in partitions:
-            if not label.endswith(f"of{self.buckets}"):
-                raise ValueError(f"a table with bucket {label} cannot have {self.buckets} buckets")
+        return F.lit(self.only_label)

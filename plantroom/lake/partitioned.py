@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -12,14 +11,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from plantroom.lake.layouts import LOAD_DATE
 from plantroom.operators.rows import no_rows
 from plantroom.runtime import files
-from plantroom.runtime.concurrency import for_each
 
 # A write shuffles its rows by folder into this many slots, so that folders rarely share one.
 # Adaptive execution then merges small slots and splits large ones into tasks of even size.
 _SLOTS = 512
 
 # The values of these columns hardly ever repeat, so collecting a dictionary of them is in vain.
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     f"parquet.enable.dictionary#{column}": "false"
     for column in ("uuid", "id", "event_id", "timestamp", "ingested_at")
 }
@@ -41,23 +39,20 @@ class PartitionedTable:
 
     def partitions(self, among: Iterable[str] | None = None) -> list[str]:
         """The partitions that exist, optionally only those ``among`` the given ones."""
-        return self._labels(files.matching(self.spark, self.path, self._pattern(among)))
-
-    def sizes(self, partitions: Iterable[str]) -> dict[str, int]:
-        """The bytes stored in those of the given partitions that exist."""
-        labels = self.partitions(partitions)
-        names = [f"{self.column}={label}" for label in labels]
-        return dict(zip(labels, files.sizes(self.spark, self.path, names)))
+        return self._labels(files.matching(self.spark, self.path, self.pattern(among)))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Rows with their labels. Files of other partitions are not even listed."""
+        return self.read_folders(files.matching(self.spark, self.path, self.pattern(partitions)))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows, with their labels, of some existing folders relative to the table's own."""
         labels = [StructField(level, StringType()) for level in self._levels]
         schema = StructType([*self.schema, *labels])
-        folders = self._pattern(partitions) + (f"/{self.subcolumn}=*" if self.subcolumn else "")
-        if not files.matching(self.spark, self.path, folders):
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(f"{self.path}/{folders}")
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
     def read_partition(self, label: str) -> DataFrame:
         """The rows of one partition, without the partition column. Fails if it is missing."""
@@ -65,57 +60,31 @@ class PartitionedTable:
 
     def write_partition(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the content of one partition, even if there are none."""
-        writer = rows.selectExpr(*self.schema.names).write.options(**_WRITE_OPTIONS)
+        writer = rows.selectExpr(*self.schema.names).write.options(**WRITE_OPTIONS)
         writer.parquet(self._folder(label), mode="overwrite")
 
-    def overwrite(self, rows: DataFrame, order: Sequence[str] = (), folders: int = 0) -> None:
+    def empty_folder(self, folder: str) -> None:
+        """Write a folder that has lost all its rows, which `overwrite` would pass by."""
+        no_rows(self.spark, self.schema).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+
+    def overwrite(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Replace the innermost folders that ``rows`` fall in, and no others.
 
-        Spark stages the new files and swaps them in once every task has succeeded, so ``rows``
-        may be computed from this very table. Rebalancing gives a small folder one file and spreads
-        a large one over many tasks. If each of the folders has a bounded size, give the number of
-        ``folders``: many of them balance by themselves, and are better left whole. Files are
-        sorted by ``order``.
+        A crash can lose a folder's old rows before the new are in place, so it must be possible
+        to compute ``rows`` again without them. Rebalancing gives a small folder one file and
+        spreads a large one over many tasks. Files are sorted by ``order``.
         """
-        labelled = rows.selectExpr(*self.schema.names, *self._levels)
-        if folders > _SLOTS:
-            shuffled = labelled.repartition(*self._levels)
-        else:
-            shuffled = labelled.hint("rebalance", _SLOTS, *self._levels)
         (
-            shuffled.sortWithinPartitions(*self._levels, *order)
-            .write.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS)
+            rows.selectExpr(*self.schema.names, *self._levels)
+            .hint("rebalance", _SLOTS, *self._levels)
+            .sortWithinPartitions(*self._levels, *order)
+            .write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
             .parquet(self.path, mode="overwrite", partitionBy=self._levels)
         )
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Make ``rows`` the whole content of the given partitions, by default of the table.
-
-        A partition that gets no row keeps its old files through `overwrite`. That is how it is
-        recognised here, without a second pass over ``rows``, and then emptied.
-        """
-        data_files = f"{self._pattern(partitions)}/*.parquet"
-        before = set(files.matching(self.spark, self.path, data_files))
-        self.overwrite(rows)
-        left_over = before.intersection(files.matching(self.spark, self.path, data_files))
-        if left_over:
-            empty = partial(self.write_partition, no_rows(self.spark, self.schema))
-            for_each(self.spark, self._labels(left_over), empty)
-
-    def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Swap the stored rows that match ``keys`` for ``rows``, in their partitions only.
-
-        ``keys`` has the partition column too, and covers the keys of ``rows``, so that doing
-        this twice changes nothing.
-        """
-        touched = self.partitions_of(keys)
-        if touched:
-            bystanders = self.read(touched).join(keys, keys.columns, "left_anti")
-            self.replace(bystanders.unionByName(rows), touched)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in: one label per folder, however many rows."""
-        return sorted(row[0] for row in rows.select(self.column).distinct().collect())
+    def pattern(self, partitions: Iterable[str] | None) -> str:
+        """The glob for the folders of some partitions, or of all."""
+        return f"{self.column}=" + ("*" if partitions is None else f"{{{','.join(partitions)}}}")
 
     @property
     def _levels(self) -> list[str]:
@@ -124,8 +93,5 @@ class PartitionedTable:
     def _folder(self, label: str) -> str:
         return f"{self.path}/{self.column}={label}"
 
-    def _pattern(self, partitions: Iterable[str] | None) -> str:
-        return f"{self.column}=" + ("*" if partitions is None else f"{{{','.join(partitions)}}}")
-
     def _labels(self, paths: Iterable[str]) -> list[str]:
         return sorted({path.partition("/")[0].removeprefix(f"{self.column}=") for path in paths})

@@ -94,14 +94,21 @@ class SourceOrder(ChangeRule):
     """
 
     def screen(self, log: DataFrame, entity: Entity) -> DataFrame:
+        return self.judge(self.decoded(log, entity), entity)
+
+    def decoded(self, log: DataFrame, entity: Entity) -> DataFrame:
+        """Each message with all that `judge` needs, as unchecked text."""
+        return decode.messages(log, entity, keep=[*_POSITION, "msg_value"])
+
+    def judge(self, decoded: DataFrame, entity: Entity) -> DataFrame:
+        """Screen messages that are already `decoded`."""
         is_delete = f"op = '{decode.DELETE}'"
         subject = [
             f"IF({is_delete}, {'deleted_id' if name == 'id' else 'NULL'}, {name}) AS {name}"
             for name in entity.columns
         ]
-        messages = decode.messages(
-            log.where("msg_value IS NOT NULL"), entity, keep=[*_POSITION, "msg_value"]
-        ).selectExpr(f"* EXCEPT ({', '.join(entity.columns)})", *subject)
+        others = f"* EXCEPT ({', '.join(entity.columns)})"
+        messages = decoded.where("msg_value IS NOT NULL").selectExpr(others, *subject)
         judged = _with_verdict(
             with_types(messages, entity),
             missing=f"IF({is_delete}, {null_fields(['id'])}, {null_fields(entity.required)})",
@@ -133,6 +140,18 @@ ARRIVAL_ORDER = ArrivalOrder()
 SOURCE_ORDER = SourceOrder()
 
 
+def versioned_images(log: DataFrame, entity: Entity) -> DataFrame:
+    """The image of every message with its `VERSION`, unchecked."""
+    messages = decode.messages(log, entity, keep=_POSITION)
+    return messages.selectExpr(*entity.columns, _version(lsn="lsn"))
+
+
+def as_inserts(rows: DataFrame) -> DataFrame:
+    """Rows that never change, as changes that do nothing when they come a second time."""
+    first = f"CAST(struct(0, 0, 0) AS {VERSION_TYPE}) AS {VERSION}"
+    return rows.selectExpr("*", first, f"false AS {DELETED}")
+
+
 def without_repeats(screened: DataFrame, key: str) -> DataFrame:
     """The newest change of each key and one copy of each reject, found in the same shuffle."""
     return latest_per_key(screened, [key, REJECT], [VERSION])

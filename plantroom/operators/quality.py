@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from plantroom.entities import Entity
@@ -31,18 +32,25 @@ def _names_where(conditions: Mapping[str, str]) -> str:
 
 
 def split_complete(
-    rows: DataFrame, required: Sequence[str] | None = None
+    rows: DataFrame, required: Sequence[str] | None = None, greatest: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Split the distinct rows into those with every required column filled, and the others.
 
-    All columns are required by default. The incomplete rows name what they lack in
-    ``bad_fields``. Splitting comes before deduplicating, so each row is shuffled only once.
+    The columns in ``greatest`` don't tell rows apart; a row gets the greatest value of its copies.
+    All others are required by default. The incomplete rows name what they lack in ``bad_fields``.
+    Splitting comes before deduplicating, so each row is shuffled only once.
     """
-    required = list(required or rows.columns)
+    fields = rows.drop(*greatest).columns
+
+    def distinct(part: DataFrame) -> DataFrame:
+        kept = [F.max(name).alias(name) for name in greatest]
+        return part.groupBy(*fields).agg(*kept) if kept else part.distinct()
+
+    required = list(required or fields)
     is_incomplete = " OR ".join(f"`{name}` IS NULL" for name in required)
     complete, incomplete = rows.where(f"NOT ({is_incomplete})"), rows.where(is_incomplete)
-    flagged = incomplete.distinct().selectExpr("*", f"{null_fields(required)} AS bad_fields")
-    return complete.distinct(), flagged
+    flagged = distinct(incomplete).selectExpr("*", f"{null_fields(required)} AS bad_fields")
+    return distinct(complete), flagged
 
 
 def with_types(images: DataFrame, entity: Entity) -> DataFrame:

@@ -11,8 +11,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantroom.functions.clock import DAY, shifted, utc_day, utc_hour
+from plantroom.functions.clock import DAY, date_label, shifted, utc_day, utc_hour
 from plantroom.functions.measures import exact_energy, has_power, is_running, mean, percent, total
+from plantroom.lake.layouts import LOAD_DATE
 
 
 def top_energy_assets(hourly_energy: DataFrame, assets: DataFrame, count: int = 10) -> DataFrame:
@@ -102,12 +103,16 @@ def frequent_fault_assets(
 ) -> DataFrame:
     """Listed assets with more than ``threshold`` faults since ``days`` before ``today``.
 
-    ``today`` is the current UTC date by default. Faults dated after it count too.
+    ``today`` is the current UTC date by default. Faults dated after it count too. If the daily
+    faults come with their partition by event date, earlier dates are not opened.
     """
     current = utc_day(F.current_timestamp()) if today is None else F.lit(today)
     faults = f"total_faults_last_{days}_days"
+    first_day = F.date_sub(current, days)
+    if LOAD_DATE in daily_faults.columns:
+        daily_faults = daily_faults.where(F.col(LOAD_DATE) >= date_label(first_day))
     frequent = (
-        daily_faults.where(F.col("day") >= F.date_sub(current, days))
+        daily_faults.where(F.col("day") >= first_day)
         .groupBy("asset_id")
         .agg(F.sum("fault_count").alias(faults))
         .where(F.col(faults) > threshold)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantroom.entities import ENVIRONMENT_MEASURES
@@ -100,6 +100,26 @@ def site_daily_faults(daily_faults: DataFrame, assets: DataFrame, sites: DataFra
     )
 
 
+def building_daily_faults(daily_faults: DataFrame, daily_buildings: DataFrame) -> DataFrame:
+    """Daily faults by the building in which their asset was last seen, or else first seen.
+
+    The faults of assets that were never seen in one count under a null building. An asset has a
+    row per day at most on either side, so no asset is a hot key.
+    """
+    counts = ("fault_count", *SEVERITY_COUNTS)
+    stay = F.struct("day", "building_id", "site_id").alias("stay")
+    stays = daily_buildings.select("asset_id", "day", stay)
+    days = daily_faults.join(stays, ["asset_id", "day"], "full")
+    own_days = Window.partitionBy("asset_id")
+    place = F.coalesce(F.max("stay").over(own_days.orderBy("day")), F.min("stay").over(own_days))
+    return (
+        days.withColumn("place", place)
+        .dropna(subset="fault_count")
+        .groupBy("place.building_id", "day", "place.site_id")
+        .agg(*(F.sum(name).alias(name) for name in counts), F.count("*").alias("faulted_assets"))
+    )
+
+
 def site_local_day_energy(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Energy per listed site and day of its own calendar; UTC unless it names an IANA zone.
 

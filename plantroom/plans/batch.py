@@ -8,11 +8,13 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from plantroom.entities import Entity
 from plantroom.lake.folders import BRONZE, GOLD, QUARANTINE, SILVER, Lake
 from plantroom.lake.partitioned import PartitionedTable
 from plantroom.operators import decode, quality
+from plantroom.operators.changes import VERSION, VERSION_TYPE, versioned_images
 from plantroom.plans.gold import Aggregate, standard_aggregates
 from plantroom.runtime.concurrency import together
 from plantroom.runtime.scratch import cached
@@ -27,13 +29,20 @@ def start_of(load_date: str) -> datetime:
     return datetime.strptime(load_date, LOAD_DATE_FORMAT).replace(tzinfo=timezone.utc)
 
 
+def loaded_table(lake: Lake, layer: str, entity: Entity) -> PartitionedTable:
+    """An entity's own table in bronze, silver or gold, with all its load dates."""
+    position = [] if entity.is_fact else StructType.fromDDL(f"{VERSION} {VERSION_TYPE}")
+    return lake.table(layer, entity.table, StructType([*entity.text_schema, *position]))
+
+
 @dataclass(frozen=True)
 class BatchLoad:
     """One entity's load for one date.
 
     Each stage reads what the one before it stored and replaces only its own load date, so any
     stage can be run alone or retried later. A load keeps every distinct version of a row and
-    applies no deletes; for one current row per key, see `plantroom.plans.current`.
+    applies no deletes; for one current row per key, see `plantroom.plans.current`. The rows of a
+    dimension also keep their position in the log, which tells a reader the newest.
     """
 
     lake: Lake
@@ -47,11 +56,11 @@ class BatchLoad:
         """The entity's own table in a layer, with all its load dates."""
         if layer == QUARANTINE:
             return self._quarantine(self.entity.table)
-        return self.lake.table(layer, self.entity.table, self.entity.text_schema)
+        return loaded_table(self.lake, layer, self.entity)
 
     def read(self, layer: str) -> DataFrame:
         """What this load stored in a layer."""
-        return self.table(layer).read_partition(self.load_date)
+        return self.table(layer).read_partition(self.load_date).drop(VERSION)
 
     @property
     def malformed(self) -> PartitionedTable:
@@ -66,17 +75,20 @@ class BatchLoad:
 
     def to_bronze(self, log: DataFrame) -> None:
         """Land the image of every message, as unchecked text."""
-        self._write((self.table(BRONZE), decode.images(log, self.entity)))
+        images = decode.images if self.entity.is_fact else versioned_images
+        self._write((self.table(BRONZE), images(log, self.entity)))
 
     def to_silver(self, required: Sequence[str] | None = None) -> None:
         """Drop exact duplicates and quarantine rows that lack a required field, by default any."""
-        complete, incomplete = quality.split_complete(self.read(BRONZE), required)
+        landed = self.table(BRONZE).read_partition(self.load_date)
+        position = [] if self.entity.is_fact else [VERSION]
+        complete, incomplete = quality.split_complete(landed, required, position)
         self._write((self.table(SILVER), complete), (self.table(QUARANTINE), incomplete))
 
     def to_gold(self, aggregates: Sequence[Aggregate] | None = None) -> None:
         """Copy a dimension, or type a fact and write its aggregates, by default all of them."""
         if not self.entity.is_fact:
-            self._write((self.table(GOLD), self.read(SILVER)))
+            self._write((self.table(GOLD), self.table(SILVER).read_partition(self.load_date)))
             return
         wanted = standard_aggregates(self.entity) if aggregates is None else aggregates
         inputs = sorted({name for aggregate in wanted for name in aggregate.inputs})

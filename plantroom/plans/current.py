@@ -7,15 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from plantroom.entities import Entity
-from plantroom.lake.folders import GOLD, QUARANTINE, SILVER, Lake
-from plantroom.lake.keyed import BucketedTable, DatedTable
-from plantroom.lake.layouts import BATCH_ID, DEFAULT_BUCKETS, ByKeyHash, in_batch
+from plantroom.lake.folders import GOLD, QUARANTINE, RECEIPTS, SILVER, Lake
+from plantroom.lake.keyed import DatedTable, KeyedTable, Touched
+from plantroom.lake.layouts import BATCH_ID, Undivided, in_batch
 from plantroom.operators.changes import DELETED, VERSION, ChangeRule, without_repeats
 from plantroom.operators.quality import REJECT, accepted, rejected
 from plantroom.operators.rows import latest_per_key
@@ -25,8 +24,9 @@ from plantroom.runtime.scratch import cached
 
 # The batch id of messages that are applied outside a stream.
 BULK = "bulk"
-
-Result = TypeVar("Result")
+# The columns of facts that gold tables are grouped by, besides the time.
+_SUBJECTS = ("site_id", "asset_id")
+_RECEIPT = "msg_partition int, msg_offset bigint, outcome string"
 
 
 class SilverTables:
@@ -35,8 +35,7 @@ class SilverTables:
     Every step can be repeated: applying a batch again, in whole or after a failure halfway,
     gives the same tables as applying it once.
 
-    Facts are partitioned by event date, and dimensions into ``buckets`` by key. A job that needs
-    only some ``columns`` can keep just those, under a ``name`` of its own.
+    A job that needs only some ``columns`` can keep just those, under a ``name`` of its own.
     """
 
     def __init__(
@@ -44,7 +43,6 @@ class SilverTables:
         lake: Lake,
         entity: Entity,
         rule: ChangeRule,
-        buckets: int = DEFAULT_BUCKETS,
         name: str | None = None,
         columns: Sequence[str] | None = None,
     ) -> None:
@@ -55,8 +53,12 @@ class SilverTables:
         self.rule = rule
         self.name = name or entity.table
         table = (lake.spark, lake.path(SILVER, self.name), schema, key)
-        self.silver = DatedTable(*table) if entity.is_fact else BucketedTable(*table, buckets)
+        if entity.is_fact:
+            self.silver = DatedTable(*table, [name for name in _SUBJECTS if name in schema.names])
+        else:
+            self.silver = KeyedTable(*table, [entity.key])
         self.quarantine = lake.table(QUARANTINE, self.name, rule.reject_schema(entity), BATCH_ID)
+        self.receipts = lake.table(RECEIPTS, self.name, _RECEIPT, BATCH_ID)
 
     def rows(self) -> DataFrame:
         """The entity's current rows."""
@@ -83,35 +85,48 @@ class SilverTables:
 
     def apply(self, screened: DataFrame, batch_id: int | str) -> None:
         """Bring all tables up to date with one batch of screened messages."""
-        touched = self.update_silver(screened, batch_id)
-        if touched:
-            self.refresh_gold(touched)
+        self._take_in(screened, batch_id, self.apply_changes)
+
+    def apply_with_receipts(self, screened: DataFrame, batch_id: int | str) -> None:
+        """`apply` a batch, and note for each of its messages whether it was clean or rejected."""
+        outcome = f"IF({REJECT} IS NULL, 'clean', 'rejected') AS outcome"
+        with cached(screened):
+            self.receipts.overwrite(in_batch(screened.selectExpr(f"{VERSION}.*", outcome), batch_id))
+            self.apply(screened, batch_id)
+
+    def apply_changes(self, changes: DataFrame) -> None:
+        """Bring silver and gold up to date with changes that are unique by key and cheap to read."""
+        touched = self.silver.upsert(changes)
+        if touched.partitions:
+            self.revise_gold(touched)
 
-    def update_silver(self, screened: DataFrame, batch_id: int | str) -> list[str]:
-        """Quarantine the rejects, upsert the rest, and return the touched silver partitions."""
-        return self._take_in(screened, batch_id, self.silver.upsert)
+    def update_silver(self, screened: DataFrame, batch_id: int | str) -> None:
+        """Quarantine the rejects and upsert the rest. Applying the batch then completes gold."""
+        self._take_in(screened, batch_id, self.silver.upsert)
 
-    def refresh_gold(self, touched: Sequence[str] | None = None) -> None:
-        """Recompute what depends on some silver partitions, by default on all."""
+    def refresh_gold(self) -> None:
+        """Recompute the gold tables from all of silver."""
+
+    def revise_gold(self, touched: Touched) -> None:
+        """Recompute those rows of the gold tables that an upsert has affected."""
 
     def _take_in(
-        self, screened: DataFrame, batch_id: int | str, store: Callable[[DataFrame], Result]
-    ) -> Result:
+        self, screened: DataFrame, batch_id: int | str, store: Callable[[DataFrame], object]
+    ) -> None:
         """Decode a batch once, and hand its changes to ``store`` while its rejects are written."""
         with cached(without_repeats(screened, self.silver.key)) as messages:
             rejects = in_batch(rejected(messages), batch_id)
-            result, _ = together(
+            together(
                 self.lake.spark,
                 lambda: store(accepted(messages)),
                 lambda: self.quarantine.overwrite(rejects),
             )
-        return result
 
 
 class FactTables(SilverTables):
     """Facts by event date, however late they come, and their aggregates.
 
-    A touched date is aggregated anew from all its facts. Unlike a watermarked aggregation this
+    A touched group is aggregated anew from all its facts. Unlike a watermarked aggregation this
     drops no late row, and it takes back what a corrected or deleted row had contributed.
     """
 
@@ -127,33 +142,35 @@ class FactTables(SilverTables):
         super().__init__(lake, entity, rule, name=name, columns=columns)
         self.aggregates = aggregates
 
-    def refresh_gold(self, touched: Sequence[str] | None = None) -> None:
-        if self.aggregates:
-            facts = self.silver.read(touched)
-            for_each(
-                self.lake.spark,
-                self.aggregates,
-                lambda aggregate: aggregate.rebuild(self.lake, facts, touched),
-            )
+    def refresh_gold(self) -> None:
+        lake, facts = self.lake, self.silver.read()
+        for_each(lake.spark, self.aggregates, lambda each: each.rebuild(lake, facts))
+
+    def revise_gold(self, touched: Touched) -> None:
+        lake, facts = self.lake, self.silver.read(touched.partitions)
+        for_each(lake.spark, self.aggregates, lambda each: each.revise(lake, facts, touched))
 
 
 class DimensionTables(SilverTables):
     """A dimension whose gold table has exactly one row per business key."""
 
-    def __init__(
-        self, lake: Lake, entity: Entity, rule: ChangeRule, buckets: int = DEFAULT_BUCKETS
-    ) -> None:
-        super().__init__(lake, entity, rule, buckets)
-        self._layout = ByKeyHash(entity.key, buckets)
-        self._gold = lake.table(GOLD, entity.table, rule.row_schema(entity), self._layout.column)
+    def __init__(self, lake: Lake, entity: Entity, rule: ChangeRule) -> None:
+        super().__init__(lake, entity, rule)
+        schema = rule.row_schema(entity)
+        self._gold = lake.segmented(GOLD, entity.table, schema, [entity.key], Undivided.column)
 
     def gold(self) -> DataFrame:
-        return self._gold.read().drop(self._layout.column)
-
-    def refresh_gold(self, touched: Sequence[str] | None = None) -> None:
-        if self.silver.key == self.entity.key:
-            self._gold.replace(self.silver.read(touched), touched)
-            return
-        # Silver goes by id here, so a key that came back under a new id may be in it twice.
-        rows = latest_per_key(self.rows(), [self.entity.key], ["id"])
-        self._gold.replace(self._layout.assign(rows))
+        return self._gold.read().select(*self.entity.columns)
+
+    def refresh_gold(self) -> None:
+        self._gold.replace(self._one_per_key(self.silver.read()))
+
+    def revise_gold(self, touched: Touched) -> None:
+        keys = touched.places.select(Undivided.column, self.entity.key)
+        rows = self._one_per_key(self.silver.read().join(keys, keys.columns, "left_semi"))
+        self._gold.replace_groups(keys, rows, touched.partitions)
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        """If silver goes by id, a key that came back under a new id may be in it twice."""
+        is_by_id = self.silver.key != self.entity.key
+        return latest_per_key(rows, [self.entity.key], ["id"]) if is_by_id else rows

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantroom.entities import Entity, find_entity
 from plantroom.lake.folders import BRONZE, GOLD, SILVER, Lake
-from plantroom.lake.layouts import DEFAULT_BUCKETS
-from plantroom.operators.changes import ARRIVAL_ORDER, ChangeRule
+from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER, ChangeRule
 from plantroom.plans.batch import LOAD_DATE_FORMAT, BatchLoad
 from plantroom.plans.current import DimensionTables, FactTables
 from plantroom.plans.gold import Aggregate, standard_aggregates
@@ -32,10 +31,11 @@ BATCH_STAGES = (BATCH_EXTRACT, BATCH_SILVER, BATCH_GOLD)
 class Settings:
     """Where jobs read and write, and how.
 
-    ``source`` is needed only to extract. ``rollups`` adds the gold tables of whole buildings and
-    sites. For batch loads, ``incremental`` lands only new messages and ``optional_nulls`` passes
-    rows that lack only optional fields. The rest applies to streams; see `ChangeRule`, `ByKeyHash`
-    and `start_stream`.
+    ``source`` is needed only to extract, and carries the limit of a micro-batch and any options
+    for a broker. ``rollups`` adds the gold tables of whole buildings and sites. A full batch load
+    passes rows that lack only optional fields if given ``optional_nulls``. An ``incremental`` one
+    lands only new messages, and applies them in source order to one current row per key. The rest
+    applies to streams; see `ChangeRule` and `start_ingest`.
     """
 
     lake: Lake
@@ -44,17 +44,18 @@ class Settings:
     incremental: bool = False
     optional_nulls: bool = False
     rule: ChangeRule = ARRIVAL_ORDER
-    buckets: int = DEFAULT_BUCKETS
     continuous: bool = True
+    receipts: bool = False
 
     def aggregates(self, entity: Entity) -> tuple[Aggregate, ...]:
         return standard_aggregates(entity, self.rollups)
 
     def current_tables(self, entity: Entity) -> FactTables | DimensionTables:
-        """An entity's silver table with all the gold tables that its stream feeds."""
+        """The silver and gold tables that an entity's stream, or its incremental loads, keep."""
+        rule = SOURCE_ORDER if self.incremental else self.rule
         if entity.is_fact:
-            return FactTables(self.lake, entity, self.rule, self.aggregates(entity))
-        return DimensionTables(self.lake, entity, self.rule, self.buckets)
+            return FactTables(self.lake, entity, rule, self.aggregates(entity))
+        return DimensionTables(self.lake, entity, rule)
 
 
 def run_step(
@@ -78,21 +79,36 @@ def run_step(
         raise ValueError("extracting needs a source")
     _refuse_mixed_use(settings.lake, target, streaming=step == STREAM)
     if step == STREAM:
-        return start_ingest(settings.source, settings.current_tables(target), settings.continuous)
+        tables = settings.current_tables(target)
+        return start_ingest(settings.source, tables, settings.continuous, settings.receipts)
 
     today = datetime.now(timezone.utc).strftime(LOAD_DATE_FORMAT)
     load = BatchLoad(settings.lake, target, load_date or today)
-    if step == BATCH_SILVER:
+    if settings.incremental:
+        _run_incremental_stage(settings, step, target, load.load_date)
+    elif step == BATCH_SILVER:
         load.to_silver(target.required if settings.optional_nulls else None)
     elif step == BATCH_GOLD:
         load.to_gold(settings.aggregates(target))
-    elif settings.incremental:
-        IncrementalExtract(settings.lake, settings.source, target).run(load.load_date)
     else:
         load.to_bronze(settings.source.read(settings.lake.spark, target))
     return None
 
 
+def _run_incremental_stage(
+    settings: Settings, step: tuple[str, str, str], entity: Entity, load_date: str
+) -> None:
+    extract = IncrementalExtract(settings.lake, settings.source, entity)
+    tables = settings.current_tables(entity)
+    if step == BATCH_EXTRACT:
+        extract.run(load_date)
+    elif step == BATCH_SILVER:
+        tables.update_silver(extract.screened(load_date), load_date)
+    else:
+        # Silver has these changes already, so applying them only finds what gold has to redo.
+        tables.apply(extract.screened(load_date), load_date)
+
+
 def backfill(settings: Settings, entity: Entity, history: DataFrame) -> None:
     """Start the tables of an entity's stream from stored rows that its log no longer holds."""
     _refuse_mixed_use(settings.lake, entity, streaming=True)
@@ -101,8 +117,10 @@ def backfill(settings: Settings, entity: Entity, history: DataFrame) -> None:
 
 def refresh(settings: Settings, entity: Entity) -> None:
     """Recompute a stopped stream's gold tables from all of silver, as after adding rollups."""
-    _refuse_mixed_use(settings.lake, entity, streaming=True)
-    settings.current_tables(entity).refresh_gold()
+    _refuse_mixed_use(settings.lake, entity, streaming=not settings.incremental)
+    tables = settings.current_tables(entity)
+    tables.silver.recover()
+    tables.refresh_gold()
 
 
 def is_batch_loaded(lake: Lake, entity: Entity) -> bool:

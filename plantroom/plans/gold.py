@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantroom.entities import ENVIRONMENT_MEASURES, EVENTS, TELEMETRY, Entity
+from plantroom.functions.clock import date_label, utc_hour
+from plantroom.functions.ranges import in_hours
 from plantroom.lake.folders import GOLD, Lake
+from plantroom.lake.keyed import Touched
 from plantroom.lake.layouts import LOAD_DATE, ByDateOf, ByDay, Layout
 from plantroom.lake.partitioned import PartitionedTable
+from plantroom.lake.segmented import SegmentedTable
 from plantroom.operators import metrics, rollups
 from plantroom.operators.metrics import PLACEMENT
+from plantroom.runtime.scratch import cached
+
+BY_HOUR = ByDateOf("hour")
 
 
 @dataclass(frozen=True)
 class Aggregate:
     """A gold table computed from the columns ``inputs`` of typed facts.
 
-    No group spans two dates, so a date can be recomputed from its own facts.
+    No row draws on two values of the column ``subject`` or on two dates, nor in an hourly table on
+    two hours. So such a group can be recomputed from its own facts. Files are sorted by subject and
+    time, which lets a lookup skip most of them.
     """
 
     name: str
@@ -27,16 +38,51 @@ class Aggregate:
     inputs: tuple[str, ...]
     layout: Layout
     schema: str
+    subject: str = "asset_id"
+
+    @property
+    def order(self) -> list[str]:
+        return [self.subject, "hour" if self.layout == BY_HOUR else "day"]
 
     def table(self, lake: Lake) -> PartitionedTable:
         return lake.table(GOLD, self.name, self.schema)
 
-    def read(self, lake: Lake, dates: Iterable[str] | None = None) -> DataFrame:
+    def read(self, lake: Lake, dates: Collection[str] | None = None) -> DataFrame:
         return self.table(lake).read(dates).drop(LOAD_DATE)
 
-    def rebuild(self, lake: Lake, facts: DataFrame, dates: Iterable[str] | None = None) -> None:
+    def between(self, lake: Lake, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows of a span of event dates. The files of other dates are not opened."""
+        is_wanted = F.col(LOAD_DATE).between(date_label(F.lit(first)), date_label(F.lit(last)))
+        return self.table(lake).read().where(is_wanted).drop(LOAD_DATE)
+
+    def history(
+        self, lake: Lake, subject: str, period: tuple[datetime, datetime] | None = None
+    ) -> DataFrame:
+        """One subject's rows of an hourly table, optionally from a start until before an end."""
+        if period is None:
+            return self.read(lake).where(F.col(self.subject) == subject)
+        start, end = (instant.astimezone(timezone.utc) for instant in period)
+        rows = self.between(lake, start.date(), (end - timedelta(microseconds=1)).date())
+        is_within = (F.col("hour") >= F.lit(start)) & (F.col("hour") < F.lit(end))
+        return rows.where((F.col(self.subject) == subject) & is_within)
+
+    def rebuild(self, lake: Lake, facts: DataFrame, dates: Collection[str] | None = None) -> None:
         """Recompute some event dates, by default all, from all the facts of those dates."""
-        self.table(lake).replace(self.layout.assign(self.compute(facts)), dates)
+        self._segments(lake).replace(self.layout.assign(self.compute(facts)), dates)
+
+    def revise(self, lake: Lake, facts: DataFrame, touched: Touched) -> None:
+        """Recompute the groups that changed facts entered or left, from the facts of their dates."""
+        places, keys = touched.places, [LOAD_DATE, self.subject]
+        if self.layout == BY_HOUR:
+            facts = facts.where(in_hours("timestamp", touched.hours))
+            facts, places = (r.withColumn("hour", utc_hour("timestamp")) for r in (facts, places))
+            keys.append("hour")
+        with cached(places.select(*keys).distinct()) as groups:
+            rows = self.layout.assign(self.compute(facts.join(groups, keys, "left_semi")))
+            self._segments(lake).replace_groups(groups, rows, touched.partitions)
+
+    def _segments(self, lake: Lake) -> SegmentedTable:
+        return lake.segmented(GOLD, self.name, self.schema, self.order)
 
 
 _PLACEMENT_COLUMNS = "site_id string, building_id string, asset_id string"
@@ -45,14 +91,14 @@ HOURLY_ENERGY = Aggregate(
     "fact_hourly_energy",
     metrics.hourly_energy,
     (*PLACEMENT, "timestamp", "power_consumption"),
-    ByDateOf("hour"),
+    BY_HOUR,
     f"{_PLACEMENT_COLUMNS}, hour timestamp, total_power_consumption double",
 )
 HOURLY_ENVIRONMENT = Aggregate(
     "fact_hourly_environment",
     metrics.hourly_environment,
     (*PLACEMENT, "timestamp", *ENVIRONMENT_MEASURES),
-    ByDateOf("hour"),
+    BY_HOUR,
     f"{_PLACEMENT_COLUMNS}, hour timestamp, avg_temperature double, avg_humidity double,"
     " avg_pressure double, avg_vibration double",
 )
@@ -78,6 +124,7 @@ SITE_DAILY_ENERGY = Aggregate(
     ("site_id", "timestamp", "power_consumption"),
     ByDay(),
     "site_id string, day date, daily_energy double",
+    subject="site_id",
 )
 
 _LEVEL_COLUMNS = "rollup_level string, site_id string, building_id string"
@@ -89,14 +136,16 @@ ENERGY_ROLLUP = Aggregate(
     ByDay(),
     f"{_LEVEL_COLUMNS}, asset_id string, day date, total_power_consumption double,"
     " reading_count bigint, peak_hourly_consumption double",
+    subject="site_id",
 )
 ENVIRONMENT_ROLLUP = Aggregate(
     "fact_environment_rollup",
     rollups.environment_rollup,
     HOURLY_ENVIRONMENT.inputs,
-    ByDateOf("hour"),
+    BY_HOUR,
     f"{_LEVEL_COLUMNS}, hour timestamp, reading_count bigint, avg_temperature double,"
     " avg_humidity double, avg_pressure double, avg_vibration double",
+    subject="site_id",
 )
 UTILIZATION_ROLLUP = Aggregate(
     "fact_utilization_rollup",
@@ -105,6 +154,7 @@ UTILIZATION_ROLLUP = Aggregate(
     ByDay(),
     f"{_LEVEL_COLUMNS}, day date, running_readings bigint, total_readings bigint,"
     " utilization_pct double, reporting_assets bigint",
+    subject="site_id",
 )
 
 _STANDARD = {

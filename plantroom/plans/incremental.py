@@ -13,10 +13,12 @@ from plantroom.lake.folders import BRONZE, Lake
 from plantroom.lake.layouts import LOAD_DATE
 from plantroom.lake.partitioned import PartitionedTable
 from plantroom.operators import decode
+from plantroom.operators.changes import SOURCE_ORDER
+from plantroom.operators.rows import no_rows
 from plantroom.plans.batch import start_of
 from plantroom.runtime import files
 from plantroom.sources import offsets
-from plantroom.sources.logs import ChangeLog
+from plantroom.sources.logs import LOG_SCHEMA, ChangeLog
 from plantroom.sources.offsets import Offsets
 
 
@@ -29,12 +31,12 @@ class IncrementalExtract:
     """
 
     lake: Lake
-    source: ChangeLog
+    source: ChangeLog | None
     entity: Entity
 
     @property
     def bronze(self) -> PartitionedTable:
-        schema = self.entity.text_schema.add("msg_partition", "integer").add("msg_offset", "long")
+        schema = SOURCE_ORDER.decoded(no_rows(self.lake.spark, LOG_SCHEMA), self.entity).schema
         return self.lake.table(BRONZE, self.entity.table, schema)
 
     def run(self, load_date: str, until: datetime | None = None) -> None:
@@ -46,8 +48,11 @@ class IncrementalExtract:
         )
         unread = self.source.read(spark, self.entity, offsets.from_document(claim["after"]))
         claimed = unread.where(~offsets.is_after(offsets.from_document(claim["through"])))
-        images = decode.images(claimed, self.entity, keep=["msg_partition", "msg_offset"])
-        self.bronze.write_partition(images, load_date)
+        self.bronze.write_partition(SOURCE_ORDER.decoded(claimed, self.entity), load_date)
+
+    def screened(self, load_date: str) -> DataFrame:
+        """The messages that a run has landed, judged in source order. This needs no source."""
+        return SOURCE_ORDER.judge(self.bronze.read_partition(load_date), self.entity)
 
     def landed(self) -> DataFrame:
         """What bronze holds per load date and log partition."""

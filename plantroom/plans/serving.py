@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +13,16 @@ from plantroom.lake.folders import GOLD, SILVER, Lake
 from plantroom.lake.layouts import LOAD_DATE
 from plantroom.lake.partitioned import PartitionedTable
 from plantroom.operators import reports
+from plantroom.operators.changes import VERSION
+from plantroom.operators.metrics import PLACEMENT
 from plantroom.operators.quality import with_types
 from plantroom.operators.rows import latest_per_key
+from plantroom.plans.batch import loaded_table
 from plantroom.plans.entry import Settings, is_batch_loaded
-from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY
+from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY, HOURLY_ENVIRONMENT
+
+# The views of all lakes in a session have the same names, so a statement binds them at once.
+_NAMING_VIEWS = Lock()
 
 PARENTS_AND_CHILDREN = """
     WITH feeders AS (
@@ -28,7 +36,9 @@ PARENTS_AND_CHILDREN = """
            feeder_type AS parent_asset_type
     FROM {sites} AS sites
     JOIN {assets} AS fed ON fed.site_id = sites.site_id
-    LEFT JOIN feeders ON feeder_id = fed.parent_asset_id
+    -- Roots go by their own id, so that they don't all meet in the task of the null key.
+    LEFT JOIN feeders ON feeder_id = coalesce(fed.parent_asset_id, fed.asset_id)
+                     AND fed.parent_asset_id IS NOT NULL
     ORDER BY sites.site_id, feeder_id NULLS FIRST, asset_id
 """
 
@@ -43,55 +53,84 @@ def parents_and_children(
     """
     asset_columns = ["asset_id", "asset_name", "asset_type", "site_id", "parent_asset_id"]
     site_schema = ", ".join(f"{name} string" for name in ("site_id", *site_columns))
-    lake.expose(GOLD, ASSETS.table, ASSETS.schema_of(asset_columns))
-    lake.expose(GOLD, site_table, site_schema)
-    return lake.spark.sql(PARENTS_AND_CHILDREN.format(assets=ASSETS.table, sites=site_table))
+    with _NAMING_VIEWS:
+        lake.expose(GOLD, ASSETS.table, ASSETS.schema_of(asset_columns))
+        lake.expose(GOLD, site_table, site_schema)
+        return lake.spark.sql(PARENTS_AND_CHILDREN.format(assets=ASSETS.table, sites=site_table))
+
 
+def asset_history(
+    lake: Lake, asset_id: str, period: tuple[datetime, datetime] | None = None
+) -> DataFrame:
+    """One asset's hourly energy and environment, optionally from a start until before an end."""
+    energy = HOURLY_ENERGY.history(lake, asset_id, period)
+    environment = HOURLY_ENVIRONMENT.history(lake, asset_id, period)
+    return energy.join(environment, [*PLACEMENT, "hour"], "right")
 
-def open_tables(settings: Settings, load_date: str | None = None) -> dict[str, DataFrame]:
+
+def open_tables(
+    settings: Settings, load_date: str | None = None, entities: Sequence[Entity] = ENTITIES
+) -> dict[str, DataFrame]:
     """The typed dimensions, facts and aggregates of a lake, by the names of their folders.
 
     It makes no difference whether batch loads or streams wrote them, and a table that was never
-    written is empty. Batch loads are read as of ``load_date``, by default the latest.
+    written is empty. Full loads are read as of ``load_date``, by default the latest. Aggregates
+    that are partitioned by event date have it as ``load_date``, for filters that skip dates.
     """
+    if load_date and settings.incremental:
+        raise ValueError("incremental loads keep only the current state, not that of each date")
     tables = {}
-    for entity in ENTITIES:
-        if is_batch_loaded(settings.lake, entity):
+    for entity in entities:
+        if is_batch_loaded(settings.lake, entity) and not settings.incremental:
             tables |= _loaded_tables(settings, entity, load_date)
         else:
-            tables |= _streamed_tables(settings, entity)
+            tables |= _current_tables(settings, entity)
     return tables
 
 
-def _streamed_tables(settings: Settings, entity: Entity) -> dict[str, DataFrame]:
+def run_sql(
+    settings: Settings,
+    statement: str,
+    load_date: str | None = None,
+    entities: Sequence[Entity] = ENTITIES,
+) -> DataFrame:
+    """Expose the `open_tables` to SQL under their names, and give the result of a statement."""
+    tables = open_tables(settings, load_date, entities)
+    with _NAMING_VIEWS:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return settings.lake.spark.sql(statement)
+
+
+def _current_tables(settings: Settings, entity: Entity) -> dict[str, DataFrame]:
     current = settings.current_tables(entity)
     rows = current.rows() if entity.is_fact else current.gold()
-    if settings.rule.row_schema(entity) != entity.schema:
+    if current.rule.row_schema(entity) != entity.schema:
         rows = with_types(rows, entity).select("typed.*")
-    aggregates = {each.name: each.read(settings.lake) for each in settings.aggregates(entity)}
-    return {entity.table: rows, **aggregates}
+    gold = {each.name: each.table(settings.lake).read() for each in settings.aggregates(entity)}
+    return {entity.table: rows, **gold}
 
 
 def _loaded_tables(settings: Settings, entity: Entity, as_of: str | None) -> dict[str, DataFrame]:
-    """A full load repeats all earlier ones, so only the last is read; incremental ones add up.
+    """A full load repeats all earlier ones, so only the last is read.
 
-    A load keeps all versions of a dimension's row, but not their order. One of them stands for
-    the key here, always the same, so that a join with the dimension counts no fact twice.
+    It keeps all versions of a dimension's row. The newest stands for the key here, so that a join
+    with the dimension counts no fact twice.
     """
 
     def loads(table: PartitionedTable) -> DataFrame:
         dates = [date for date in table.partitions() if as_of is None or date <= as_of]
-        return table.read(dates if settings.incremental else dates[-1:])
+        return table.read(dates[-1:]).drop(LOAD_DATE)
 
     lake, layer = settings.lake, SILVER if entity.is_fact else GOLD
-    checked = with_types(loads(lake.table(layer, entity.table, entity.text_schema)), entity)
+    checked = with_types(loads(loaded_table(lake, layer, entity)), entity)
     if entity.is_fact:
         rows = checked.where("malformed IS NULL").select("typed.*")
     else:
-        versions = checked.select("typed.*", LOAD_DATE)
-        rows = latest_per_key(versions, [entity.key], [LOAD_DATE, "id", *entity.columns])
+        versions = checked.select("typed.*", VERSION)
+        rows = latest_per_key(versions, [entity.key], [VERSION]).drop(VERSION)
     aggregates = {each.name: loads(each.table(lake)) for each in settings.aggregates(entity)}
-    return {name: each.drop(LOAD_DATE) for name, each in {entity.table: rows, **aggregates}.items()}
+    return {entity.table: rows, **aggregates}
 
 
 def _by_site_day(answer: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

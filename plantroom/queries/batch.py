@@ -3,23 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantroom.entities import DIMENSIONS, ENTITIES, EVENTS, TELEMETRY, Entity
+from plantroom.entities import ASSETS, DIMENSIONS, ENTITIES, EVENTS, TELEMETRY, Entity
 from plantroom.lake.folders import BRONZE, GOLD, QUARANTINE, SILVER, Lake
-from plantroom.operators.rows import by_dimension
+from plantroom.operators.changes import SOURCE_ORDER
+from plantroom.operators.rows import by_dimension, union_all
 from plantroom.plans import gold
 from plantroom.plans.batch import BatchLoad, start_of
+from plantroom.plans.current import FactTables, SilverTables
 from plantroom.plans.entry import BATCH_GOLD, BATCH_SILVER, BATCH_STAGES, Settings, run_step
 from plantroom.plans.incremental import IncrementalExtract
 from plantroom.plans.inventory import row_counts
+from plantroom.plans.serving import run_sql
 from plantroom.runtime.concurrency import for_each
+from plantroom.runtime.scratch import materialize
 from plantroom.sources.logs import StoredLog
 
 RUN_DATE = "20240408"
 
+_ENERGY_BY_ASSET = """
+    SELECT asset_id, asset_name,
+           double(energy) AS total_energy_consumption, coalesce(totals, 0) AS hourly_rows
+    FROM dim_assets LEFT JOIN (
+        SELECT asset_id, sum(total_power_consumption::decimal(28, 3)) AS energy, count(*) AS totals
+        FROM fact_hourly_energy GROUP BY asset_id
+    ) USING (asset_id)
+"""
+
 
 def bronze_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """The image of every telemetry message, as landed in bronze.
@@ -135,6 +149,28 @@ def incremental_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return extract.landed()
 
 
+def incremental_energy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each asset's energy under its current name, after each of three incremental loads.
+
+    A reading that a later load delivers again, corrects or deletes is never counted twice.
+    """
+    lake = Lake.fresh(spark)
+    settings, reports = Settings(lake, StoredLog(folder), incremental=True), []
+    assets = settings.current_tables(ASSETS)
+    readings = FactTables(lake, TELEMETRY, SOURCE_ORDER, [gold.HOURLY_ENERGY])
+
+    def load(load_date: str, tables: SilverTables) -> None:
+        extract = IncrementalExtract(lake, settings.source, tables.entity)
+        extract.run(load_date, until=None if load_date == RUN_DATE else start_of(load_date))
+        tables.apply(extract.screened(load_date), load_date)
+
+    for load_date in ("20240403", "20240406", RUN_DATE):
+        for_each(spark, [assets, readings], partial(load, load_date))
+        answer = run_sql(settings, _ENERGY_BY_ASSET, entities=[ASSETS, TELEMETRY])
+        reports.append(materialize(answer.select(F.lit(load_date).alias("load_date"), "*")))
+    return union_all(reports)
+
+
 def _landed(lake: Lake, folder: str, entity: Entity) -> BatchLoad:
     load = BatchLoad(lake, entity, RUN_DATE)
     load.to_bronze(StoredLog(folder).read(lake.spark, entity))

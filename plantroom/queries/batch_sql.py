@@ -1,6 +1,6 @@
 """The results of `plantroom.queries.batch`, stated in DuckDB's SQL."""
 
-from plantroom.entities import DIMENSIONS, ENTITIES, EVENTS, TELEMETRY
+from plantroom.entities import ASSETS, DIMENSIONS, ENTITIES, EVENTS, TELEMETRY
 from plantroom.queries import shared_sql as sql
 
 BRONZE_TELEMETRY = f"SELECT *, '20240408' AS load_date FROM ({sql.images(TELEMETRY)})"
@@ -51,3 +51,30 @@ INCREMENTAL_EXTRACTS = f"""
     FROM {sql.messages(TELEMETRY)} JOIN ends USING (msg_partition)
     GROUP BY ALL
 """
+
+
+def _energy_after_load(load_date: str, has_arrived: str) -> str:
+    def landed(log: str) -> str:
+        return f"""{log} AS (
+            FROM main.{log} QUALIFY msg_offset
+                <= max(msg_offset) FILTER ({has_arrived}) OVER (PARTITION BY msg_partition))"""
+
+    return f"""(
+        WITH {landed(ASSETS.log_name)}, {landed(TELEMETRY.log_name)},
+        named AS (
+            FROM ({sql.surviving_rows(ASSETS)}) QUALIFY id = max(id) OVER (PARTITION BY asset_id)
+        )
+        SELECT '{load_date}' AS load_date, asset_id, asset_name,
+               sum(total_power_consumption) AS total_energy_consumption, count(hour) AS hourly_rows
+        FROM named LEFT JOIN ({sql.hourly_energy(sql.surviving_rows(TELEMETRY))}) USING (asset_id)
+        GROUP BY ALL
+    )"""
+
+
+INCREMENTAL_ENERGY_REPORT = " UNION ALL ".join(
+    [
+        _energy_after_load("20240403", "msg_time < TIMESTAMPTZ '2024-04-03 00:00:00+00'"),
+        _energy_after_load("20240406", "msg_time < TIMESTAMPTZ '2024-04-06 00:00:00+00'"),
+        _energy_after_load("20240408", "true"),
+    ]
+)

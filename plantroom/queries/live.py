@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from plantroom.entities import ASSETS, EVENTS, SITES, TELEMETRY, Entity
+from plantroom.entities import ASSETS, EVENTS, SITES, TELEMETRY
 from plantroom.lake.folders import Lake
 from plantroom.runtime.concurrency import for_each
-from plantroom.runtime.scratch import scratch_folder
-from plantroom.sources.logs import ReplayedLog
-from plantroom.sources.tables import read_stored, replay_stored
+from plantroom.sources.replay import replay_log, replay_stored
+from plantroom.sources.tables import read_stored
 from plantroom.streaming.alerts import EnergyAlertTables
 from plantroom.streaming.fault_context import FaultContext
 from plantroom.streaming.incidents import Incidents
@@ -23,7 +24,7 @@ def asset_status(spark: SparkSession, folder: str) -> DataFrame:
     Silence is measured against the latest arrival in the stream, not against the wall clock.
     """
     status = AssetStatus(Lake.fresh(spark), read_stored(spark, folder, ASSETS))
-    status.start(_replayed(spark, folder, TELEMETRY)).awaitTermination()
+    status.start(replay_stored(spark, folder, TELEMETRY)).awaitTermination()
     return status.read()
 
 
@@ -33,7 +34,7 @@ def event_incidents(spark: SparkSession, folder: str) -> DataFrame:
     One problem sets off many warnings, alarms and faults, but should call staff out only once.
     """
     incidents = Incidents(Lake.fresh(spark))
-    incidents.start(_replayed(spark, folder, EVENTS)).awaitTermination()
+    incidents.start(replay_stored(spark, folder, EVENTS)).awaitTermination()
     return incidents.read()
 
 
@@ -43,7 +44,7 @@ def fault_context(spark: SparkSession, folder: str) -> DataFrame:
     A reading that arrives after its fault is still added to the summary.
     """
     context = FaultContext(Lake.fresh(spark))
-    streams = for_each(spark, [EVENTS, TELEMETRY], lambda entity: _replayed(spark, folder, entity))
+    streams = for_each(spark, [EVENTS, TELEMETRY], partial(replay_stored, spark, folder))
     context.start(*streams).awaitTermination()
     return context.read()
 
@@ -55,9 +56,5 @@ def site_energy_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = EnergyAlertTables(Lake.fresh(spark), read_stored(spark, folder, SITES))
     tables.backfill(read_stored(spark, folder, TELEMETRY))
-    catch_up(ReplayedLog(folder), tables)
+    catch_up(replay_log(spark, folder, TELEMETRY), tables)
     return tables.alerts()
-
-
-def _replayed(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    return replay_stored(spark, folder, entity, spool=scratch_folder(spark))

@@ -143,5 +143,5 @@ def _quarantine(rows: DataFrame, name: str) -> DataFrame:
     """Store rows in a quarantine table with one partition per entity, and read them back."""
     lake = Lake.fresh(rows.sparkSession)
     table = lake.table(QUARANTINE, name, rows.drop("entity").schema, "entity")
-    table.replace(rows)
+    table.overwrite(rows)
     return leading(table.read(), "entity")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import StreamingQueryException
@@ -9,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantroom.entities import ASSETS, EVENTS, TELEMETRY
+from plantroom.functions.clock import utc_day
 from plantroom.lake.folders import GOLD, Lake
-from plantroom.operators.changes import ARRIVAL_ORDER
+from plantroom.lake.segmented import SegmentedTable
+from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER, newest_writes
 from plantroom.operators.reconciliation import silver_against_gold
+from plantroom.operators.rows import union_all
 from plantroom.plans.current import DimensionTables, FactTables, SilverTables
-from plantroom.plans.gold import HOURLY_ENERGY
-from plantroom.runtime.scratch import scratch_folder
+from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY
+from plantroom.runtime.scratch import materialize, scratch_folder
 from plantroom.sources import offsets
-from plantroom.sources.logs import ReplayedLog, StoredLog
+from plantroom.sources.logs import StoredLog
+from plantroom.sources.replay import replay_log
+from plantroom.sources.tables import read_stored
 from plantroom.streaming.ingest import catch_up
 
 MIDWEEK = datetime(2024, 4, 4, tzinfo=timezone.utc)
@@ -73,7 +79,7 @@ def crashed_energy_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     The two energies agree if the replay has repaired every date of the failed micro-batch.
     """
-    source = ReplayedLog(folder)
+    source = replay_log(spark, folder, TELEMETRY)
     tables = _FailingOnce(Lake.fresh(spark), TELEMETRY, ARRIVAL_ORDER, [HOURLY_ENERGY])
     try:
         catch_up(source, tables)
@@ -82,3 +88,48 @@ def crashed_energy_stream(spark: SparkSession, folder: str) -> DataFrame:
             raise
         catch_up(source, tables)
     return silver_against_gold(tables.rows(), HOURLY_ENERGY.read(tables.lake))
+
+
+class _DrillFailure(RuntimeError):
+    """A failure that a drill has caused on purpose."""
+
+
+class _DyingStore(SegmentedTable):
+    """A table whose commit stops for good after its first change to the stored files."""
+
+    def _rewrite(self, staged: str, folders: list[str]) -> None:
+        # The worst moment: a segment has lost its old files and not yet got the new ones.
+        self._folders.empty_folder(folders[0])
+        raise _DrillFailure
+
+    def _add_new_files(self, staged: str, new: list[str]) -> None:
+        super()._add_new_files(staged, new[:1])
+        raise _DrillFailure
+
+
+def interrupted_event_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per day before an upsert, after its commit died halfway, and after it ran again.
+
+    Reopening the table finishes the commit from its staged files, so no row is lost or doubled.
+    """
+    lake, log = Lake.fresh(spark), StoredLog(folder).read(spark, EVENTS)
+    winners = materialize(newest_writes(SOURCE_ORDER.changes(log, EVENTS), "id"))
+    doomed, reopened = (FactTables(lake, EVENTS, SOURCE_ORDER, [DAILY_FAULTS]) for _ in range(2))
+
+    def census(name: str) -> DataFrame:
+        days = reopened.rows().groupBy(utc_day("timestamp").alias("day"))
+        return materialize(days.agg(F.count("*").alias(name)))
+
+    doomed.backfill(read_stored(spark, folder, EVENTS))
+    counts = [census("events_before")]
+    sound = doomed.silver.store
+    doomed.silver.store = _DyingStore(spark, sound.path, sound.schema, sound.order)
+    with suppress(_DrillFailure):
+        doomed.apply_changes(winners)
+    reopened.silver.recover()
+    counts.append(census("events_reopened"))
+    reopened.apply_changes(winners)
+    faults = DAILY_FAULTS.read(lake).selectExpr("day", "fault_count AS faults_after")
+    stacked = union_all([*counts, census("events_after"), faults])
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns[1:])
+    return stacked.groupBy("day").agg(*totals)

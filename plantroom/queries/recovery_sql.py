@@ -25,3 +25,20 @@ CRASHED_ENERGY_STREAM = f"""
            sum(power_consumption)::DOUBLE AS gold_energy
     FROM ({sql.last_arrived(TELEMETRY)}) GROUP BY ALL
 """
+
+# Reopening finishes the interrupted commit, so every reopened day is already new.
+INTERRUPTED_EVENT_UPSERT = f"""
+    WITH winners AS (
+        SELECT id, timestamp, event_type FROM {sql.valid_changes(EVENTS)} WHERE op <> 'd'
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY {sql.NEWEST_FIRST}) = 1
+    ),
+    versions AS (
+        SELECT timestamp, event_type, false AS was_there, true AS is_there FROM winners
+        UNION ALL
+        SELECT timestamp, event_type, true, id NOT IN (SELECT id FROM winners) FROM asset_events
+    )
+    SELECT {sql.day()} AS day, count(*) FILTER (was_there) AS events_before,
+           count(*) FILTER (is_there) AS events_reopened, count(*) FILTER (is_there) AS events_after,
+           count(*) FILTER (is_there AND event_type = 'Fault') AS faults_after
+    FROM versions GROUP BY ALL
+"""

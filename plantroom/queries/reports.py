@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantroom.entities import ASSETS, EVENTS, SITES, TELEMETRY, Entity
 from plantroom.lake.folders import GOLD, Lake
 from plantroom.operators import reports
-from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY, Aggregate
-from plantroom.runtime.concurrency import together
+from plantroom.operators.rows import union_all
+from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY, HOURLY_ENVIRONMENT, Aggregate
+from plantroom.plans.serving import asset_history
+from plantroom.runtime.concurrency import for_each, together
 from plantroom.sources.tables import read_several, read_stored
 
 EXPORTED_AT = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
+_in_march = partial(datetime, 2024, 3, tzinfo=timezone.utc)
+# Half a day of a busy asset, a week of another, and the whole life of a third.
+LOOKUPS = (
+    ("AS-0000001", (_in_march(12, 6), _in_march(12, 18))),
+    ("AS-0000004", (_in_march(18), _in_march(25))),
+    ("AS-0000007", None),
+)
+
 
 def top_energy_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The ten assets that used the most energy.
@@ -67,6 +80,23 @@ def building_hourly_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return reports.building_hourly_utilization(read_stored(spark, folder, TELEMETRY))
 
 
+def asset_history_lookups(
+    spark: SparkSession,
+    folder: str,
+    lookups: Sequence[tuple[str, tuple[datetime, datetime] | None]] = LOOKUPS,
+) -> DataFrame:
+    """The hourly energy and environment of single assets, looked up in sorted gold tables.
+
+    A lookup opens only the dates of its period, and there skips the files of other assets.
+    """
+    lake, readings = Lake.fresh(spark), read_stored(spark, folder, TELEMETRY)
+    for_each(spark, [HOURLY_ENERGY, HOURLY_ENVIRONMENT], lambda each: each.rebuild(lake, readings))
+    return union_all(
+        asset_history(lake, *lookup).select(F.lit(number).alias("lookup_no"), "*")
+        for number, lookup in enumerate(lookups, start=1)
+    )
+
+
 def _gold(
     spark: SparkSession, folder: str, fact: Entity, aggregate: Aggregate, dimension: Entity
 ) -> tuple[DataFrame, DataFrame]:
@@ -77,4 +107,4 @@ def _gold(
         lambda: aggregate.rebuild(lake, read_stored(spark, folder, fact)),
         lambda: lake.publish(GOLD, dimension.table, read_stored(spark, folder, dimension)),
     )
-    return aggregate.read(lake), members
+    return aggregate.table(lake).read(), members

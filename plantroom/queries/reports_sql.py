@@ -50,3 +50,18 @@ BUILDING_HOURLY_UTILIZATION = f"""
            avg(CASE WHEN operating_mode = 'running' THEN 100 ELSE 0 END) AS utilization_pct
     FROM iot_telemetry GROUP BY ALL ORDER BY ALL
 """
+
+ASSET_HISTORY_LOOKUPS = f"""
+    WITH lookups(lookup_no, wanted, first_hour, end_hour) AS (
+        VALUES (1, 'AS-0000001', '2024-03-12 06:00:00+00', '2024-03-12 18:00:00+00'),
+               (2, 'AS-0000004', '2024-03-18 00:00:00+00', '2024-03-25 00:00:00+00'),
+               (3, 'AS-0000007', '-infinity', 'infinity')
+    )
+    SELECT lookup_no, site_id, building_id, asset_id, {sql.hour()} AS hour,
+           sum(power_consumption)::DOUBLE AS total_power_consumption,
+           avg(temperature) AS avg_temperature, avg(humidity) AS avg_humidity,
+           avg(pressure) AS avg_pressure, avg(vibration) AS avg_vibration
+    FROM iot_telemetry JOIN lookups ON asset_id = wanted
+    WHERE timestamp >= first_hour::TIMESTAMPTZ AND timestamp < end_hour::TIMESTAMPTZ
+    GROUP BY ALL
+"""

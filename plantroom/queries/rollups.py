@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantroom.entities import ASSETS, EVENTS, SITES, TELEMETRY
+from plantroom.entities import ASSETS, BUILDINGS, EVENTS, SITES, TELEMETRY
 from plantroom.lake.folders import GOLD, Lake
 from plantroom.lake.layouts import ByDay
-from plantroom.operators import metrics, rollups, sketches, timeseries
+from plantroom.operators import metrics, rollups, sketches, timeseries, usage
 from plantroom.plans import gold
 from plantroom.sources.tables import read_several, read_stored
 
@@ -37,6 +37,17 @@ def site_daily_faults(spark: SparkSession, folder: str) -> DataFrame:
     return Lake.fresh(spark).publish(GOLD, "fact_site_daily_faults", rows, ByDay())
 
 
+def building_daily_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold table of daily faults per building.
+
+    An event names no building, so it gets the one that its asset's readings showed at the time.
+    """
+    events, readings, buildings = read_several(spark, folder, EVENTS, TELEMETRY, BUILDINGS)
+    stays = usage.daily_buildings(readings, buildings)
+    rows = rollups.building_daily_faults(metrics.daily_faults(events), stays)
+    return Lake.fresh(spark).publish(GOLD, "fact_building_daily_faults", rows, ByDay())
+
+
 def asset_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The gold table that serves all daily figures of an asset in one row."""
     rows = rollups.asset_daily_summary(*read_several(spark, folder, TELEMETRY, EVENTS, ASSETS))

@@ -106,3 +106,30 @@ TIME_WEIGHTED_USAGE = """
            sum(power_consumption * held / 3600) AS energy_kwh
     FROM pieces WHERE held > 0 GROUP BY ALL
 """
+
+BUILDING_DAILY_FAULTS = f"""
+    WITH seen AS (
+        SELECT asset_id, building_id, {sql.day()} AS seen_on,
+               count(*) OVER (PARTITION BY asset_id, building_id, {sql.day()}) AS that_day,
+               count(*) OVER (PARTITION BY asset_id, building_id) AS overall
+        FROM iot_telemetry SEMI JOIN buildings USING (building_id) WHERE {sql.PLAUSIBLE}
+    ),
+    stays AS (
+        SELECT asset_id, seen_on,
+               first(building_id ORDER BY that_day DESC, overall DESC, building_id) AS building_id
+        FROM seen GROUP BY ALL
+    ),
+    faults AS (SELECT *, {sql.day()} AS day FROM asset_events WHERE event_type = 'Fault'),
+    placed AS (
+        SELECT id, asset_id, day, severity, coalesce(
+            arg_max(building_id, seen_on) FILTER (seen_on <= day), arg_min(building_id, seen_on)
+        ) AS building_id
+        FROM faults LEFT JOIN stays USING (asset_id) GROUP BY ALL
+    )
+    SELECT building_id, day, site_id, count(*) AS fault_count,
+           count(*) FILTER (severity = 'High') AS high_severity_count,
+           count(*) FILTER (severity = 'Medium') AS medium_severity_count,
+           count(*) FILTER (severity = 'Low') AS low_severity_count,
+           count(DISTINCT asset_id) AS faulted_assets
+    FROM placed LEFT JOIN buildings USING (building_id) GROUP BY ALL
+"""

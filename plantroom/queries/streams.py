@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +14,13 @@ from plantroom.lake.folders import GOLD, SILVER, Lake
 from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER
 from plantroom.operators.rows import by_dimension
 from plantroom.plans import gold
-from plantroom.plans.current import DimensionTables, FactTables
+from plantroom.plans.current import DimensionTables, FactTables, SilverTables
 from plantroom.plans.entry import STREAM, Settings, run_step
 from plantroom.plans.inventory import row_counts
 from plantroom.runtime.concurrency import for_each
-from plantroom.sources.logs import ReplayedLog
-from plantroom.sources.tables import read_stored
+from plantroom.sources.logs import StoredLog
+from plantroom.sources.replay import cut_log, replay_log
+from plantroom.sources.tables import FILE_ROWS, read_stored
 from plantroom.streaming.ingest import catch_up
 
 
@@ -26,7 +31,7 @@ def gold_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake = Lake.fresh(spark)
     tables = {entity: DimensionTables(lake, entity, ARRIVAL_ORDER) for entity in DIMENSIONS}
-    for_each(spark, tables.values(), lambda dimension: catch_up(ReplayedLog(folder), dimension))
+    for_each(spark, tables.values(), partial(_replay, folder))
     return by_dimension(
         lambda entity: tables[entity].gold().select(F.col(entity.key).alias("business_key"), "*"),
     )
@@ -76,13 +81,32 @@ def gold_daily_faults(spark: SparkSession, folder: str) -> DataFrame:
 
 def whole_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Run all six streams into one lake through the entry point, and count each table's rows."""
-    settings = Settings(Lake.fresh(spark), ReplayedLog(folder), continuous=False)
-    for_each(
-        spark,
-        ENTITIES,
-        lambda entity: run_step(settings, *STREAM, entity.model, entity.name).awaitTermination(),
-    )
-    return row_counts(settings.lake, [SILVER, GOLD])
+    lake = Lake.fresh(spark)
+
+    def run_stream(entity: Entity) -> None:
+        settings = Settings(lake, replay_log(spark, folder, entity), continuous=False)
+        run_step(settings, *STREAM, entity.model, entity.name).awaitTermination()
+
+    for_each(spark, ENTITIES, run_stream)
+    return row_counts(lake, [SILVER, GOLD])
+
+
+def limited_backlog(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+    """Each telemetry message with its outcome and the micro-batch that worked it off.
+
+    No micro-batch takes more than ``limit`` messages, by default a sixth of the log. So a long
+    backlog makes more micro-batches rather than larger ones.
+    """
+    log = StoredLog(folder).read(spark, TELEMETRY)
+    limit = limit or max(math.ceil(log.count() / 6), 1)
+    file_messages = min(max(limit // spark.sparkContext.defaultParallelism, 1), FILE_ROWS)
+    backlog = cut_log(log.orderBy("msg_offset"), TELEMETRY, file_messages)
+    source = replace(backlog, batch_messages=limit)
+    settings = Settings(Lake.fresh(spark), source, continuous=False, receipts=True)
+    run_step(settings, *STREAM, TELEMETRY.model, TELEMETRY.name).awaitTermination()
+    receipts = settings.current_tables(TELEMETRY).receipts
+    number = (F.col(receipts.column).cast("int") + 1).alias("batch_no")
+    return receipts.read().select(*receipts.schema.names, number)
 
 
 def backfilled_daily_faults(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +116,19 @@ def backfilled_daily_faults(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = FactTables(Lake.fresh(spark), EVENTS, SOURCE_ORDER, [gold.DAILY_FAULTS])
     tables.backfill(read_stored(spark, folder, EVENTS))
-    catch_up(ReplayedLog(folder), tables)
+    _replay(folder, tables)
     return gold.DAILY_FAULTS.read(tables.lake)
 
 
+def _replay(folder: str, tables: SilverTables) -> None:
+    catch_up(replay_log(tables.lake.spark, folder, tables.entity), tables)
+
+
 def _streamed(
     spark: SparkSession, folder: str, entity: Entity, *aggregates: gold.Aggregate
 ) -> FactTables:
     tables = FactTables(Lake.fresh(spark), entity, ARRIVAL_ORDER, aggregates)
-    catch_up(ReplayedLog(folder), tables)
+    _replay(folder, tables)
     return tables
 
 

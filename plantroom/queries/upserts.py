@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantroom.entities import ASSETS, DIMENSIONS, EVENTS, TELEMETRY, Entity
+from plantroom.entities import ASSETS, DIMENSIONS, EVENTS, MEASURES, TELEMETRY, Entity
 from plantroom.lake.folders import GOLD, SILVER, Lake
-from plantroom.lake.keyed import BucketedTable, DatedTable, KeyedTable
+from plantroom.lake.keyed import DatedTable, KeyedTable
 from plantroom.lake.layouts import LOAD_DATE, ByDateOf
 from plantroom.operators import history, reconciliation, reports
 from plantroom.operators.changes import SOURCE_ORDER, newest_writes, surviving_rows
@@ -17,6 +17,7 @@ from plantroom.operators.rows import by_dimension, leading
 from plantroom.plans.correction import Correction
 from plantroom.plans.current import DimensionTables, FactTables, SilverTables
 from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY
+from plantroom.plans.repair import repair_quarantine
 from plantroom.runtime.concurrency import for_each, together
 from plantroom.runtime.scratch import materialize
 from plantroom.sources.logs import StoredLog
@@ -28,7 +29,7 @@ def upserted_assets(spark: SparkSession, folder: str) -> DataFrame:
 
     The outcome tells real updates from changes that left every column as it was.
     """
-    table, winners = _table_and_winners(spark, folder, ASSETS, BucketedTable)
+    table, winners = _table_and_winners(spark, folder, ASSETS, KeyedTable)
     table.upsert(winners)
     merged = leading(table.read().select(*ASSETS.columns), "asset_id", "id")
     before = read_stored(spark, folder, ASSETS)
@@ -42,7 +43,7 @@ def upserted_telemetry_dates(spark: SparkSession, folder: str) -> DataFrame:
     """
     layout = ByDateOf("timestamp")
     table, winners = _table_and_winners(spark, folder, TELEMETRY, DatedTable)
-    touched = table.upsert(winners)
+    touched = table.upsert(winners).partitions
     before = layout.assign(read_stored(spark, folder, TELEMETRY))
     traffic = reconciliation.partition_traffic(before, layout.assign(winners), "id", LOAD_DATE)
     sizes = table.read(touched).groupBy(LOAD_DATE).agg(F.count("*").alias("rows_after"))
@@ -75,7 +76,7 @@ def current_frequent_fault_assets(
     assets = DimensionTables(lake, ASSETS, SOURCE_ORDER)
     events = FactTables(lake, EVENTS, SOURCE_ORDER, [DAILY_FAULTS])
     for_each(spark, [assets, events], lambda tables: _bring_up_to_date(tables, folder))
-    return reports.frequent_fault_assets(DAILY_FAULTS.read(lake), assets.gold(), today)
+    return reports.frequent_fault_assets(DAILY_FAULTS.table(lake).read(), assets.gold(), today)
 
 
 def refreshed_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +95,18 @@ def refreshed_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.hourly_energy_changes(old, HOURLY_ENERGY.read(lake, correction.dates))
 
 
+def repaired_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quarantined telemetry message, after an attempt to repair it and merge it into silver.
+
+    Wrong connector settings wrap envelopes, and send decimals as base64 and times as numbers. A
+    repaired message is ``applied``, or ``superseded`` if the reading has a newer change.
+    """
+    tables = SilverTables(Lake.fresh(spark), TELEMETRY, SOURCE_ORDER)
+    tables.apply_log(StoredLog(folder).read(spark, TELEMETRY))
+    fields = ["id", "timestamp", "asset_id", *MEASURES, "ingested_at"]
+    return repair_quarantine(tables).select("msg_partition", "msg_offset", "outcome", *fields)
+
+
 def asset_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every captured version of each asset, with the period in which it was valid.
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import lru_cache
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=32)
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
@@ -51,19 +54,33 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def sizes(spark: SparkSession, folder: str, names: Iterable[str]) -> list[int]:
-    """The `size` of each of the named entries of a folder."""
-    system, location = _locate(spark, folder)
-    return [system.getContentSummary(location.suffix(f"/{name}")).getLength() for name in names]
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path that no file has yet, making the folders that this needs."""
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def date_in_name_order(spark: SparkSession, folder: str) -> int:
-    """Make a file stream, which goes by age, take a folder's Parquet files by name; count them."""
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Make a file stream, which goes by age, take a folder's numbered Parquet files in order."""
     names = matching(spark, folder, "*.parquet")
+    names.sort(key=lambda name: [int(digits) for digits in re.findall(r"\d+", name)])
     system, location = _locate(spark, folder)
     for second, name in enumerate(names, start=int(time.time()) - len(names)):
         system.setTimes(location.suffix(f"/{name}"), second * 1000, -1)
-    return len(names)
+
+
+class OwnFolder:
+    """A new, uniquely named folder in ``parent``. Only the object that made it can remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -84,17 +101,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_new(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file that appears by a rename, so a reader finds all of it or nothing."""
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a small file. A failure may leave it cut short."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(location, True)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not write {path}")
+
+
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that appears by a rename, so a reader finds all of it or nothing."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write(spark, draft, content)
+    move(spark, draft, path)
 
 
 def decide_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:

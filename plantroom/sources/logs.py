@@ -17,7 +17,7 @@ from plantroom.entities import Entity
 from plantroom.runtime import files
 from plantroom.sources import offsets
 from plantroom.sources.offsets import Offsets
-from plantroom.sources.tables import REPLAY_BATCHES, export_path, replay_files, stream_files
+from plantroom.sources.tables import BATCH_ROWS, FILE_ROWS, export_path, stream_files
 
 LOG_SCHEMA = (
     StructType()
@@ -30,11 +30,6 @@ LOG_SCHEMA = (
 
 StartingPosition = Literal["earliest", "latest"]
 
-# A scan gives each task at least 4 MiB, but decoding is slow enough to be worth a task for far
-# less. So a log too small for its scan to occupy all cores is spread over more of them.
-_SCAN_TASK_BYTES = 4 << 20
-_DECODE_TASK_BYTES = 256 << 10
-
 # Kafka's code for the oldest message that a partition still has.
 _EARLIEST_OFFSET = -2
 
@@ -53,21 +48,25 @@ class ChangeLog(Protocol):
 class StoredLog:
     """Logs in Parquet files under ``folder``, to which an archiver may keep adding files.
 
-    A stream that starts from ``latest`` skips what the log held when it first started.
+    A stream that starts from ``latest`` skips what the log held when it first started. It takes
+    at most ``batch_messages`` at once, which delays the others but drops none. As it takes whole
+    files, it must be told the ``file_messages`` at which the archiver closes a file.
     """
 
     folder: str
     starting: StartingPosition = "earliest"
-    files_per_batch: int | None = None
+    batch_messages: int = BATCH_ROWS
+    file_messages: int = FILE_ROWS
+
+    def __post_init__(self) -> None:
+        if not 0 < self.file_messages <= self.batch_messages:
+            raise ValueError("a micro-batch must have room for the messages of at least one file")
 
     def path(self, entity: Entity) -> str:
         return export_path(self.folder, entity.log_name)
 
     def read(self, spark: SparkSession, entity: Entity, after: Offsets | None = None) -> DataFrame:
         log = spark.read.schema(LOG_SCHEMA).parquet(self.path(entity))
-        size, cores = files.size(spark, self.path(entity)), spark.sparkContext.defaultParallelism
-        if 2 * _DECODE_TASK_BYTES <= size < cores * _SCAN_TASK_BYTES:
-            log = log.repartition(min(cores, size // _DECODE_TASK_BYTES), "msg_offset")
         return log.where(offsets.is_after(after or {}))
 
     def stream(self, spark: SparkSession, entity: Entity, checkpoint: str) -> DataFrame:
@@ -76,7 +75,8 @@ class StoredLog:
             return offsets.last_offsets(self.read(spark, entity)) if skips_history else {}
 
         start = files.decide_once(spark, f"{checkpoint}/start.json", first_position)
-        log = stream_files(spark, self.path(entity), LOG_SCHEMA, self.files_per_batch)
+        files_per_batch = self.batch_messages // self.file_messages
+        log = stream_files(spark, self.path(entity), LOG_SCHEMA, files_per_batch)
         return log.where(offsets.is_after(offsets.from_document(start)))
 
     def append(self, entity: Entity, messages: DataFrame) -> None:
@@ -84,36 +84,22 @@ class StoredLog:
         messages.select(*LOG_SCHEMA.names).write.mode("append").parquet(self.path(entity))
 
 
-@dataclass(frozen=True)
-class ReplayedLog:
-    """Finished logs under ``folder``, each of which streams as several micro-batches."""
-
-    folder: str
-    batches: int = REPLAY_BATCHES
-
-    def read(self, spark: SparkSession, entity: Entity, after: Offsets | None = None) -> DataFrame:
-        return StoredLog(self.folder).read(spark, entity, after)
-
-    def stream(self, spark: SparkSession, entity: Entity, checkpoint: str) -> DataFrame:
-        path, spool = export_path(self.folder, entity.log_name), f"{checkpoint}/replay"
-        return replay_files(spark, path, LOG_SCHEMA, spool, self.batches)
-
-
 @dataclass(frozen=True)
 class BrokerLog:
     """Kafka topics named ``<topic_prefix>.<entity>``. Needs Spark's Kafka connector.
 
     Offsets that retention has removed don't stop a job. The connector can seek only if it is
     told a position in every partition, so give the number of ``partitions`` for incremental
-    extracts; without it they scan the whole topic. ``options`` go to the connector as they are
-    and override the others; use them for credentials or a limit per micro-batch.
+    extracts; without it they scan the whole topic. A stream takes at most ``batch_messages`` at
+    once. ``options``, such as credentials, go to the connector as they are and override the others.
     """
 
     servers: str
     topic_prefix: str
     starting: StartingPosition = "earliest"
     partitions: int | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
+    batch_messages: int = BATCH_ROWS
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def topic(self, entity: Entity) -> str:
         return f"{self.topic_prefix}.{entity.name}"
@@ -128,8 +114,9 @@ class BrokerLog:
         return _as_log(reader.load()).where(offsets.is_after(after or {}))
 
     def stream(self, spark: SparkSession, entity: Entity, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self._options(entity, self.starting))
-        return _as_log(reader.load())
+        limit = {"maxOffsetsPerTrigger": str(self.batch_messages)}
+        options = limit | self._options(entity, self.starting)
+        return _as_log(spark.readStream.format("kafka").options(**options).load())
 
     def _options(self, entity: Entity, start: str) -> dict[str, str]:
         return {

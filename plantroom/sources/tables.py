@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plantroom.entities import Entity
-from plantroom.runtime import files
 
-REPLAY_BATCHES = 3
-MIN_SEGMENT_ROWS = 3_000
+# Unless told otherwise, a stream takes this many rows at once,
+# and expects at most this many in a file.
+BATCH_ROWS = 20_000_000
+FILE_ROWS = 100_000
 
 
 def export_path(folder: str, name: str) -> str:
@@ -33,55 +32,14 @@ def stream_stored(spark: SparkSession, folder: str, entity: Entity) -> DataFrame
     return stream_files(spark, export_path(folder, entity.stored_name), entity.schema)
 
 
-def replay_stored(
-    spark: SparkSession, folder: str, entity: Entity, spool: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """A finished fact table as a stream; see `replay_files`."""
-    path = export_path(folder, entity.stored_name)
-    return replay_files(spark, path, entity.schema, spool, batches)
-
-
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int = BATCH_ROWS // FILE_ROWS,
 ) -> DataFrame:
-    """Follow the Parquet files at ``path``, including those that are added later."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow the Parquet files at ``path``, oldest first, including those that are added later."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is given as a pattern.
     parent, _, name = path.rpartition("/")
     return reader.parquet(f"{parent}/{{{name}}}")
-
-
-def replay_files(
-    spark: SparkSession, path: str, schema: StructType, spool: str, batches: int
-) -> DataFrame:
-    """Stream a finished export in about ``batches`` micro-batches.
-
-    A micro-batch holds whole files. An export of enough files is streamed where it lies. A smaller
-    one is first cut into files in the folder ``spool``, where a restarted stream finds them again.
-    """
-    rows = spark.read.schema(schema).parquet(path)
-    file_count = len(rows.inputFiles())
-    if file_count < batches:
-        path = f"{spool}/segments"
-        file_count = files.decide_once(
-            spark, f"{path}.json", lambda: _write_segments(rows, path, batches)
-        )
-    return stream_files(spark, path, schema, _files_per_batch(file_count, batches))
-
-
-def _files_per_batch(file_count: int, batches: int) -> int:
-    """As many files as still make ``batches`` micro-batches, of which the last may be smaller."""
-    rounded_up = math.ceil(file_count / batches)
-    return max(1, rounded_up if rounded_up * (batches - 1) < file_count else rounded_up - 1)
-
-
-def _write_segments(rows: DataFrame, folder: str, batches: int) -> int:
-    """Cut rows, in their stored order, into enough files to keep the cores busy in each batch."""
-    spark, count = rows.sparkSession, rows.count()
-    worthwhile = max(1, count // (batches * MIN_SEGMENT_ROWS))
-    segments = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
-    writer = rows.write.option("maxRecordsPerFile", math.ceil(count / segments))
-    writer.option("parquet.enable.dictionary", False).parquet(folder, mode="overwrite")
-    return files.date_in_name_order(spark, folder)

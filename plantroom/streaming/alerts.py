@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from plantroom.entities import TELEMETRY
 from plantroom.lake.folders import GOLD, Lake
-from plantroom.lake.layouts import ByKeyHash
+from plantroom.lake.keyed import Touched
+from plantroom.lake.layouts import Undivided
 from plantroom.operators.changes import SOURCE_ORDER
 from plantroom.operators.reports import site_energy_spikes
 from plantroom.plans.current import FactTables
 from plantroom.plans.gold import SITE_DAILY_ENERGY
 
 TABLE = "site_energy_alerts"
-_LAYOUT = ByKeyHash("site_id")
+_LAYOUT = Undivided()
 _SCHEMA = (
     "site_id string, site_name string, day date, daily_energy double, avg_energy double,"
     " stddev_energy double"
@@ -35,12 +34,19 @@ class EnergyAlertTables(FactTables):
             lake, TELEMETRY, SOURCE_ORDER, [SITE_DAILY_ENERGY], f"{TABLE}_readings", kept
         )
         self._sites = sites
-        self._alerts = lake.table(GOLD, TABLE, _SCHEMA, _LAYOUT.column)
+        self._alerts = lake.segmented(GOLD, TABLE, _SCHEMA, ["site_id", "day"], _LAYOUT.column)
 
     def alerts(self) -> DataFrame:
-        return self._alerts.read().drop(_LAYOUT.column)
+        return self._alerts.read().select(*self._alerts.schema.names)
+
+    def refresh_gold(self) -> None:
+        super().refresh_gold()
+        self._decide_alerts()
+
+    def revise_gold(self, touched: Touched) -> None:
+        super().revise_gold(touched)
+        self._decide_alerts()
 
-    def refresh_gold(self, touched: Sequence[str] | None = None) -> None:
-        super().refresh_gold(touched)
+    def _decide_alerts(self) -> None:
         spikes = site_energy_spikes(SITE_DAILY_ENERGY.read(self.lake), self._sites)
         self._alerts.replace(_LAYOUT.assign(spikes))

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import math
+from collections.abc import Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantroom.entities import TELEMETRY
-from plantroom.functions.clock import (
-    HOUR,
-    date_label,
-    has_plausible_clock,
-    shifted,
-    slot,
-    start_of_slot,
-    utc_day,
-)
+from plantroom.functions.clock import HOUR, has_plausible_clock, slot
 from plantroom.functions.measures import is_fault
+from plantroom.functions.ranges import in_hours
 from plantroom.lake.folders import GOLD, SILVER, Lake
-from plantroom.lake.layouts import BATCH_ID, LOAD_DATE, ByDateOf, in_batch
+from plantroom.lake.keyed import DatedTable
+from plantroom.lake.layouts import ByDateOf
+from plantroom.lake.segmented import SegmentedTable
+from plantroom.operators.changes import as_inserts
 from plantroom.operators.faults import conditions_before
 from plantroom.operators.rows import union_all
 from plantroom.runtime.concurrency import together
@@ -43,16 +41,16 @@ class FaultContext:
     A join of two streams would need watermarks, which drop late rows, and would pair every fault
     with every reading. Instead both sides are kept in tables by date, and each micro-batch
     recomputes its own faults and the stored ones that its readings reach. So it doesn't matter
-    which side arrives first, and a replay changes nothing. Readings are only ever appended.
+    which side arrives first, and a replay changes nothing. Only the hours that a micro-batch can
+    reach are read, and both tables compact their small files as they go.
     """
 
     def __init__(self, lake: Lake, lookback: timedelta = HOUR) -> None:
         self.lake = lake
         self.lookback = lookback
-        self.table = lake.table(GOLD, TABLE, _SCHEMA)
-        self.readings = lake.table(
-            SILVER, f"{TABLE}_readings", TELEMETRY.schema_of(_READING), LOAD_DATE, BATCH_ID
-        )
+        self.table = lake.segmented(GOLD, TABLE, _SCHEMA, ["timestamp"])
+        path = lake.path(SILVER, f"{TABLE}_readings")
+        self.readings = DatedTable(lake.spark, path, TELEMETRY.schema_of(_READING), "id")
 
     def start(
         self, events: DataFrame, readings: DataFrame, continuous: bool = False
@@ -62,7 +60,8 @@ class FaultContext:
         return start_stream(arrivals, self.apply, self.lake.checkpoint(TABLE), continuous)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("id", LOAD_DATE).withColumnRenamed("timestamp", "fault_time")
+        rows = self.table.read().select(*self.table.schema.names)
+        return rows.drop("id").withColumnRenamed("timestamp", "fault_time")
 
     @staticmethod
     def arrivals(events: DataFrame, readings: DataFrame) -> DataFrame:
@@ -73,20 +72,24 @@ class FaultContext:
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of `arrivals`."""
+        self.table.recover()
         with cached(arrivals):
             readings = arrivals.where(~F.col("is_fault"))
-            (fault_dates, reading_dates), _ = together(
+            arrived, _ = together(
                 self.lake.spark,
-                lambda: self._dates_reached_by(arrivals),
-                lambda: self.readings.overwrite(in_batch(_LAYOUT.assign(readings), batch_id)),
+                arrivals.select(slot("timestamp", HOUR)).distinct().collect,
+                lambda: self.readings.upsert(as_inserts(readings)),
             )
-            stored = self.table.read(fault_dates)
+            reach = range(math.ceil(self.lookback / HOUR) + 1)
+            fault_hours = {hour + later for (hour,) in arrived for later in reach}
+            reading_hours = {hour - earlier for hour in fault_hours for earlier in reach}
+            stored = self._reached_by(readings, _in_hours(self.table, fault_hours))
             news = arrivals.where("is_fault").select(*_FAULT)
-            due = self._reached_by(readings, stored).select(*_FAULT).union(news).distinct()
-            with cached(due):
-                context = conditions_before(due, self.readings.read(reading_dates), self.lookback)
-                settled = stored.join(due, "id", "left_anti")
-                self.table.overwrite(settled.unionByName(_LAYOUT.assign(context)))
+            with cached(stored.select(*_FAULT).union(news).distinct()) as due:
+                recent = _in_hours(self.readings, reading_hours)
+                context = _LAYOUT.assign(conditions_before(due, recent, self.lookback))
+                groups = _LAYOUT.assign(due.select("id", "timestamp"))
+                self.table.replace_groups(groups, context, _dates_of(fault_hours))
 
     def _reached_by(self, readings: DataFrame, faults: DataFrame) -> DataFrame:
         """The faults in the period of a reading of their asset, or in the next period."""
@@ -96,15 +99,10 @@ class FaultContext:
             reach.distinct(), ["asset_id", "period"], "left_semi"
         )
 
-    def _dates_reached_by(self, arrivals: DataFrame) -> tuple[set[str], set[str]]:
-        """The dates of the faults that a batch can affect, and those of their readings."""
-        period = start_of_slot("timestamp", self.lookback)
 
-        def days(before: int) -> Column:
-            first = utc_day(shifted(F.min(period), -before * self.lookback))
-            last = utc_day(shifted(F.max(period), 2 * self.lookback))
-            return F.transform(F.sequence(first, last), date_label)
+def _dates_of(hours: Iterable[int]) -> set[str]:
+    return {f"{date(1970, 1, 1) + timedelta(days=hour // 24):%Y%m%d}" for hour in hours}
+
 
-        reach = arrivals.groupBy(utc_day("timestamp")).agg(days(0), days(1)).collect()
-        faults, readings = ({date for row in reach for date in row[side]} for side in (1, 2))
-        return faults, readings
+def _in_hours(table: SegmentedTable | DatedTable, hours: set[int]) -> DataFrame:
+    return table.read(_dates_of(hours)).where(in_hours("timestamp", hours))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantroom.functions.clock import date_label, shifted, utc_day
 from plantroom.lake.folders import GOLD, SILVER, Lake
-from plantroom.lake.layouts import BATCH_ID, LOAD_DATE, ByDateOf
+from plantroom.lake.layouts import BATCH_ID, ByDateOf
 from plantroom.operators.incidents import QUIET_GAP, bursts, revise_incidents
 from plantroom.runtime.scratch import cached
 from plantroom.streaming.ingest import start_stream
@@ -34,7 +34,7 @@ class Incidents:
     def __init__(self, lake: Lake, gap: timedelta = QUIET_GAP) -> None:
         self.lake = lake
         self.gap = gap
-        self.table = lake.table(GOLD, TABLE, _SCHEMA)
+        self.table = lake.segmented(GOLD, TABLE, _SCHEMA, ["asset_id", "ended_at"])
         self.revisions = lake.table(
             SILVER, f"{TABLE}_revisions", f"{_SCHEMA}, replaces array<timestamp>", BATCH_ID
         )
@@ -44,7 +44,7 @@ class Incidents:
         return start_stream(needed, self.apply, self.lake.checkpoint(TABLE), continuous)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(LOAD_DATE)
+        return self.table.read().select(*self.table.schema.names)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of events."""
@@ -53,10 +53,9 @@ class Incidents:
             self._store_revisions(events, batch)
         revised = self.revisions.read([batch]).drop(BATCH_ID)
         ends = F.explode(F.array_append("replaces", F.col("ended_at"))).alias("ended_at")
-        self.table.replace_rows(
-            _LAYOUT.assign(revised.select("asset_id", ends)),
-            _LAYOUT.assign(revised.drop("replaces")),
-        )
+        groups = _LAYOUT.assign(revised.select("asset_id", ends))
+        if dates := self.table.partitions_of(groups):
+            self.table.replace_groups(groups, _LAYOUT.assign(revised.drop("replaces")), dates)
 
     def _store_revisions(self, events: DataFrame, batch: str) -> None:
         with cached(bursts(events, self.gap)) as new:
@@ -65,5 +64,5 @@ class Incidents:
             if first_date is None:
                 return
             known = self.table.read(date for date in self.table.partitions() if date >= first_date)
-            revised = revise_incidents(known.drop(LOAD_DATE), new, self.gap)
+            revised = revise_incidents(known.select(*self.table.schema.names), new, self.gap)
             self.revisions.overwrite(revised.withColumn(BATCH_ID, F.lit(batch)))

@@ -36,12 +36,13 @@ def start_stream(
 
 
 def start_ingest(
-    source: ChangeLog, tables: SilverTables, continuous: bool = False
+    source: ChangeLog, tables: SilverTables, continuous: bool = False, receipts: bool = False
 ) -> StreamingQuery:
     """Keep an entity's tables current from its change log, with one checkpoint per entity.
 
     Each progress report counts the ``messages``, ``rejects`` and ``deletes`` of its micro-batch,
     as the observed metrics `GATE_METRICS`, which a query listener can pass on to monitoring.
+    With ``receipts``, the outcome of every single message is stored as well.
     """
     checkpoint = tables.lake.checkpoint(tables.name)
     log = source.stream(tables.lake.spark, tables.entity, checkpoint)
@@ -51,7 +52,8 @@ def start_ingest(
         F.expr(f"count({REJECT}) AS rejects"),
         F.expr(f"count_if({DELETED} AND {REJECT} IS NULL) AS deletes"),
     )
-    return start_stream(screened, tables.apply, checkpoint, continuous)
+    apply = tables.apply_with_receipts if receipts else tables.apply
+    return start_stream(screened, apply, checkpoint, continuous)
 
 
 def catch_up(source: ChangeLog, tables: SilverTables) -> None:

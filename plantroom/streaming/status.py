@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantroom.functions.clock import DAY, has_plausible_clock, micros
 from plantroom.lake.folders import GOLD, Lake
-from plantroom.lake.layouts import ByKeyHash
-from plantroom.lake.partitioned import PartitionedTable
+from plantroom.lake.layouts import Undivided
+from plantroom.lake.segmented import SegmentedTable
+from plantroom.operators.rows import no_rows, union_all
 from plantroom.runtime.scratch import cached
 from plantroom.streaming.ingest import start_stream
 
 TABLE = "asset_status"
-_LAYOUT = ByKeyHash("asset_id")
+_LAYOUT = Undivided()
 _SCHEMA = (
     "asset_id string, last_reported_at timestamp, last_operating_mode string,"
     " last_power_consumption double, is_silent boolean"
@@ -26,11 +27,12 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class AssetStatus:
-    """One row per listed asset, rewritten after every micro-batch as the clock moves on.
+    """One row per listed asset. A micro-batch rewrites those that reported or have fallen silent.
 
     Spark's state store keeps one reading per asset, so a restart loses nothing and a late reading
     never replaces a newer one. The clock is the latest arrival seen, not the wall clock, so that
-    a replay gives the same answer as the live run did.
+    a replay gives the same answer as the live run did. The list of assets is read at each start,
+    and a newly listed one counts as silent until its next reading.
     """
 
     lake: Lake
@@ -38,32 +40,53 @@ class AssetStatus:
     silence: timedelta = DAY
 
     def start(self, readings: DataFrame, continuous: bool = False) -> StreamingQuery:
+        self._follow_asset_list()
         reading = F.struct("timestamp", "id", "operating_mode", "power_consumption")
-        state = readings.groupBy("asset_id").agg(
-            F.max(F.when(has_plausible_clock(), reading)).alias("last"),
-            F.max(F.unix_micros("ingested_at")).alias("arrival"),
+        # Every reading also counts for the null asset, whose state is thus the stream's clock.
+        own_and_all = F.explode(F.array("asset_id", F.lit(None)))
+        state = (
+            readings.withColumn("asset_id", own_and_all)
+            .groupBy("asset_id")
+            .agg(
+                F.max(F.when(has_plausible_clock(), reading)).alias("last"),
+                F.max(F.unix_micros("ingested_at")).alias("arrival"),
+            )
         )
         checkpoint = self.lake.checkpoint(TABLE)
-        return start_stream(state, self._publish, checkpoint, continuous, output_mode="complete")
+        return start_stream(state, self._publish, checkpoint, continuous, output_mode="update")
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(_LAYOUT.column)
+        return self._table.read().select(*self._table.schema.names)
 
     @property
-    def _table(self) -> PartitionedTable:
-        return self.lake.table(GOLD, TABLE, _SCHEMA, _LAYOUT.column)
+    def _table(self) -> SegmentedTable:
+        return self.lake.segmented(GOLD, TABLE, _SCHEMA, ["asset_id"], _LAYOUT.column)
 
-    def _publish(self, state: DataFrame, batch_id: int) -> None:
-        last_readings = state.select(
-            "asset_id",
-            "arrival",
-            F.col("last.timestamp").alias("last_reported_at"),
-            F.col("last.operating_mode").alias("last_operating_mode"),
-            F.col("last.power_consumption").cast("double").alias("last_power_consumption"),
-        )
-        with cached(last_readings):
-            clock = last_readings.agg(F.max("arrival")).first()[0]
-            is_overdue = F.lit(clock) - F.unix_micros("last_reported_at") > micros(self.silence)
-            listed = last_readings.join(self.assets.select("asset_id"), "asset_id", "right")
-            status = listed.withColumn("is_silent", F.coalesce(is_overdue, F.lit(True)))
-            self._table.replace(_LAYOUT.assign(status))
+    def _follow_asset_list(self) -> None:
+        self._table.recover()
+        listed, stored = self.assets.select("asset_id"), self.read().select("asset_id")
+        added = listed.subtract(stored)
+        blank = no_rows(self.lake.spark, self._table.schema)
+        rows = union_all([blank, added.withColumn("is_silent", F.lit(True))])
+        self._replace(added.union(stored.subtract(listed)), rows)
+
+    def _publish(self, updates: DataFrame, batch_id: int) -> None:
+        with cached(updates):
+            if (clock := updates.agg(F.max("arrival")).first()[0]) is None:
+                return
+            self._table.recover()
+            cutoff = F.timestamp_micros(F.lit(clock - micros(self.silence)))
+            is_overdue = F.col("last_reported_at") < cutoff
+            reported = updates.join(self.assets, "asset_id", "left_semi").select(
+                "asset_id",
+                F.col("last.timestamp").alias("last_reported_at"),
+                F.col("last.operating_mode").alias("last_operating_mode"),
+                F.col("last.power_consumption").cast("double").alias("last_power_consumption"),
+            )
+            fallen_silent = self.read().where(~F.col("is_silent") & is_overdue)
+            due = union_all([reported, fallen_silent.join(reported, "asset_id", "left_anti")])
+            self._replace(due, due.withColumn("is_silent", F.coalesce(is_overdue, F.lit(True))))
+
+    def _replace(self, assets: DataFrame, rows: DataFrame) -> None:
+        groups = _LAYOUT.assign(assets.select("asset_id"))
+        self._table.replace_groups(groups, _LAYOUT.assign(rows), [_LAYOUT.only_label])

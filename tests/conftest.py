@@ -33,16 +33,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Stored tables and change logs of about a hundred assets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_folder() -> str:
     """Ten times as much, which is enough to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

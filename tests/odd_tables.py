@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -50,18 +51,22 @@ def write_odd_tables(folder: Path, seed: int = 11) -> None:
     export = _Export(random.Random(seed))
     for entity in ENTITIES:
         stored = export.stored[entity]
-        _write(folder, entity.stored_name, arrow_table(entity.schema, stored))
-        _write(folder, entity.log_name, arrow_table(LOG_SCHEMA, export.messages(entity)))
+        write_table(folder, entity.stored_name, arrow_table(entity.schema, stored))
+        write_table(folder, entity.log_name, arrow_table(LOG_SCHEMA, export.messages(entity)))
 
 
 def write_empty_tables(folder: Path) -> None:
     for entity in ENTITIES:
-        _write(folder, entity.stored_name, arrow_table(entity.schema, []))
-        _write(folder, entity.log_name, arrow_table(LOG_SCHEMA, []))
+        write_table(folder, entity.stored_name, arrow_table(entity.schema, []))
+        write_table(folder, entity.log_name, arrow_table(LOG_SCHEMA, []))
 
 
-def _write(folder: Path, name: str, table) -> None:
-    pq.write_table(table, folder / f"{name}.parquet")
+def write_table(folder: Path, name: str, table) -> None:
+    """Write four files of uneven size, so that partial results have to be merged."""
+    (folder / f"{name}.parquet").mkdir()
+    cuts = [len(table) * percent // 100 for percent in (0, 7, 30, 43, 100)]
+    for number, (start, end) in enumerate(pairwise(cuts)):
+        pq.write_table(table[start:end], folder / f"{name}.parquet" / f"part-{number}.parquet")
 
 
 def _parents() -> dict[str, str | None]:

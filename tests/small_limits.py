@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plantroom.lake import keyed
+from plantroom.lake import segmented
 from plantroom.operators import skew
 
 
@@ -16,5 +16,5 @@ def shrink_heavy_keys(patch: pytest.MonkeyPatch) -> None:
 
 def shrink_segments(patch: pytest.MonkeyPatch) -> None:
     """Make a segment about one small file of thirty rows."""
-    patch.setattr(keyed, "SEGMENT_ROWS", 30)
-    patch.setattr(keyed, "SEGMENT_BYTES", 2_000)
+    patch.setattr(segmented, "FILE_ROWS", 30)
+    patch.setattr(segmented, "SEGMENT_BYTES", 2_000)

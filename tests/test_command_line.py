@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from unittest.mock import MagicMock
+
 import pytest
 
 from plantroom import cli
 from plantroom.entities import ASSETS, SITES, TELEMETRY
 from plantroom.lake.folders import GOLD, Lake
 from plantroom.operators.changes import SOURCE_ORDER
-from plantroom.plans import serving
+from plantroom.plans import entry, serving
 from plantroom.plans.entry import BATCH_STAGES, STREAM, Settings
 from plantroom.queries import live_sql
 from plantroom.queries.catalog import all_queries
@@ -109,13 +111,51 @@ def test_several_loads_are_read_as_one_typed_row_per_key(spark, tmp_path, increm
             run(stage, ASSETS, tmp_path, f"--load-date={load_date}", *flags)
 
     settings = Settings(Lake(spark, f"{tmp_path}/lake"), incremental=incremental)
-    for as_of, ids in [(None, [2, 3]), ("20240101", [1, 2])]:
+    states = {None: [2, 3]} if incremental else {None: [2, 3], "20240101": [1, 2]}
+    for as_of, ids in states.items():
         assets = serving.open_tables(settings, as_of)[ASSETS.table]
         assert tuples(assets, "id", "created_at") == [(number, at("00:00")) for number in ids]
     with pytest.raises(ValueError, match="written by batch loads"):
         run(STREAM, ASSETS, tmp_path)
 
 
+@pytest.mark.parametrize("incremental", [False, True])
+def test_a_renamed_asset_is_served_under_its_newest_name(spark, tmp_path, incremental):
+    old, new = (change(n, asset(1, "A1", "P", asset_name=f"{x} pump")) for n, x in enumerate("ON"))
+    StoredLog(str(tmp_path)).append(ASSETS, log(spark, [old, new, old]))
+    for stage in BATCH_STAGES:
+        run(stage, ASSETS, tmp_path, "--load-date=20240101", *["--incremental"] * incremental)
+    settings = Settings(Lake(spark, f"{tmp_path}/lake"), incremental=incremental)
+    assert tuples(serving.run_sql(settings, "SELECT asset_name FROM dim_assets")) == [("N pump",)]
+
+
+def test_a_reading_that_a_later_load_delivers_again_counts_once(spark, tmp_path):
+    loads = {"20240101": [1], "20240102": [1, 2]}
+    for first, (load_date, numbers) in enumerate(loads.items()):
+        values = [change(number, reading(number)) for number in numbers]
+        StoredLog(str(tmp_path)).append(TELEMETRY, log(spark, values, first))
+        for stage in BATCH_STAGES:
+            run(stage, TELEMETRY, tmp_path, f"--load-date={load_date}", "--incremental")
+    settings = Settings(Lake(spark, f"{tmp_path}/lake"), incremental=True)
+    tables = serving.open_tables(settings)
+    assert tuples(tables[TELEMETRY.table], "id") == [(1,), (2,)]
+    assert tuples(tables["fact_hourly_energy"], "total_power_consumption") == [(20,)]
+    with pytest.raises(ValueError, match="only the current state"):
+        serving.open_tables(settings, "20240101")
+
+
+def test_a_broker_gets_the_limit_and_the_options_of_the_command_line(monkeypatch):
+    session = MagicMock()
+    monkeypatch.setattr(cli, "build_session", MagicMock())
+    monkeypatch.setattr(entry, "run_step", step := MagicMock())
+    flags = "--action=stream --operation=extract --layer=source --model=dim --entity=sites --lake=x"
+    flags += " --brokers=broker.test:9092 --topic-prefix=plant --batch-messages=500"
+    cli.main(["run", *flags.split(), "--broker-option", "kafka.security.protocol", "SSL"])
+    step.call_args.args[0].source.stream(session, SITES, "unused")
+    asked = session.readStream.format.return_value.options.call_args.kwargs
+    assert (asked["maxOffsetsPerTrigger"], asked["kafka.security.protocol"]) == ("500", "SSL")
+
+
 def test_sql_joins_the_facts_and_aggregates_of_a_batch_load(spark, tmp_path, capsys):
     values = [change(number, reading(number, power_consumption=1.25)) for number in range(3)]
     StoredLog(str(tmp_path)).append(TELEMETRY, log(spark, values))

@@ -9,9 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from plantroom.lake.keyed import BucketedTable, DatedTable
+from plantroom.functions.ranges import covering
+from plantroom.lake import segmented
+from plantroom.lake.keyed import DatedTable, KeyedTable
 from plantroom.lake.layouts import BATCH_ID, LOAD_DATE, in_batch
+from plantroom.lake.partitioned import PartitionedTable
 from plantroom.operators.changes import DELETED, VERSION, VERSION_TYPE
+from plantroom.runtime import files
 from tests.builders import at, data_files, frame, tuples
 
 FIELDS = "id bigint, timestamp timestamp, value string"
@@ -57,11 +61,11 @@ def test_labels_stay_text(spark, lake):
 
 
 def test_replace_empties_named_partitions_that_get_no_row(spark, lake):
-    table = lake.table("gold", "t", "value string")
-    table.overwrite(labelled(spark, ("1", "old"), ("2", "old"), ("3", "old")))
+    table = lake.segmented("gold", "t", "value string")
+    table.replace(labelled(spark, ("1", "old"), ("2", "old"), ("3", "old")))
     untouched = data_files(f"{table.path}/load_date=3")
     table.replace(labelled(spark, ("1", "new")), ["1", "2"])
-    assert tuples(table.read()) == [("new", "1"), ("old", "3")]
+    assert tuples(table.read(), "value", LOAD_DATE) == [("new", "1"), ("old", "3")]
     assert data_files(f"{table.path}/load_date=3") == untouched
 
 
@@ -85,7 +89,7 @@ def test_an_upsert_rewrites_only_the_dates_that_rows_enter_or_leave(spark, tmp_p
 
     touched = table.upsert(changes(spark, write(1, 1, 4, "moved"), delete(3, 1), delete(9, 1)))
 
-    assert touched == ["20240101", "20240103", "20240104"]
+    assert touched.partitions == ["20240101", "20240103", "20240104"]
     assert tuples(table.read(), "id", "value", "load_date") == [
         (1, "moved", "20240104"),
         (2, "x", "20240102"),
@@ -97,7 +101,10 @@ def test_a_replay_reports_the_date_that_a_row_has_already_left(spark, tmp_path):
     table = keyed(spark, tmp_path)
     table.upsert(changes(spark, write(1, 1, 1)))
     move = changes(spark, write(1, 2, 2))
-    assert table.upsert(move) == table.upsert(move) == ["20240101", "20240102"]
+    for _ in range(2):
+        touched = table.upsert(move)
+        assert touched.partitions == ["20240101", "20240102"]
+        assert tuples(touched.places, "timestamp") == [(at("12:00"),), (at("2024-01-02 12:00"),)]
 
 
 @pytest.mark.parametrize("swapped_in", ["20240101", "20240102"])
@@ -111,7 +118,7 @@ def test_a_replay_completes_a_move_of_which_only_one_date_was_written(spark, tmp
     folder = f"load_date={swapped_in}"
     shutil.copytree(tmp_path / "finished" / folder, tmp_path / "half" / folder)
 
-    assert interrupted.upsert(move) == ["20240101", "20240102"]
+    assert interrupted.upsert(move).partitions == ["20240101", "20240102"]
     assert tuples(interrupted.read()) == tuples(finished.read())
 
 
@@ -120,7 +127,7 @@ def test_a_late_or_corrected_row_rewrites_only_a_segment_of_its_date(spark, tmp_
     table = keyed(spark, tmp_path)
     table.create(changes(spark, *(write(number, 0, 1) for number in range(300))))
     created = data_files(tmp_path)
-    assert len(segments_of(created)) == 10
+    assert len(segments_of(created)) >= 10
 
     table.upsert(changes(spark, write(300, 1, 1, "late")))
     assert created <= data_files(tmp_path)
@@ -140,7 +147,7 @@ def test_correcting_all_rows_of_an_old_segment_leaves_no_old_version(spark, tmp_
 
 
 @pytest.mark.usefixtures("small_segments")
-@pytest.mark.parametrize("kind", [DatedTable, BucketedTable])
+@pytest.mark.parametrize("kind", [DatedTable, KeyedTable])
 def test_the_newest_change_wins_in_any_order_and_however_often_it_comes(spark, tmp_path, kind):
     dice = random.Random(5)
     history = {
@@ -176,7 +183,78 @@ def test_changes_applied_at_creation_still_outrank_older_ones(spark, tmp_path):
         table.create(stored)
 
 
-def test_the_number_of_buckets_cannot_change(spark, tmp_path):
-    keyed(spark, tmp_path, BucketedTable, buckets=4).upsert(changes(spark, write(1, 1, 1)))
-    with pytest.raises(ValueError, match="cannot have 8 buckets"):
-        keyed(spark, tmp_path, BucketedTable, buckets=8).upsert(changes(spark, write(1, 2, 1)))
+def test_inserts_only_add_files_and_old_news_write_nothing(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.upsert(changes(spark, write(1, 5, 1), write(2, 5, 1), delete(3, 5)))
+    first = data_files(tmp_path)
+    table.upsert(changes(spark, write(4, 5, 1)))
+    second = data_files(tmp_path)
+    assert first < second
+
+    assert not table.upsert(changes(spark, write(1, 4, 2), delete(2, 4), write(3, 4, 1))).partitions
+    table.upsert(changes(spark, write(1, 5, 1), delete(3, 5)))
+    assert data_files(tmp_path) == second
+
+
+def test_an_upsert_opens_no_date_that_cannot_hold_its_keys(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.upsert(changes(spark, *(write(number, 0, 1 + number // 100) for number in range(300))))
+    for name in data_files(tmp_path / "load_date=20240102"):
+        (tmp_path / "load_date=20240102" / name).write_text("made unreadable for the test")
+    table.upsert(changes(spark, write(5, 1, 3, "moved"), write(250, 1, 3), write(900, 1, 3)))
+    assert tuples(table.read(["20240101", "20240103"]).where("id = 5"), "value") == [("moved",)]
+
+
+def test_a_damaged_note_of_key_ranges_is_worked_out_anew(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.upsert(changes(spark, write(1, 0, 1)))
+    files.write(spark, str(tmp_path / "_key_ranges.json"), b'{"2024')
+    table.upsert(changes(spark, write(1, 1, 2, "moved")))
+    assert tuples(table.read(), "value") == [("moved",)]
+
+
+def test_many_small_batches_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segmented, "SEGMENT_FILES", 3)
+    table = keyed(spark, tmp_path)
+    for number in range(7):
+        table.upsert(changes(spark, write(number, 0, 1)))
+        assert len(data_files(tmp_path)) <= 3
+    assert tuples(table.read(), "id") == [(number,) for number in range(7)]
+
+
+@pytest.mark.parametrize("moves_before_crash", [None, 0, 1, 2, 3, 4])
+def test_a_crash_at_any_point_of_a_commit_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch, moves_before_crash
+):
+    table, move, moved = keyed(spark, tmp_path), files.move, []
+    table.create(changes(spark, *(write(number, 0, 1 + number % 2) for number in range(6))))
+    old = tuples(table.read(), "id", "value")
+    new = [(0, "fixed"), (1, "moved"), *old[3:], (6, "x")]
+    batch = changes(spark, write(0, 1, 1, "fixed"), write(1, 1, 3, "moved"), delete(2, 1))
+    batch = batch.union(changes(spark, write(6, 1, 1)))
+
+    def lose_a_segment(*_):
+        shutil.rmtree(tmp_path / "load_date=20240101" / "segment=0")
+        raise InterruptedError
+
+    def move_until_crash(*arguments):
+        if len(moved) == moves_before_crash:
+            raise InterruptedError
+        moved.append(move(*arguments))
+
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(files, "move", move_until_crash)
+        if moves_before_crash is None:
+            broken.setattr(PartitionedTable, "overwrite", lose_a_segment)
+        table.upsert(batch)
+
+    reopened = keyed(spark, tmp_path)
+    reopened.recover()
+    assert tuples(reopened.read(), "id", "value") == (old if moves_before_crash == 0 else new)
+    assert reopened.upsert(batch).partitions == ["20240101", "20240102", "20240103"]
+    assert tuples(reopened.read(), "id", "value") == new
+
+
+def test_a_few_ranges_cover_many_and_skip_the_widest_gaps():
+    assert covering([(50, 60), (1, 9), (2, 3), (10, 12), (20, 20)], 2) == [(1, 20), (50, 60)]
+    assert covering([]) == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from plantroom.entities import EVENTS, TELEMETRY
 from plantroom.operators import metrics
 from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER, without_repeats
 from plantroom.operators.quality import accepted
-from plantroom.queries import faults, quality, reports, rollups
+from plantroom.plans.gold import HOURLY_ENERGY
+from plantroom.queries import faults, quality, reports, rollups, upserts
 from plantroom.sources.logs import StoredLog
 from plantroom.sources.tables import read_stored
+from tests.builders import data_files
 from tests.plans import assert_scalable, plan_of
 
 
@@ -47,12 +50,12 @@ def test_an_incremental_read_can_skip_files_by_offset(spark, sample_folder, caps
 
 
 @pytest.mark.parametrize("rule", [ARRIVAL_ORDER, SOURCE_ORDER], ids=["arrival", "source"])
-def test_a_message_is_cut_once_and_copies_are_dropped_before_the_shuffle(
+def test_a_message_is_parsed_once_and_copies_are_dropped_before_the_shuffle(
     spark, sample_folder, rule
 ):
     screened = rule.screen(StoredLog(sample_folder).read(spark, TELEMETRY), TELEMETRY)
     plan = plan_of(accepted(without_repeats(screened, "id")))
-    assert plan.count("split(") == 1
+    assert plan.count("from_json(StructField(content") == 1
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
@@ -71,3 +74,23 @@ def test_nothing_but_the_bounded_list_of_heavy_keys_must_be_broadcast(spark, sam
 
 def test_without_heavy_keys_ordering_the_readings_takes_one_shuffle(spark, sample_folder):
     assert plan_of(faults.fault_last_reading(spark, sample_folder)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "first_date"),
+    [(reports.frequent_fault_assets, 20240302), (upserts.current_frequent_fault_assets, 20240309)],
+)
+def test_recent_faults_open_only_recent_dates(spark, odd_folder, capsys, query, first_date):
+    query(spark, odd_folder).explain("formatted")
+    assert re.search(rf"PartitionFilters: .*load_date#\d+ >= {first_date}", capsys.readouterr().out)
+
+
+def test_a_lookup_skips_other_dates_and_the_sorted_files_of_other_assets(lake, odd_folder, capsys):
+    HOURLY_ENERGY.rebuild(lake, read_stored(lake.spark, odd_folder, TELEMETRY))
+    for name in data_files(lake.root):
+        keys = pq.read_table(f"{lake.root}/{name}", columns=["asset_id", "hour"])
+        assert keys == keys.sort_by([("asset_id", "ascending"), ("hour", "ascending")])
+    HOURLY_ENERGY.history(lake, *reports.LOOKUPS[1]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*>= 20240318.*<= 20240324", plan)
+    assert "EqualTo(asset_id,AS-0000004)" in plan

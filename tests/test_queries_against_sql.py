@@ -26,8 +26,8 @@ ORDERED = {
     "upserts.current_frequent_fault_assets",
     "hierarchy.asset_parent_child",
 }
-# These are judged by their accuracy instead, in the tests of the models.
-ESTIMATES = {
+# These have tests of their own, by their accuracy or by the laws that they must obey.
+UNSTATED = {
     "models.asset_usage_clusters",
     "models.fault_risk_scores",
     "models.joint_reading_anomalies",
@@ -35,6 +35,8 @@ ESTIMATES = {
     "models.site_energy_forecast",
     "rollups.measure_percentiles",
     "rollups.reporting_sensors",
+    "streams.limited_backlog",
+    "upserts.repaired_readings",
 }
 
 
@@ -67,6 +69,6 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name not in ESTIMATES])
+@pytest.mark.parametrize("name", [name for name in all_queries() if name not in UNSTATED])
 def test_rows_equal_those_of_the_statement(comparisons, name):
     comparisons[name].result()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from plantroom.entities import ASSETS, EVENTS, SITES, TELEMETRY
 from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER
 from plantroom.plans.current import DimensionTables, FactTables, SilverTables
-from plantroom.plans.gold import DAILY_FAULTS, Aggregate
-from plantroom.sources.logs import ReplayedLog, StoredLog
+from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY, Aggregate
+from plantroom.queries import shared_sql, streams
+from plantroom.sources.logs import StoredLog
+from plantroom.sources.replay import replay_log
 from plantroom.sources.tables import stream_files
 from plantroom.streaming.alerts import EnergyAlertTables
 from plantroom.streaming.fault_context import FaultContext
@@ -19,6 +23,7 @@ from plantroom.streaming.incidents import Incidents
 from plantroom.streaming.ingest import GATE_METRICS, catch_up, start_ingest
 from plantroom.streaming.status import AssetStatus
 from tests.builders import asset, at, change, data_files, event, frame, log, reading, site, tuples
+from tests.comparison import run_sql
 
 
 @pytest.fixture
@@ -27,7 +32,8 @@ def source(tmp_path):
 
 
 def test_a_finished_log_is_replayed_in_several_micro_batches(lake, sample_folder):
-    query = start_ingest(ReplayedLog(sample_folder), SilverTables(lake, SITES, ARRIVAL_ORDER))
+    source = replay_log(lake.spark, sample_folder, SITES)
+    query = start_ingest(source, SilverTables(lake, SITES, ARRIVAL_ORDER))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3
@@ -54,7 +60,7 @@ def test_a_failure_between_silver_and_gold_is_repaired_by_the_replay(
 
     source.append(EVENTS, log(spark, [change(3, event(1, "2024-01-02 10:00")), "{cut"], first=2))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(Aggregate, "rebuild", None)
+        broken.setattr(Aggregate, "revise", None)
         catch_up(source, tables)
     assert (date(2024, 1, 1),) in tuples(DAILY_FAULTS.read(lake), "day")
     catch_up(source, tables)
@@ -166,3 +172,69 @@ def test_readings_count_whether_they_arrive_before_or_after_their_fault(spark, l
         context.apply(arrivals, batch_id)
     found = tuples(context.read(), "event_id", "reading_count", "avg_temperature")
     assert found == [("E1", 3, 20), ("E2", 0, None)]
+
+
+def rewritten_folders(before, lake):
+    return sorted({str(Path(path).parent) for path in before - data_files(lake.root)})
+
+
+@pytest.mark.usefixtures("small_segments")
+def test_one_correction_rewrites_one_segment_of_silver_and_one_of_gold(spark, lake):
+    tables = FactTables(lake, TELEMETRY, SOURCE_ORDER, [HOURLY_ENERGY])
+    tables.backfill(frame(spark, TELEMETRY, [reading(n, asset=f"A{n:03d}") for n in range(300)]))
+    before = data_files(lake.root)
+    tables.apply_log(log(spark, [change(1, reading(7, asset="A008", power_consumption=1))]))
+
+    assert [path.split("/")[0] for path in rewritten_folders(before, lake)] == ["gold", "silver"]
+    assert len({Path(path).parent for path in before if path.startswith("gold")}) >= 5
+    energy = dict(tuples(HOURLY_ENERGY.read(lake), "asset_id", "total_power_consumption"))
+    assert (len(energy), energy.get("A007"), energy["A008"]) == (299, None, 11)
+
+
+@pytest.mark.usefixtures("small_segments")
+@pytest.mark.parametrize("rule", [ARRIVAL_ORDER, SOURCE_ORDER], ids=["arrival", "source"])
+def test_one_changed_key_leaves_most_files_of_a_dimension_alone(spark, lake, rule):
+    tables = DimensionTables(lake, ASSETS, rule)
+    tables.apply_log(log(spark, [change(n, asset(n, f"A{n}", "P")) for n in range(300)]), "first")
+    before, renamed = data_files(lake.root), change(300, asset(7, "A7", "P", asset_name="new"))
+    tables.apply_log(log(spark, [renamed], first=300), "second")
+    assert len(before) >= 20 and len(rewritten_folders(before, lake)) == 2
+    names = dict(tuples(tables.gold(), "asset_id", "asset_name"))
+    assert (tables.gold().count(), names["A7"]) == (300, "new")
+
+
+@pytest.mark.usefixtures("small_segments")
+def test_the_status_rewrites_only_the_segment_of_an_asset_that_reported(spark, lake, tmp_path):
+    status = AssetStatus(lake, frame(spark, ASSETS, [asset(n, f"A{n}") for n in range(300)]))
+    folder = str(tmp_path / "readings")
+    for number in (1, 2):
+        before = data_files(lake.root)
+        frame(spark, TELEMETRY, [reading(number)]).write.mode("append").parquet(folder)
+        status.start(stream_files(spark, folder, TELEMETRY.schema)).awaitTermination()
+    assert len({Path(path).parent for path in before}) >= 5
+    assert len(rewritten_folders(before, lake)) == 1
+
+
+@pytest.mark.parametrize("backlog", [2, 8])
+def test_a_longer_backlog_gives_more_micro_batches_not_larger_ones(spark, lake, tmp_path, backlog):
+    source = StoredLog(str(tmp_path / "logs"), batch_messages=2, file_messages=1)
+    for n in range(backlog):
+        source.append(EVENTS, log(spark, [change(n, event(n))], first=n).coalesce(1))
+    query = start_ingest(source, SilverTables(lake, EVENTS, ARRIVAL_ORDER))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2] * (backlog // 2)
+
+
+@pytest.mark.parametrize("tables", ["odd_folder", "empty_folder"])
+def test_a_limited_stream_accounts_for_every_message_in_order(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    statement = f"""
+        SELECT msg_partition, msg_offset, IF(coalesce(nulls, malformed) IS NULL, 'clean', 'rejected')
+        FROM {shared_sql.messages(TELEMETRY)} ORDER BY ALL"""
+    expected = [tuple(row.values()) for row in run_sql(statement, folder).to_pylist()]
+    receipts = tuples(streams.limited_backlog(spark, folder))
+    assert [receipt[:3] for receipt in receipts] == expected
+    assert receipts == sorted(receipts, key=lambda receipt: (receipt[0], receipt[3]))
+    sizes = Counter(receipt[3] for receipt in receipts)
+    assert sorted(sizes) == list(range(1, len(sizes) + 1))
+    assert all(size <= (len(expected) + 5) // 6 for size in sizes.values())
