@@ -65,6 +65,8 @@ _WORDS_TO_EXPLAIN = 3
 _MIN_GAIN = 3
 # A longer clean text objects less to each of its words, as it has more chance of any rare one.
 _SHORT_TEXT_BYTES = 1000
+# Where clean examples are fewer than this, each objects more, so that no common word gets through.
+_CLEAN_PER_TOXIC = 6
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,9 @@ def learn_lexicon(
     the examples that those before it have not yet explained.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    objection = F.least(F.lit(1.0), _SHORT_TEXT_BYTES / (F.octet_length("text") + 1))
+    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    scarcity = max(1.0, _CLEAN_PER_TOXIC * toxic / max(clean, 1))
+    objection = scarcity * F.least(F.lit(1.0), _SHORT_TEXT_BYTES / (F.octet_length("text") + 1))
     vote = F.when(F.col("toxic"), 1.0).otherwise(-objection).alias("vote")
     uses = (
         examples.select("example", vote, F.explode(words).alias("word"))
