@@ -24,6 +24,7 @@ from plantroom.llm.support.batches import (
     Columns,
     map_groups,
     map_texts,
+    shuffle_partitions,
     text_bytes,
     texts_by_id,
 )
@@ -35,6 +36,7 @@ _SEQUENCES = (
     f"pieces array<struct<{_PIECE}, offset long>>"
 )
 _SEQUENCES_PER_GROUP = 1 << 32
+_GROUPS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,9 @@ def pack_documents(
     group = F.pmod(F.xxhash64(F.lit(packing.seed), "doc_id", "start", "ids"), F.lit(groups))
     longest_first = [F.desc("length"), "doc_id", "start", "doc_tokens", "ids"]
     pack = partial(_pack_group, packing, encoder.dtype)
-    return map_groups(pieces.withColumn("group", group), "group", longest_first, pack, _SEQUENCES)
+    tasks = max(shuffle_partitions(docs.sparkSession), groups // _GROUPS_PER_TASK)
+    grouped = pieces.withColumn("group", group)
+    return map_groups(grouped, "group", longest_first, pack, _SEQUENCES, tasks)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ that Spark accepted. So a lost executor leaves at worst a file that nothing refe
 from __future__ import annotations
 
 import math
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -252,12 +253,16 @@ def _read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_CATALOG).parquet(f"{folder}/catalog")
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _open(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     return system.open_input_file(path)
 
 
 def _create(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     system.create_dir(path.rpartition("/")[0])
     return system.open_output_stream(path)
