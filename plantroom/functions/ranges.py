@@ -31,7 +31,9 @@ def covering(ranges: Iterable[Range], at_most: int = MAX_RANGES) -> list[Range]:
     return list(zip(bounds[::2], bounds[1::2]))
 
 
-def in_ranges(column: str, ranges: Iterable[Range], value: Callable[[int], Column] = F.lit) -> Column:
+def in_ranges(
+    column: str, ranges: Iterable[Range], value: Callable[[int], Column] = F.lit
+) -> Column:
     """True for at least the values in the given inclusive ranges."""
     tests = (F.col(column).between(value(low), value(high)) for low, high in covering(ranges))
     return reduce(or_, tests, F.lit(False))

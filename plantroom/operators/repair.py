@@ -47,6 +47,7 @@ def _decimal_from_base64(name: str, target: DecimalType) -> Column:
 
 
 def _instant_from_milliseconds(name: str) -> Column:
-    instant = F.timestamp_add("MILLISECOND", F.col(name).cast("long"), F.expr("TIMESTAMP_NTZ'1970'"))
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01'")
+    instant = F.timestamp_add("MILLISECOND", F.col(name).cast("long"), epoch)
     written = F.concat(F.replace(instant.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
     return F.when(F.col(name).rlike(_EPOCH_MILLISECONDS), written).otherwise(F.col(name))

@@ -91,11 +91,12 @@ class SilverTables:
         """`apply` a batch, and note for each of its messages whether it was clean or rejected."""
         outcome = f"IF({REJECT} IS NULL, 'clean', 'rejected') AS outcome"
         with cached(screened):
-            self.receipts.overwrite(in_batch(screened.selectExpr(f"{VERSION}.*", outcome), batch_id))
+            receipts = screened.selectExpr(f"{VERSION}.*", outcome)
+            self.receipts.overwrite(in_batch(receipts, batch_id))
             self.apply(screened, batch_id)
 
     def apply_changes(self, changes: DataFrame) -> None:
-        """Bring silver and gold up to date with changes that are unique by key and cheap to read."""
+        """Bring silver and gold up to date with cached changes that are unique by key."""
         touched = self.silver.upsert(changes)
         if touched.partitions:
             self.revise_gold(touched)

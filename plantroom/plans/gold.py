@@ -71,7 +71,7 @@ class Aggregate:
         self._segments(lake).replace(self.layout.assign(self.compute(facts)), dates)
 
     def revise(self, lake: Lake, facts: DataFrame, touched: Touched) -> None:
-        """Recompute the groups that changed facts entered or left, from the facts of their dates."""
+        """Recompute the groups that facts entered or left, given the facts of their dates."""
         places, keys = touched.places, [LOAD_DATE, self.subject]
         if self.layout == BY_HOUR:
             facts = facts.where(in_hours("timestamp", touched.hours))

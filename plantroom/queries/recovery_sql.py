@@ -38,7 +38,8 @@ INTERRUPTED_EVENT_UPSERT = f"""
         SELECT timestamp, event_type, true, id NOT IN (SELECT id FROM winners) FROM asset_events
     )
     SELECT {sql.day()} AS day, count(*) FILTER (was_there) AS events_before,
-           count(*) FILTER (is_there) AS events_reopened, count(*) FILTER (is_there) AS events_after,
+           count(*) FILTER (is_there) AS events_reopened,
+           count(*) FILTER (is_there) AS events_after,
            count(*) FILTER (is_there AND event_type = 'Fault') AS faults_after
     FROM versions GROUP BY ALL
 """

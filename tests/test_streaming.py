@@ -229,7 +229,8 @@ def test_a_longer_backlog_gives_more_micro_batches_not_larger_ones(spark, lake,
 def test_a_limited_stream_accounts_for_every_message_in_order(spark, request, tables):
     folder = request.getfixturevalue(tables)
     statement = f"""
-        SELECT msg_partition, msg_offset, IF(coalesce(nulls, malformed) IS NULL, 'clean', 'rejected')
+        SELECT msg_partition, msg_offset,
+               IF(coalesce(nulls, malformed) IS NULL, 'clean', 'rejected')
         FROM {shared_sql.messages(TELEMETRY)} ORDER BY ALL"""
     expected = [tuple(row.values()) for row in run_sql(statement, folder).to_pylist()]
     receipts = tuples(streams.limited_backlog(spark, folder))

@@ -161,7 +161,8 @@ def test_a_site_mean_weighs_readings_not_buildings(answer):
 
 
 def test_site_faults_count_exact_spellings_of_listed_assets(answer):
-    events = [event(1), event(2, severity="high"), event(3, asset="X"), event(4, event_type="FAULT")]
+    events = [event(1), event(2, severity="high"), event(3, event_type="FAULT")]
+    events.append(event(4, asset="unlisted"))
     fleet = [asset(n, f"A{n}") for n in range(4)]
     stored = {SITES: [site(1, "S1")], ASSETS: fleet, EVENTS: events}
     found = answer(rollups.site_daily_faults, stored=stored)
@@ -237,7 +238,7 @@ def test_a_cause_is_the_nearest_then_the_latest_within_half_an_hour(answer):
 
 def test_a_cause_is_found_far_up_a_long_chain_past_other_faulty_assets(answer):
     chain = [asset(n, f"A{n}", f"A{n - 1}" if n else None) for n in range(2000)]
-    unrelated = [event(n, at("2024-02-01") + timedelta(hours=n), f"A{n}") for n in range(1, 2000, 99)]
+    unrelated = [event(n, LOGGED + timedelta(hours=n), f"A{n}") for n in range(1, 2000, 99)]
     stored = {ASSETS: chain, EVENTS: [event(0, asset="A0"), event(-1, asset="A1999"), *unrelated]}
     found = answer(faults.fault_upstream_causes, stored=stored)
     assert found == [("E-1", "A1999", "E0", "A0", 1999, 0)]
