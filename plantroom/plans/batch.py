@@ -95,7 +95,10 @@ class BatchLoad:
         # Typing costs far more than caching the few columns that the aggregates read.
         with cached(quality.screen_types(self.read(SILVER), self.entity, inputs)) as screened:
             facts = quality.accepted(screened)
-            outputs = [(each.table(self.lake), each.compute(facts)) for each in wanted]
+            outputs = [
+                (each.table(self.lake), each.compute(facts).sortWithinPartitions(*each.order))
+                for each in wanted
+            ]
             outputs.append((self.malformed, quality.rejected(screened)))
             self._write(*outputs)
 

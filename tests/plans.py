@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -16,3 +17,14 @@ def assert_scalable(rows: DataFrame) -> None:
     plan = plan_of(rows)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
+def check_plans_of_writes(patch: pytest.MonkeyPatch) -> None:
+    """Make every Parquet write `assert_scalable`, as a job's result only reads tables back."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    patch.setattr(DataFrameWriter, "parquet", checked)

@@ -10,7 +10,7 @@ import pytest
 
 from plantroom.queries.catalog import all_queries
 from tests.comparison import assert_matches_sql
-from tests.plans import assert_scalable
+from tests.plans import assert_scalable, check_plans_of_writes
 from tests.small_limits import shrink_heavy_keys
 
 # On small tables a query mostly waits for its own next step, so several run side by side.
@@ -64,6 +64,7 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
     with pytest.MonkeyPatch.context() as patch:
         if request.param == "odd":
             shrink_heavy_keys(patch)
+            check_plans_of_writes(patch)
         pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
         yield {name: pool.submit(compare, spark, name, folder) for name in selected}
         pool.shutdown(cancel_futures=True)
