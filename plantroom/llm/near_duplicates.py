@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents, found through banded DartMinHash signatures.
 
-Two texts are linked if the weighted Jaccard similarity of their word shingles reaches a threshold,
-and a group is whatever links connect. Every link is checked exactly. A link is missed only if its
-two texts share no band, which at the default settings happens 3 times in a million at the
-threshold itself, and far less often above it.
+Two texts are linked if the Jaccard similarity of their word shingles, with or without weights for
+repeats, reaches a threshold, and a group is whatever links connect. Every link is checked exactly.
+A link is missed only if its two texts share no band. At the default settings that happens 3 times
+in a million at a weighted similarity of 0.8, and far less often above it.
 
 No bucket of texts with an equal band is capped, and none is expanded into all its pairs:
 
@@ -45,8 +45,10 @@ from plantroom.runtime.scratch import materialize
 
 # A tile keeps about this many texts in memory, and lets about this many stream past them.
 HELD_PER_TILE = 128
-PROBES_PER_TILE = 256
+PROBES_PER_TILE = 128
 
+_ROW = ["doc_id", "text_hash"]
+_SIEVE_WORDS = 1 << 21
 _SKETCH_BLOCK_BYTES = 256 << 10
 # Lets a similarity that equals the threshold pass in spite of rounding.
 _ROUNDING = 1e-9
@@ -75,10 +77,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each of the `near_duplicate_groups`."""
-    kept = _groups(docs, similarity).where("doc_id = class_id").select("doc_id", "text_hash")
+    groups = _groups(docs, similarity)
     rows = docs.select(F.col("doc_id").cast("long"), _text_hash(), F.struct("*").alias("row"))
-    distinct = rows.dropna(subset="doc_id").dropDuplicates(kept.columns)
-    return distinct.join(kept, kept.columns, "left_semi").select("row.*")
+    rows, to_thin = rows.dropna(subset="doc_id"), groups.where("doc_id != class_id OR rows > 1")
+    # Most rows are neither copies nor repeated, and need not be shuffled to learn that.
+    certain, doubtful = (_sifted(rows, to_thin, how) for how in ("left_anti", "left_semi"))
+    thinned = doubtful.dropDuplicates(_ROW).join(groups.where("doc_id = class_id"), _ROW, "semi")
+    return certain.unionByName(thinned).select("row.*")
 
 
 def _text_hash() -> Column:
@@ -90,27 +95,30 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "doc_id long, text_hash long, fingerprint binary, buckets array<long>"
     sketched = map_texts(texts, partial(_sketch, similarity), schema, _SKETCH_BLOCK_BYTES)
     one_per_id = F.min(F.struct("text_hash", "fingerprint", "buckets")).alias("sketch")
-    sketches = materialize(sketched.groupBy("doc_id").agg(one_per_id).select("doc_id", "sketch.*"))
+    by_id = sketched.groupBy("doc_id").agg(F.count("*").alias("rows"), one_per_id)
+    sketches = materialize(by_id.select("doc_id", "rows", "sketch.*"))
 
     copies = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("group"), _size())
     fingerprints = sketches.drop("buckets")
     by_copy = materialize(_with_summary(fingerprints, copies, "fingerprint").drop("fingerprint"))
     originals = sketches.join(by_copy.where("doc_id = group"), "doc_id", "left_semi")
     members = materialize(_shared_buckets(originals))
-    wanted = by_copy.join(members, "doc_id", "left_semi").select("doc_id", "text_hash")
-    found = texts.dropDuplicates(wanted.columns).join(materialize(wanted), wanted.columns, "semi")
+    wanted = materialize(by_copy.join(members, "doc_id", "left_semi").select(*_ROW))
+    found = _sifted(texts, wanted).dropDuplicates(_ROW).join(wanted, _ROW, "left_semi")
     candidates = materialize(found.select("doc_id", "text"))
 
     star_links = materialize(_check(_star_tiles(members), candidates, similarity))
     families = materialize(connected_components(star_links))
     mates = members.where("doc_id != centre").selectExpr("bucket", "doc_id", "doc_id AS group")
-    doubtful = _mixed_buckets(_regrouped(mates, families)).select(*mates.columns)
+    # A family fills a bucket in every band. Merging those spares comparing its texts once in each.
+    merged = _mixed_buckets(_regrouped(mates, families)).withColumn("bucket", F.col("main"))
+    doubtful = merged.select(*mates.columns).distinct()
     hopeful = doubtful.join(_may_link(doubtful, candidates, similarity), "doc_id", "left_semi")
     tiles = _block_tiles(_mixed_buckets(materialize(hopeful)))
     late_links = materialize(_check(tiles, candidates, similarity))
 
     grouped = _regrouped(_regrouped(by_copy, families), connected_components(late_links))
-    return grouped.selectExpr("doc_id", "text_hash", "group AS class_id")
+    return grouped.selectExpr("doc_id", "text_hash", "rows", "group AS class_id")
 
 
 def _sketch(similarity: Similarity, block: pa.RecordBatch) -> Columns:
@@ -123,6 +131,15 @@ def _sketch(similarity: Similarity, block: pa.RecordBatch) -> Columns:
     return block["doc_id"], block["text_hash"], list(map(xxhash.xxh3_128_digest, shingles)), buckets
 
 
+def _sifted(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Match all rows with a ``wanted`` id and few others, by a broadcast bitmap of bounded size."""
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(_SIEVE_WORDS))
+    bit = F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, how)
+
+
 def _size() -> Column:
     return F.count("*").alias("size")
 
@@ -155,7 +172,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets of several groups, with the ``main`` group and its ``main_size``."""
+    """The members of buckets of several groups, with the ``main`` group and its ``main_size``."""
     summary = (
         members.groupBy("bucket", "group")
         .count()
@@ -176,7 +193,7 @@ def _may_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         sets = list(map(WeightedSet.of, shingles_of(block["text"], similarity.shingle_words)))
         row = owners([len(each.elements) for each in sets])
         shingles = np.concatenate([each.elements for each in sets]).view(np.int64)
-        shares = np.concatenate([each.weights / each.weights.sum() for each in sets])
+        shares = np.concatenate([each.shares for each in sets])
         return block["doc_id"].take(row), block["group"].take(row), shingles, shares
 
     involved = texts.join(members.select("doc_id", "group").distinct(), "doc_id")
@@ -188,7 +205,7 @@ def _may_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
 
 def _blocks(size: Column, per_block: int) -> tuple[Column, Column]:
-    """For ``size`` texts in blocks: the block of a row's own text, and a generator of all blocks."""
+    """For ``size`` texts in blocks: the block of a row's own text, and a generator of all."""
     count = F.ceil(size / per_block)
     own = F.pmod(F.xxhash64("doc_id"), count)
     return own.alias("own"), F.explode(F.sequence(F.lit(0), count - 1)).alias("each")

@@ -29,6 +29,11 @@ class WeightedSet(NamedTuple):
         firsts = run_starts(hashes)
         return cls(hashes[firsts], 1 + np.log(np.diff(firsts, append=len(hashes))))
 
+    @property
+    def shares(self) -> np.ndarray:
+        """The most that each shingle can add to a similarity with another set."""
+        return np.maximum(self.weights / self.weights.sum(), 1 / len(self.weights))
+
 
 def shingles_of(texts: pa.Array, width: int) -> list[bytes]:
     """For each text, the sorted 64-bit hashes of all its runs of ``width`` words in lower case.
@@ -65,14 +70,19 @@ class SetIndex:
         order = np.argsort(elements, kind="stable")
         self._elements = elements[order]
         self._weights = np.concatenate([each.weights for each in sets])[order]
-        self._owners = owners([len(each.elements) for each in sets])[order]
+        self._sizes = np.array([len(each.elements) for each in sets])
+        self._owners = owners(self._sizes)[order]
         self._totals = np.bincount(self._owners, self._weights)
 
     def similarities(self, probe: WeightedSet) -> np.ndarray:
-        """With each indexed set, the sum of the smaller weights over the sum of the larger."""
+        """With each indexed set, the greater of the weighted and the plain Jaccard similarity."""
         starts = np.searchsorted(self._elements, probe.elements)
         matches = np.searchsorted(self._elements, probe.elements, side="right") - starts
         postings = np.repeat(starts, matches) + positions(matches)
         smaller = np.minimum(self._weights[postings], np.repeat(probe.weights, matches))
-        shared = np.bincount(self._owners[postings], smaller, len(self._totals))
-        return shared / (self._totals + probe.weights.sum() - shared)
+        weight = np.bincount(self._owners[postings], smaller, len(self._sizes))
+        count = np.bincount(self._owners[postings], minlength=len(self._sizes))
+        return np.maximum(
+            weight / (self._totals + probe.weights.sum() - weight),
+            count / (self._sizes + len(probe.elements) - count),
+        )

@@ -34,7 +34,8 @@ def groups_by_brute_force(texts: dict[int, str | None]) -> dict[int, int]:
 
     def is_near(one: Counter, other: Counter) -> bool:
         shared = sum(min(one[key], other[key]) for key in one.keys() & other.keys())
-        return shared / (one.total() + other.total() - shared) >= 0.8 - 1e-9
+        plain = len(one.keys() & other.keys()) / len(one.keys() | other.keys())
+        return max(plain, shared / (one.total() + other.total() - shared)) >= 0.8 - 1e-9
 
     sets, holders = {doc_id: weights(text) for doc_id, text in texts.items()}, defaultdict(list)
     for doc_id, shingles in sets.items():
