@@ -61,9 +61,10 @@ def _hits(
     for height_level, tall in _levels(weights, np.arange(len(elements))):
         for time_level, reaching in _levels(horizons, tall):
             height, duration = 2.0**height_level, 2.0**time_level
+            cell_time = duration / height
             # How far each element reaches into the region, counted in cells.
-            rows = np.minimum(weights[reaching] - (height - 1), height) * (duration / height)
-            columns = np.minimum(horizons[reaching] - (duration - 1), duration) * (height / duration)
+            rows = np.minimum(weights[reaching] - (height - 1), height) * cell_time
+            columns = np.minimum(horizons[reaching] - (duration - 1), duration) / cell_time
             whole_rows = np.ceil(rows).astype(np.int64)
             cells = whole_rows * np.ceil(columns).astype(np.int64)
             holder = owners(cells)
@@ -78,7 +79,7 @@ def _hits(
             across = column[cell] + (dart & _HALF_MASK) / 2.0**32
             holder = holder[cell]
             hits = (up < rows[holder]) & (across < columns[holder])
-            time = duration - 1 + across[hits] * (duration / height)
+            time = duration - 1 + across[hits] * cell_time
             yield reaching[holder[hits]], dart[hits], time
 
 

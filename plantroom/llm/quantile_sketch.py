@@ -32,7 +32,7 @@ def merge(sketches: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Each group's ``size``, and under each name the least value that such a share doesn't exceed."""
+    """Each group's ``size``, and under each name the quantile for that share of its values."""
     group = Window.partitionBy(*keys)
     ranked = sketches.select(
         *keys,

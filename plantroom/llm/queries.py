@@ -125,7 +125,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """For every hundredth embedding, the ten others with the highest inner product in fixed point."""
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
 
     def fixed_point(component: Column) -> Column:
         exact = component.cast("double")

@@ -74,7 +74,8 @@ def write_token_store(
     partitions, or more if one would hold over `SHARD_TEXT_BYTES` of text.
     """
     spark = docs.sparkSession
-    encoder, uri = DocumentEncoder.load(spark, tokenizer_file, end_id), files.full_uri(spark, folder)
+    encoder = DocumentEncoder.load(spark, tokenizer_file, end_id)
+    uri = files.full_uri(spark, folder)
     shards = shards or max(shuffle_partitions(spark), text_bytes(docs) // SHARD_TEXT_BYTES + 1)
     order = [F.asc_nulls_last("doc_id"), "tie"]
     texts = texts_by_id(docs).withColumn("tie", F.xxhash64("text"))
@@ -173,7 +174,7 @@ class TokenStore:
                     offsets, lengths = near["offset"].to_numpy(), near["n_tokens"].to_numpy()
                     starts = offsets - offsets[0]
                     ids = self._read_ids(payload, int(offsets[0]), int(starts[-1] + lengths[-1]))
-                    each = [ids[start:end].tobytes() for start, end in zip(starts, starts + lengths)]
+                    each = [ids[at : at + length].tobytes() for at, length in zip(starts, lengths)]
                     yield near["doc_id"], shard_start + offsets, lengths, each
 
     def _read_ids(self, payload: pa.NativeFile, offset: int, count: int) -> np.ndarray:
@@ -253,16 +254,16 @@ def _read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_CATALOG).parquet(f"{folder}/catalog")
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
+def _file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def _open(uri: str) -> pa.NativeFile:
-    system, path = _locate(uri)
+    system, path = _file_system(uri)
     return system.open_input_file(path)
 
 
 def _create(uri: str) -> pa.NativeFile:
-    system, path = _locate(uri)
+    system, path = _file_system(uri)
     system.create_dir(path.rpartition("/")[0])
     return system.open_output_stream(path)

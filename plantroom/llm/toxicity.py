@@ -73,7 +73,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """For every row `match_clauses`, a ``score`` from 0 to 1, and whether it is ``predicted`` toxic.
+    """For every row `match_clauses`, a ``score`` from 0 to 1, and ``predicted``: 1 if toxic.
 
     Only the text counts. A null or empty one has no match, and so gets the lowest score.
     """

@@ -225,7 +225,7 @@ def _solve(shared: Broadcast, k: int, _tile: int, batches: Batches) -> Iterator[
 
 
 class _Search:
-    """The best matches so far of the queries of one tile, with one to spare for the query itself."""
+    """The best matches so far of a tile's queries, with one to spare for the query itself."""
 
     def __init__(self, sphere: _Sphere, queries: pa.RecordBatch, k: int) -> None:
         self._sphere, self._query_ids = sphere, queries["id"].to_numpy()

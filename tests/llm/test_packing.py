@@ -34,7 +34,8 @@ def test_the_longest_go_first_and_ties_by_id(spark, word_tokenizer):
 def test_odd_rows_are_packed_whole_and_alike_in_every_run(spark, word_tokenizer):
     docs, packing = documents(spark, odd_rows()), Packing(100, 50_000, group_text_bytes=20_000)
     rows = sorted(pack_documents(docs, word_tokenizer, END_ID, packing).collect())
-    assert rows == sorted(pack_documents(docs.coalesce(1), word_tokenizer, END_ID, packing).collect())
+    again = pack_documents(docs.coalesce(1), word_tokenizer, END_ID, packing)
+    assert rows == sorted(again.collect())
     placed = Counter()
     for row in rows:
         ids = np.frombuffer(row.token_ids, "<u4").tolist()

@@ -66,7 +66,8 @@ def test_thresholds_follow_the_source_and_fall_back_when_it_is_small(spark, few_
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.random.default_rng(0).lognormal(0, 3, 2000)
-    rows = spark.createDataFrame([(1, n % 7, float(x)) for n, x in enumerate(values)], "g int, day int, x double")
+    listed = [(1, n % 7, x) for n, x in enumerate(values.tolist())]
+    rows = spark.createDataFrame(listed, "g int, day int, x double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["g", "day"], "x"), ["g"])
     assert sorted(merged.collect()) == sorted(quantile_sketch.sketch(rows, ["g"], "x").collect())
     found = quantile_sketch.quantiles(merged, ["g"], {"a": 0.1, "b": 0.5, "c": 0.99}).first()
