@@ -81,7 +81,7 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of a sample with about equally many texts per language.
+    """Learn from ``text`` and ``lang`` of a sample with at most ``examples_per_language``.
 
     The sample is drawn by a hash of the text, and copies count once. Rows without a language or
     without a letter teach nothing. Of more than ``max_languages``, the most frequent are learned.
@@ -200,8 +200,7 @@ class _Landmarks:
             texts = block["text"].to_pylist()
             return [[present_grams(text, training.longest_gram).tobytes() for text in texts]]
 
-        turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        ranked = sample.select("lang", "draw", turn.alias("turn")).orderBy("turn", "lang")
+        ranked = sample.drop("text").orderBy("turn", "lang")
         draws = [row.draw for row in ranked.limit(training.landmarks).collect()]
         chosen = map_texts(sample.where(F.col("draw").isin(draws)), convert, "grams binary")
         present = sorted({bytes(row.grams) for row in chosen.collect()})
@@ -233,7 +232,9 @@ def _draw_sample(labelled: DataFrame, training: Training) -> tuple[list[str], Da
         F.lit([draws * quota / count for count in counts.values()]).cast("array<double>"),
     )
     drawn = usable.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(draws)))
-    sample = drawn.where(F.col("draw") < F.try_element_at(limits, "lang")).distinct()
+    about_enough = drawn.where(F.col("draw") < F.try_element_at(limits, "lang")).distinct()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    sample = about_enough.withColumn("turn", turn).where(F.col("turn") <= quota)
     return sorted(counts), materialize(sample)
 
 
