@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -20,7 +20,9 @@ from plantroom.llm.support.arrays import offsets_of
 from plantroom.llm.support.batches import kept_by_worker
 from plantroom.llm.support.words import WordTranslator
 
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_CALL = 200
+_DIVIDER = "~"
+_ID_BYTES = array("I").itemsize
 _SPACING_PROBE = " It's  a\ttest,\n'twas\r\n12 34\x0b?\x0c! e ́ ΟΔΟΣ Σ "
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -66,12 +68,12 @@ def _prepare(definition: bytes) -> Encode:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _ignores_spacing(tokenizer):
-        return WordTranslator(partial(_id_lists, tokenizer), np.uintc)
+        return WordTranslator(partial(_word_id_lists, tokenizer), np.uintc)
     return partial(_encode_whole, tokenizer)
 
 
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are just those of its words, so that a word need be encoded only once."""
+    """Whether a text's ids are just those of its words, so that a word is encoded only once."""
     added = tokenizer.get_added_tokens_decoder().values()
     whole, *words = _id_lists(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
     return (
@@ -81,11 +83,24 @@ def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _id_lists(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        some = texts[start : start + _TEXTS_PER_CALL]
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield array("I", encoding.ids).tobytes()
+def _id_lists(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _word_id_lists(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Like `_id_lists`, at half the cost: many words go as one text, with a rare word between.
+
+    Where the divider's ids also turn up within a word, those words are encoded one by one.
+    """
+    (divider,), lists = _id_lists(tokenizer, [_DIVIDER]), []
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL]
+        (joined,) = _id_lists(tokenizer, [f" {_DIVIDER} ".join(some)])
+        parts = joined.split(divider) if len(divider) == _ID_BYTES else []
+        is_clean = len(parts) == len(some) and not any(len(part) % _ID_BYTES for part in parts)
+        lists += parts if is_clean else _id_lists(tokenizer, some)
+    return lists
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
