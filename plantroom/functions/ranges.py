@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,15 +29,16 @@ def covering(ranges: Iterable[Range], at_most: int = MAX_RANGES) -> list[Range]:
     return list(zip(bounds[::2], bounds[1::2]))
 
 
-def in_ranges(
-    column: str, ranges: Iterable[Range], value: Callable[[int], Column] = F.lit
-) -> Column:
-    """True for at least the values in the given inclusive ranges."""
-    tests = (F.col(column).between(value(low), value(high)) for low, high in covering(ranges))
-    return reduce(or_, tests, F.lit(False))
+def in_ranges(column: str, ranges: Iterable[Range], convert: str = "bigint") -> Column:
+    """True for at least the values in some inclusive ranges, whose ends SQL has to ``convert``."""
+    tests = (
+        f"{column} >= {convert}({low}) AND {column} <= {convert}({high})"
+        for low, high in covering(ranges)
+    )
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def in_hours(instant: str, hours: Iterable[int]) -> Column:
     """True for at least the instants in the given hours, which are counted from the epoch."""
     spans = ((hour * micros(HOUR), (hour + 1) * micros(HOUR) - 1) for hour in hours)
-    return in_ranges(instant, spans, lambda value: F.expr(f"timestamp_micros({value})"))
+    return in_ranges(instant, spans, "timestamp_micros")
