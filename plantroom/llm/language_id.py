@@ -3,7 +3,7 @@
 The kernel of two texts is the number of character n-grams, of all lengths up to a limit, that are
 present in both, scaled so that a text has 1 with itself. Each language is regressed against the
 rest, in the span of a few landmark texts (the Nyström method). The executors sum the normal
-equations, so the driver solves a system only as large as the number of landmarks.
+equations, which leaves a system to solve that is only as large as the number of landmarks.
 """
 
 from __future__ import annotations
