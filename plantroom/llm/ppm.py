@@ -75,8 +75,12 @@ class PpmModel:
         return sums.select("doc_id", F.col("total").alias("score"), bits, "row_key")
 
     def _evaluate(self, uses: DataFrame) -> DataFrame:
+        """Look each distinct item up once. Only those that training never saw have to escape."""
         wanted = uses.groupBy("item").agg(F.count("*").alias("uses"))
-        return join_group_summary(uses, self._walk(wanted), ["item"], "uses", "doc_id")
+        found = materialize(wanted.join(self.edges.drop("count"), "item", "left"))
+        unseen = found.where("value IS NULL").drop("value")
+        values = found.dropna(subset="value").unionByName(self._walk(unseen))
+        return join_group_summary(uses, values, ["item"], "uses", "doc_id")
 
     def _walk(self, items: DataFrame) -> DataFrame:
         """Add the escapes from the contexts that lack an item's symbol to the first prediction."""
