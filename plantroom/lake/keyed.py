@@ -98,7 +98,7 @@ class KeyedTable:
         )
         if changes is not None:
             content = overlay(content, changes, self.key)
-        self.store.replace(self._labelled(content))
+        self.store.load(self._labelled(content))
 
     def upsert(self, changes: DataFrame) -> Touched:
         """Apply changes, creating the table if need be. A replay reports the same places."""

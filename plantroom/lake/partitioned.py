@@ -23,6 +23,11 @@ WRITE_OPTIONS = {
 }
 
 
+def balanced(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Give a small folder one task, and a large one a task for each stretch of the input."""
+    return rows.hint("rebalance", _SLOTS, *levels)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A folder with one subfolder ``<column>=<label>`` per partition, and one writer at a time.
@@ -64,19 +69,19 @@ class PartitionedTable:
         writer.parquet(self._folder(label), mode="overwrite")
 
     def empty_folder(self, folder: str) -> None:
-        """Write a folder that has lost all its rows, which `overwrite` would pass by."""
-        no_rows(self.spark, self.schema).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        """Write a folder of any level that has lost all its rows; `overwrite` passes it by."""
+        inner = self._levels[folder.count("/") + 1 :]
+        nothing = self.read_folders([]).select(*self.schema.names, *inner)
+        nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite", partitionBy=inner)
 
     def overwrite(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Replace the innermost folders that ``rows`` fall in, and no others.
 
         A crash can lose a folder's old rows before the new are in place, so it must be possible
-        to compute ``rows`` again without them. Rebalancing gives a small folder one file and
-        spreads a large one over many tasks. Files are sorted by ``order``.
+        to compute ``rows`` again without them. Files are sorted by ``order``.
         """
         (
-            rows.selectExpr(*self.schema.names, *self._levels)
-            .hint("rebalance", _SLOTS, *self._levels)
+            balanced(rows.selectExpr(*self.schema.names, *self._levels), self._levels)
             .sortWithinPartitions(*self._levels, *order)
             .write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
             .parquet(self.path, mode="overwrite", partitionBy=self._levels)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantroom.lake.layouts import LOAD_DATE
-from plantroom.lake.partitioned import WRITE_OPTIONS, PartitionedTable
+from plantroom.lake.partitioned import WRITE_OPTIONS, PartitionedTable, balanced
 from plantroom.operators.rows import union_all
 from plantroom.runtime import files
 from plantroom.runtime.concurrency import for_each
@@ -33,7 +33,7 @@ SEGMENT_FILES = 32
 FILE_ROWS = 4_000_000
 
 _NEW = "new"
-# The plan of a staged write lists the segments to rewrite. Its name tells which step comes next.
+# The plan of a staged write lists the folders to rewrite. Its name tells which step comes next.
 _TO_REWRITE, _TO_ADD, _DONE = "_to_rewrite.json", "_to_add.json", "_done.json"
 
 # The labels of a partition and of a segment in it.
@@ -79,7 +79,13 @@ class SegmentedTable:
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the whole content of the given partitions, by default of the table."""
         self.recover()
-        self._commit(rows.drop(SEGMENT), set(self._file_counts(partitions)))
+        replaced = files.matching(self.spark, self.path, self._folders.pattern(partitions))
+        self._commit(self._in_ranges(rows.drop(SEGMENT)), replaced)
+
+    def load(self, rows: DataFrame) -> None:
+        """Add rows that come roughly in order, which saves the pass that cuts them into ranges."""
+        self.recover()
+        self._commit(balanced(self._labelled(rows), [self.column]), [])
 
     def replace_groups(
         self, groups: DataFrame, rows: DataFrame, partitions: Collection[str]
@@ -109,24 +115,30 @@ class SegmentedTable:
         """
         counts = self._file_counts(partitions)
         crowded = {each for each in counts if counts[each] >= SEGMENT_FILES}.difference(rewritten)
-        self._commit(union_all([rows, self.read_segments(crowded)]), crowded.union(rewritten))
+        if crowded:
+            rows = union_all([rows, self.read_segments(crowded)])
+        self._commit(self._in_ranges(rows), sorted(map(self._folder, crowded.union(rewritten))))
 
     def recover(self) -> None:
         """Finish the write that a crash has interrupted, if any. Only the writer may call this."""
         for plan in files.matching(self.spark, self._staging, f"*/{{{_TO_REWRITE},{_TO_ADD}}}"):
             self._publish(f"{self._staging}/{plan.partition('/')[0]}")
 
-    def _commit(self, rows: DataFrame, rewritten: set[Segment]) -> None:
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        segment = f"coalesce({SEGMENT if SEGMENT in rows.columns else 'NULL'}, '{_NEW}')"
+        return rows.selectExpr(*self.schema.names, self.column, f"{segment} AS {SEGMENT}")
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return self._labelled(rows).repartitionByRange(self.column, SEGMENT, *self.order)
+
+    def _commit(self, rows: DataFrame, rewritten: list[str]) -> None:
         staged, levels = files.OwnFolder(self.spark, self._staging), [self.column, SEGMENT]
-        segment = F.coalesce(SEGMENT, F.lit(_NEW)) if SEGMENT in rows.columns else F.lit(_NEW)
         (
-            rows.select(*self.schema.names, self.column, segment.alias(SEGMENT))
-            .repartitionByRange(*levels, *self.order)
-            .sortWithinPartitions(*levels, *self.order)
+            rows.sortWithinPartitions(*levels, *self.order)
             .write.options(maxRecordsPerFile=FILE_ROWS, **WRITE_OPTIONS)
             .parquet(staged.path, mode="append", partitionBy=levels)
         )
-        plan = json.dumps(sorted(map(self._folder, rewritten))).encode()
+        plan = json.dumps(rewritten).encode()
         files.write_new(self.spark, f"{staged.path}/{_TO_REWRITE if rewritten else _TO_ADD}", plan)
         self._publish(staged.path)
         staged.remove()
@@ -163,7 +175,7 @@ class SegmentedTable:
                 target = f"{self._folder((partition, number))}/{path.rpartition('/')[2]}"
                 files.move(self.spark, f"{staged}/{path}", f"{self.path}/{target}")
 
-    def _file_counts(self, partitions: Collection[str] | None) -> Counter[Segment]:
+    def _file_counts(self, partitions: Collection[str]) -> Counter[Segment]:
         pattern = f"{self._folders.pattern(partitions)}/{SEGMENT}=*/*.parquet"
         return Counter(map(_labels, files.matching(self.spark, self.path, pattern)))
 
