@@ -26,6 +26,8 @@ UNKNOWN_ROLE = "unknown_role"
 OUT_OF_ORDER = "out_of_order"
 UNFINISHED = "unfinished"
 
+_ORDER = ["unnumbered", "turn", "role", "text"]
+
 
 @dataclass(frozen=True)
 class Role:
@@ -101,29 +103,7 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     A null text or role is empty, and rows without a ``conv_id`` are one conversation. A huge
     conversation is cut into blocks, which are told the state in which they start.
     """
-    role, position = F.col("role"), F.col("position")
-    named = F.concat(F.lit(template.unknown[0]), template.escape(role), F.lit(template.unknown[1]))
-
-    def setting(name: str, otherwise: Column) -> Column:
-        values = [getattr(declared, name) for declared in template.roles.values()]
-        by_role = F.map_from_arrays(F.lit(list(template.roles)), F.lit(values))
-        return F.coalesce(F.try_element_at(by_role, role), otherwise)
-
-    never = F.lit(False)
-    emitted = [
-        (F.when(position == 1, template.begin), never),
-        (setting("opening", named), never),
-        (template.escape(F.col("text")), setting("learn_text", never)),
-        (setting("closing", F.lit(template.unknown[2])), setting("learn_closing", never)),
-    ]
-    parts = [
-        F.struct(F.lit(number).alias("part"), text.alias("text"), loss.alias("loss"))
-        for number, (text, loss) in enumerate(emitted)
-    ]
-    segments = _transitions(turns).select(
-        "conv_id", "position", F.inline(F.array(*parts)), _violation(template).alias("violation")
-    )
-    return segments.where(F.col("text").isNotNull())
+    return _segments(_blocked(turns), template)
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
@@ -133,7 +113,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     """
     segment = F.struct("position", "part", "text", "loss")
     gathered = (
-        chat_segments(turns, template)
+        _segments(_blocked(turns).repartition("conv_id"), template)
         .groupBy("conv_id")
         .agg(
             F.sort_array(F.collect_list(segment)).alias("segments"),
@@ -170,19 +150,46 @@ def _any_of(markers: Iterable[str]) -> str:
     return "|".join(map(re.escape, markers))
 
 
-def _transitions(turns: DataFrame) -> DataFrame:
-    """Each turn with its ``position``, the ``state`` before it, and whether it ``is_last``."""
+def _blocked(turns: DataFrame) -> DataFrame:
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, whole_text())
-    order = ["unnumbered", "turn", "role", "text"]
-    blocked = with_blocks(rows, ["conv_id"], order).withColumn("block", F.struct("conv_id", BLOCK))
+    return with_blocks(rows, ["conv_id"], _ORDER).withColumn("block", F.struct("conv_id", BLOCK))
+
 
+def _segments(blocked: DataFrame, template: ChatTemplate) -> DataFrame:
+    role, position = F.col("role"), F.col("position")
+    named = F.concat(F.lit(template.unknown[0]), template.escape(role), F.lit(template.unknown[1]))
+
+    def setting(name: str, otherwise: Column) -> Column:
+        values = [getattr(declared, name) for declared in template.roles.values()]
+        by_role = F.map_from_arrays(F.lit(list(template.roles)), F.lit(values))
+        return F.coalesce(F.try_element_at(by_role, role), otherwise)
+
+    never = F.lit(False)
+    emitted = [
+        (F.when(position == 1, template.begin), never),
+        (setting("opening", named), never),
+        (template.escape(F.col("text")), setting("learn_text", never)),
+        (setting("closing", F.lit(template.unknown[2])), setting("learn_closing", never)),
+    ]
+    parts = [
+        F.struct(F.lit(number).alias("part"), text.alias("text"), loss.alias("loss"))
+        for number, (text, loss) in enumerate(emitted)
+    ]
+    segments = _transitions(blocked).select(
+        "conv_id", "position", F.inline(F.array(*parts)), _violation(template).alias("violation")
+    )
+    return segments.where(F.col("text").isNotNull())
+
+
+def _transitions(blocked: DataFrame) -> DataFrame:
+    """Each turn with its ``position``, the ``state`` before it, and whether it ``is_last``."""
     # One row for each block of a huge conversation, of which there are a bounded number.
     across = Window.partitionBy("block.conv_id").orderBy(f"block.{BLOCK}")
     handovers = (
         blocked.where(F.col(BLOCK).isNotNull())
         .groupBy("block")
-        .agg(F.count("*").alias("turns"), F.max(F.struct(*order[:3]))["role"].alias("last_role"))
+        .agg(F.count("*").alias("turns"), F.max(F.struct(*_ORDER[:3]))["role"].alias("last_role"))
         .select(
             "block",
             (F.sum("turns").over(across) - F.col("turns")).alias("turns_before"),
@@ -190,7 +197,7 @@ def _transitions(turns: DataFrame) -> DataFrame:
             F.lead("turns").over(across).alias("next_turns"),
         )
     )
-    within = Window.partitionBy("block").orderBy(*order)
+    within = Window.partitionBy("conv_id", BLOCK).orderBy(*_ORDER)
     return blocked.join(F.broadcast(handovers), "block", "left").select(
         "conv_id",
         "role",
