@@ -10,15 +10,11 @@ No bucket of texts with an equal band is capped, and none is expanded into all i
 1. Copies are reduced to one text each.
 2. The members of each bucket are compared with its most central one. This settles a family of
    near copies in linear time, however large it is.
-3. In buckets that still hold several groups, a text is ruled out if too little of it occurs in
-   the other groups to reach the threshold. This settles texts that merely share boilerplate.
-4. The rest are compared in tiles of bounded size, which report only the links that join groups.
+3. In buckets that still hold several groups, exact bounds rule out nearly all other pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -27,41 +23,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantroom.llm.bucket_links import group_size, remaining_links, star_links, with_summary
 from plantroom.llm.dart_minhash import band_keys, signatures
-from plantroom.llm.shingles import SetIndex, WeightedSet, shingles_of
-from plantroom.llm.support.arrays import offsets_of, owners
-from plantroom.llm.support.batches import (
-    Batches,
-    Columns,
-    map_groups,
-    map_texts,
-    text_blocks,
-    texts_by_id,
-    whole_text,
-)
+from plantroom.llm.shingles import Similarity, WeightedSet, shingles_of
+from plantroom.llm.support.arrays import offsets_of
+from plantroom.llm.support.batches import Columns, map_texts, texts_by_id, whole_text
 from plantroom.llm.support.components import connected_components
-from plantroom.operators.skew import join_group_summary, join_lookup
+from plantroom.operators.skew import join_lookup
 from plantroom.runtime.scratch import materialize
 
-# A tile keeps about this many texts in memory, and lets about this many stream past them.
-HELD_PER_TILE = 128
-PROBES_PER_TILE = 128
-
 _ROW = ["doc_id", "text_hash"]
+_SKETCH = "text_hash long, fingerprint binary, n_shingles long, weight double, buckets array<long>"
 _SIEVE_WORDS = 1 << 21
 _SKETCH_BLOCK_BYTES = 256 << 10
-# Lets a similarity that equals the threshold pass in spite of rounding.
-_ROUNDING = 1e-9
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What counts as a near duplicate, and the shape of the signatures that look for them."""
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    bands: int = 32
-    band_length: int = 5
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -92,32 +66,25 @@ def _text_hash() -> Column:
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = texts_by_id(docs).dropna(subset="doc_id").select("*", _text_hash())
-    schema = "doc_id long, text_hash long, fingerprint binary, buckets array<long>"
-    sketched = map_texts(texts, partial(_sketch, similarity), schema, _SKETCH_BLOCK_BYTES)
-    one_per_id = F.min(F.struct("text_hash", "fingerprint", "buckets")).alias("sketch")
+    sketch = partial(_sketch, similarity)
+    sketched = map_texts(texts, sketch, f"doc_id long, {_SKETCH}", _SKETCH_BLOCK_BYTES)
+    one_per_id = F.min(F.struct(*sketched.columns[1:])).alias("sketch")
     by_id = sketched.groupBy("doc_id").agg(F.count("*").alias("rows"), one_per_id)
     sketches = materialize(by_id.select("doc_id", "rows", "sketch.*"))
 
-    copies = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("group"), _size())
+    copies = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("group"), group_size())
     fingerprints = sketches.drop("buckets")
-    by_copy = materialize(_with_summary(fingerprints, copies, "fingerprint").drop("fingerprint"))
+    by_copy = materialize(with_summary(fingerprints, copies, "fingerprint").drop("fingerprint"))
     originals = sketches.join(by_copy.where("doc_id = group"), "doc_id", "left_semi")
     members = materialize(_shared_buckets(originals))
-    wanted = materialize(by_copy.join(members, "doc_id", "left_semi").select(*_ROW))
-    found = _sifted(texts, wanted).dropDuplicates(_ROW).join(wanted, _ROW, "left_semi")
-    candidates = materialize(found.select("doc_id", "text"))
+    wanted = materialize(by_copy.join(members, "doc_id", "left_semi"))
+    found = _sifted(texts, wanted).dropDuplicates(_ROW).join(wanted, _ROW)
+    candidates = materialize(found.select("doc_id", "text", "n_shingles", "weight"))
 
-    star_links = materialize(_check(_star_tiles(members), candidates, similarity))
-    families = materialize(connected_components(star_links))
+    families = materialize(connected_components(star_links(members, candidates, similarity)))
     mates = members.where("doc_id != centre").selectExpr("bucket", "doc_id", "doc_id AS group")
-    # A family fills a bucket in every band. Merging those spares comparing its texts once in each.
-    merged = _mixed_buckets(_regrouped(mates, families)).withColumn("bucket", F.col("main"))
-    doubtful = merged.select(*mates.columns).distinct()
-    hopeful = doubtful.join(_may_link(doubtful, candidates, similarity), "doc_id", "left_semi")
-    tiles = _block_tiles(_mixed_buckets(materialize(hopeful)))
-    late_links = materialize(_check(tiles, candidates, similarity))
-
-    grouped = _regrouped(_regrouped(by_copy, families), connected_components(late_links))
+    bridges = remaining_links(_regrouped(mates, families), candidates, similarity)
+    grouped = _regrouped(_regrouped(by_copy, families), connected_components(bridges))
     return grouped.selectExpr("doc_id", "text_hash", "rows", "group AS class_id")
 
 
@@ -128,7 +95,8 @@ def _sketch(similarity: Similarity, block: pa.RecordBatch) -> Columns:
     rows = signatures(np.concatenate(elements), np.concatenate(weights), sizes, length)
     offsets = offsets_of([similarity.bands] * len(block)).astype(np.int32)
     buckets = pa.ListArray.from_arrays(offsets, band_keys(rows, similarity.bands).ravel())
-    return block["doc_id"], block["text_hash"], list(map(xxhash.xxh3_128_digest, shingles)), buckets
+    fingerprints, totals = list(map(xxhash.xxh3_128_digest, shingles)), list(map(np.sum, weights))
+    return block["doc_id"], block["text_hash"], fingerprints, sizes, totals, buckets
 
 
 def _sifted(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -140,14 +108,6 @@ def _sifted(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataF
     return rows.join(F.broadcast(sieve), is_set, how)
 
 
-def _size() -> Column:
-    return F.count("*").alias("size")
-
-
-def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    return join_group_summary(rows, summary, [key], "size", "doc_id")
-
-
 def _regrouped(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Rename each ``group`` after the component that it has become a part of, if any."""
     joined = join_lookup(rows, components.toDF("group", "component"), ["group"], "doc_id", "left")
@@ -162,103 +122,10 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     edited copies, that is the one closest to the original.
     """
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(_size())
-    shared = _with_summary(members, sizes.where("size > 1"), "bucket")
+    sizes = members.groupBy("bucket").agg(group_size())
+    shared = with_summary(members, sizes.where("size > 1"), "bucket")
     meetings = F.sum(F.col("size") - 1).over(Window.partitionBy("doc_id"))
     rated = materialize(shared.select("bucket", "doc_id", meetings.alias("meetings")))
     centre = F.max_by("doc_id", F.struct("meetings", "doc_id")).alias("centre")
-    centres = rated.groupBy("bucket").agg(centre, _size())
-    return _with_summary(rated.drop("meetings"), centres, "bucket")
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets of several groups, with the ``main`` group and its ``main_size``."""
-    summary = (
-        members.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.sum("count").alias("size"),
-            F.max("count").alias("main_size"),
-            F.max_by("group", F.struct("count", "group")).alias("main"),
-        )
-    )
-    return _with_summary(members, summary.where("main_size < size"), "bucket")
-
-
-def _may_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough weight in shingles of other groups to be linked to one."""
-
-    def list_shingles(block: pa.RecordBatch) -> Columns:
-        sets = list(map(WeightedSet.of, shingles_of(block["text"], similarity.shingle_words)))
-        row = owners([len(each.elements) for each in sets])
-        shingles = np.concatenate([each.elements for each in sets]).view(np.int64)
-        shares = np.concatenate([each.shares for each in sets])
-        return block["doc_id"].take(row), block["group"].take(row), shingles, shares
-
-    involved = texts.join(members.select("doc_id", "group").distinct(), "doc_id")
-    uses = map_texts(involved, list_shingles, "doc_id long, group long, shingle long, share double")
-    spread = uses.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("mixed"), _size())
-    in_others = _with_summary(uses.drop("group"), spread.where("mixed"), "shingle")
-    totals = in_others.groupBy("doc_id").agg(F.sum("share").alias("share"))
-    return totals.where(F.col("share") >= similarity.threshold - 2 * _ROUNDING)
-
-
-def _blocks(size: Column, per_block: int) -> tuple[Column, Column]:
-    """For ``size`` texts in blocks: the block of a row's own text, and a generator of all."""
-    count = F.ceil(size / per_block)
-    own = F.pmod(F.xxhash64("doc_id"), count)
-    return own.alias("own"), F.explode(F.sequence(F.lit(0), count - 1)).alias("each")
-
-
-def _placed(rows: DataFrame, is_probe: bool, *tile: str) -> DataFrame:
-    name = F.xxhash64(*tile).alias("tile")
-    return rows.select(name, F.lit(is_probe).alias("is_probe"), "doc_id", "group")
-
-
-def _star_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that hold a centre and pass a block of its bucket mates by it."""
-    mates = materialize(members.where("doc_id != centre").select("centre", "doc_id").distinct())
-    stars = mates.groupBy("centre").agg(_size())
-    own, each = _blocks(F.col("size"), PROBES_PER_TILE)
-    held = stars.select("centre", each, F.expr("centre AS doc_id"), F.expr("centre AS group"))
-    probes = _with_summary(mates, stars, "centre").select("*", own, F.expr("doc_id AS group"))
-    return _placed(held, False, "centre", "each").union(_placed(probes, True, "centre", "own"))
-
-
-def _block_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that hold a block of a bucket's outsiders and pass a block of its members by them."""
-    own_held, each_held = _blocks(F.expr("size - main_size"), HELD_PER_TILE)
-    own_probe, each_probe = _blocks(F.col("size"), PROBES_PER_TILE)
-    held = members.where("group != main").select("*", own_held, each_probe)
-    probes = members.select("*", own_probe, each_held)
-    return _placed(held, False, "bucket", "own", "each").union(
-        _placed(probes, True, "bucket", "each", "own")
-    )
-
-
-def _check(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of groups that the tiles show to be linked, leaving out those that others imply."""
-    filled = join_lookup(tiles, texts, ["doc_id"], "tile")
-    order = ["is_probe", "doc_id"]
-    return map_groups(filled, "tile", order, partial(_link_tile, similarity), "a long, b long")
-
-
-def _link_tile(similarity: Similarity, _tile: int, batches: Batches) -> Iterator[Columns]:
-    held, held_groups, index, links = [], [], None, []
-    for block in text_blocks(batches):
-        sets = map(WeightedSet.of, shingles_of(block["text"], similarity.shingle_words))
-        sides, groups = block["is_probe"].to_pylist(), block["group"].to_pylist()
-        for is_probe, group, shingles in zip(sides, groups, sets):
-            if not is_probe:
-                held.append(shingles)
-                held_groups.append(group)
-                continue
-            if index is None:
-                index, held_groups = SetIndex(held), np.array(held_groups)
-            is_near = index.similarities(shingles) >= similarity.threshold - _ROUNDING
-            if others := sorted(set(held_groups[is_near].tolist()) - {group}):
-                links += [(group, other) for other in others]
-                held_groups[np.isin(held_groups, [group, *others])] = others[0]
-    if links:
-        yield np.array(links).T.copy()
+    centres = rated.groupBy("bucket").agg(centre, group_size())
+    return with_summary(rated.drop("meetings"), centres, "bucket")

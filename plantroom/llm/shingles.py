@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -17,6 +18,16 @@ from plantroom.llm.support.words import split_words
 _MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """What counts as a near duplicate, and the shape of the signatures that look for them."""
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    bands: int = 32
+    band_length: int = 5
+
+
 class WeightedSet(NamedTuple):
     """Distinct shingles in ascending order. One that occurs n times weighs 1 + ln n."""
 

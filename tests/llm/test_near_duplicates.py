@@ -10,10 +10,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from plantroom.llm import near_duplicates
+from plantroom.llm import bucket_links
 from plantroom.llm.dart_minhash import signatures
-from plantroom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from plantroom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from plantroom.llm.queries import duplicate_groups
+from plantroom.llm.shingles import Similarity
 from plantroom.llm.support.components import connected_components
 from tests.llm.corpora import documents, prose
 
@@ -77,8 +78,8 @@ def test_sample_groups_equal_brute_force(spark, sample_folder, sample_documents)
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=8, band_length=1)])
 def test_crowded_buckets_lose_no_link(spark, monkeypatch, few_heavy_keys, similarity):
-    monkeypatch.setattr(near_duplicates, "HELD_PER_TILE", 7)
-    monkeypatch.setattr(near_duplicates, "PROBES_PER_TILE", 11)
+    monkeypatch.setattr(bucket_links, "HELD_PER_TILE", 7)
+    monkeypatch.setattr(bucket_links, "PROBES_PER_TILE", 11)
     chance, base, stream = random.Random(5), prose(0, 100).split(), prose(1, 400).split()
 
     def edited(edits: int) -> str:
@@ -94,6 +95,25 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, few_heavy_keys, simila
     assert 30 < len(set(found.values())) < 100
 
 
+def test_a_family_with_many_distant_copies_takes_linear_work(spark, monkeypatch):
+    chance, base, sent, check = random.Random(1), prose(0, 200).split(), [], bucket_links._check
+
+    def edited(number: int) -> str:
+        spots = chance.sample(range(200), number % 9)
+        return " ".join(f"x{number}" if n in spots else word for n, word in enumerate(base))
+
+    def counting(tiles, *others):
+        sent.append(tiles.count())
+        return check(tiles, *others)
+
+    monkeypatch.setattr(bucket_links, "_check", counting)
+    monkeypatch.setattr(bucket_links, "HELD_PER_TILE", 1)
+    found = classes(near_duplicate_groups(documents(spark, [(n, edited(n)) for n in range(900)])))
+    assert all(found[n] == 0 for n in range(900) if n % 9 <= 4) and len(set(found.values())) > 200
+    # Trying each distant copy against the whole family would send over 100,000 texts.
+    assert sum(sent) < 10 * 900
+
+
 def test_the_threshold_and_odd_rows(spark):
     words, long_text = [f"w{n}" for n in range(104)], prose(3, 30_000)
     others = [f"v{n}" for n in range(104)]
