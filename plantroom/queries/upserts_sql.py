@@ -1,6 +1,6 @@
 """The results of `plantroom.queries.upserts`, stated in DuckDB's SQL."""
 
-from plantroom.entities import ASSETS, EVENTS, TELEMETRY
+from plantroom.entities import ASSETS, EVENTS, MEASURES, TELEMETRY, Field
 from plantroom.queries import shared_sql as sql
 
 UPSERTED_ASSETS = f"""
@@ -92,3 +92,56 @@ EVENTS_WITH_ASSET_VERSION = f"""
            parent_asset_id
     FROM happened e LEFT JOIN alive ON alive.event = e.id
 """
+
+
+def _from_base64(field: Field) -> str:
+    digits = f"hex(from_base64({field.name}))"
+    count = f"""list_reduce([('0x' || d)::INT::HUGEINT FOR d IN string_split({digits}, '')],
+        lambda total, d: total * 16 + d, -({digits} >= '8')::HUGEINT)"""
+    return f"""'{field.name}': coalesce(
+        IF(typed.{field.name} IS NULL AND {field.name} <> '',
+           try(({count}::BIGINT * {10**-field.type.scale})::VARCHAR), NULL),
+        {field.name})"""
+
+
+def _from_milliseconds(name: str) -> str:
+    return f"""'{name}': IF(regexp_full_match({name}, '[0-9]{{1,13}}'),
+        strftime(epoch_ms({name}::BIGINT), '%Y-%m-%dT%H:%M:%S.%fZ'), {name})"""
+
+
+def _on_log(messages: str, statement: str) -> str:
+    return f"(WITH {TELEMETRY.log_name} AS ({messages}) FROM {statement})"
+
+
+_POSITION = "msg_partition, msg_offset"
+_SHOWN = f"id, timestamp, asset_id, {', '.join(MEASURES)}, ingested_at"
+_REPAIRS = [_from_base64(field) for field in TELEMETRY.fields if field.name in MEASURES]
+_REPAIRS += map(_from_milliseconds, ["timestamp", "ingested_at"])
+
+REPAIRED_READINGS = f"""
+    WITH valid AS {sql.valid_changes(TELEMETRY)},
+    quarantined AS (
+        SELECT {_POSITION}, encode(IF(
+            json_type(doc, '$.payload') = 'OBJECT' AND (doc ->> '$.op') IS NULL,
+            doc ->> '$.payload', doc
+        )) AS msg_value
+        FROM {sql.messages(TELEMETRY)} ANTI JOIN valid USING ({_POSITION})
+        WHERE msg_value IS NOT NULL
+    ),
+    patched AS (
+        SELECT {_POSITION},
+               encode(json_merge_patch(doc, to_json({{'after': {{{", ".join(_REPAIRS)}}}}})))
+                   AS msg_value
+        FROM {_on_log("FROM quarantined", sql.messages(TELEMETRY))}
+    ),
+    repaired AS {_on_log("FROM patched", sql.valid_changes(TELEMETRY))},
+    judged AS (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY {sql.NEWEST_FIRST}) AS age
+        FROM (FROM valid UNION ALL FROM repaired)
+    )
+    SELECT {_POSITION},
+           CASE WHEN age = 1 THEN 'applied' WHEN age > 1 THEN 'superseded' ELSE 'unrepaired' END
+               AS outcome,
+           {_SHOWN}
+    FROM quarantined LEFT JOIN judged USING ({_POSITION})
+"""

@@ -36,7 +36,6 @@ UNSTATED = {
     "rollups.measure_percentiles",
     "rollups.reporting_sensors",
     "streams.limited_backlog",
-    "upserts.repaired_readings",
 }
 
 
