@@ -66,6 +66,7 @@ def map_batches(
     def task(batches: Batches) -> Batches:
         for columns in convert(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(task, declared)
 

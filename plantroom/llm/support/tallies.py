@@ -22,6 +22,8 @@ from plantroom.runtime.scratch import materialize
 
 MAX_BROADCAST_ITEMS = 500_000
 MAX_BROADCAST_ITEM_BYTES = 32
+# A text may have an item for each byte, and each item takes several words of working memory.
+_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ class Items:
         row = ["doc_id", "text_hash"]
         texts = texts_by_id(docs).withColumn("text_hash", F.xxhash64("text"))
         schema = "doc_id long, text_hash long, n_items long, n_valued long, total double"
-        begun = materialize(map_texts(texts, convert, f"{schema}, rare array<{self.sql_type}>"))
+        schema += f", rare array<{self.sql_type}>"
+        begun = materialize(map_texts(texts, convert, schema, _BLOCK_BYTES))
         uses = begun.select(*row, F.explode("rare").alias("item"))
         parts = begun.selectExpr(*row, "1 AS copies", "n_items", "n_valued", "total").union(
             evaluate(uses).selectExpr(*row, "0", "0", "1", "value")
