@@ -65,13 +65,12 @@ def judge_quality(docs: DataFrame, strictness: Strictness = Strictness()) -> Dat
     thresholds and are tried by no other rule. Repeated rows each count and each get a verdict.
     A measure that equals a threshold passes.
     """
-    judged = _judged(docs, F.col("doc_id"), strictness)
-    return judged.selectExpr("carried AS doc_id", "* EXCEPT (carried)")
+    return _judged(docs, strictness)
 
 
 def keep_good(docs: DataFrame, strictness: Strictness = Strictness()) -> DataFrame:
     """The rows, with all their columns, that `judge_quality` keeps."""
-    return _judged(docs, F.struct("*"), strictness).where("kept").select("carried.*")
+    return _judged(docs, strictness, F.struct("*").alias("row")).where("kept").select("row.*")
 
 
 def thresholds(measured: DataFrame, strictness: Strictness) -> DataFrame:
@@ -97,7 +96,8 @@ def thresholds(measured: DataFrame, strictness: Strictness) -> DataFrame:
 
     wider = quartiles("in_language", "language", "rule").join(quartiles("in_all", "rule"), "rule")
     wider = wider.select("language", "rule", if_large("in_language", "in_all").alias("wider"))
-    groups = quartiles("own", "peers", "language", "rule").join(wider, ["language", "rule"])
+    own = quartiles("own", "peers", "language", "rule")
+    groups = join_lookup(own, wider, ["language", "rule"], "peers")
     lower, upper = (if_large("own", "wider")[quartile] for quartile in ("lower", "upper"))
     margin = F.greatest(upper - lower, setting("min_spread")) * strictness.spreads
     low = F.when(setting("also_low"), lower - margin).otherwise(float("-inf"))
@@ -105,10 +105,10 @@ def thresholds(measured: DataFrame, strictness: Strictness) -> DataFrame:
     return groups.groupBy("peers").agg(F.map_from_entries(F.collect_list(limit)).alias("limits"))
 
 
-def _judged(docs: DataFrame, carried: Column, strictness: Strictness) -> DataFrame:
+def _judged(docs: DataFrame, strictness: Strictness, *carried: Column) -> DataFrame:
     peers = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
     statistics = F.inline(F.transform(F.array(whole_text()), text_statistics))
-    measured = materialize(docs.select(carried.alias("carried"), peers.alias("peers"), statistics))
+    measured = materialize(docs.select("doc_id", *carried, peers.alias("peers"), statistics))
     # Being stored, the thresholds are broadcast only if the planner finds them small enough.
     limits = materialize(thresholds(measured, strictness))
 
@@ -118,7 +118,7 @@ def _judged(docs: DataFrame, carried: Column, strictness: Strictness) -> DataFra
 
     failures = F.array_compact(F.array(*map(failure, strictness.rules)))
     return (
-        join_lookup(measured, limits, ["peers"], "word_chars", "left")
+        join_lookup(measured, limits, ["peers"], "doc_id", "left")
         .withColumn("base_failed", F.expr(BASE_FAILED))
         .withColumn("failures", F.when(F.col("base_failed"), F.array()).otherwise(failures))
         .selectExpr(
