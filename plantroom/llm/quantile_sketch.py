@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -33,15 +33,19 @@ def merge(sketches: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Each group's ``size``, and under each name the quantile for that share of its values."""
-    group = Window.partitionBy(*keys)
-    ranked = sketches.select(
-        *keys,
-        (F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR)).alias("middle"),
-        F.sum("count").over(group.orderBy("bucket")).alias("so_far"),
-        F.sum("count").over(group).alias("size"),
-    )
-    found = [
-        F.min(F.when(F.col("so_far") >= F.col("size") * share, F.col("middle"))).alias(name)
-        for name, share in shares.items()
-    ]
-    return ranked.groupBy(*keys).agg(F.max("size").alias("size"), *found)
+    histogram = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("histogram")
+    gathered = sketches.groupBy(*keys).agg(F.sum("count").alias("size"), histogram)
+    found = (_quantile(share).alias(name) for name, share in shares.items())
+    return gathered.select(*keys, "size", *found)
+
+
+def _quantile(share: float) -> Column:
+    """The middle of the first bucket at which the running count reaches a share of the size."""
+
+    def advance(so_far: Column, following: Column) -> Column:
+        onward = following.withField("count", so_far["count"] + following["count"])
+        return F.when(so_far["count"] < F.col("size") * share, onward).otherwise(so_far)
+
+    start = F.col("histogram")[0].withField("count", F.lit(0).cast("long"))
+    bucket = F.aggregate("histogram", start, advance)["bucket"]
+    return F.pow(F.lit(_GROWTH), bucket) * (1 - RELATIVE_ERROR)
