@@ -71,14 +71,17 @@ class Aggregate:
         self._segments(lake).replace(self.layout.assign(self.compute(facts)), dates)
 
     def revise(self, lake: Lake, facts: DataFrame, touched: Touched) -> None:
-        """Recompute the groups that facts entered or left, given the facts of their dates."""
-        places, keys = touched.places, [LOAD_DATE, self.subject]
+        """Recompute the groups that facts entered or left, given the facts of their dates.
+
+        The planner picks out their facts first if the groups are few enough to be broadcast, and
+        otherwise aggregates first. Either way, the facts of a busy asset are never shuffled.
+        """
+        keys = [F.col(LOAD_DATE), F.col(self.subject)]
         if self.layout == BY_HOUR:
             facts = facts.where(in_hours("timestamp", touched.hours))
-            facts, places = (r.withColumn("hour", utc_hour("timestamp")) for r in (facts, places))
-            keys.append("hour")
-        with cached(places.select(*keys).distinct()) as groups:
-            rows = self.layout.assign(self.compute(facts.join(groups, keys, "left_semi")))
+            keys.append(utc_hour("timestamp").alias("hour"))
+        with cached(touched.places.select(*keys).distinct()) as groups:
+            rows = self.layout.assign(self.compute(facts)).join(groups, groups.columns, "left_semi")
             self._segments(lake).replace_groups(groups, rows, touched.partitions)
 
     def _segments(self, lake: Lake) -> SegmentedTable:

@@ -31,14 +31,14 @@ def cut_log(messages: DataFrame, entity: Entity, file_messages: int) -> StoredLo
 
 
 def replay_log(spark: SparkSession, folder: str, entity: Entity) -> StoredLog:
-    """A copy of a stored log, which streams in at least `REPLAY_BATCHES`."""
+    """A copy of a stored log, which streams in `REPLAY_BATCHES`, or more if it is large."""
     log = StoredLog(folder).read(spark, entity)
     file_rows, limit = _sizes(log)
     return replace(cut_log(log, entity, file_rows), batch_messages=limit)
 
 
 def replay_stored(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """A copy of a stored fact table, as a stream of at least `REPLAY_BATCHES`."""
+    """A copy of a stored fact table, as a stream of `REPLAY_BATCHES`, or more if it is large."""
     rows, copy = read_stored(spark, folder, entity), scratch_folder(spark)
     file_rows, limit = _sizes(rows)
     _write_feed(rows, copy, file_rows)
