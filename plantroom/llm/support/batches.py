@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from pathlib import Path
 from typing import Any, TypeVar
@@ -27,6 +28,8 @@ from plantroom.runtime.scratch import scratch_folder
 BLOCK_BYTES = 2 << 20
 # What a row weighs in a block besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 512
+# Spark's default batches of texts are many blocks long, and are buffered in both processes.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 # One array or list for each column of a result.
@@ -35,6 +38,7 @@ Built = TypeVar("Built")
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _kept: dict[Hashable, Any] = {}
+_asked_for: set[Hashable] = set()
 
 
 def whole_text() -> Column:
@@ -59,16 +63,12 @@ def map_batches(
     rows: DataFrame, convert: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """Turn the batches of each partition into columns of the given schema."""
-    _supply_library(rows.sparkSession)
+    spark = rows.sparkSession
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(declared)
-
-    def task(batches: Batches) -> Batches:
-        for columns in convert(batches):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
-        pa.default_memory_pool().release_unused()
-
-    return rows.mapInArrow(task, declared)
+    return rows.mapInArrow(partial(_run_task, convert, to_arrow_schema(declared)), declared)
 
 
 def text_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Batches:
@@ -117,13 +117,27 @@ def map_groups(
 
 
 def kept_by_worker(key: Hashable, build: Callable[[], Built]) -> Built:
-    """Keep one costly object from task to task of a Python worker, until another is asked for."""
+    """Keep a costly object from task to task of a Python worker, until a task does without it."""
     if key not in _kept:
         _kept.clear()
         _kept[key] = build()
+    _asked_for.add(key)
     return _kept[key]
 
 
+def _run_task(
+    convert: Callable[[Batches], Iterable[Columns]], schema: pa.Schema, batches: Batches
+) -> Batches:
+    """Convert one partition. A worker lives on, so it then returns what it no longer needs."""
+    _asked_for.clear()
+    for columns in convert(batches):
+        if not _asked_for:
+            _kept.clear()
+        yield pa.record_batch(list(columns), schema=schema)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed on them."""
     if spark.sparkContext in _supplied:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from plantroom.llm.support.arrays import offsets_of
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
 
 
