@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from array import array
 from collections.abc import Callable
@@ -49,7 +50,7 @@ class DocumentEncoder:
     @classmethod
     def load(cls, spark: SparkSession, path: str, end_id: int) -> DocumentEncoder:
         definition = Path(path).read_bytes()
-        largest = max(end_id, *Tokenizer.from_buffer(definition).get_vocab().values())
+        largest = max(end_id, _largest_id(json.loads(definition)))
         shared, digest = spark.sparkContext.broadcast(definition), hashlib.sha256(definition)
         return cls(shared, digest.hexdigest(), end_id, "<u2" if largest < 2**16 else "<u4")
 
@@ -61,6 +62,13 @@ class DocumentEncoder:
         return ended, offsets + np.arange(len(offsets))
 
 
+def _largest_id(settings: dict) -> int:
+    """A vocabulary either maps its tokens to ids, or lists them in the order of their ids."""
+    vocabulary = settings["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max([max(ids), *(token["id"] for token in settings["added_tokens"])])
+
+
 def _prepare(definition: bytes) -> Encode:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
