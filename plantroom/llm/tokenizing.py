@@ -13,18 +13,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from plantroom.llm.support.arrays import offsets_of
+from plantroom.llm.support.arrays import binary_lists, offsets_of
 from plantroom.llm.support.batches import kept_by_worker
 from plantroom.llm.support.words import WordTranslator
 
 _WORDS_PER_CALL = 200
 _DIVIDER = "~"
 _ID_BYTES = array("I").itemsize
-_SPACING_PROBE = " It's  a\ttest,\n'twas\r\n12 34\x0b?\x0c! e ́ ΟΔΟΣ Σ "
+# A shortcut is taken only if it gives the same ids for this text as the tokenizer itself.
+_PROBE = " It's  a\ttest, Of.this., And,\n'twas\r\n12 34\x0b?\x0c! e ́ ΟΔΟΣ Σ "
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -75,20 +77,31 @@ def _prepare(definition: bytes) -> Encode:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _ignores_spacing(tokenizer):
-        return WordTranslator(partial(_word_id_lists, tokenizer), np.uintc)
-    return partial(_encode_whole, tokenizer)
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are just those of its words, so that a word is encoded only once."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    whole, *words = _id_lists(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-    return (
-        bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-        and all(token.content.split() == [token.content] for token in added)
-        and whole == b"".join(words)
-    )
+    whole = partial(_encode_whole, tokenizer)
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return whole
+    # A tokenizer that marks word ends may ignore spacing, and then need see a word only once.
+    by_word = WordTranslator(partial(_word_id_lists, tokenizer), np.uintc)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = pa.array([" ".join([_PROBE, *added, *map(str.capitalize, added)])])
+    for shortcut in (lambda texts: by_word(_plainer(texts)), by_word):
+        if np.array_equal(shortcut(probe)[0], whole(probe)[0]):
+            return shortcut
+    return whole
+
+
+def _plainer(texts: pa.Array) -> pa.Array:
+    """Turn "Word," into "word ,", which leaves far fewer distinct words. Only ASCII is touched."""
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    stored = pa.concat_arrays([texts]).buffers()[2] or b""
+    data = np.frombuffer(stored, np.uint8, offsets[-1]).copy()
+    is_small = (data >= ord("a")) & (data <= ord("z"))
+    capitals = 1 + np.flatnonzero((data[1:-1] >= ord("A")) & (data[1:-1] <= ord("Z")))
+    capitals = capitals[(data[capitals - 1] == ord(" ")) & is_small[capitals + 1]]
+    data[capitals] += ord("a") - ord("A")
+    marks = 1 + np.flatnonzero(((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_small[:-1])
+    spaced = np.insert(data, marks, ord(" "))
+    return binary_lists(spaced, offsets + np.searchsorted(marks, offsets)).view(pa.string())
 
 
 def _id_lists(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:

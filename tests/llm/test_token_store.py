@@ -7,15 +7,20 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plantroom.llm.perfect_hash import PerfectHash
 from plantroom.llm.queries import END_ID, stored_tokens
 from plantroom.llm.token_store import TokenStore, write_token_store
+from plantroom.llm.tokenizing import DocumentEncoder
 from tests.llm.corpora import documents, library_ids, odd_rows, prose
 
+TRICKY = [*" \n.,'~!1JsÉ\N{COMBINING CARON}", " Word", "'S", "<|endoftext|>", " <|Endoftext|>"]
+SCRAPS = st.sampled_from(TRICKY) | st.text(max_size=2)
+
 
 def ids_of(row) -> list[int]:
     return np.frombuffer(row.token_ids, "<u4").tolist()
@@ -34,6 +39,19 @@ def test_a_perfect_hash_takes_a_few_bits_per_key_and_refuses_repeats():
         PerfectHash.build(np.array([4, 4]))
 
 
+@pytest.fixture(scope="module")
+def encoder(spark, word_tokenizer) -> DocumentEncoder:
+    return DocumentEncoder.load(spark, word_tokenizer, END_ID)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(SCRAPS, max_size=12).map("".join), min_size=2, max_size=5))
+def test_shortcuts_give_the_ids_of_encoding_whole_texts(encoder, word_tokenizer, texts):
+    ids, offsets = encoder.encode(pa.array(texts)[1:])
+    found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
+    assert found == [[*library_ids(word_tokenizer, text), END_ID] for text in texts[1:]]
+
+
 def test_sample_documents_are_read_back(spark, sample_folder, sample_documents, word_tokenizer):
     expected, start = [], 0
     for doc_id, text in sorted(sample_documents.select("doc_id", "text").collect()):
