@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import heapq
-import math
+from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantroom.llm.abuse_grammar import Kind
+from plantroom.runtime.scratch import materialize
 
 # Common words of each kind in English, German, French and Spanish, one language per line.
 _BUILT_IN = {
@@ -67,6 +70,10 @@ _MIN_GAIN = 3
 _SHORT_TEXT_BYTES = 1000
 # Where clean examples are fewer than this, each objects more, so that no common word gets through.
 _CLEAN_PER_TOXIC = 6
+# Votes are multiples of this, so their sums are exact and the same in Spark and in Python.
+_VOTE_STEP = 2.0**-24
+# Candidates are fetched in batches with this many uses in all, or singly if they have more.
+_BATCH_USES = 100_000
 
 
 @dataclass(frozen=True)
@@ -87,19 +94,21 @@ class Lexicon:
         return tuple(each[:-1] for each in self.insults if each.endswith(ANY_ENDING))
 
 
-def learn_lexicon(
-    examples: DataFrame, max_candidates: int = 2000, min_precision: float = 0.8
-) -> Lexicon:
+def learn_lexicon(examples: DataFrame, min_precision: float = 0.8) -> Lexicon:
     """Find the few words and stems that explain the ``toxic`` ones of a bounded set of examples.
 
     A candidate occurs in at least two toxic examples and few others. Many innocent words do too,
     by chance or through near copies. So candidates are taken greedily, and each counts only for
     the examples that those before it have not yet explained.
+
+    Every candidate takes part. Spark ranks them all by their gain, and the best are fetched and
+    taken for as long as they beat the rest. Then the ranking is renewed, until none gains enough.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     scarcity = max(1.0, _CLEAN_PER_TOXIC * toxic / max(clean, 1))
     objection = scarcity * F.least(F.lit(1.0), _SHORT_TEXT_BYTES / (F.octet_length("text") + 1))
+    objection = F.rint(objection / _VOTE_STEP) * _VOTE_STEP
     vote = F.when(F.col("toxic"), 1.0).otherwise(-objection).alias("vote")
     uses = (
         examples.select("example", vote, F.explode(words).alias("word"))
@@ -110,18 +119,23 @@ def learn_lexicon(
     candidates = (
         uses.groupBy("pattern")
         .agg(
+            F.count("*").alias("n_uses"),
             F.count(supporter).alias("support"),
             F.sum(F.abs("vote")).alias("votes"),
             (F.min(supporter) < F.max(supporter)).alias("is_spread"),
         )
         .where(F.col("is_spread") & (F.col("support") >= F.col("votes") * min_precision))
-        .orderBy(F.desc("support"), "pattern")
-        .limit(max_candidates)
+        # No gain exceeds the support.
+        .where(F.col("support") >= _MIN_GAIN)
+        .select("pattern", "n_uses")
     )
-    by_pattern: dict[str, set[_Use]] = defaultdict(set)
-    for row in uses.join(F.broadcast(candidates), "pattern", "left_semi").collect():
-        by_pattern[row.pattern].add(_Use(row.example, row.vote, row.word))
-    return Lexicon(frozenset(_cover(by_pattern)))
+    uses = uses.join(materialize(candidates), "pattern")
+    open_uses, insults = materialize(uses.withColumn("room", F.lit(_WORDS_TO_EXPLAIN))), set()
+    while ranked := _best_candidates(open_uses):
+        taken = list(_cover(open_uses, ranked))
+        insults.update(taken)
+        open_uses = materialize(_still_open(open_uses, taken))
+    return Lexicon(frozenset(insults))
 
 
 def _patterns_of(word: Column) -> Column:
@@ -133,32 +147,83 @@ def _patterns_of(word: Column) -> Column:
 
 
 class _Use(NamedTuple):
+    """A word in an example, which takes ``room`` more words to explain."""
+
     example: int
     vote: float
+    room: int
     word: str
 
 
-def _cover(by_pattern: Mapping[str, set[_Use]]) -> Iterator[str]:
-    """Take patterns by their gain; of equal ones that with more uses, and then the narrower."""
+def _priority(pattern: str, n_uses: int, gain: float) -> tuple[float, int, bool, int, str]:
+    """The greatest gain goes first; of equal ones that with more uses, and then the narrower."""
+    return -gain, -n_uses, ANY_ENDING in pattern, -len(pattern), pattern
+
+
+def _best_candidates(open_uses: DataFrame) -> list[Row]:
+    """Those that gain enough, by `_priority`: all of them, or more than a batch can hold."""
+    pattern, explained = F.col("pattern"), F.least("count", "room")
+    order = F.desc("gain"), F.desc("n_uses"), pattern.contains(ANY_ENDING), -F.length(pattern)
+    return (
+        open_uses.groupBy("pattern", "n_uses", "example", "vote", "room")
+        .count()
+        .groupBy("pattern", "n_uses")
+        .agg(F.sum(F.col("vote") * explained).alias("gain"), F.sum("count").alias("n_open"))
+        .where(F.col("gain") >= _MIN_GAIN)
+        .orderBy(*order, pattern)
+        .take(_BATCH_USES // _MIN_GAIN + 2)
+    )
+
+
+def _cover(open_uses: DataFrame, ranked: list[Row]) -> Iterator[str]:
+    """Take patterns from the first batch of the ``ranked``, until a later one may be better."""
+    size = max(bisect_right(list(accumulate(row.n_open for row in ranked)), _BATCH_USES), 1)
+    by_pattern = _fetch_uses(open_uses, (row.pattern for row in ranked[:size]))
+    n_uses = {row.pattern: row.n_uses for row in ranked}
     taken: set[_Use] = set()
-    matched: Counter[tuple[int, float]] = Counter()
+    matched: Counter[tuple[int, float, int]] = Counter()
 
-    def news(pattern: str) -> Counter[tuple[int, float]]:
-        return Counter((use.example, use.vote) for use in by_pattern[pattern] - taken)
+    def news(pattern: str) -> Counter[tuple[int, float, int]]:
+        return Counter((use.example, use.vote, use.room) for use in by_pattern[pattern] - taken)
 
-    def priority(pattern: str) -> tuple[float, int, bool, int, str]:
-        gain = math.fsum(
-            vote * min(words, max(_WORDS_TO_EXPLAIN - matched[example, vote], 0))
-            for (example, vote), words in news(pattern).items()
+    def gain(pattern: str) -> float:
+        return sum(
+            vote * min(words, max(room - matched[example, vote, room], 0))
+            for (example, vote, room), words in news(pattern).items()
         )
-        return -gain, -len(by_pattern[pattern]), ANY_ENDING in pattern, -len(pattern), pattern
 
-    queue = sorted(map(priority, by_pattern))
-    while queue:
-        current = priority(pattern := heapq.heappop(queue)[-1])
+    queue = [_priority(row.pattern, row.n_uses, row.gain) for row in ranked[: size + 1]]
+    while queue and queue[0][-1] in by_pattern:
+        pattern = heapq.heappop(queue)[-1]
+        current = _priority(pattern, n_uses[pattern], gain(pattern))
         if queue and current > queue[0]:
             heapq.heappush(queue, current)
         elif -current[0] >= _MIN_GAIN:
-            matched += news(pattern)
+            matched.update(news(pattern))
             taken |= by_pattern[pattern]
             yield pattern
+
+
+def _fetch_uses(uses: DataFrame, patterns: Iterable[str]) -> dict[str, set[_Use]]:
+    by_pattern: dict[str, set[_Use]] = defaultdict(set)
+    for pattern, *use in _uses_of(uses, patterns).select("pattern", *_Use._fields).collect():
+        by_pattern[pattern].add(_Use(*use))
+    return by_pattern
+
+
+def _still_open(uses: DataFrame, taken: Iterable[str]) -> DataFrame:
+    """The uses that the ``taken`` patterns don't match, in the examples that they don't explain."""
+    enough = F.slice(F.collect_set("word"), 1, _WORDS_TO_EXPLAIN).alias("matched")
+    matches = _uses_of(uses, taken).groupBy("example").agg(enough)
+    matched = F.coalesce("matched", F.array())
+    return (
+        uses.join(F.broadcast(matches), "example", "left")
+        .withColumn("room", F.col("room") - F.size(matched))
+        .where((F.col("room") > 0) & ~F.array_contains(matched, F.col("word")))
+        .drop("matched")
+    )
+
+
+def _uses_of(uses: DataFrame, patterns: Iterable[str]) -> DataFrame:
+    wanted = uses.sparkSession.createDataFrame(pa.table({"pattern": list(patterns)}))
+    return uses.join(F.broadcast(wanted), "pattern", "left_semi")

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from plantroom.llm.abuse_lexicon import Lexicon
+from plantroom.llm import abuse_lexicon
+from plantroom.llm.abuse_lexicon import Lexicon, learn_lexicon
 from plantroom.llm.queries import read_table, toxicity_scores
 from plantroom.llm.toxicity import (
     CLAUSE_CEILING,
@@ -82,6 +83,30 @@ def test_labels_teach_a_stem_and_not_the_words_of_copied_documents(spark):
     assert train_toxicity_model(probes, labels.limit(0)) == ToxicityModel()
 
 
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    long_text = prose(0, 1500, "bri gla fen dro mux pel wit yon cha zeb")
+    copies = [f"{long_text} zorga zorgb zorgc {n}" for n in range(200)]
+    rude = [f"{prose(n, 30)} quux. snark. blarg." for n in range(20)]
+    texts = copies + rude + [prose(n, 30) for n in range(50, 350)]
+    marks = [(n, int(n < len(copies + rude))) for n in range(len(texts))]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert {"quux", "snark", "blarg"} <= model.lexicon.insults
+    assert len(model.lexicon.insults) <= 6
+    probes = documents(spark, [(1, f"{prose(900, 30)} quux. snark. blarg."), (2, prose(900, 30))])
+    assert [row.doc_id for row in score_toxicity(probes, model).collect() if row.predicted] == [1]
+
+
+@pytest.mark.parametrize("batch_uses", [1, 34, 1000])
+def test_the_lexicon_is_the_same_for_any_size_of_batch(spark, monkeypatch, batch_uses):
+    # "lamp" outranks "vex", "wug" and "yob" at first, but not once "zorg*" has been taken.
+    toxic = ["zorga zorgb zorgc lamp"] * 7 + ["lamp vex wug yob"] * 3 + ["vex wug yob"] * 2
+    rows = [(n, text, n < len(toxic)) for n, text in enumerate([*toxic, "a calm text"])]
+    monkeypatch.setattr(abuse_lexicon, "_BATCH_USES", batch_uses)
+    examples = spark.createDataFrame(rows, "example long, text string, toxic boolean")
+    assert learn_lexicon(examples).insults == {"zorg*", "vex", "wug", "yob"}
+
+
 def test_held_out_sample_documents_are_told_apart(spark, large_sample_folder):
     labels = read_table(spark, large_sample_folder, "labels")
     judged = toxicity_scores(spark, large_sample_folder).where("held_out").join(labels, "doc_id")
