@@ -2,8 +2,9 @@
 
 Two texts are linked if the Jaccard similarity of their word shingles, with or without weights for
 repeats, reaches a threshold, and a group is whatever links connect. Every link is checked exactly.
-A link is missed only if its two texts share no band. At the default settings that happens 3 times
-in a million at a weighted similarity of 0.8, and far less often above it.
+A link is missed only if its two texts share no band, of either their weighted or their plain
+signatures. At the default settings that happens 3 times in a million at a similarity of 0.8 by
+either measure, and far less often above it.
 
 No bucket of texts with an equal band is capped, and none is expanded into all its pairs:
 
@@ -90,13 +91,28 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sketch(similarity: Similarity, block: pa.RecordBatch) -> Columns:
     shingles = shingles_of(block["text"], similarity.shingle_words)
-    elements, weights = zip(*map(WeightedSet.of, shingles))
+    sets = list(map(WeightedSet.of, shingles))
+    keys = _bands(sets, similarity)
+    # Where no shingle repeats, the weighted signature is the plain one too.
+    repeating = [row for row, each in enumerate(sets) if each.weights.max() > 1]
+    plain = [WeightedSet(sets[row].elements, np.ones_like(sets[row].weights)) for row in repeating]
+    for row, plain_keys in zip(repeating, _bands(plain, similarity)):
+        keys[row] = np.union1d(keys[row], plain_keys)
+    offsets = offsets_of(list(map(len, keys))).astype(np.int32)
+    buckets = pa.ListArray.from_arrays(offsets, np.concatenate(keys))
+    fingerprints = list(map(xxhash.xxh3_128_digest, shingles))
+    sizes, totals = [len(each.elements) for each in sets], [each.weights.sum() for each in sets]
+    return block["doc_id"], block["text_hash"], fingerprints, sizes, totals, buckets
+
+
+def _bands(sets: list[WeightedSet], similarity: Similarity) -> list[np.ndarray]:
+    """For each set, the keys of the bands of its signature."""
+    if not sets:
+        return []
+    elements, weights = zip(*sets)
     sizes, length = list(map(len, elements)), similarity.bands * similarity.band_length
     rows = signatures(np.concatenate(elements), np.concatenate(weights), sizes, length)
-    offsets = offsets_of([similarity.bands] * len(block)).astype(np.int32)
-    buckets = pa.ListArray.from_arrays(offsets, band_keys(rows, similarity.bands).ravel())
-    fingerprints, totals = list(map(xxhash.xxh3_128_digest, shingles)), list(map(np.sum, weights))
-    return block["doc_id"], block["text_hash"], fingerprints, sizes, totals, buckets
+    return list(band_keys(rows, similarity.bands))
 
 
 def _sifted(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:

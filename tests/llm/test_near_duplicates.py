@@ -114,6 +114,18 @@ def test_a_family_with_many_distant_copies_takes_linear_work(spark, monkeypatch)
     assert sum(sent) < 10 * 900
 
 
+def test_texts_that_differ_in_how_often_they_repeat_are_linked(spark):
+    repeats = [(1, 2), (1, 3), (1, 10), (2, 40)] * 10
+    texts = {
+        2 * n + side: " ".join([prose(n, 60)] * times)
+        for n, pair in enumerate(repeats)
+        for side, times in enumerate(pair)
+    }
+    found = classes(near_duplicate_groups(documents(spark, texts.items())))
+    assert len(set(found.values())) == len(repeats)
+    assert found == groups_by_brute_force(texts)
+
+
 def test_the_threshold_and_odd_rows(spark):
     words, long_text = [f"w{n}" for n in range(104)], prose(3, 30_000)
     others = [f"v{n}" for n in range(104)]
