@@ -224,14 +224,17 @@ def _draw_sample(labelled: DataFrame, training: Training) -> tuple[list[str], Da
     usable = labelled.select(F.col("lang").cast("string"), whole_text()).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    commonest = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    counts = dict(commonest.limit(training.max_languages).collect())
     quota, draws = training.examples_per_language, 1 << 52
+    drawn = usable.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(draws)))
+    # Copies share a draw and count once, so the rate follows the number of different texts.
+    texts = F.count_distinct("draw").alias("texts")
+    sizes = drawn.groupBy("lang").agg(F.count("*").alias("rows"), texts)
+    commonest = sizes.orderBy(F.desc("rows"), "lang").limit(training.max_languages)
+    counts = {row.lang: row.texts for row in commonest.collect()}
     limits = F.map_from_arrays(
         F.lit(list(counts)).cast("array<string>"),
         F.lit([draws * quota / count for count in counts.values()]).cast("array<double>"),
     )
-    drawn = usable.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(draws)))
     about_enough = drawn.where(F.col("draw") < F.try_element_at(limits, "lang")).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     sample = about_enough.withColumn("turn", turn).where(F.col("turn") <= quota)

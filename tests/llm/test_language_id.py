@@ -57,6 +57,17 @@ def test_held_out_sample_documents_are_recognised(spark, sample_folder, sample_d
     assert np.mean([row.lang_pred == row.lang for row in judged if row.held_out]) > 0.97
 
 
+def test_copies_of_one_text_do_not_shrink_the_sample_of_its_language(spark):
+    rows, training = labelled(60), Training(examples_per_language=40, landmarks=30)
+    copies = [(1000 + n, *rows[0][1:]) for n in range(20_000)]
+    plain, crowded = (
+        language_id._draw_sample(documents(spark, each), training)[1].where("lang = 'aa'").collect()
+        for each in (rows, rows + copies)
+    )
+    assert len(crowded) == len(plain) and 30 <= len(crowded) <= 40
+    assert sorted(crowded) == sorted(plain)
+
+
 def test_odd_rows_each_get_an_answer(spark, model):
     long_text = "1 " * 100_000 + prose(0, 20_000, SYLLABLES["cc"])
     rows = [(1, None), (2, ""), (3, "42 !"), (4, long_text, "aa"), (5, "KALO"), (5, "KALO")]
