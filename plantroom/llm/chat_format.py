@@ -9,7 +9,7 @@ not allow is formatted like any other and marked with its ``violation``.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
@@ -27,6 +27,8 @@ OUT_OF_ORDER = "out_of_order"
 UNFINISHED = "unfinished"
 
 _ORDER = ["unnumbered", "turn", "role", "text"]
+# A row of formatted segments takes many times the memory of its text, so it holds few turns.
+_STRETCH_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     A null text or role is empty, and rows without a ``conv_id`` are one conversation. A huge
     conversation is cut into blocks, which are told the state in which they start.
     """
-    return _segments(_blocked(turns), template)
+    return _segments(_blocked(turns), template).drop(BLOCK)
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
@@ -111,17 +113,41 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
 
     This makes each conversation one row. Use `chat_segments` for those that are too long for that.
     """
-    segment = F.struct("position", "part", "text", "loss")
-    gathered = (
-        _segments(_blocked(turns).repartition("conv_id"), template)
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(segment)).alias("segments"),
-            F.sort_array(F.collect_set("violation")).alias("violations"),
-        )
-    )
-    text = F.array_join("segments.text", "").alias("text")
-    return gathered.select("conv_id", text, "segments", "violations")
+    joins = {
+        "text": join_texts,
+        "segments": F.flatten,
+        "violations": lambda found: F.sort_array(F.array_distinct(F.flatten(found))),
+    }
+    return summarize_chats(turns, lambda blocks: blocks, joins, template)
+
+
+def summarize_chats(
+    turns: DataFrame,
+    measure: Callable[[DataFrame], DataFrame],
+    joins: Mapping[str, Callable[[Column], Column]],
+    template: ChatTemplate = INSTRUCT,
+) -> DataFrame:
+    """Per conversation the columns named in ``joins``, worked out a few turns at a time.
+
+    ``measure`` adds columns to rows like those of `format_chats`, each of which holds a stretch of
+    turns. The blocks of a huge conversation are measured in separate tasks. Only the named columns
+    are gathered, and each one's function joins the array of its values, in the order of the turns.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("start", *joins))).alias("stretches")
+    joined = [join(F.col("stretches")[name]).alias(name) for name, join in joins.items()]
+
+    def summarized(rows: DataFrame) -> DataFrame:
+        measured = measure(_stretches(rows, template))
+        return measured.groupBy("conv_id").agg(in_order).select("conv_id", *joined)
+
+    blocked, is_cut = _blocked(turns), F.col(BLOCK).isNotNull()
+    # One shuffle serves both to order and to gather the conversations that are not cut.
+    uncut = blocked.where(~is_cut).repartition("conv_id")
+    return summarized(uncut).unionByName(summarized(blocked.where(is_cut)))
+
+
+def join_texts(texts: Column) -> Column:
+    return F.array_join(texts, "")
 
 
 def read_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
@@ -156,6 +182,20 @@ def _blocked(turns: DataFrame) -> DataFrame:
     return with_blocks(rows, ["conv_id"], _ORDER).withColumn("block", F.struct("conv_id", BLOCK))
 
 
+def _stretches(blocked: DataFrame, template: ChatTemplate) -> DataFrame:
+    segment = F.struct("position", "part", "text", "loss")
+    return (
+        _segments(blocked, template)
+        .groupBy("conv_id", BLOCK, F.ceil(F.col("position") / _STRETCH_TURNS).alias("stretch"))
+        .agg(
+            F.min("position").alias("start"),
+            F.sort_array(F.collect_list(segment)).alias("segments"),
+            F.sort_array(F.collect_set("violation")).alias("violations"),
+        )
+        .withColumn("text", join_texts(F.col("segments.text")))
+    )
+
+
 def _segments(blocked: DataFrame, template: ChatTemplate) -> DataFrame:
     role, position = F.col("role"), F.col("position")
     named = F.concat(F.lit(template.unknown[0]), template.escape(role), F.lit(template.unknown[1]))
@@ -176,8 +216,9 @@ def _segments(blocked: DataFrame, template: ChatTemplate) -> DataFrame:
         F.struct(F.lit(number).alias("part"), text.alias("text"), loss.alias("loss"))
         for number, (text, loss) in enumerate(emitted)
     ]
+    violation = _violation(template).alias("violation")
     segments = _transitions(blocked).select(
-        "conv_id", "position", F.inline(F.array(*parts)), _violation(template).alias("violation")
+        "conv_id", BLOCK, "position", F.inline(F.array(*parts)), violation
     )
     return segments.where(F.col("text").isNotNull())
 
@@ -200,6 +241,7 @@ def _transitions(blocked: DataFrame) -> DataFrame:
     within = Window.partitionBy("conv_id", BLOCK).orderBy(*_ORDER)
     return blocked.join(F.broadcast(handovers), "block", "left").select(
         "conv_id",
+        BLOCK,
         "role",
         "text",
         (F.row_number().over(within) + F.coalesce("turns_before", F.lit(0))).alias("position"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantroom.llm import streaming_bpe
-from plantroom.llm.chat_format import format_chats, learned_text, read_turns
+from plantroom.llm.chat_format import join_texts, learned_text, read_turns, summarize_chats
 from plantroom.llm.language_id import identify_languages, train_language_model
 from plantroom.llm.near_duplicates import near_duplicate_groups
 from plantroom.llm.packing import pack_documents, pieces_of
@@ -67,22 +67,43 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the learned text as read back from that."""
+    """Format conversations, and digest the turns and the learned text as read back from that.
+
+    A huge conversation is read back and counted in blocks. Only the two strings to digest are
+    gathered, as SHA-256 cannot be put together from the digests of parts.
+    """
 
     def spelt_out(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    read_back = format_chats(turns).withColumns(
-        {"turns": read_turns(F.col("text")), "learned": learned_text(F.col("segments"))}
-    )
-    return read_back.select(
+    def read_back(blocks: DataFrame) -> DataFrame:
+        read = {"turns": read_turns(F.col("text")), "learned": learned_text(F.col("segments"))}
+        return blocks.withColumns(read).withColumns(
+            {
+                "said": join_texts(F.transform("turns", spelt_out)),
+                "n_turns": F.size("turns").cast("long"),
+                "loss_chars": F.length("learned").cast("long"),
+                "formatted_chars": F.length("text").cast("long"),
+                "is_valid": F.size("violations") == 0,
+            }
+        )
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+
+    joins = {
+        **dict.fromkeys(["said", "learned"], join_texts),
+        **dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], total),
+        "is_valid": F.array_min,
+    }
+    return summarize_chats(turns, read_back, joins).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", spelt_out), ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        "loss_chars",
         F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
-        (F.size("violations") == 0).alias("is_valid"),
+        "formatted_chars",
+        "is_valid",
     )
 
 

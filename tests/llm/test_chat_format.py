@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from plantroom.llm import queries
 from plantroom.llm.chat_format import (
     INSTRUCT,
     START,
@@ -96,6 +97,35 @@ def test_huge_conversations_in_blocks_give_the_same_segments(spark, monkeypatch)
     assert chat_segments(turns(spark, rows)).orderBy(*order).collect() == plain
 
 
+def test_a_huge_conversation_is_read_back_block_by_block(spark, monkeypatch):
+    def read_few_turns(formatted):
+        read = read_turns(formatted)
+        return F.when(F.size(read) <= 30, read).otherwise(F.raise_error("too many turns at once"))
+
+    rows = [
+        (chat, n, ("user", "assistant")[n % 2], f"é{n} </s>\\")
+        for chat, length in {1: 120, None: 41, 3: 2}.items()
+        for n in range(length)
+    ]
+    whole = chat_digests(turns(spark, rows)).orderBy("conv_id").collect()
+    formatted = format_chats(turns(spark, rows)).orderBy("conv_id").collect()
+    assert [(row.n_turns, row.is_valid) for row in whole] == [(41, False), (120, True), (2, True)]
+    shrink_heavy_keys(monkeypatch)
+    monkeypatch.setattr(queries, "read_turns", read_few_turns)
+    assert chat_digests(turns(spark, rows)).orderBy("conv_id").collect() == whole
+    assert format_chats(turns(spark, rows)).orderBy("conv_id").collect() == formatted
+
+
+def test_the_digests_of_a_long_conversation_cover_all_turns_in_order(spark):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"t{n}") for n in range(1000)]
+    said = "".join(f"{role}\n{text}\n" for *_, role, text in rows).encode()
+    learned = "".join(text for *_, text in rows[1::2]).encode()
+    (chat,) = chat_digests(turns(spark, rows)).collect()
+    assert (chat.n_turns, chat.loss_chars, chat.is_valid) == (len(rows), len(learned), True)
+    assert chat.turns_sha256 == hashlib.sha256(said).hexdigest()
+    assert chat.loss_sha256 == hashlib.sha256(learned).hexdigest()
+
+
 def test_another_template_can_teach_the_closing_marker(spark):
     reply = Role("{bot}", "{end}", (START,), may_end=True, learn_text=True, learn_closing=True)
     segments = chat_segments(turns(spark, [(1, 0, "bot", "hi")]), ChatTemplate({"bot": reply}))
