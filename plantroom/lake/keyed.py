@@ -21,6 +21,10 @@ from plantroom.runtime import files
 from plantroom.runtime.scratch import cached
 
 UNDATED = "undated"
+# Changes are dense if the partitions that they touch hold at most this many rows for each of them.
+DENSE_ROWS = 50
+# Up to this many keys are broadcast, so that stored rows need not be shuffled to meet them.
+BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -28,12 +32,14 @@ class Touched:
     """Where changes took effect: the ``partitions`` and, for facts, the ``hours`` since the epoch.
 
     ``places`` has the partition and the tracked columns of each changed row, as it is and as it
-    was. It is computed from the changes when it is read.
+    was. It is computed from the changes when it is read. ``is_dense`` tells that they are so many
+    that it costs less to derive something from the whole partitions than to look each of them up.
     """
 
     partitions: list[str]
     hours: list[int]
     places: DataFrame
+    is_dense: bool
 
 
 class KeyedTable:
@@ -104,17 +110,21 @@ class KeyedTable:
         """Apply changes, creating the table if need be. A replay reports the same places."""
         self.recover()
         arriving, partition = self._labelled(changes), self.layout.column
-        with cached(self._clashes(self._candidates(changes), arriving)) as clashes:
+        with cached(self._clashes(self._candidates(changes), arriving)) as found:
+            clashes = F.broadcast(found) if found.count() <= BROADCAST_KEYS else found
             outcome = self._outcome(arriving, clashes)
             if written := [row for row in outcome if row.is_written]:
                 self._announce(written)
                 segments = {(row[partition], row[SEGMENT]) for row in written if row[SEGMENT]}
-                merged = self._merged(self.store.read_segments(segments), arriving, clashes)
-                self.store.write(merged, {row[partition] for row in written}, segments)
+                kept = self._kept(self.store.read_segments(segments), clashes)
+                placed = self._placed(arriving, clashes)
+                self.store.write(placed, {row[partition] for row in written}, segments, kept)
         partitions = sorted({row[partition] for row in outcome} - {UNDATED})
         hours = sorted({row.hour for row in outcome} - {None})
         places = self._read_around(partitions, hours).join(changes, self.key, "left_semi")
-        return Touched(partitions, hours, places.select(*self._place))
+        changed = sum(row.changed for row in outcome if row[partition] != UNDATED)
+        is_dense = self.store.read(partitions).count() <= changed * DENSE_ROWS
+        return Touched(partitions, hours, places.select(*self._place), is_dense)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         label = F.coalesce(self.layout.label(), F.lit(UNDATED)).alias(self.layout.column)
@@ -159,25 +169,25 @@ class KeyedTable:
             .groupBy(self.layout.column, SEGMENT, self._hour().alias("hour"))
             .agg(
                 F.max("is_newer").alias("is_written"),
+                F.count("*").alias("changed"),
                 F.min(self.key).alias("low"),
                 F.max(self.key).alias("high"),
             )
             .collect()
         )
 
-    def _merged(self, stored: DataFrame, arriving: DataFrame, clashes: DataFrame) -> DataFrame:
-        """The new content of the segments in ``stored``, and the rows that they have no place for.
-
-        Most changes are inserts, so there are far fewer clashes than changes. The planner sees
-        their true size, and broadcasts them only if they are small enough.
-        """
+    def _kept(self, stored: DataFrame, clashes: DataFrame) -> DataFrame:
+        """The ``stored`` rows that no change replaces, and the markers of those that leave."""
         replaced = clashes.where("is_newer")
         markers = replaced.where("leaves").selectExpr(
             *self._place, SEGMENT, VERSION, f"true AS {DELETED}"
         )
-        staying = replaced.where("NOT leaves").select(self.key, SEGMENT)
-        written = self._winners(arriving, clashes).join(staying, self.key, "left")
-        return union_all([stored.join(replaced, self.key, "left_anti"), written, markers])
+        return union_all([stored.join(replaced, self.key, "left_anti"), markers])
+
+    def _placed(self, arriving: DataFrame, clashes: DataFrame) -> DataFrame:
+        """The changes that become rows, each with the segment in which it replaces one, if any."""
+        staying = clashes.where("is_newer AND NOT leaves").select(self.key, SEGMENT)
+        return self._winners(arriving, clashes).join(staying, self.key, "left")
 
 
 class DatedTable(KeyedTable):
@@ -215,14 +225,17 @@ class DatedTable(KeyedTable):
         # Keys are gathered in stretches that are longer the older they are, so they stay few.
         key, newest = F.col(self.key), max(high for _, high in held.values())
         stretch = F.floor(F.log1p(float(newest) - key) * 32)
-        older = changes.where(key <= newest).groupBy(stretch).agg(F.min(key), F.max(key))
-        sought = [(low, high) for _, low, high in older.collect()]
+        older = changes.where(key <= newest).select(key)
+        stretches = older.groupBy(stretch).agg(F.min(key), F.max(key), F.count("*")).collect()
+        sought = [(low, high) for _, low, high, _ in stretches]
         dates = [
             date
             for date, (least, greatest) in held.items()
             if any(low <= greatest and least <= high for low, high in sought)
         ]
-        return self.store.read(dates).where(in_ranges(self.key, sought))
+        rows = self.store.read(dates).where(in_ranges(self.key, sought))
+        is_few = sum(count for *_, count in stretches) <= BROADCAST_KEYS
+        return rows.join(F.broadcast(older), self.key, "left_semi") if is_few else rows
 
     def _read_around(self, partitions: list[str], hours: list[int]) -> DataFrame:
         return self.store.read(partitions).where(in_hours("timestamp", hours))

@@ -31,10 +31,14 @@ SEGMENT = "segment"
 SEGMENT_BYTES = 128 << 20
 SEGMENT_FILES = 32
 FILE_ROWS = 4_000_000
+# Staged segments up to this size are copied into place, all in one job. Larger ones are moved.
+COPIED_BYTES = 1 << 20
 
 _NEW = "new"
 # The plan of a staged write lists the folders to rewrite. Its name tells which step comes next.
 _TO_REWRITE, _TO_ADD, _DONE = "_to_rewrite.json", "_to_add.json", "_done.json"
+# Lists the rewritten segments that get their files by a move.
+_TO_MOVE = "_to_move.json"
 
 # The labels of a partition and of a segment in it.
 Segment = tuple[str, str]
@@ -76,11 +80,17 @@ class SegmentedTable:
     def read_segments(self, segments: Collection[Segment]) -> DataFrame:
         return self._folders.read_folders(list(map(self._folder, segments)))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole content of the given partitions, by default of the table."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, ranged: bool = True
+    ) -> None:
+        """Make ``rows`` the whole content of the given partitions, by default of the table.
+
+        If ``ranged``, the sorted files do not overlap, which costs a second pass over the rows.
+        """
         self.recover()
         replaced = files.matching(self.spark, self.path, self._folders.pattern(partitions))
-        self._commit(self._in_ranges(rows.drop(SEGMENT)), replaced)
+        new = self._labelled(rows.drop(SEGMENT))
+        self._commit(self._in_ranges(new) if ranged else balanced(new, [self.column]), replaced)
 
     def load(self, rows: DataFrame) -> None:
         """Add rows that come roughly in order, which saves the pass that cuts them into ranges."""
@@ -103,21 +113,30 @@ class SegmentedTable:
             segments = set(map(tuple, places.collect()))
             bystanders = self.read_segments(segments).join(homes, keys, "left_anti")
             placed = rows.join(homes, keys, "left").withColumn(SEGMENT, F.array_min("homes"))
-            self.write(union_all([bystanders, placed]), partitions, segments)
+            self.write(placed, partitions, segments, bystanders)
 
     def write(
-        self, rows: DataFrame, partitions: Collection[str], rewritten: Collection[Segment] = ()
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        rewritten: Collection[Segment],
+        kept: DataFrame,
     ) -> None:
-        """Add the rows without a `SEGMENT`, and make the others the content of the ``rewritten``.
+        """Add the rows without a `SEGMENT`; the others and the ``kept`` fill the ``rewritten``.
 
-        ``rows`` may be computed from this very table. Segments of their ``partitions`` that have
-        gathered many small files are compacted on the way.
+        Both may be computed from this very table. Segments of their ``partitions`` that have
+        gathered many small files are compacted on the way. Only rows that have no segment yet
+        are cut into ranges, as that takes a pass of its own.
         """
         counts = self._file_counts(partitions)
         crowded = {each for each in counts if counts[each] >= SEGMENT_FILES}.difference(rewritten)
-        if crowded:
-            rows = union_all([rows, self.read_segments(crowded)])
-        self._commit(self._in_ranges(rows), sorted(map(self._folder, crowded.union(rewritten))))
+        folders = sorted(map(self._folder, crowded.union(rewritten)))
+        content = self._in_ranges(rows.where(f"{SEGMENT} IS NULL"))
+        if folders:
+            placed = [rows.where(f"{SEGMENT} IS NOT NULL"), kept, self.read_segments(crowded)]
+            refilled = balanced(self._labelled(union_all(placed)), [self.column, SEGMENT])
+            content = union_all([refilled, content])
+        self._commit(content, folders)
 
     def recover(self) -> None:
         """Finish the write that a crash has interrupted, if any. Only the writer may call this."""
@@ -148,16 +167,26 @@ class SegmentedTable:
         if files.exists(self.spark, f"{staged}/{_TO_REWRITE}"):
             self._rewrite(staged, files.read_json(self.spark, f"{staged}/{_TO_REWRITE}"))
             files.move(self.spark, f"{staged}/{_TO_REWRITE}", f"{staged}/{_TO_ADD}")
+        if files.exists(self.spark, f"{staged}/{_TO_MOVE}"):
+            for folder in files.read_json(self.spark, f"{staged}/{_TO_MOVE}"):
+                for path in files.matching(self.spark, staged, f"{folder}/*.parquet"):
+                    files.move(self.spark, f"{staged}/{path}", f"{self.path}/{path}")
         new = files.matching(self.spark, staged, f"*/{SEGMENT}={_NEW}/*.parquet")
         self._add_new_files(staged, new)
         files.move(self.spark, f"{staged}/{_TO_ADD}", f"{staged}/{_DONE}")
 
     def _rewrite(self, staged: str, folders: list[str]) -> None:
+        """Overwrite small segments with their staged rows, and leave the other folders empty."""
         filled = set(files.matching(self.spark, staged, "*/*")).intersection(folders)
-        if filled:
+        copied = {
+            each for each in filled if files.size(self.spark, f"{staged}/{each}") <= COPIED_BYTES
+        }
+        if moved := sorted(filled - copied):
+            files.write(self.spark, f"{staged}/{_TO_MOVE}", json.dumps(moved).encode())
+        if copied:
             source = PartitionedTable(self.spark, staged, self.schema, self.column, SEGMENT)
-            self._folders.overwrite(source.read_folders(sorted(filled)), self.order)
-        for_each(self.spark, set(folders) - filled, self._folders.empty_folder)
+            self._folders.overwrite(source.read_folders(sorted(copied)), self.order)
+        for_each(self.spark, set(folders) - copied, self._folders.empty_folder)
 
     def _add_new_files(self, staged: str, new: list[str]) -> None:
         """Move each file into the last segment of its partition, or the next if that is full."""

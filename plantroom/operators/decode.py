@@ -35,7 +35,7 @@ _STRICT_JSON = """map(
 )"""
 # A quote straight after a word character can only close a string, and with a colon behind it
 # that string is a member name. So this never matches inside free text.
-_NUMERIC_MEMBER = rf'("(?<=\w")\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
+_NUMERIC_MEMBER = rf'"(?<=\w")(\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
 
 
 def images(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +43,7 @@ def images(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFram
 
     Deletes, tombstones and unreadable messages have an image of nulls.
     """
-    return _with_parts(log, entity).selectExpr(*_image_columns(entity), *keep)
+    return _with_parts(log, entity, envelope=False).selectExpr(*_image_columns(entity), *keep)
 
 
 def has_image(entity: Entity) -> Column:
@@ -60,7 +60,7 @@ def messages(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFr
     first = len(entity.fields)
     lsn, op, ts_ms, before_id = (f"get(_parts, {first + n})" for n in range(len(_ENVELOPE)))
     is_sound = f"(op IN {OPERATIONS} AND lsn IS NOT NULL AND ts_ms IS NOT NULL) IS TRUE"
-    envelopes = _with_parts(log, entity).selectExpr(
+    envelopes = _with_parts(log, entity, envelope=True).selectExpr(
         *_image_columns(entity),
         *keep,
         f"{op} AS op",
@@ -90,13 +90,13 @@ def unwrapped(log: DataFrame) -> DataFrame:
     return found.withColumn("msg_value", F.coalesce("_payload", "msg_value")).drop("_payload")
 
 
-def _with_parts(log: DataFrame, entity: Entity) -> DataFrame:
-    """Add the array ``_parts``: the fields and then the `_ENVELOPE`; null if unreadable."""
-    paths = [*(f"after.{name}" for name in entity.columns), *_ENVELOPE]
-    members = (
-        f"before struct<id string>, after {entity.text_schema.simpleString()},"
-        " source struct<lsn string>, op string, ts_ms string"
-    )
+def _with_parts(log: DataFrame, entity: Entity, envelope: bool) -> DataFrame:
+    """Add the array ``_parts``: the fields, then the `_ENVELOPE` if asked; null if unreadable."""
+    paths = [f"after.{name}" for name in entity.columns]
+    members = f"after {entity.text_schema.simpleString()}"
+    if envelope:
+        paths += _ENVELOPE
+        members += ", before struct<id string>, source struct<lsn string>, op string, ts_ms string"
     values = ", ".join(f"body.{path}" for path in paths)
     return with_costly_column(log, "_parts", _read_json(members, f"array({values})"))
 
@@ -117,7 +117,7 @@ def _read_json(members: str, result: str) -> str:
     are read a second time, without looking at their members, to tell the two apart.
     """
     content, marker = f"content_{_SECRET}", f"end_{_SECRET}"
-    quoted = f"""regexp_replace({_TEXT}, r'{_NUMERIC_MEMBER}', '$1"$2"')"""
+    quoted = f"""regexp_replace({_TEXT}, r'{_NUMERIC_MEMBER}', '"$1"$2"')"""
     framed = f"""concat('{{"{content}":[', {quoted}, ',{{"{marker}":true}}],"{marker}":true}}')"""
 
     def read(*declared: str) -> str:

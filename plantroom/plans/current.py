@@ -92,7 +92,7 @@ class SilverTables:
         outcome = f"IF({REJECT} IS NULL, 'clean', 'rejected') AS outcome"
         with cached(screened):
             receipts = screened.selectExpr(f"{VERSION}.*", outcome)
-            self.receipts.overwrite(in_batch(receipts, batch_id))
+            self.receipts.write_partition(receipts, str(batch_id))
             self.apply(screened, batch_id)
 
     def apply_changes(self, changes: DataFrame) -> None:

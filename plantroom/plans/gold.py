@@ -73,9 +73,14 @@ class Aggregate:
     def revise(self, lake: Lake, facts: DataFrame, touched: Touched) -> None:
         """Recompute the groups that facts entered or left, given the facts of their dates.
 
-        The planner picks out their facts first if the groups are few enough to be broadcast, and
-        otherwise aggregates first. Either way, the facts of a busy asset are never shuffled.
+        Dense changes reach most segments anyway, so their dates are recomputed in one pass.
+        Otherwise the planner picks out the groups' facts first if the groups are few enough to be
+        broadcast, or else aggregates first. The facts of a busy asset are never shuffled.
         """
+        if touched.is_dense:
+            rows = self.layout.assign(self.compute(facts))
+            self._segments(lake).replace(rows, touched.partitions, ranged=False)
+            return
         keys = [F.col(LOAD_DATE), F.col(self.subject)]
         if self.layout == BY_HOUR:
             facts = facts.where(in_hours("timestamp", touched.hours))

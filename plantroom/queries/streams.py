@@ -19,8 +19,8 @@ from plantroom.plans.entry import STREAM, Settings, run_step
 from plantroom.plans.inventory import row_counts
 from plantroom.runtime.concurrency import for_each
 from plantroom.sources.logs import StoredLog
-from plantroom.sources.replay import cut_log, replay_log
-from plantroom.sources.tables import FILE_ROWS, read_stored
+from plantroom.sources.replay import cut_log, even_file_rows, replay_log
+from plantroom.sources.tables import read_stored
 from plantroom.streaming.ingest import catch_up
 
 
@@ -99,7 +99,7 @@ def limited_backlog(spark: SparkSession, folder: str, limit: int | None = None)
     """
     log = StoredLog(folder).read(spark, TELEMETRY)
     limit = limit or max(math.ceil(log.count() / 6), 1)
-    file_messages = min(max(limit // spark.sparkContext.defaultParallelism, 1), FILE_ROWS)
+    file_messages = even_file_rows(limit, spark.sparkContext.defaultParallelism)
     backlog = cut_log(log.orderBy("msg_offset"), TELEMETRY, file_messages)
     source = replace(backlog, batch_messages=limit)
     settings = Settings(Lake.fresh(spark), source, continuous=False, receipts=True)

@@ -28,6 +28,12 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+# For the copy of a session in which Spark runs the micro-batches of one stream.
+MICRO_BATCH_SETTINGS = {
+    # A micro-batch is cached only briefly, and decoded messages hardly shrink.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a `tuned` session. ``settings`` outrank the `STARTUP_SETTINGS`.
@@ -45,6 +51,11 @@ def tuned(spark: SparkSession) -> SparkSession:
         # A local disk lists a folder faster than Spark starts a task for it.
         cores = spark.sparkContext.defaultParallelism
         settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
+    return with_defaults(spark, settings)
+
+
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Give a running session those of the ``settings`` that it has no value for."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

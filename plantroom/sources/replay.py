@@ -30,6 +30,12 @@ def cut_log(messages: DataFrame, entity: Entity, file_messages: int) -> StoredLo
     return copy
 
 
+def even_file_rows(limit: int, cores: int) -> int:
+    """A file size at which whole files fill a micro-batch, and each core gets as many of them."""
+    files_per_core = math.ceil(limit / (cores * FILE_ROWS))
+    return max(limit // (cores * files_per_core), 1)
+
+
 def replay_log(spark: SparkSession, folder: str, entity: Entity) -> StoredLog:
     """A copy of a stored log, which streams in `REPLAY_BATCHES`, or more if it is large."""
     log = StoredLog(folder).read(spark, entity)

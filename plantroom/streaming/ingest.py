@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantroom.operators.changes import DELETED
 from plantroom.operators.quality import REJECT
 from plantroom.plans.current import SilverTables
+from plantroom.runtime.session import MICRO_BATCH_SETTINGS, with_defaults
 from plantroom.sources.logs import ChangeLog
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -30,9 +31,14 @@ def start_stream(
     ends when it has processed the input that was there at its start. After a failure the last
     micro-batch comes again under the same id, so ``handle_batch`` must be safe to repeat.
     """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with_defaults(batch.sparkSession, MICRO_BATCH_SETTINGS)
+        handle_batch(batch, batch_id)
+
     trigger = {"processingTime": TRIGGER_INTERVAL} if continuous else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger)
-    return writer.foreachBatch(handle_batch).start(checkpointLocation=checkpoint)
+    return writer.foreachBatch(handle).start(checkpointLocation=checkpoint)
 
 
 def start_ingest(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from plantroom.functions.ranges import covering
@@ -17,6 +19,7 @@ from plantroom.lake.partitioned import PartitionedTable
 from plantroom.operators.changes import DELETED, VERSION, VERSION_TYPE
 from plantroom.runtime import files
 from tests.builders import at, data_files, frame, tuples
+from tests.plans import plan_of
 
 FIELDS = "id bigint, timestamp timestamp, value string"
 LABELLED = "value string, load_date string"
@@ -255,6 +258,48 @@ def test_a_crash_at_any_point_of_a_commit_loses_and_doubles_nothing(
     assert tuples(reopened.read(), "id", "value") == new
 
 
+def test_the_rows_of_a_large_segment_are_shuffled_and_written_once(spark, tmp_path, monkeypatch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table, parquet, plans = keyed(spark, tmp_path), DataFrameWriter.parquet, []
+    noon = "TIMESTAMP '2024-01-01T12:00:00Z' AS timestamp"
+    table.create(spark.range(40_000).selectExpr("id", noon, "sha2(string(id), 256) AS value"))
+
+    def noted(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    table.upsert(changes(spark, write(7, 1, 1, "corrected")))
+
+    (rewrite,) = [plan for plan in plans if "FileScan" in plan]
+    assert set(re.findall(r"(\w+Join) .*LeftAnti", rewrite)) == {"BroadcastHashJoin"}
+    assert table.read().count() == 40_000
+    assert tuples(table.read().where("id = 7"), "value") == [("corrected",)]
+
+
+@pytest.mark.parametrize("moves_before_crash", [1, 2, 3, 4])
+def test_a_crash_while_segments_are_moved_into_place_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch, moves_before_crash
+):
+    monkeypatch.setattr(segmented, "COPIED_BYTES", 0)
+    table, move, moved = keyed(spark, tmp_path), files.move, []
+    table.create(changes(spark, *(write(number, 0, 1 + number % 2) for number in range(4))))
+
+    def move_until_crash(*arguments):
+        if len(moved) == moves_before_crash:
+            raise InterruptedError
+        moved.append(move(*arguments))
+
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(files, "move", move_until_crash)
+        table.upsert(changes(spark, write(0, 1, 1, "a"), write(1, 1, 2, "b"), write(4, 1, 1, "c")))
+
+    reopened = keyed(spark, tmp_path)
+    reopened.recover()
+    assert tuples(reopened.read(), "id", "value") == list(enumerate("abxxc"))
+
+
 def test_a_few_ranges_cover_many_and_skip_the_widest_gaps():
     assert covering([(50, 60), (1, 9), (2, 3), (10, 12), (20, 20)], 2) == [(1, 20), (50, 60)]
     assert covering([]) == []

@@ -10,13 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plantroom.entities import ASSETS, EVENTS, SITES, TELEMETRY
+from plantroom.lake import keyed
+from plantroom.lake.segmented import SegmentedTable
 from plantroom.operators.changes import ARRIVAL_ORDER, SOURCE_ORDER
 from plantroom.plans.current import DimensionTables, FactTables, SilverTables
-from plantroom.plans.gold import DAILY_FAULTS, HOURLY_ENERGY, Aggregate
+from plantroom.plans.gold import DAILY_FAULTS, DAILY_UTILIZATION, HOURLY_ENERGY, Aggregate
 from plantroom.queries import shared_sql, streams
 from plantroom.sources.logs import StoredLog
-from plantroom.sources.replay import replay_log
-from plantroom.sources.tables import stream_files
+from plantroom.sources.replay import even_file_rows, replay_log
+from plantroom.sources.tables import FILE_ROWS, stream_files
 from plantroom.streaming.alerts import EnergyAlertTables
 from plantroom.streaming.fault_context import FaultContext
 from plantroom.streaming.incidents import Incidents
@@ -174,6 +176,26 @@ def test_readings_count_whether_they_arrive_before_or_after_their_fault(spark, l
     assert found == [("E1", 3, 20), ("E2", 0, None)]
 
 
+@pytest.mark.parametrize("is_dense", [True, False], ids=["whole dates", "single groups"])
+def test_dense_changes_recompute_dates_and_sparse_ones_groups(spark, lake, monkeypatch, is_dense):
+    monkeypatch.setattr(SegmentedTable, "replace_groups" if is_dense else "replace", None)
+    if not is_dense:
+        monkeypatch.setattr(keyed, "DENSE_ROWS", 0)
+    tables = FactTables(lake, TELEMETRY, SOURCE_ORDER, [HOURLY_ENERGY, DAILY_UTILIZATION])
+    stored = [reading(1), reading(2), reading(3, asset="A2"), reading(4, "2024-01-02 10:00")]
+    tables.apply_log(log(spark, [change(n, row) for n, row in enumerate(stored)]), "first")
+    later = [change(5, reading(2, "11:00", power_consumption=1)), change(6, stored[3], "d")]
+    tables.apply_log(log(spark, later, first=4), "second")
+
+    assert tuples(HOURLY_ENERGY.read(lake), "asset_id", "hour", "total_power_consumption") == [
+        ("A1", at("10:00"), 10),
+        ("A1", at("11:00"), 1),
+        ("A2", at("10:00"), 10),
+    ]
+    days = tuples(DAILY_UTILIZATION.read(lake), "asset_id", "total_readings")
+    assert days == [("A1", 2), ("A2", 1)]
+
+
 def rewritten_folders(before, lake):
     return sorted({str(Path(path).parent) for path in before - data_files(lake.root)})
 
@@ -225,6 +247,13 @@ def test_a_longer_backlog_gives_more_micro_batches_not_larger_ones(spark, lake,
     assert [progress.numInputRows for progress in query.recentProgress] == [2] * (backlog // 2)
 
 
+@pytest.mark.parametrize("limit", [11_877, 1_187_687, 7_126_120])
+def test_whole_files_fill_a_micro_batch_and_all_cores(limit):
+    file_rows = even_file_rows(limit, cores=8)
+    count, unused = divmod(limit, file_rows)
+    assert file_rows <= FILE_ROWS and count % 8 == 0 and unused < count
+
+
 @pytest.mark.parametrize("tables", ["odd_folder", "empty_folder"])
 def test_a_limited_stream_accounts_for_every_message_in_order(spark, request, tables):
     folder = request.getfixturevalue(tables)
