@@ -167,6 +167,9 @@ class DimensionTables(SilverTables):
         self._gold.replace(self._one_per_key(self.silver.read()))
 
     def revise_gold(self, touched: Touched) -> None:
+        if touched.is_dense:
+            self.refresh_gold()
+            return
         keys = touched.places.select(Undivided.column, self.entity.key)
         rows = self._one_per_key(self.silver.read().join(keys, keys.columns, "left_semi"))
         self._gold.replace_groups(keys, rows, touched.partitions)

@@ -196,6 +196,18 @@ def test_dense_changes_recompute_dates_and_sparse_ones_groups(spark, lake, monke
     assert days == [("A1", 2), ("A2", 1)]
 
 
+@pytest.mark.parametrize("is_dense", [True, False], ids=["whole table", "single keys"])
+def test_dense_changes_rebuild_a_dimension_and_sparse_ones_keys(spark, lake, monkeypatch, is_dense):
+    monkeypatch.setattr(SegmentedTable, "replace_groups" if is_dense else "replace", None)
+    if not is_dense:
+        monkeypatch.setattr(keyed, "DENSE_ROWS", 0)
+    tables = DimensionTables(lake, ASSETS, SOURCE_ORDER)
+    tables.apply_log(log(spark, [change(n, asset(n, f"A{n}")) for n in range(3)]), "first")
+    later = [change(3, asset(0, "A0"), "d"), change(4, asset(1, "B")), change(5, asset(9, "A2"))]
+    tables.apply_log(log(spark, later, first=3), "second")
+    assert tuples(tables.gold(), "asset_id", "id") == [("A2", 9), ("B", 1)]
+
+
 def rewritten_folders(before, lake):
     return sorted({str(Path(path).parent) for path in before - data_files(lake.root)})
 
